@@ -1,0 +1,22 @@
+"""Distances between readings and a few fixed points, as plain column arithmetic."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def squared_distances(coordinates: Sequence[str], centres: Mapping[int, Sequence[float]]) -> Column:
+    """An array with the squared Euclidean distance to each centre, in ascending label order."""
+
+    def distance(centre: Sequence[float]) -> str:
+        offsets = (f"({name} - ({float(at)!r}D))" for name, at in zip(coordinates, centre))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    return F.expr(f"array({', '.join(distance(centres[label]) for label in sorted(centres))})")
+
+
+def nearest_label(distances: str, centres: Mapping[int, Sequence[float]]) -> Column:
+    """The label at the least of ``squared_distances``, the smallest label on ties."""
+    place = F.array_position(distances, F.array_min(distances))
+    return F.element_at(F.lit(sorted(centres)), place.cast("int"))
