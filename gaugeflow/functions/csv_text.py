@@ -36,8 +36,8 @@ def _unquote(field: Column) -> Column:
 
 
 def field_named(name: str, header: Column, fields: Column) -> Column:
-    """The field under the first column called ``name``; null if it is empty or absent."""
-    return F.nullif(F.get(fields, (F.array_position(header, name) - 1).cast("int")), F.lit(""))
+    """The field under the first column called ``name``; null if the header or the line lacks it."""
+    return F.get(fields, F.array_position(header, name).cast("int") - 1)
 
 
 def to_number(field: Column) -> Column:

@@ -39,3 +39,13 @@ def aggregate_to_rows(source: DataFrame, rows: Iterable[Mapping[str, object]]) -
     """
     structs = F.array(*(F.struct(*named(row)) for row in rows))
     return source.agg(structs.alias("rows")).select(F.inline("rows"))
+
+
+def constant_columns(values: Mapping[str, float]) -> Column:
+    """Emit the same doubles on every row, for a query that is run again and again with new ones.
+
+    Spark compiles a plain literal into the generated code. These reach it as data, so each pass of
+    an iteration reuses the class that the JVM has already optimised.
+    """
+    fields = ", ".join(f"double('{float(value)!r}') AS {name}" for name, value in values.items())
+    return F.expr(f"inline(array(struct({fields})))")

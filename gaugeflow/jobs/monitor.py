@@ -2,12 +2,12 @@
 
 import time
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import csv_files, history, metrics, monitor
+from gaugeflow.operators.prepare import union_batches
 from gaugeflow.schema import HISTORY_HEADER, SENSORS
 from gaugeflow.session import cached, side_by_side
 from gaugeflow.sources.files import open_files
@@ -70,18 +70,14 @@ class Monitor:
 
     def _newest_lines(self) -> DataFrame:
         file_sets = [open_files(self._spark, location) for location in self._histories]
-        listings = []
-        for set_no, files in enumerate(file_sets):
-            listing = files.listing().select("file_path", "modified_at")
-            if self._finished_only:
-                listing = history.finished_files(listing)
-            listings.append(listing.withColumn("set_no", F.lit(set_no)))
-        newest = history.recent_files(_unite(listings), self._file_count).collect()
-        return _unite(
-            [
-                files.lines([row.file_path for row in newest if row.set_no == set_no])
-                for set_no, files in enumerate(file_sets)
-            ]
+        listing = union_batches(
+            files.listing(self._finished_only).withColumn("set_no", F.lit(set_no))
+            for set_no, files in enumerate(file_sets)
+        )
+        newest = history.recent_files(listing.drop("size_bytes"), self._file_count).collect()
+        return union_batches(
+            files.lines([row.file_path for row in newest if row.set_no == set_no])
+            for set_no, files in enumerate(file_sets)
         )
 
 
@@ -92,10 +88,6 @@ def monitor_history(
     return Monitor(spark, [history_path], output, file_count).refresh()
 
 
-def _unite(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def _headers(lines: DataFrame) -> list[list[str] | None]:
     """The header of each monitored file, or ``None`` for one that is unreadable."""
     header = F.when(csv_files.is_readable(), F.col("header"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.operators import replay
 from gaugeflow.operators.messages import encode_messages, stamp_send_time
 from gaugeflow.operators.sampling import sample_readings
-from gaugeflow.sources.files import open_files
+from gaugeflow.sources.files import read_lines
 from gaugeflow.sources.topics import open_topic
 
 log = logging.getLogger(__name__)
@@ -16,14 +16,19 @@ _REFUSALS_LOGGED = 20
 
 
 def publish_exports(
-    spark: SparkSession, source: str, destination: str, draws: int | None = None, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    at_random: bool = False,
+    draws: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Send every reading of the sound exports in ``source``; return the files that were refused.
 
-    With ``draws``, send that many random readings, drawn with replacement, instead of each once.
+    ``at_random`` draws the readings with replacement: ``draws`` of them, or as many as there are.
     With ``strict``, one refused file raises ``ValueError`` before anything is sent.
     """
-    lines = open_files(spark, source).lines()
+    lines = read_lines(spark, source)
     refused = replay.refused_exports(lines)
     for path, status, first_missing in refused.orderBy("file_path").head(_REFUSALS_LOGGED):
         problem = f"it lacks the column {first_missing}" if first_missing else f"it is {status}"
@@ -32,7 +37,7 @@ def publish_exports(
         log.warning("Not publishing %s: %s", path, problem)
 
     readings = replay.accepted_readings(lines)
-    if draws is not None:
-        readings = sample_readings(readings, draws, key=["file_path", "line_no"]).drop("draw_no")
+    if at_random:
+        readings = sample_readings(readings, draws, key=["file_path", "line_no"])
     open_topic(destination).publish(encode_messages(stamp_send_time(readings)))
     return refused

@@ -13,7 +13,7 @@ from gaugeflow.operators.feed import mark_newest
 from gaugeflow.operators.messages import parse_messages
 from gaugeflow.operators.prepare import is_usable, usable_readings
 from gaugeflow.schema import MESSAGE_KEY, SENSORS
-from gaugeflow.session import checkpointed
+from gaugeflow.session import checkpointed, report_table
 
 _TEST_ONE_IN = 5
 
@@ -33,7 +33,7 @@ def retrain(
     deployed = load_model(spark, serving_path)
 
     live = parse_messages(messages).withColumnRenamed("classe_real", "label").where(is_usable())
-    live = checkpointed(live.select(*MESSAGE_KEY, *SENSORS, "label"))
+    live = live.select(*MESSAGE_KEY, *SENSORS, "label")
     live = checkpointed(mark_newest(live, _TEST_ONE_IN, "held_out"))
     older = live.where(~F.col("held_out")).select(*SENSORS, "label")
     fit = fit_pipeline(usable_readings(readings).select(older.columns).union(older), settings)
@@ -48,7 +48,8 @@ def retrain(
     promoted = test_rows > 0 and after > before
     if promoted:
         promote(spark, candidate_path, serving_path)
-    return spark.createDataFrame(
+    return report_table(
+        spark,
         [(fit.train_rows, test_rows, before, after, promoted)],
         "train_rows bigint, test_rows bigint, deployed_accuracy double, "
         "candidate_accuracy double, promoted boolean",

@@ -11,6 +11,7 @@ from gaugeflow.model.training import ForestSettings, fit_pipeline, score
 from gaugeflow.operators.metrics import score_summary
 from gaugeflow.operators.prepare import cast_label, is_usable, typed_readings, usable_readings
 from gaugeflow.operators.sampling import train_test_split
+from gaugeflow.session import report_table
 from gaugeflow.sources.tables import read_csv
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,8 @@ def train_model(
     served = with_predicted(test, load_model(spark, model_path))
     scores = score_summary(served.withColumnRenamed("label", "actual")).first()
     sizes = (rows_read, rows_usable, fit.train_rows, scores.events, fit.class_count)
-    return spark.createDataFrame(
+    return report_table(
+        spark,
         [(*sizes, scores.accuracy, scores.weighted_f1)],
         "rows_read bigint, rows_usable bigint, train_rows bigint, test_rows bigint, "
         "num_classes int, accuracy double, weighted_f1 double",
@@ -67,9 +69,9 @@ def verify_saved_model(
 
     both = score(original, with_predicted(test, loaded).withColumnRenamed("predicted", "reloaded"))
     compared = both.agg(F.count("*"), F.count_if(F.col("predicted") != F.col("reloaded"))).first()
-    scaling = loaded.scaling
-    features = zip(scaling.sensors, scaling.means.tolist(), scaling.std_devs.tolist())
-    return spark.createDataFrame(
+    features = loaded.scaling.per_sensor()
+    return report_table(
+        spark,
         [(place, *feature, loaded.tree_count, *compared) for place, feature in enumerate(features)],
         "feature_no int, sensor string, mean_value double, std_dev double, trees int, "
         "rows_compared bigint, rows_changed bigint",

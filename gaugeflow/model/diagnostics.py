@@ -15,14 +15,13 @@ from gaugeflow.functions.rows import aggregate_to_rows, named
 from gaugeflow.functions.times import seconds_between
 from gaugeflow.model.forest import Forest
 from gaugeflow.model.scoring import classifier, predicted_by_size, with_predicted
-from gaugeflow.operators.metrics import is_correct
+from gaugeflow.operators.metrics import is_correct, running_accuracy
 from gaugeflow.operators.ordering import with_preceding
 from gaugeflow.operators.runs import find_runs
 from gaugeflow.schema import NORMAL_CLASS
 
 # Probabilities are compared in billionths, which hides the noise of summing in another order.
 _BILLION = 10**9
-_BILLIONTH_BITS = (16, 15)
 
 _SMALLEST_PROBABILITY = 1e-15
 
@@ -34,7 +33,7 @@ def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     return scored.groupBy(F.least(band, F.lit(bands - 1)).cast("int").alias("band")).agg(
         F.count("*").alias("messages"),
         F.avg("confidence").alias("mean_confidence"),
-        share(is_correct()).alias("accuracy"),
+        running_accuracy().alias("accuracy"),
         F.avg(-F.log(true_probability)).alias("log_loss"),
     )
 
@@ -52,7 +51,7 @@ def one_vs_rest_auc(scored: DataFrame, class_count: int) -> DataFrame:
         .agg(F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives"))
     )
     levels = with_preceding(
-        levels, ["class_no"], "level", "negatives", F.sum, "negatives_below", _BILLIONTH_BITS
+        levels, ["class_no"], "level", "negatives", F.sum, "negatives_below", block_bits=20
     )
     wins = F.col("positives") * (F.coalesce("negatives_below", F.lit(0)) + F.col("negatives") / 2)
     per_class = levels.groupBy("class_no").agg(
@@ -118,7 +117,7 @@ def outage_impact(labelled: DataFrame, forest: Forest) -> DataFrame:
             "sensor": lost,
             "messages": F.count("*"),
             "changed": F.count_if(F.col(lost) != F.col("predicted")),
-            "base_accuracy": share(is_correct()),
+            "base_accuracy": running_accuracy(),
             "outage_accuracy": share(F.col(lost) == F.col("actual")),
         }
 

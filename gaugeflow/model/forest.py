@@ -7,13 +7,16 @@ allows. The AND of a reading's masks leaves exactly one bit per tree.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
+from gaugeflow.model.scaling import Scaling
+
 # Trees are indexed in groups whose masks stay near this size, and rows are scored in slices,
 # so that the work stays in the processor's cache.
 _MASK_BYTES = 2**21
-_SLICE_ROWS = 256
+_SLICE_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -41,27 +44,6 @@ class Trees:
         return Trees(self.bounds[first : stop + 1] - nodes.start, *(c[nodes] for c in columns))
 
 
-@dataclass(frozen=True)
-class Scaling:
-    """The sensors in feature order, with the means and deviations that standardise them.
-
-    MLlib multiplies by the reciprocal of a deviation, which can differ from dividing in the last
-    bit and so move a value across a threshold. ``by_reciprocal`` follows it for models it trained.
-    """
-
-    sensors: tuple[str, ...]
-    means: np.ndarray
-    std_devs: np.ndarray
-    by_reciprocal: bool = False
-
-    def apply(self, values: np.ndarray) -> np.ndarray:
-        """Standardise readings given as rows; a sensor without deviation gives 0."""
-        varies = self.std_devs != 0
-        divisors, centred = np.where(varies, self.std_devs, 1.0), values - self.means
-        scaled = centred * (1.0 / divisors) if self.by_reciprocal else centred / divisors
-        return np.where(varies, scaled, 0.0)
-
-
 class Forest:
     """Scores raw sensor values by soft voting."""
 
@@ -69,7 +51,9 @@ class Forest:
         self.scaling = scaling
         self.tree_count = len(trees)
         self.class_count = trees.class_counts.shape[1]
-        self._groups = [_LeafMasks(group, len(scaling.sensors)) for group in _small_groups(trees)]
+        groups = [_LeafMasks(group, len(scaling.sensors)) for group in _small_groups(trees)]
+        self._shares = np.concatenate([group.shares for group in groups])
+        self._groups = list(zip(groups, accumulate((len(g.shares) for g in groups), initial=0)))
 
     def votes(self, values: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
         """Summed leaf class shares as ``[reading, size, class]``, using the first ``size`` trees.
@@ -80,7 +64,8 @@ class Forest:
         votes = np.empty((len(values), len(sizes), self.class_count))
         for start in range(0, len(values), _SLICE_ROWS):
             rows = slice(start, start + _SLICE_ROWS)
-            shares = np.concatenate([group.leaf_shares(features[rows]) for group in self._groups])
+            leaves = np.hstack([group.leaves(features[rows]) + at for group, at in self._groups])
+            shares = self._shares.take(leaves.T, axis=0)
             steps = [shares[first:stop].sum(axis=0) for first, stop in zip([0, *sizes], sizes)]
             votes[rows] = np.cumsum(steps, axis=0).swapaxes(0, 1)
         return votes
@@ -101,8 +86,8 @@ class _LeafMasks:
         bit_count = len(leaves) + padding.sum()
 
         counts = trees.class_counts[leaves]
-        self._shares = np.zeros((bit_count, counts.shape[1]))
-        self._shares[bit_of_leaf] = counts / counts.sum(axis=1, keepdims=True).clip(min=1e-300)
+        self.shares = np.zeros((bit_count, counts.shape[1]))
+        self.shares[bit_of_leaf] = counts / counts.sum(axis=1, keepdims=True).clip(min=1e-300)
         self._cuts, self._masks = [], []
         for feature in range(feature_count):
             cuts = np.unique(trees.threshold[(trees.feature == feature) & (trees.left >= 0)])
@@ -113,16 +98,16 @@ class _LeafMasks:
             self._cuts.append(cuts)
             self._masks.append(np.packbits(allowed, axis=1, bitorder="little").view("<u8"))
 
-    def leaf_shares(self, features: np.ndarray) -> np.ndarray:
-        """The class shares of the leaf that each reading reaches, as ``[tree, reading, class]``."""
+    def leaves(self, features: np.ndarray) -> np.ndarray:
+        """The row of ``shares`` that each reading reaches in each tree, as ``[reading, tree]``."""
         per_feature = zip(self._masks, self._cuts, features.T)
-        live, *others = (masks[np.searchsorted(cuts, x)] for masks, cuts, x in per_feature)
+        live, *others = (masks.take(cuts.searchsorted(x), axis=0) for masks, cuts, x in per_feature)
         for allowed in others:
             live &= allowed
         words = np.flatnonzero(live != 0).reshape(len(features), -1)
-        bit_in_word = np.bitwise_count(live.ravel()[words] - np.uint64(1))
+        bit_in_word = np.bitwise_count(live.take(words) - np.uint64(1))
         words -= np.arange(len(features))[:, None] * live.shape[1]
-        return self._shares.take((words * 64 + bit_in_word).T, axis=0)
+        return words * 64 + bit_in_word
 
 
 def _node_ranges(

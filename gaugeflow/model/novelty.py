@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.geometry import nearest_label, squared_distances
 from gaugeflow.functions.numbers import all_finite, total
 from gaugeflow.functions.rows import expand_once
+from gaugeflow.model.nearest import with_nearest
 from gaugeflow.schema import SENSORS
 
 NOVEL_DISTANCE_SQUARED = 25.0
@@ -72,14 +72,9 @@ def find_novel(
         for index, weights in enumerate(geometry.whitening.tolist())
     }
     centres = {label: geometry.whitening @ (at - origin) for label, at in geometry.means.items()}
-    nearest = F.struct(
-        nearest_label("_distances", centres).alias("nearest_label"),
-        F.array_min("_distances").alias("distance_squared"),
-    )
+    points = readings.where(all_finite(SENSORS)).withColumns(whitened)
     return (
-        readings.where(all_finite(SENSORS))
-        .withColumns(whitened)
-        .withColumn("_distances", squared_distances(list(whitened), centres))
-        .select(*readings.columns, expand_once(nearest))
+        with_nearest(points, list(whitened), centres)
+        .select(*readings.columns, expand_once(F.struct("nearest_label", "distance_squared")))
         .where(F.col("distance_squared") > limit)
     )

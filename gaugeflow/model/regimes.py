@@ -6,56 +6,50 @@ aggregation per pass. Only the centres, one row each, ever leave the executors.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.geometry import nearest_label, squared_distances
-from gaugeflow.operators.prepare import standardize
+from gaugeflow.model.nearest import with_nearest
+from gaugeflow.model.scaling import fit_scaling, standardize
 from gaugeflow.schema import SENSOR_FIELDS, SENSORS
-from gaugeflow.session import cached
-
-_FEATURES = [f"z_{sensor}" for sensor in SENSORS]
+from gaugeflow.session import cached, report_table
 
 
 def find_regimes(
     readings: DataFrame, start_labels: Sequence[int] = range(10), max_passes: int = 20
 ) -> DataFrame:
     """Per regime of usable ``readings``: its size, its rows of the starting label, and its centre."""
-    points = standardize(readings, readings).select("reading_id", "label", *SENSORS, *_FEATURES)
-    with cached(points):
-        seeded = points.where(F.col("label").isin(*start_labels))
-        centres = _cluster_figures(seeded.withColumn("regime", F.col("label")))
-        clusters = {}
-        for _ in range(max_passes if centres else 0):
-            before, clusters = clusters, _cluster_figures(_assign(points, centres))
-            centres |= clusters
+    figures = [
+        F.count("*").alias("readings"),
+        F.count_if(F.col("label") == F.col("nearest_label")).alias("same_label"),
+        F.bit_xor(F.xxhash64("reading_id")).alias("fingerprint"),
+        F.array(*map(F.avg, SENSORS)).alias("centre"),
+    ]
+
+    def measure(assigned: DataFrame) -> dict[int, Row]:
+        return {row[0]: row for row in assigned.groupBy("nearest_label").agg(*figures).collect()}
+
+    with cached(readings.select("reading_id", "label", *SENSORS)) as raw:
+        scaling = fit_scaling(raw)
+        points, axes = standardize(raw, scaling), [f"z_{sensor}" for sensor in SENSORS]
+        seeds = raw.where(F.col("label").isin(*start_labels))
+        regimes, clusters = measure(seeds.withColumn("nearest_label", F.col("label"))), {}
+        for _ in range(max_passes if regimes else 0):
+            centres = {label: scaling.apply(np.array(row.centre)) for label, row in regimes.items()}
+            before, clusters = clusters, measure(with_nearest(points, axes, centres))
+            regimes |= clusters
             if _membership(clusters) == _membership(before):
                 break
 
-    sizes = {regime: (row.readings, row.same_label) for regime, row in clusters.items()}
-    return readings.sparkSession.createDataFrame(
-        [(regime, *sizes.get(regime, (0, 0)), *row.raw) for regime, row in centres.items()],
+    sizes = {label: (row.readings, row.same_label) for label, row in clusters.items()}
+    return report_table(
+        readings.sparkSession,
+        [(label, *sizes.get(label, (0, 0)), *row.centre) for label, row in regimes.items()],
         f"regime int, readings bigint, same_label bigint, {SENSOR_FIELDS}",
     )
 
 
-def _assign(points: DataFrame, centres: dict[int, Row]) -> DataFrame:
-    positions = {regime: row.standardised for regime, row in centres.items()}
-    measured = points.withColumn("distances", squared_distances(_FEATURES, positions))
-    return measured.withColumn("regime", nearest_label("distances", positions))
-
-
-def _cluster_figures(assigned: DataFrame) -> dict[int, Row]:
-    figures = assigned.groupBy("regime").agg(
-        F.count("*").alias("readings"),
-        F.count_if(F.col("label") == F.col("regime")).alias("same_label"),
-        F.bit_xor(F.xxhash64("reading_id")).alias("fingerprint"),
-        F.array(*map(F.avg, SENSORS)).alias("raw"),
-        F.array(*map(F.avg, _FEATURES)).alias("standardised"),
-    )
-    return {row.regime: row for row in figures.collect()}
-
-
 def _membership(clusters: dict[int, Row]) -> dict[int, tuple[int, int]]:
     """Changes when any reading changes its cluster, without keeping the assignments."""
-    return {regime: (row.readings, row.fingerprint) for regime, row in clusters.items()}
+    return {label: (row.readings, row.fingerprint) for label, row in clusters.items()}

@@ -17,7 +17,8 @@ from pyspark.ml.feature import StandardScalerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.model.forest import Forest, Scaling, Trees
+from gaugeflow.model.forest import Forest, Trees
+from gaugeflow.model.scaling import Scaling
 from gaugeflow.schema import SENSOR_OF_TAG, SENSORS
 from gaugeflow.sources.replacing import staging_beside
 from gaugeflow.sources.storage import HadoopStorage
@@ -113,9 +114,8 @@ def _forest_from_pipeline(spark: SparkSession, path: str) -> Forest:
 
 
 def _collect_trees(nodes: DataFrame, path: str) -> Trees:
-    size = HadoopStorage(nodes.sparkSession, path).size_bytes(path)
-    if size > MAX_MODEL_BYTES:
-        raise ValueError(f"The forest at {path} takes {size} bytes; the limit is {MAX_MODEL_BYTES}")
+    if HadoopStorage(nodes.sparkSession, path).is_larger(path, MAX_MODEL_BYTES):
+        raise ValueError(f"The forest at {path} is larger than {MAX_MODEL_BYTES} bytes")
     table = nodes.toArrow().sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
     if table.num_rows == 0:
         raise ValueError(f"The forest at {path} has no trees")

@@ -18,6 +18,23 @@ def latest_writes(log: DataFrame) -> DataFrame:
     return lookup_join(log, last, ["batch_id", "written_at"], "left_semi")
 
 
+def superseded_writes(log: DataFrame) -> DataFrame:
+    """Each batch that was written more than once, with the rows that its last write displaced."""
+    writes = log.groupBy("batch_id", "written_at").count()
+    surviving = F.max_by("count", "written_at")
+    return (
+        writes.groupBy("batch_id")
+        .agg(
+            F.count("*").alias("writes"),
+            F.min("written_at").alias("first_written_at"),
+            F.max("written_at").alias("last_written_at"),
+            surviving.alias("surviving_rows"),
+            (F.sum("count") - surviving).alias("superseded_rows"),
+        )
+        .where(F.col("writes") > 1)
+    )
+
+
 def missing_batches(log: DataFrame) -> DataFrame:
     """Each run of ids between two neighbouring batches, with the write times on either side."""
     batches = log.groupBy("batch_id").agg(

@@ -8,29 +8,72 @@ A *lines* table has one row per non-empty line:
 A file with no header still has its line 0, where ``line`` and ``header`` are null.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.csv_text import field_named, split_fields, split_lines, to_number
 from gaugeflow.functions.rows import expand_once
-from gaugeflow.schema import TAG_OF_SENSOR
+from gaugeflow.operators.joins import lookup_join
+from gaugeflow.schema import SENSOR_OF_TAG
+from gaugeflow.session import checkpointed
 
+_LINE_COLUMNS = ("file_path", "line_no", "line", "header", "ragged")
 _LINES_PER_PIECE = 1000
 
+# A row that describes a split carries a path and a header, so fewer of them fit in a broadcast.
+_BROADCAST_SPLITS = 100_000
+
 
 def split_files(texts: DataFrame) -> DataFrame:
     """The lines table of whole files given as ``file_path`` and ``file_text``. No shuffle."""
-    width = F.size("header")
-    ragged = F.exists("_lines", lambda line: F.size(split_fields(line)) > width)
-    layout = F.struct("_lines", "header", ragged.alias("ragged"))
     return (
         texts.select("file_path", split_lines(F.col("file_text")).alias("_lines"))
         .withColumn("header", split_fields(F.get("_lines", 0)))
-        .select("file_path", expand_once(layout))
+        .select("file_path", expand_once(F.struct("_lines", "header", _is_ragged("_lines"))))
         .select("*", F.posexplode_outer("_lines").alias("line_no", "line"))
         .withColumn("line_no", F.coalesce("line_no", F.lit(0)).cast("bigint"))
-        .select("file_path", "line_no", "line", "header", "ragged")
+        .select(*_LINE_COLUMNS)
+    )
+
+
+def join_splits(scanned: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines table of files of any size, from a scan of ``file_path``, ``split_start``, ``text``.
+
+    One pass describes each split, and a second numbers its lines from where the earlier splits end.
+    Both scan the same splits, so they give a line the same row id, also when a task is retried.
+    ``files`` names every ``file_path``, since a file without lines leaves no trace in a scan.
+    """
+    rows = (
+        scanned.withColumn("line", F.regexp_replace("text", r"\r\z", ""))
+        .where(F.col("line") != "")
+        .withColumn("row_id", F.monotonically_increasing_id())
     )
+    in_order = Window.partitionBy("file_path").orderBy("split_start")
+    header = split_fields(F.first("first_line").over(in_order))
+    widest = F.max("width").over(Window.partitionBy("file_path"))
+    lines_before = F.sum("lines").over(in_order) - F.col("lines")
+    splits = checkpointed(
+        rows.groupBy("file_path", "split_start")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("row_id").alias("first_row_id"),
+            F.min_by("line", "row_id").alias("first_line"),
+            F.max(F.size(split_fields(F.col("line")))).alias("width"),
+        )
+        .select(
+            "file_path",
+            "split_start",
+            header.alias("header"),
+            (widest > F.size(header)).alias("ragged"),
+            (lines_before - F.col("first_row_id")).alias("shift"),
+        )
+    )
+    numbered = lookup_join(rows, splits, ["file_path", "split_start"], "inner", _BROADCAST_SPLITS)
+    numbered = numbered.withColumn("line_no", F.col("row_id") + F.col("shift"))
+    blank = files.join(splits, "file_path", "left_anti").withColumn("file_text", F.lit(""))
+    return numbered.select(*_LINE_COLUMNS).union(split_files(blank))
 
 
 def spread_long_files(lines: DataFrame) -> DataFrame:
@@ -49,28 +92,28 @@ def is_data_line() -> Column:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields``, which the ``*_cell`` expressions read."""
+    """Add each line's ``fields``."""
     return lines.withColumn("fields", split_fields(F.col("line")))
 
 
-def readable_records(lines: DataFrame) -> DataFrame:
-    """The data lines of readable files, evenly spread and split into ``fields``."""
-    return with_fields(spread_long_files(lines.where(is_readable() & is_data_line())))
-
-
-def text_cell(name: str) -> Column:
-    """The line's text in the column called ``name``, or null."""
-    return field_named(name, F.col("header"), F.col("fields"))
-
+def readable_data_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of readable files, evenly spread."""
+    return spread_long_files(lines.where(is_readable() & is_data_line()))
 
-def number_cell(name: str) -> Column:
-    """The line's number in the column called ``name``, or null."""
-    return to_number(text_cell(name))
 
+def with_cells(lines: DataFrame, numbers: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
+    """Add the named columns of each line, sensors under their table names.
 
-def sensor_cells() -> list[Column]:
-    """The line's five sensors, under their table names."""
-    return [number_cell(tag).alias(sensor) for sensor, tag in TAG_OF_SENSOR.items()]
+    A cell is null if it is absent or empty, and one of the ``numbers`` also if it is other text.
+    """
+    header, fields = F.col("header"), F.col("fields")
+    column_of = {name: SENSOR_OF_TAG.get(name, name) for name in (*texts, *numbers)}
+    cells = {column: field_named(name, header, fields) for name, column in column_of.items()}
+    typed = {
+        column: to_number(F.col(column)) if name in numbers else F.nullif(column, F.lit(""))
+        for name, column in column_of.items()
+    }
+    return with_fields(lines).withColumns(cells).withColumns(typed)
 
 
 def describe_files(lines: DataFrame, *aggregates: Column) -> DataFrame:
@@ -88,3 +131,8 @@ def unreadable_reason() -> Column:
 def first_missing(required: tuple[str, ...]) -> Column:
     """The first of the ``required`` names that the header lacks, or null."""
     return F.coalesce(*(F.when(~F.array_contains("header", name), name) for name in required))
+
+
+def _is_ragged(lines: str) -> Column:
+    width = F.size("header")
+    return F.exists(lines, lambda line: F.size(split_fields(line)) > width).alias("ragged")

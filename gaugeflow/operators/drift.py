@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.numbers import finite_or_null, total
-from gaugeflow.functions.rows import rows_of
-from gaugeflow.operators.quantiles import exact_cut_points
+from gaugeflow.functions.numbers import finite_or_null
+from gaugeflow.operators.quantiles import exact_cut_points, slot_values
 from gaugeflow.schema import SENSORS
 
 
@@ -18,25 +17,24 @@ def population_stability(training: DataFrame, live: DataFrame, day: str, bins: i
     finite = [finite_or_null(sensor).alias(sensor) for sensor in SENSORS]
     training, live = training.select(*finite), live.select(day, *finite)
     edges = exact_cut_points(training, SENSORS, bins)
+    edges = {sensor: edges.get(sensor, [0.0]) for sensor in SENSORS}
 
-    def bin_of(sensor: str) -> Column:
-        if sensor not in edges:
-            return F.lit(None).cast("int")
-        return total((F.col(sensor) > edge).cast("int") for edge in edges[sensor])
-
+    # The empty bins between equal edges come last here; the index does not depend on their order.
     def histograms(values: DataFrame, *by: str) -> DataFrame:
-        binned = values.select(*by, rows_of({"sensor": s, "bin": bin_of(s)} for s in SENSORS))
-        size = F.count("bin")
-        shares = ((F.count_if(F.col("bin") == no) + 0.5) / (size + bins / 2) for no in range(bins))
-        counted = binned.groupBy(*by, "sensor").agg(size.alias("n"), F.array(*shares).alias("shares"))
-        return counted.where(F.col("n") > 0)
+        size = F.count("*")
+        shares = ((F.count_if(F.col("slot") == no) + 0.5) / (size + bins / 2) for no in range(bins))
+        return (
+            slot_values(values, edges, keep=by)
+            .groupBy(*by, F.col("column_name").alias("sensor"))
+            .agg(size.alias("live_values"), F.array(*shares).alias("shares"))
+        )
 
     expected = histograms(training).select("sensor", F.col("shares").alias("expected"))
     terms = F.zip_with("shares", "expected", lambda now, then: (now - then) * F.log(now / then))
     return (
         histograms(live, day)
         .join(expected, "sensor")
-        .select(day, "sensor", F.col("n").alias("live_values"), _array_sum(terms).alias("psi"))
+        .select(day, "sensor", "live_values", _array_sum(terms).alias("psi"))
     )
 
 

@@ -80,10 +80,10 @@ def in_instalments(records: DataFrame, count: int) -> list[DataFrame]:
 
 def mark_newest(messages: DataFrame, one_in: int, name: str) -> DataFrame:
     """Add ``name``: true for the ``n // one_in`` greatest offsets of a partition's n messages."""
-    sizes = messages.groupBy("partition_id").agg(F.count("*").alias("_size"))
     counted = with_preceding(
         messages.withColumn("_one", F.lit(1)), ["partition_id"], "offset_no", "_one", F.sum, "_older"
     )
+    sizes = counted.groupBy("partition_id").agg(F.count("*").alias("_size"))
     place_from_end = F.col("_size") - F.coalesce("_older", F.lit(0))
     is_newest = place_from_end * one_in <= F.col("_size")
     return lookup_join(counted, sizes, ["partition_id"]).select(*messages.columns, is_newest.alias(name))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow.operators import csv_files
 from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.ordering import with_position
-from gaugeflow.schema import HISTORY_HEADER
-from gaugeflow.session import checkpointed
+from gaugeflow.schema import HISTORY_HEADER, SENSORS
 
 RECENT_FILES = 50
 BATCH_FILE_GLOB = "batch_*/part-*.csv"
@@ -43,12 +42,8 @@ def finished_folders(listing: DataFrame) -> DataFrame:
 
 
 def finished_files(listing: DataFrame) -> DataFrame:
-    """The listing of the folders that were written to the end.
-
-    Files and markers are taken from one pass over the listing. Two passes over a live folder could
-    pair half of a batch's files with the marker that came after them.
-    """
-    placed = checkpointed(listing).withColumn("folder", folder_of_file())
+    """The listing of the folders that were written to the end."""
+    placed = listing.withColumn("folder", folder_of_file())
     return lookup_join(placed, finished_folders(placed), ["folder"], "left_semi").drop("folder")
 
 
@@ -102,13 +97,10 @@ def read_history(lines: DataFrame) -> DataFrame:
 
     Columns that a file lacks are null, and those it has in excess are dropped.
     """
-    return csv_files.readable_records(lines.where(is_batch_file())).select(
-        *LINE_ORDER,
-        csv_files.text_cell("timestamp_envio").alias("timestamp_envio"),
-        *csv_files.sensor_cells(),
-        csv_files.number_cell("prediction").alias("prediction"),
-        csv_files.number_cell("classe_real").alias("classe_real"),
-    )
+    clock, *numbers = HISTORY_HEADER
+    data_lines = csv_files.readable_data_lines(lines.where(is_batch_file()))
+    cells = csv_files.with_cells(data_lines, numbers, texts=[clock])
+    return cells.select(*LINE_ORDER, clock, *SENSORS, "prediction", "classe_real")
 
 
 def audit_files(listing: DataFrame, lines: DataFrame) -> DataFrame:

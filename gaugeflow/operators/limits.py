@@ -4,11 +4,11 @@ from dataclasses import dataclass
 from math import inf
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import finite_or_null
+from gaugeflow.functions.rows import constant_columns
 from gaugeflow.schema import SENSORS
-from gaugeflow.session import cached
+from gaugeflow.session import cached, report_table
 
 
 @dataclass
@@ -30,7 +30,7 @@ def clipped_limits(readings: DataFrame, sigmas: float = 3.0, max_passes: int = 2
     start_values, results = {}, []
     with cached(readings.select(*(finite_or_null(s).alias(s) for s in SENSORS))) as values:
         while open_sensors:
-            for sensor, kept in _measure(values, open_sensors).asDict().items():
+            for sensor, kept in _measure(values, open_sensors).items():
                 clipping = open_sensors.pop(sensor)
                 if start_values.setdefault(sensor, kept.size) < 2:
                     continue
@@ -41,31 +41,30 @@ def clipped_limits(readings: DataFrame, sigmas: float = 3.0, max_passes: int = 2
                 else:
                     narrowed = (max(clipping.floor, low), min(clipping.ceiling, high))
                     open_sensors[sensor] = _Clipping(*narrowed, clipping.passes + 1)
-    return readings.sparkSession.createDataFrame(
+    return report_table(
+        readings.sparkSession,
         results,
         "sensor string, start_values bigint, kept_values bigint, rounds int, "
         "low_limit double, high_limit double",
     )
 
 
-def _measure(values: DataFrame, clippings: dict[str, _Clipping]) -> Row:
-    remaining = values.select(
+def _measure(values: DataFrame, clippings: dict[str, _Clipping]) -> dict[str, Row]:
+    ranges = {}
+    for sensor in SENSORS:
+        clipping = clippings.get(sensor, _Clipping())
+        ranges |= {f"{sensor}_floor": clipping.floor, f"{sensor}_ceiling": clipping.ceiling}
+    remaining = values.select("*", constant_columns(ranges)).selectExpr(
+        *(f"if({s} >= {s}_floor AND {s} <= {s}_ceiling, {s}, NULL) AS {s}" for s in SENSORS)
+    )
+    figures = remaining.selectExpr(
         *(
-            F.when(F.col(sensor).between(clip.floor, clip.ceiling), F.col(sensor)).alias(sensor)
-            for sensor, clip in clippings.items()
+            f"struct(count({s}) AS size, avg({s}) AS mean, stddev_samp({s}) AS deviation, "
+            f"min({s}) AS least, max({s}) AS greatest) AS {s}"
+            for s in SENSORS
         )
-    )
-    figures = (
-        F.struct(
-            F.count(sensor).alias("size"),
-            F.avg(sensor).alias("mean"),
-            F.stddev_samp(sensor).alias("deviation"),
-            F.min(sensor).alias("least"),
-            F.max(sensor).alias("greatest"),
-        ).alias(sensor)
-        for sensor in clippings
-    )
-    return remaining.agg(*figures).first()
+    ).first()
+    return {sensor: figures[sensor] for sensor in clippings}
 
 
 def _limits(kept: Row, sigmas: float) -> tuple[float, float]:

@@ -3,6 +3,7 @@
 All of these work row by row, so they serve batch and streaming DataFrames alike.
 """
 
+from functools import cache
 from math import nan
 
 from pyspark.sql import Column, DataFrame
@@ -58,25 +59,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ignores text after the object, takes ``+INF`` for a number, and keeps the earlier value of a
     repeated key if the last is unfit. Only payloads where that is possible get a stricter look.
     """
-    text, typed, loose = F.col("_text"), F.col("_typed"), F.col("_loose")
-    settled = (
-        typed["_unparsed"].isNull()
-        & (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1)
-        & ~text.contains("I")
-        & ~text.contains("\\")
-    )
-    fields = (
-        F.when(F.col("_settled"), _typed_fields(typed))
-        .when(_is_whole_object(text), _checked_fields(loose))
-        .otherwise(_no_fields())
-    )
     return (
         decode_payload(messages, "_text")
-        .withColumn("_text", F.rtrim(text, F.lit(_JSON_SPACE)))
-        .withColumn("_typed", _from_json(text, "double", "int"))
-        .withColumn("_settled", settled)
-        .withColumn("_loose", F.when(~F.col("_settled"), _from_json(text, "variant", "variant")))
-        .select(*messages.columns, expand_once(fields))
+        .withColumn("_typed", _from_json(F.col("_text"), "double", "int"))
+        .withColumn("_fields", _message_fields("_text", "_typed"))
+        .select(*messages.columns, expand_once(F.col("_fields")))
     )
 
 
@@ -105,13 +92,33 @@ def _from_json(text: Column, sensor_type: str, class_type: str) -> Column:
     return F.from_json(text, schema, _JSON_OPTIONS)
 
 
+@cache
+def _message_fields(text_column: str, typed_column: str) -> Column:
+    text, typed = F.col(text_column), F.col(typed_column)
+    first_brace_at = F.octet_length(F.substring_index(text, "}", 1)) + 1
+    settled = (
+        typed["_unparsed"].isNull()
+        & F.substr(text.cast("binary"), first_brace_at).cast("string").isin("}", "}\n", "}\r\n")
+        & ~text.contains("I")
+        & ~text.contains("\\")
+    )
+    # Mapping over a one-element array names the second parse, so that it runs only once.
+    checked = F.transform(F.array(_from_json(text, "variant", "variant")), _checked_fields)[0]
+    return (
+        F.when(settled, _typed_fields(typed))
+        .when(_is_whole_object(text), checked)
+        .otherwise(_no_fields())
+    )
+
+
 def _is_whole_object(text: Column) -> Column:
     """The object ends where the text ends exactly if losing the last character breaks it."""
 
     def starts_with_object(value: Column) -> Column:
         return F.from_json(value, "_unparsed string", _JSON_OPTIONS)["_unparsed"].isNull()
 
-    shortened = F.left(text, F.length(text) - 1)
+    trimmed = F.rtrim(text, F.lit(_JSON_SPACE))
+    shortened = F.left(trimmed, F.length(trimmed) - 1)
     return starts_with_object(text) & ~starts_with_object(shortened) & text.rlike(_JSON_TOKENS)
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.numbers import sum_or_zero
+from gaugeflow.functions.numbers import share, sum_or_zero
 from gaugeflow.functions.rows import rows_of
 from gaugeflow.schema import NORMAL_CLASS
 from gaugeflow.session import checkpointed
@@ -29,6 +29,11 @@ def is_correct() -> Column:
     return F.col("actual") == F.col("predicted")
 
 
+def running_accuracy() -> Column:
+    """Aggregate: the share of labelled rows that were predicted correctly; null without any."""
+    return share(is_correct())
+
+
 def class_distribution(rows: DataFrame) -> DataFrame:
     """``events`` per ``predicted`` class that occurs."""
     predicted = rows.where(F.col("predicted").isNotNull())
@@ -109,7 +114,7 @@ def fault_errors(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     is_fault, seen_as_fault = F.col("actual") != NORMAL_CLASS, F.col("predicted") != NORMAL_CLASS
     return rows.groupBy(*by).agg(
         F.count("*").alias("readings"),
-        F.avg(is_correct().cast("double")).alias("accuracy"),
+        running_accuracy().alias("accuracy"),
         F.count_if(~is_fault & seen_as_fault).alias("false_alarms"),
         F.count_if(is_fault & ~seen_as_fault).alias("missed_faults"),
     )

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.numbers import format_percent, is_finite, is_present, share
+from gaugeflow.functions.numbers import format_percent, is_finite, is_present
 from gaugeflow.functions.rows import rows_of
 from gaugeflow.functions.times import start_of
 from gaugeflow.operators.messages import parse_send_time
-from gaugeflow.operators.metrics import is_correct, is_labelled
+from gaugeflow.operators.metrics import is_correct, is_labelled, running_accuracy
 from gaugeflow.operators.ordering import last_rows, with_position, with_trailing
 from gaugeflow.operators.prepare import cast_label, select_available
 from gaugeflow.schema import SENSORS
@@ -34,7 +34,7 @@ def typed_predictions(predictions: DataFrame) -> DataFrame:
     return coerce_classes(parse_send_time(predictions))
 
 
-def latest(tiebreak: Sequence[str], columns: Sequence[str], among: Column | None = None) -> Column:
+def latest_prediction(tiebreak: Sequence[str], columns: Sequence[str], among: Column | None = None) -> Column:
     """Aggregate: the latest row as a struct, with its own ``columns`` even where they are null."""
     row = F.struct("sent_at", *tiebreak, *columns)
     return F.max(row if among is None else F.when(among, row))
@@ -45,8 +45,8 @@ def kpi_summary(predictions: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
     figures = predictions.agg(
         F.count("*").alias("events"),
         F.count_if(is_labelled()).alias("labelled"),
-        latest(tiebreak, ["predicted", "actual"]).alias("latest"),
-        share(is_correct()).alias("accuracy"),
+        latest_prediction(tiebreak, ["predicted", "actual"]).alias("latest"),
+        running_accuracy().alias("accuracy"),
     )
     return figures.select(
         "events",
@@ -95,7 +95,7 @@ def hourly_series(predictions: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
             F.min(value).alias("min_value"),
             F.avg(value).alias("mean_value"),
             F.max(value).alias("max_value"),
-            latest(tiebreak, [sensor], among=is_finite(sensor))[sensor].alias("latest_value"),
+            latest_prediction(tiebreak, [sensor], among=is_finite(sensor))[sensor].alias("latest_value"),
         ).alias(sensor)
 
     return (

@@ -6,14 +6,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.joins import BROADCAST_ROWS
 from gaugeflow.session import checkpointed
 
 # monotonically_increasing_id keeps the partition above this many bits and the row below.
 _ROW_BITS = 33
 
-# How ``with_preceding`` cuts a 64-bit ordinal, from its low end. No window exceeds 2**17 rows.
-_BLOCK_BITS = (13, 17, 17, 17)
-
 _TRAILING_BLOCK_ROWS = 4096
 
 
@@ -45,39 +43,43 @@ def with_preceding(
     value: str,
     aggregate: Callable[[str], Column],
     name: str,
-    block_bits: Sequence[int] = _BLOCK_BITS,
+    block_bits: int = 13,
+    small_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``name``: ``F.sum`` or ``F.max`` of ``value`` over the group's rows of smaller ``ordinal``.
 
-    It is null where there are none. ``ordinal`` is an integer that is unique within its group and
-    fits in ``sum(block_bits)`` bits.
+    It is null where there are none. ``ordinal`` is an integer that is unique within its group.
+    ``rows`` are read twice and so are checkpointed; keep them narrow.
 
-    A window per group would put a hot group in one task. Here a window covers one block of
-    neighbouring ordinals, and what precedes each block is the same problem on the blocks' totals.
+    A window per group would put a hot group in one task. Here a window covers a block of at most
+    ``2**block_bits`` neighbouring ordinals, and what precedes each block is the same problem on the
+    blocks' totals. That is solved directly, and broadcast, once they count ``small_rows`` or fewer.
     """
-    low_bits, *high_bits = block_bits
 
-    def over_earlier_rows(*partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(ordinal)
+    def over_earlier(order: str, *partition: str) -> Column:
+        window = Window.partitionBy(*by, *partition).orderBy(order)
         return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    if not high_bits:
-        return rows.withColumn(name, over_earlier_rows(*by))
-
-    block, carry = f"_block_{len(high_bits)}", f"_carry_{len(high_bits)}"
-    block_no = F.shiftright(ordinal, low_bits)
-    blocked = rows.repartition(*by, block_no).withColumn(block, block_no)
-    totals = blocked.groupBy(*by, block).agg(aggregate(value).alias(value))
-    carries = with_preceding(totals, by, block, value, aggregate, carry, high_bits).drop(value)
-
-    inside, before = F.col(name), F.col(carry)
-    both = {F.sum: inside + before, F.max: F.greatest(inside, before)}[aggregate]
-    return (
-        blocked.withColumn(name, over_earlier_rows(*by, block))
-        .join(carries, [*by, block])
-        .withColumn(name, F.coalesce(both, inside, before))
-        .select(*rows.columns, name)
-    )
+    def solve(level: DataFrame, order: str, bits_left: int) -> DataFrame:
+        block = f"_block_{bits_left}"
+        blocked = level.withColumn(block, F.shiftright(order, block_bits))
+        totals = checkpointed(blocked.groupBy(*by, block).agg(aggregate(value).alias(value)))
+        is_small = totals.count() <= small_rows
+        if is_small or bits_left <= 2 * block_bits:
+            carries = totals.withColumn(name, over_earlier(block))
+        else:
+            carries = solve(totals, block, bits_left - block_bits)
+        carries = carries.select(*by, block, F.col(name).alias("_carry"))
+
+        inside, before = F.col(name), F.col("_carry")
+        both = {F.sum: inside + before, F.max: F.greatest(inside, before)}[aggregate]
+        return (
+            blocked.withColumn(name, over_earlier(order, block))
+            .join(carries.hint("broadcast" if is_small else "merge"), [*by, block])
+            .select(*level.columns, F.coalesce(both, inside, before).alias(name))
+        )
+
+    return solve(checkpointed(rows), ordinal, bits_left=64)
 
 
 def with_trailing(

@@ -1,6 +1,7 @@
 """From a raw export to the readings that a model can learn from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ def select_available(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*(column for column in columns if column in rows.columns))
 
 
+def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
+    """Unite tables by column name, keeping repeated rows. A column that one lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), batches)
+
+
 def cast_features(rows: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
     """Make ``features`` doubles. Text that is not a number becomes null."""
     return rows.withColumns({feature: _as_double(rows, feature) for feature in features})
@@ -33,7 +39,8 @@ def cast_features(rows: DataFrame, features: Sequence[str] = SENSORS) -> DataFra
 
 def cast_label(rows: DataFrame, source: str = "classe", target: str = "label") -> DataFrame:
     """Add ``target``, the class in ``source`` cut toward zero; null if that is no int."""
-    return rows.withColumn(target, to_class(_as_double(rows, source)))
+    is_int = dict(rows.dtypes)[source] == "int"
+    return rows.withColumn(target, F.col(source) if is_int else to_class(_as_double(rows, source)))
 
 
 def typed_readings(export: DataFrame) -> DataFrame:
@@ -72,31 +79,6 @@ def usable_readings(readings: DataFrame) -> DataFrame:
     return cast_label(readings).where(is_usable())
 
 
-def sensor_scaling(
-    train: DataFrame, features: Sequence[str] = SENSORS
-) -> dict[str, tuple[float, float]]:
-    """Each feature's mean and sample deviation; the deviation is exactly 0 unless values differ."""
-    figures = train.agg(
-        *(
-            F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_samp(name)))
-            for name in features
-        )
-    ).first()
-    return {name: (mean or 0.0, std or 0.0) for name, (mean, std) in zip(features, figures)}
-
-
-def standardize(
-    train: DataFrame, rows: DataFrame, features: Sequence[str] = SENSORS, prefix: str = "z_"
-) -> DataFrame:
-    """Add each feature of ``rows`` in deviations from its mean in ``train``; 0 if constant there."""
-    return rows.withColumns(
-        {
-            prefix + name: (F.col(name) - mean) / std if std else F.lit(0.0)
-            for name, (mean, std) in sensor_scaling(train, features).items()
-        }
-    )
-
-
 def _as_double(rows: DataFrame, column: str) -> Column:
     is_text = dict(rows.dtypes)[column] == "string"
     return to_number(F.col(column)) if is_text else F.col(column).cast("double")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.numbers import finite_or_null, is_finite, is_present
 from gaugeflow.functions.rows import aggregate_to_rows, rows_of, sensor_rows
 from gaugeflow.operators.prepare import cast_label, is_complete
-from gaugeflow.operators.runs import find_runs
+from gaugeflow.operators.runs import find_runs, repeated_values
 from gaugeflow.schema import SENSORS
 
 # The quantile sketch is off by at most one rank in this many rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_500
 
 
 def sensor_profile(readings: DataFrame) -> DataFrame:
@@ -134,17 +134,11 @@ def frozen_runs(
     readings: DataFrame, min_readings: int = 10, max_gap: timedelta = timedelta(seconds=60)
 ) -> DataFrame:
     """Stretches in which a well's gauge repeats one finite value, reading after reading."""
+    timeline = well_timeline(readings, SENSORS).withColumns({s: finite_or_null(s) for s in SENSORS})
     spans = (
-        well_timeline(readings, SENSORS)
-        .select("well_id", "measured_at", sensor_rows())
-        .select(
-            "well_id",
-            "sensor",
-            finite_or_null("sensor_value").alias("stuck_value"),
-            F.col("measured_at").alias("started_at"),
-            F.col("measured_at").alias("ended_at"),
-            F.lit(1).alias("readings"),
-        )
+        repeated_values(timeline, "well_id", "measured_at", SENSORS)
+        .withColumnsRenamed({"column_name": "sensor", "value": "stuck_value"})
+        .withColumn("readings", F.lit(1))
     )
     runs = find_runs(spans, ["well_id", "sensor"], "stuck_value", max_gap, "readings", min_readings)
     return runs.select("well_id", "sensor", "started_at", "ended_at", "readings", "stuck_value")

@@ -1,7 +1,11 @@
 """Exact quantiles of columns too large to sort or to hold in one aggregate."""
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from math import inf, nextafter
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,57 +14,84 @@ from gaugeflow.operators.ordering import with_position
 
 
 def exact_cut_points(
-    values: DataFrame, columns: Sequence[str], parts: int, accuracy: int = 10_000
+    values: DataFrame, columns: Sequence[str], parts: int, margin: float = 0.001
 ) -> dict[str, list[float]]:
     """Per column with values: those at ascending ranks ``ceil(k * n / parts)``, ``0 < k < parts``.
 
-    A sketch brackets each wanted rank and a count tells where the bracket starts. A rank that falls
-    on either end is settled by that alone, however many rows tie there. Only the values strictly
-    inside a bracket, about ``4 / accuracy`` of the column, are sorted. Nulls are ignored.
+    Values are finite or null. A sketch proposes bounds ``margin`` either side of each wanted rank,
+    and a count shows between which bounds the rank really lies. Where it falls on a bound that
+    settles it, however many rows tie there; otherwise only the values in between are sorted. A poor
+    sketch would cost time but never exactness.
     """
-    steps, margin = range(1, parts), 2 / accuracy
-    around = [min(max(k / parts + side, 0.0), 1.0) for k in steps for side in (-margin, margin)]
-    sketch = values.agg(
-        *(F.struct(F.count(name), F.percentile_approx(name, around, accuracy)) for name in columns)
-    ).first()
-    brackets = [
-        (name, -(-k * size // parts), low, high)
-        for name, (size, ends) in zip(columns, sketch)
-        if size
-        for k, low, high in zip(steps, ends[::2], ends[1::2])
-    ]
-    if not brackets:
+    fractions = [k / parts + side for k in range(1, parts) for side in (-margin, margin)]
+    estimates = _sketched_quantiles(values, columns, fractions, size=round(4 / margin))
+    # The double just below each estimate is a bound too, so that its ties get a slot of their own.
+    bounds = {
+        name: sorted({bound for value in around for bound in (nextafter(value, -inf), value)})
+        for name, around in estimates.items()
+    }
+    if not bounds:
         return {}
+    slotted = slot_values(values, bounds)
+    sizes = {name: [0] * (len(tops) + 1) for name, tops in bounds.items()}
+    for name, slot, size in slotted.groupBy("column_name", "slot").count().collect():
+        sizes[name][slot] = size
 
-    counts = values.agg(
-        *(
-            F.array(F.count_if(F.col(name) <= low), F.count_if(F.col(name) < high))
-            for name, _, low, high in brackets
-        )
-    ).first()
-    found, bracket_at_place, inner_rows = {}, {}, 0
-    for index, ((_, rank, low, high), (up_to_low, below_high)) in enumerate(zip(brackets, counts)):
-        if up_to_low < rank <= below_high:
-            bracket_at_place[inner_rows + rank - up_to_low] = index
-            inner_rows += below_high - up_to_low
-        else:
-            found[index] = low if rank <= up_to_low else high
+    found, open_ranks = {}, {}
+    for name, tops in bounds.items():
+        up_to = list(accumulate(sizes[name]))
+        for k in range(1, parts):
+            rank = -(-k * up_to[-1] // parts)
+            slot = bisect_left(up_to, rank)
+            if slot < len(tops) and tops[slot] in estimates[name]:
+                found[name, k] = tops[slot]
+            else:
+                open_ranks[name, k] = (name, slot, rank - up_to[slot] + sizes[name][slot])
+    found |= _pick_by_sorting(slotted, sizes, open_ranks)
+    return {name: [found[name, k] for k in range(1, parts)] for name in bounds}
 
-    if bracket_at_place:
-        inner = _inner_values(values, {index: brackets[index] for index in bracket_at_place.values()})
-        placed = with_position(inner, ["bracket", "value"], "place")
-        wanted = placed.where(F.col("place").isin(*bracket_at_place))
-        found.update(wanted.select("bracket", "value").collect())
 
-    cut_points = {}
-    for index, (name, *_) in enumerate(brackets):
-        cut_points.setdefault(name, []).append(found[index])
-    return cut_points
+def slot_values(
+    values: DataFrame, bounds: Mapping[str, Sequence[float]], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Unpivot to ``column_name``, ``value`` and ``slot``: how many distinct bounds lie below it."""
+    slots = [f"_slot_of_{name}" for name in bounds]
+    # A bucket includes its lower end, so each starts at the double just above a bound.
+    starts = [sorted({-inf, inf, *(nextafter(top, inf) + 0.0 for top in tops)}) for tops in bounds.values()]
+    bucketizer = Bucketizer(splitsArray=starts, inputCols=list(bounds), outputCols=slots)
+    unpivot = rows_of(
+        {"column_name": name, "value": F.col(name), "slot": F.col(slot).cast("int")}
+        for name, slot in zip(bounds, slots)
+    )
+    return bucketizer.transform(values).select(*keep, unpivot).where(F.col("value").isNotNull())
 
 
-def _inner_values(values: DataFrame, brackets: dict[int, tuple]) -> DataFrame:
-    candidates = rows_of(
-        {"bracket": index, "value": F.when((F.col(name) > low) & (F.col(name) < high), F.col(name))}
-        for index, (name, _, low, high) in brackets.items()
+def _sketched_quantiles(
+    values: DataFrame, columns: Sequence[str], fractions: Sequence[float], size: int
+) -> dict[str, list[float]]:
+    ranks = F.lit([min(max(fraction, 0.0), 1.0) for fraction in fractions])
+    estimates = (
+        F.when(F.count(name) > 0, F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(name, size), ranks))
+        for name in columns
     )
-    return values.select(candidates).where(F.col("value").isNotNull())
+    return {name: around for name, around in zip(columns, values.agg(*estimates).first()) if around}
+
+
+def _pick_by_sorting(
+    slotted: DataFrame, sizes: Mapping[str, Sequence[int]], wanted: Mapping[tuple, tuple[str, int, int]]
+) -> dict[tuple, float]:
+    """The value at each ``(column, slot, rank within the slot)``, from one sort of those slots."""
+    if not wanted:
+        return {}
+    slots = sorted({(name, slot) for name, slot, _ in wanted.values()})
+    rows_before = dict(zip(slots, accumulate((sizes[name][slot] for name, slot in slots), initial=0)))
+    places = {key: rows_before[name, slot] + rank for key, (name, slot, rank) in wanted.items()}
+
+    is_wanted = F.lit(False)
+    for name in sizes:
+        its_slots = [slot for column, slot in slots if column == name]
+        is_wanted |= (F.col("column_name") == name) & F.col("slot").isin(its_slots)
+    placed = with_position(slotted.where(is_wanted), ["column_name", "value"], "place")
+    picked = placed.where(F.col("place").isin(*places.values())).select("place", "value")
+    value_at = dict(picked.collect())
+    return {key: value_at[place] for key, place in places.items()}

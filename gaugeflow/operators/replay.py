@@ -35,9 +35,7 @@ def refused_exports(lines: DataFrame) -> DataFrame:
 
 def validate_exports(lines: DataFrame) -> DataFrame:
     """Per file: its status, its data lines and, if it is sound, how many lack a required value."""
-    values = csv_files.with_fields(csv_files.spread_long_files(lines)).select(
-        "*", *csv_files.sensor_cells(), csv_files.number_cell("classe").alias("classe")
-    )
+    values = csv_files.with_cells(csv_files.spread_long_files(lines), EXPORT_HEADER)
     incomplete = F.count_if(csv_files.is_data_line() & ~all_present([*SENSORS, "classe"]))
     return export_status(csv_files.describe_files(values, incomplete.alias("incomplete"))).select(
         "file_path",
@@ -51,12 +49,8 @@ def validate_exports(lines: DataFrame) -> DataFrame:
 def accepted_readings(lines: DataFrame) -> DataFrame:
     """The sensors and ``classe_real`` of each data line in a readable file with all columns."""
     complete = lines.where(csv_files.first_missing(EXPORT_HEADER).isNull())
-    return csv_files.readable_records(complete).select(
-        "file_path",
-        "line_no",
-        *csv_files.sensor_cells(),
-        to_class(csv_files.number_cell("classe")).alias("classe_real"),
-    )
+    cells = csv_files.with_cells(csv_files.readable_data_lines(complete), EXPORT_HEADER)
+    return cells.select("file_path", "line_no", *SENSORS, to_class("classe").alias("classe_real"))
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -3,13 +3,17 @@
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.rows import rows_of
 from gaugeflow.functions.times import start_of
 
 Measures = Mapping[str, Callable[[str], Column]]
 
+# Set on a span whose predecessor had another value, which may have been left out since.
+_CHANGED = "_changed"
+
 
 def find_runs(
     spans: DataFrame,
@@ -37,27 +41,67 @@ def find_runs(
     in_hour = Window.partitionBy(*hour).orderBy("started_at")
     at_edge = F.lag("_hour").over(in_hour).isNull() | F.lead("_hour").over(in_hour).isNull()
     spans = spans.withColumn("_hour", start_of("hour", "started_at")).withColumn("_edge", at_edge)
-    pieces = _merge_neighbours(spans, hour, value, max_gap, {**folds, "_edge": F.max})
+    may_continue = ~F.col(_CHANGED) if _CHANGED in spans.columns else F.lit(True)
+    pieces = _merge(spans, hour, value, max_gap, {**folds, "_edge": F.max}, lambda _: may_continue)
 
     inner_hour = F.when(~F.col("_edge"), F.col("_hour"))
     pieces = pieces.where(F.col("_edge") | is_kept).withColumn("_inner_hour", inner_hour)
-    runs = _merge_neighbours(pieces, [*series, "_inner_hour"], value, max_gap, folds, "_hour")
+    runs = _merge(pieces, [*series, "_inner_hour"], value, max_gap, folds, _follows_other_hour)
     return runs.where(is_kept).select(*dict.fromkeys([*series, value]), *folds)
 
 
-def _merge_neighbours(
+def repeated_values(rows: DataFrame, series: str, moment: str, columns: Sequence[str]) -> DataFrame:
+    """Spans for ``find_runs`` on each of several ``columns``, as ``column_name`` and ``value``.
+
+    ``rows`` are unique in ``series`` and ``moment``. A value that differs from both its neighbours
+    within the hour is a run of one and is left out, which for a live gauge is nearly every value.
+    """
+    in_hour = Window.partitionBy(series, "_hour").orderBy(moment)
+    neighbours = {
+        "_before": F.lag(F.struct(*columns)).over(in_hour),
+        "_after": F.lead(F.struct(*columns)).over(in_hour),
+    }
+    before, value, after = F.col("before"), F.col("value"), F.col("after")
+    return (
+        rows.withColumn("_hour", start_of("hour", moment))
+        .withColumns(neighbours)
+        .select(
+            series,
+            F.col(moment).alias("started_at"),
+            F.col(moment).alias("ended_at"),
+            (F.isnull("_before") | F.isnull("_after")).alias("at_edge"),
+            rows_of(
+                {
+                    "column_name": name,
+                    "value": F.col(name),
+                    "before": F.col("_before")[name],
+                    "after": F.col("_after")[name],
+                }
+                for name in columns
+            ),
+        )
+        .where(F.col("at_edge") | (value == before) | (value == after))
+        .withColumn(_CHANGED, ~value.eqNullSafe(before))
+        .drop("at_edge", "before", "after")
+    )
+
+
+def _follows_other_hour(window: WindowSpec) -> Column:
+    return F.lag("_hour").over(window) != F.col("_hour")
+
+
+def _merge(
     spans: DataFrame,
     group: Sequence[str],
     value: str,
     max_gap: timedelta,
     folds: Measures,
-    differing_in: str | None = None,
+    may_continue: Callable[[WindowSpec], Column],
 ) -> DataFrame:
     window = Window.partitionBy(*group).orderBy("started_at")
     gap = F.col("started_at") - F.lag("ended_at").over(window)
-    continues = (F.lag(value).over(window) == F.col(value)) & (gap <= F.lit(max_gap))
-    if differing_in:
-        continues &= F.lag(differing_in).over(window) != F.col(differing_in)
+    is_same = F.lag(value).over(window) == F.col(value)
+    continues = is_same & (gap <= F.lit(max_gap)) & may_continue(window)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         spans.withColumn("_opens", F.when(continues, 0).otherwise(1))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import day_label
 from gaugeflow.operators import metrics, monitor
-from gaugeflow.operators.archive import missing_batches
+from gaugeflow.operators.archive import missing_batches, superseded_writes
 from gaugeflow.operators.drift import class_mix
 from gaugeflow.plans import shared_sql as sql
 from gaugeflow.plans.inputs import typed_log, usable_training
@@ -126,6 +126,21 @@ QUALIFY missing_batches > 0
 """
 
 
+def rewritten_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch ids written more than once: minutes apart after a retry, days after a lost checkpoint."""
+    return superseded_writes(read_table(spark, data_dir, "prediction_log"))
+
+
+REWRITTEN_BATCHES_SQL = """
+SELECT batch_id, count(DISTINCT written_at) AS writes,
+    min(written_at) AS first_written_at, max(written_at) AS last_written_at,
+    count(*) FILTER (is_last) AS surviving_rows, count(*) FILTER (NOT is_last) AS superseded_rows
+FROM (SELECT *, written_at = max(written_at) OVER (PARTITION BY batch_id) AS is_last
+      FROM prediction_log)
+GROUP BY batch_id HAVING writes > 1
+"""
+
+
 def class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of each class, beside the overall weighted F1."""
     return metrics.class_report(typed_log(spark, data_dir))

@@ -68,8 +68,32 @@ FROM names LEFT JOIN judged USING (column_name)
 
 def publish_replay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every reading of the sound exports to a folder topic; return what it then holds."""
-    topic = FolderTopic(new_run_folder(spark, "topic"))
-    publish_exports(spark, table_path(data_dir, "replay_files"), topic.path)
-    sent = parse_messages(topic.records(spark, "file_path string, line_no bigint, payload binary"))
     text = F.col("payload").cast("string")
+    sent = _published(spark, data_dir, at_random=False)
     return sent.select("file_path", "line_no", text, *SENSORS, "classe_real", "timestamp_envio")
+
+
+def publish_random_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a simulated feed: as many random readings, with replacement, as the exports have."""
+    sent = _published(spark, data_dir, at_random=True)
+    return sent.select("draw_no", "file_path", "line_no", *SENSORS, "classe_real")
+
+
+PUBLISH_RANDOM_FEED_SQL = f"""
+WITH {sql.csv_files("replay_files")},
+sound AS (
+    SELECT file_path, line_no, {sql.SENSOR_CELLS}, {sql.number_cell("classe")} AS classe
+    FROM csv_lines WHERE list_has_all(header, {list(EXPORT_HEADER)})),
+{sql.drawn("sound", "file_path, line_no")}
+SELECT draw_no, file_path, line_no,
+    {", ".join(f"coalesce({sensor}, 'NaN'::DOUBLE) AS {sensor}" for sensor in SENSORS)},
+    {sql.to_class("classe")} AS classe_real
+FROM drawn
+"""
+
+
+def _published(spark: SparkSession, data_dir: str, at_random: bool) -> DataFrame:
+    topic = FolderTopic(new_run_folder(spark, "topic"))
+    publish_exports(spark, table_path(data_dir, "replay_files"), topic.path, at_random)
+    fields = "draw_no bigint, file_path string, line_no bigint, payload binary"
+    return parse_messages(topic.records(spark, fields))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.model.regimes import find_regimes
+from gaugeflow.model.scaling import fit_scaling, standardize
 from gaugeflow.operators import prepare, profile, sampling
 from gaugeflow.operators.limits import clipped_limits
 from gaugeflow.plans import shared_sql as sql
@@ -44,20 +45,15 @@ def resample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESAMPLE_READINGS_SQL = f"""
-WITH numbered AS (
-    SELECT *, row_number() OVER (ORDER BY reading_id) - 1 AS row_no FROM training_readings),
-draws AS (
-    SELECT row_no AS draw_no,
-        CAST('0x' || substr(md5('draw:42:' || row_no), 1, 15) AS BIGINT) % count(*) OVER () AS drawn
-    FROM numbered)
-SELECT draw_no, reading_id, {sql.SENSOR_LIST}, classe FROM draws JOIN numbered ON row_no = drawn
+WITH {sql.drawn("training_readings", "reading_id")}
+SELECT draw_no, reading_id, {sql.SENSOR_LIST}, classe FROM drawn
 """
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable reading as the model's five features, scaled by the training side alone."""
     readings = usable_training(spark, data_dir).withColumn("held_out", sampling.is_held_out())
-    features = prepare.standardize(readings.where(~F.col("held_out")), readings)
+    features = standardize(readings, fit_scaling(readings.where(~F.col("held_out"))))
     return features.select("reading_id", "held_out", *(f"z_{sensor}" for sensor in SENSORS))
 
 

@@ -151,3 +151,14 @@ run_starts AS (
 in_runs AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY {series} ORDER BY {moment}) AS run_no
     FROM run_starts)"""
+
+
+def drawn(source: str, order: str) -> str:
+    """``drawn``: as many seeded draws from ``source`` as it has rows, each with its ``draw_no``."""
+    return f"""
+numbered AS (SELECT *, row_number() OVER (ORDER BY {order}) - 1 AS row_no FROM {source}),
+draws AS (
+    SELECT row_no AS draw_no,
+        CAST('0x' || substr(md5('draw:42:' || row_no), 1, 15) AS BIGINT) % count(*) OVER () AS pick
+    FROM numbered),
+drawn AS (SELECT * FROM draws JOIN numbered ON row_no = pick)"""

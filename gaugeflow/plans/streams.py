@@ -11,12 +11,12 @@ from gaugeflow.operators.monitor import typed_predictions
 from gaugeflow.plans import shared_sql as sql
 from gaugeflow.schema import MESSAGE_KEY, SENSORS
 from gaugeflow.session import new_run_folder
-from gaugeflow.sources.batch_folders import read_batches
+from gaugeflow.sources.batch_folders import last_batch_id, read_batches
 from gaugeflow.sources.tables import read_table, stream_table, table_path
 from gaugeflow.sources.topics import FolderTopic
 from gaugeflow.streaming import figures, hygiene
 from gaugeflow.streaming.scoring import SCORED_FIELDS, score_stream
-from gaugeflow.streaming.sinks import append_to_table, drain, running
+from gaugeflow.streaming.sinks import append_to_table, drain, running, state_on_disk
 
 _SCORED = f"WITH RECURSIVE {sql.MESSAGES}, {sql.scored('scorable_messages')}"
 _SCORED_COLUMNS = (*MESSAGE_KEY, "timestamp_envio", *SENSORS, "prediction", "classe_real")
@@ -48,8 +48,8 @@ def resume_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     last_batch_ids = []
     for arrivals in in_instalments(read_table(spark, data_dir, "telemetry_messages"), 2):
         topic.append(arrivals)
-        run = drain(score_topic(spark, topic.path, data_dir, history, checkpoint, "earliest"))
-        last_batch_ids.append(run.lastProgress.batchId)
+        drain(score_topic(spark, topic.path, data_dir, history, checkpoint, "earliest"))
+        last_batch_ids.append(last_batch_id(spark, history))
     run_no = F.when(F.col("batch_id") <= last_batch_ids[0], 1).otherwise(2)
     return read_batches(spark, history, SCORED_FIELDS).select(
         *MESSAGE_KEY, "prediction", "classe_real", "batch_id", run_no.alias("run_no")
@@ -185,7 +185,8 @@ FROM in_runs GROUP BY predicted, run_no HAVING count(*) >= 3
 
 def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorable reading passed on once, however often the sender repeats its message."""
-    return _appended_rows(hygiene.drop_resent(_messages(spark, data_dir)), "distinct")
+    with state_on_disk(spark):
+        return _appended_rows(hygiene.drop_resent(_messages(spark, data_dir)), "distinct")
 
 
 def stream_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # No result depends on these; they only make the jobs faster or leave less behind.
 SESSION_SETTINGS = {
@@ -15,6 +18,7 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -85,3 +89,10 @@ def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [run.result() for run in runs]
+
+
+def report_table(spark: SparkSession, rows: Iterable[Sequence], fields: str) -> DataFrame:
+    """A DataFrame of a few finished figures. Going through Arrow spares it a Python worker."""
+    schema = StructType.fromDDL(fields)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gaugeflow.schema import SENSOR_OF_TAG, TAG_OF_SENSOR
-from gaugeflow.session import temporary_setting
+from gaugeflow.session import report_table
 from gaugeflow.sources.replacing import replace_folders
-from gaugeflow.sources.storage import MARK_SUCCESS, HadoopStorage
+from gaugeflow.sources.storage import MARK_SUCCESS, HadoopStorage, few_listing_tasks
+from gaugeflow.sources.versions import Versions
 
 # Text keeps its spaces, quotes are doubled, and empty text is written like null.
 _WRITE_OPTIONS = {
@@ -24,8 +25,6 @@ _WRITE_OPTIONS = {
 # which is why the writer caps the rows of a file.
 _READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def write_batch(predictions: DataFrame, batch_id: int, root: str) -> None:
     """Write one micro-batch to its folder, in place of any earlier attempt at that batch."""
@@ -41,6 +40,11 @@ def write_batches(predictions: DataFrame, root: str) -> int:
     return replace_folders(tagged, root, "batch_id", "batch_", "csv", **_WRITE_OPTIONS)
 
 
+def last_batch_id(spark: SparkSession, root: str) -> int:
+    """The greatest id among the finished batches; -1 before the first."""
+    return max(Versions(spark, root, "batch").finished(), default=-1)
+
+
 def read_batches(spark: SparkSession, root: str, fields: str) -> DataFrame:
     """Read back batches that were all written with ``fields``, adding ``batch_id``.
 
@@ -54,14 +58,13 @@ def read_batches(spark: SparkSession, root: str, fields: str) -> DataFrame:
         ]
     )
     try:
-        # Left alone, Spark would start one listing task per folder.
-        with temporary_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        with few_listing_tasks(spark):
             reader = spark.read.schema(schema).options(**_READ_OPTIONS)
             rows = reader.csv(f"{root}/batch_*[0-9]", pathGlobFilter="part-*.csv")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], f"batch_id bigint, {fields}")
+        return report_table(spark, [], f"batch_id bigint, {fields}")
     digits = F.regexp_extract("_metadata.file_path", r"/batch_(-?\d+)/[^/]*$", 1)
     rows = rows.select(digits.try_cast("bigint").alias("batch_id"), "*")
     return rows.where(F.col("batch_id").isNotNull()).withColumnsRenamed(SENSOR_OF_TAG)

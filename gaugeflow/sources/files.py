@@ -1,33 +1,44 @@
 """Sets of CSV files, held in a real folder or as the rows of a table."""
 
+import posixpath
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.csv_text import split_fields
-from gaugeflow.operators.csv_files import split_files
-from gaugeflow.operators.joins import lookup_join
-from gaugeflow.session import checkpointed
-from gaugeflow.sources.storage import Entry, HadoopStorage, Storage, map_entries
+from gaugeflow.operators.csv_files import join_splits, split_files
+from gaugeflow.operators.history import finished_files
+from gaugeflow.session import report_table
+from gaugeflow.sources.storage import (
+    SUCCESS_MARKER,
+    Entry,
+    HadoopStorage,
+    Storage,
+    few_listing_tasks,
+    literal_pattern,
+    map_entries,
+)
 from gaugeflow.sources.tables import micro_batch_bytes
 
 _TABLE_FIELDS = "file_path string, modified_at timestamp_ntz, file_text string"
 _LISTING_FIELDS = "file_path string, modified_at timestamp_ntz, size_bytes bigint"
 
-# Rows that describe a split carry a path and a header, so fewer of them fit in a broadcast.
-_BROADCAST_SPLITS = 100_000
+# A file up to this size is cheaper to read whole than to number in splits.
+_WHOLE_FILE_BYTES = 16 * 2**20
 
 
 class FileSet(Protocol):
     """Files that can be listed cheaply and then read selectively."""
 
-    def listing(self) -> DataFrame:
-        """``file_path``, ``modified_at`` and ``size_bytes`` of every file, markers included."""
+    def listing(self, finished_only: bool = False) -> DataFrame:
+        """``file_path``, ``modified_at`` and ``size_bytes`` of every file, markers included.
+
+        With ``finished_only``, just the files of top-level folders that hold a ``_SUCCESS`` marker.
+        """
 
     def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The lines table (see ``operators.csv_files``) of all files, or of a few ``paths``."""
@@ -36,19 +47,32 @@ class FileSet(Protocol):
 def open_files(spark: SparkSession, location: str) -> FileSet:
     """The files at ``location``: a table of them if it ends in ``.parquet``, else a folder."""
     if location.rstrip("/").endswith(".parquet"):
-        return FileTable(spark.read.schema(_TABLE_FIELDS).parquet(location))
+        if HadoopStorage(spark, location).exists(location):
+            return FileTable(spark.read.schema(_TABLE_FIELDS).parquet(location))
     return FileFolder(spark, location)
 
 
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines table of one CSV file, or of all that ``open_files`` finds. It has to exist."""
+    storage = HadoopStorage(spark, location)
+    if not storage.exists(location):
+        raise FileNotFoundError(f"There is nothing at {location}")
+    if storage.is_file(location) and not location.endswith(".parquet"):
+        folder, name = posixpath.split(storage.qualified(location))
+        return FileFolder(spark, folder).lines([name])
+    return open_files(spark, location).lines()
+
+
 @dataclass(frozen=True)
 class FileTable:
     """Files kept as rows of ``file_path``, ``file_text`` and, for listing, ``modified_at``."""
 
     files: DataFrame
 
-    def listing(self) -> DataFrame:
+    def listing(self, finished_only: bool = False) -> DataFrame:
         size = F.octet_length("file_text").cast("bigint")
-        return self.files.select("file_path", "modified_at", size.alias("size_bytes"))
+        listing = self.files.select("file_path", "modified_at", size.alias("size_bytes"))
+        return finished_files(listing) if finished_only else listing
 
     def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
         if paths is None:
@@ -64,52 +88,49 @@ class FileFolder:
         self._storage = HadoopStorage(spark, root)
         self._root = self._storage.qualified(root)
 
-    def listing(self) -> DataFrame:
-        """Spark's file sources hide ``_SUCCESS`` and empty files, so tasks list the folders."""
-        return map_entries(self._spark, self._root, partial(_walk, self._root), _LISTING_FIELDS)
+    def listing(self, finished_only: bool = False) -> DataFrame:
+        # Spark's file sources hide markers and empty files, so tasks list the folders themselves.
+        walk = partial(_walk, self._root, finished_only=finished_only)
+        return map_entries(self._spark, self._root, walk, _LISTING_FIELDS)
 
     def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """Files of any size are read in splits; a first pass finds where each split's lines begin."""
         if paths is None:
-            wanted = self.listing().where(~F.col("file_path").rlike("(^|/)[_.]"))
-            locations = [_literal_pattern(self._root)] if self._storage.exists(self._root) else []
-        else:
-            wanted = self._spark.createDataFrame([(path,) for path in paths], "file_path string")
-            locations = [_literal_pattern(f"{self._root}/{path}") for path in paths]
-
-        scanned = self._scan(locations)
-        splits = checkpointed(_describe_splits(scanned))
-        numbered = lookup_join(
-            scanned, splits, ["file_path", "split_start"], broadcast_rows=_BROADCAST_SPLITS
-        ).withColumn("line_no", F.col("row_id") + F.col("row_id_to_line_no"))
-        blank = wanted.join(splits, "file_path", "left_anti").withColumn("file_text", F.lit(""))
-        blank_lines = split_files(blank)
-        return numbered.select(blank_lines.columns).unionByName(blank_lines)
+            visible = self.listing().where(~F.col("file_path").rlike("(^|/)[_.]"))
+            everything = [self._root] if self._storage.exists(self._root) else []
+            return join_splits(self._read_text(everything), visible.select("file_path"))
+
+        size_of = {path: self._storage.file_bytes(f"{self._root}/{path}") for path in paths}
+        locations = [f"{self._root}/{path}" for path in paths]
+        if any(size > _WHOLE_FILE_BYTES for size in size_of.values()):
+            wanted = report_table(self._spark, zip(paths), "file_path string")
+            return join_splits(self._read_text(locations), wanted)
+        texts = self._read_text(locations, whole=True).select("file_path", "text")
+        blanks = [(path, "") for path, size in size_of.items() if size == 0]
+        blank_texts = report_table(self._spark, blanks, "file_path string, file_text string")
+        return split_files(blank_texts.union(texts))
 
     def stream_texts(self, pattern: str) -> DataFrame:
-        """A stream of ``file_path`` and ``file_text`` for small files matching a glob pattern."""
+        """A stream of ``file_path`` and ``file_text`` for the small files that match a glob."""
         files = (
             self._spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .option("maxBytesPerTrigger", micro_batch_bytes(self._spark))
-            .load(f"{_literal_pattern(self._root)}/{pattern}")
+            .load(f"{literal_pattern(self._root)}/{pattern}")
         )
         return files.select(
             self._relative(F.col("path")).alias("file_path"),
             F.col("content").cast("string").alias("file_text"),
         )
 
-    def _scan(self, locations: list[str]) -> DataFrame:
-        text = self._spark.read.text(locations, lineSep="\n", recursiveFileLookup=True)
+    def _read_text(self, locations: Sequence[str], whole: bool = False) -> DataFrame:
+        patterns = [literal_pattern(location) for location in locations]
+        with few_listing_tasks(self._spark):
+            text = self._spark.read.text(patterns, whole, lineSep="\n", recursiveFileLookup=True)
         uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        return (
-            text.select(
-                self._relative(uri).alias("file_path"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.regexp_replace("value", r"\r\z", "").alias("line"),
-            )
-            .where(F.col("line") != "")
-            .withColumn("row_id", F.monotonically_increasing_id())
+        return text.select(
+            self._relative(uri).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").alias("text"),
         )
 
     def _relative(self, uri: Column) -> Column:
@@ -118,38 +139,14 @@ class FileFolder:
         return F.substr(F.regexp_replace(uri, scheme, ""), F.lit(root_length + 2))
 
 
-def _walk(root: str, storage: Storage, entry: Entry, parent: str = "") -> Iterator[dict]:
+def _walk(
+    root: str, storage: Storage, entry: Entry, parent: str = "", finished_only: bool = False
+) -> Iterator[dict]:
     path = parent + entry.name
-    if entry.is_folder:
-        for child in storage.entries(f"{root}/{path}"):
-            yield from _walk(root, storage, child, f"{path}/")
-    else:
+    children = storage.entries(f"{root}/{path}") if entry.is_folder else []
+    if finished_only and all(child.name != SUCCESS_MARKER for child in children):
+        return
+    if not entry.is_folder:
         yield dict(file_path=path, modified_at=entry.modified_micros, size_bytes=entry.size_bytes)
-
-
-def _literal_pattern(path: str) -> str:
-    """Spark takes every input path as a glob pattern, so escape what would be special in one."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def _describe_splits(scanned: DataFrame) -> DataFrame:
-    """Per split: its file's header and raggedness, and the shift from row ids to line numbers.
-
-    A scan of the same splits yields the same row ids every time, also after a task is retried.
-    """
-    splits = scanned.groupBy("file_path", "split_start").agg(
-        F.count("*").alias("lines"),
-        F.min("row_id").alias("first_row_id"),
-        F.min_by("line", "row_id").alias("first_line"),
-        F.max(F.size(split_fields(F.col("line")))).alias("width"),
-    )
-    in_order = Window.partitionBy("file_path").orderBy("split_start")
-    header = split_fields(F.first("first_line").over(in_order))
-    lines_before = F.sum("lines").over(in_order) - F.col("lines")
-    return splits.select(
-        "file_path",
-        "split_start",
-        header.alias("header"),
-        (F.max("width").over(Window.partitionBy("file_path")) > F.size(header)).alias("ragged"),
-        (lines_before - F.col("first_row_id")).alias("row_id_to_line_no"),
-    )
+    for child in children:
+        yield from _walk(root, storage, child, f"{path}/")

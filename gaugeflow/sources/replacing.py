@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from gaugeflow.session import temporary_setting
 from gaugeflow.sources.storage import (
     MARK_SUCCESS,
     REPLACED_FOLDER,
@@ -49,7 +50,9 @@ def replace_folders(
     storage = HadoopStorage(spark, root)
     root = storage.qualified(root)
     staging = f"{root}/_staging-{run}"
-    rows.hint("rebalance", by).write.partitionBy(by).save(staging, file_format, **options)
+    # Many small folders cost by the file and not by the byte, so little data still needs all cores.
+    with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+        rows.hint("rebalance", by).write.partitionBy(by).save(staging, file_format, **options)
     move_in = partial(_move_into_place, staging, root, prefix, run)
     written = map_entries(spark, staging, move_in, "folder string").count()
     storage.remove_own(staging)

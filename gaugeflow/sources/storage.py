@@ -5,8 +5,10 @@ folder beside it, which Spark's readers skip, and stays there until an operator
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from typing import NamedTuple, Protocol
 from urllib.parse import quote
 
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gaugeflow.session import temporary_setting
+
 SUCCESS_MARKER = "_SUCCESS"
 REPLACED_FOLDER = "_replaced"
 
@@ -26,6 +30,17 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 
+def literal_pattern(path: str) -> str:
+    """Spark takes every input path as a glob pattern, so escape what would be special in one."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Within this block a reader lists its paths in one task per core, not one per path."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return temporary_setting(spark, setting, str(spark.sparkContext.defaultParallelism))
+
+
 class Entry(NamedTuple):
     """A file or folder in a listing."""
 
@@ -70,9 +85,15 @@ class HadoopStorage:
         """Whether the job that wrote ``folder`` committed."""
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
 
-    def size_bytes(self, path: str) -> int:
-        """The size of a file, or of everything under a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def file_bytes(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
+    def is_larger(self, path: str, limit_bytes: int) -> bool:
+        """Whether a file, or all under a folder, exceeds the limit. Lists only as far as needed."""
+        files, size = self._fs.listFiles(self._path(path), True), 0
+        while size <= limit_bytes and files.hasNext():
+            size += files.next().getLen()
+        return size > limit_bytes
 
     def entries(self, folder: str) -> list[Entry]:
         if not self.exists(folder):

@@ -7,8 +7,8 @@ from gaugeflow.sources.storage import HadoopStorage
 
 _MIB = 2**20
 
-# A table below this size has too few row groups to give every core a share of the scan.
-_SMALL_TABLE_BYTES = 256 * _MIB
+# Spark cuts no scan into splits smaller than this, so a smaller share per core leaves cores idle.
+_SMALLEST_SPLIT_BYTES = 4 * _MIB
 
 # Keeps a micro-batch to a few waves of tasks while a stream works off a backlog.
 _BATCH_BYTES_PER_CORE = 256 * _MIB
@@ -57,17 +57,19 @@ def micro_batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read CSV files that share one header.
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = False
+) -> DataFrame:
+    """Read CSV files that share one header; one that differs fails instead of shifting its values.
 
-    Without a ``schema`` every column is text, which saves the pass that inferring types costs.
-    A file whose header differs from the others fails the read instead of shifting its values.
+    Without a ``schema`` every column is text, unless ``infer_types`` is worth an extra pass.
     """
-    return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, escape='"')
+    options = {"header": True, "enforceSchema": False, "escape": '"', "inferSchema": infer_types}
+    return spark.read.options(**options).csv(path, schema=schema)
 
 
 def _spread_if_small(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
-    if HadoopStorage(spark, path).size_bytes(path) >= _SMALL_TABLE_BYTES:
-        return table
-    return table.repartition(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = not HadoopStorage(spark, path).is_larger(path, cores * _SMALLEST_SPLIT_BYTES)
+    return table.repartition(cores) if is_small else table

@@ -18,6 +18,7 @@ DEFAULT_TOPIC = "kafka://localhost:9092/telemetry.raw"
 Starting = Literal["latest", "earliest"]
 
 _KAFKA_SCHEME = "kafka://"
+_KAFKA_FORMAT = "kafka"
 _MESSAGES_PER_CORE = 1_000_000
 
 # monotonically_increasing_id keeps the row's number within its partition in these low bits.
@@ -54,7 +55,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         (
             messages.select(F.col("payload").alias("value"))
-            .write.format("kafka")
+            .write.format(_KAFKA_FORMAT)
             .options(**{"kafka.bootstrap.servers": self.servers, "topic": self.name})
             .mode("append")
             .save()
@@ -69,7 +70,7 @@ class KafkaTopic:
             # Cuts a busy partition's offset range into several tasks.
             "maxRecordsPerPartition": _MESSAGES_PER_CORE,
         }
-        return spark.readStream.load(format="kafka", **options).select(
+        return spark.readStream.load(format=_KAFKA_FORMAT, **options).select(
             F.col("partition").cast("bigint").alias("partition_id"),
             F.col("offset").alias("offset_no"),
             F.col("timestamp").cast("timestamp_ntz").alias("appended_at"),

@@ -2,12 +2,12 @@
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugeflow.operators.prepare import union_batches
 from gaugeflow.sources.storage import MARK_SUCCESS, SUCCESS_MARKER, HadoopStorage
 
 
@@ -111,4 +111,4 @@ class KeyedTable:
             return parts[0]
         ordered = (part.withColumn("_part", F.lit(place)) for place, part in enumerate(parts))
         newest = F.max_by(F.struct(*self._schema.names), "_part").alias("newest")
-        return reduce(DataFrame.unionByName, ordered).groupBy(*self._keys).agg(newest).select("newest.*")
+        return union_batches(ordered).groupBy(*self._keys).agg(newest).select("newest.*")

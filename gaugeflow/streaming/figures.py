@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugeflow.functions.numbers import all_present, share
+from gaugeflow.functions.numbers import all_present
 from gaugeflow.model.forest import Forest
 from gaugeflow.model.scoring import classifier
 from gaugeflow.operators.messages import parse_messages, parse_send_time
-from gaugeflow.operators.metrics import is_correct, is_labelled
-from gaugeflow.operators.monitor import latest
+from gaugeflow.operators.metrics import is_correct, is_labelled, running_accuracy
+from gaugeflow.operators.monitor import latest_prediction
 from gaugeflow.operators.runs import find_runs
 from gaugeflow.schema import MESSAGE_KEY, NORMAL_CLASS, SENSORS
 from gaugeflow.sources.versions import KeyedTable
@@ -32,12 +32,12 @@ def running_kpis(messages: DataFrame, forest: Forest) -> DataFrame:
     predicted = F.when(all_present(SENSORS), classifier(forest)(*forest.scaling.sensors))
     rows = parse_send_time(parse_messages(messages))
     rows = rows.withColumns({"predicted": predicted, "actual": F.col("classe_real")})
-    last = latest(MESSAGE_KEY, ["predicted", "actual"], among=F.col("predicted").isNotNull())
+    last = latest_prediction(MESSAGE_KEY, ["predicted", "actual"], among=F.col("predicted").isNotNull())
     return rows.agg(
         F.count("*").alias("received"),
         F.count("predicted").alias("events"),
         F.count_if(is_labelled()).alias("labelled"),
-        share(is_correct()).alias("accuracy"),
+        running_accuracy().alias("accuracy"),
         last["predicted"].alias("last_predicted"),
         last["actual"].alias("last_actual"),
     )
@@ -58,7 +58,7 @@ def latest_by_class(predictions: DataFrame, tiebreak: Sequence[str]) -> DataFram
     return (
         predictions.where(F.col("predicted").isNotNull())
         .groupBy("predicted")
-        .agg(latest(tiebreak, [*SENSORS, "actual"]).alias("latest"))
+        .agg(latest_prediction(tiebreak, [*SENSORS, "actual"]).alias("latest"))
         .select("predicted", *(f"latest.{column}" for column in shown))
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.functions.numbers import is_present
 from gaugeflow.functions.rows import rows_of
-from gaugeflow.model.forest import Scaling
+from gaugeflow.model.scaling import Scaling
 from gaugeflow.operators.messages import parse_messages, scorable_readings, with_rejection_reason
 from gaugeflow.schema import MESSAGE_FIELDS, MESSAGE_KEY, SENSORS
 from gaugeflow.sources.storage import HadoopStorage
@@ -22,9 +22,9 @@ READING_COLUMNS = (*MESSAGE_KEY, "timestamp_envio", *SENSORS, "classe_real")
 def drop_resent(messages: DataFrame) -> DataFrame:
     """Each scorable payload once, however far apart and in whichever partitions its copies come.
 
-    State is a 32-byte digest per distinct payload and never expires, so use the RocksDB state store
-    on a large feed. Spark's streaming deduplication has no map-side step and would send every copy
-    of a payload to one task; copies within an Arrow batch are therefore dropped before the shuffle.
+    State is a 32-byte digest per distinct payload and never expires, so start the stream under
+    ``state_on_disk``. Spark's streaming deduplication has no map-side step and would send every
+    copy of a payload to one task, so copies within an Arrow batch are dropped before the shuffle.
     """
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
     readings = scorable_readings(messages).select(*READING_COLUMNS, digest)
@@ -74,7 +74,6 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def range_alerts(messages: DataFrame, scaling: Scaling, deviations: float = 4.0) -> DataFrame:
     """One alert per sensor value that lies over so many ``deviations`` from its training mean."""
-    limits = zip(scaling.sensors, scaling.means.tolist(), scaling.std_devs.tolist())
 
     def judged(sensor: str, mean: float, std_dev: float) -> dict:
         value = F.col(sensor)
@@ -82,5 +81,6 @@ def range_alerts(messages: DataFrame, scaling: Scaling, deviations: float = 4.0)
         direction = F.when(is_wild, F.when(value > mean, "high").otherwise("low"))
         return {"sensor": sensor, "sensor_value": value, "direction": direction}
 
-    values = parse_messages(messages).select(*MESSAGE_KEY, rows_of(judged(*one) for one in limits))
+    per_sensor = rows_of(judged(*figures) for figures in scaling.per_sensor())
+    values = parse_messages(messages).select(*MESSAGE_KEY, per_sensor)
     return values.where(F.col("direction").isNotNull())

@@ -1,12 +1,12 @@
 """Checkpointed stream writers, and running one until its input is used up."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gaugeflow.session import cached
+from gaugeflow.session import cached, temporary_setting
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -46,6 +46,12 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str) -> DataStream
     return stream.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
+    """Streams first started in this block keep their state in RocksDB and not on the heap."""
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return temporary_setting(spark, "spark.sql.streaming.stateStore.providerClass", provider)
+
+
 @contextmanager
 def running(writer: DataStreamWriter) -> Iterator[StreamingQuery]:
     """Run a stream for the length of a ``with`` block, and raise its failure if it had one."""
@@ -58,8 +64,7 @@ def running(writer: DataStreamWriter) -> Iterator[StreamingQuery]:
         raise failure
 
 
-def drain(writer: DataStreamWriter) -> StreamingQuery:
+def drain(writer: DataStreamWriter) -> None:
     """Process all that has arrived, in as many micro-batches as it takes, then stop."""
     with running(writer.trigger(availableNow=True)) as query:
         query.awaitTermination()
-    return query
