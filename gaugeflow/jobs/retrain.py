@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import share
-from gaugeflow.model.scoring import classifier
+from gaugeflow.model.scoring import predicted_class
 from gaugeflow.model.store import load_model, promote, save_model
 from gaugeflow.model.training import ForestSettings, fit_pipeline
 from gaugeflow.operators.feed import mark_newest
@@ -41,7 +41,7 @@ def retrain(
     save_model(spark, fit.model, candidate_path)
 
     accuracies = (
-        share(classifier(forest)(*forest.scaling.sensors) == F.col("label"))
+        share(predicted_class(forest) == F.col("label"))
         for forest in (deployed, load_model(spark, candidate_path))
     )
     test_rows, before, after = live.where("held_out").agg(F.count("*"), *accuracies).first()

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.model.scoring import with_predicted
+from gaugeflow.model.selection import evaluate
 from gaugeflow.model.store import load_model, save_model
-from gaugeflow.model.training import ForestSettings, fit_pipeline, score
-from gaugeflow.operators.metrics import score_summary
+from gaugeflow.model.training import ForestSettings, fit_pipeline
 from gaugeflow.operators.prepare import cast_label, is_usable, typed_readings, usable_readings
 from gaugeflow.operators.sampling import train_test_split
-from gaugeflow.session import report_table
+from gaugeflow.session import checkpointed, report_table
 from gaugeflow.sources.tables import read_csv
 
 log = logging.getLogger(__name__)
@@ -22,8 +22,10 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
     Raises ``ValueError`` naming the first sensor or class column that is missing.
     """
-    is_parquet = path.rstrip("/").endswith(".parquet")
-    return typed_readings(spark.read.parquet(path) if is_parquet else read_csv(spark, path))
+    if path.rstrip("/").endswith(".parquet"):
+        return typed_readings(spark.read.parquet(path))
+    # Training goes over the readings several times, and text is too costly to parse for each.
+    return checkpointed(typed_readings(read_csv(spark, path)))
 
 
 def train_model(
@@ -40,11 +42,11 @@ def train_model(
     train, test = train_test_split(usable_readings(readings), seed=settings.seed)
     fit = fit_pipeline(train, settings)
     save_model(spark, fit.model, model_path)
-    log.info("Saved a model of %d classes to %s", fit.class_count, model_path)
+    saved = load_model(spark, model_path)
+    log.info("Saved a model of %d classes to %s", saved.class_count, model_path)
 
-    served = with_predicted(test, load_model(spark, model_path))
-    scores = score_summary(served.withColumnRenamed("label", "actual")).first()
-    sizes = (rows_read, rows_usable, fit.train_rows, scores.events, fit.class_count)
+    scores = evaluate(saved, test)
+    sizes = (rows_read, rows_usable, fit.train_rows, scores.events, saved.class_count)
     return report_table(
         spark,
         [(*sizes, scores.accuracy, scores.weighted_f1)],
@@ -67,8 +69,8 @@ def verify_saved_model(
     save_model(spark, original, model_path)
     loaded = load_model(spark, model_path)
 
-    both = score(original, with_predicted(test, loaded).withColumnRenamed("predicted", "reloaded"))
-    compared = both.agg(F.count("*"), F.count_if(F.col("predicted") != F.col("reloaded"))).first()
+    both = original.transform(with_predicted(test, loaded))
+    compared = both.agg(F.count("*"), F.count_if(F.col("predicted") != F.col("prediction"))).first()
     features = loaded.scaling.per_sensor()
     return report_table(
         spark,

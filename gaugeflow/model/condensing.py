@@ -1,0 +1,32 @@
+"""Shrinking a huge training set to weighted rows, without leaving any reading out."""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugeflow.operators.quantiles import with_slots
+
+_PARTS_PER_CELL = 8
+
+
+def condense(train: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
+    """Merge the rows that a forest with ``bins`` bins cannot tell apart into rows with a ``weight``.
+
+    MLlib caches about a kilobyte per row for 120 trees. This bounds the rows by the grid of bins
+    instead of by the data. Each value moves to the nearest of ``bins`` quantiles; MLlib splits
+    midway between those, so the trees apply to raw values unchanged. The price is that the bootstrap
+    draws a crowded cell in a few equal parts and not row by row.
+    """
+    fractions = [(step + 0.5) / bins for step in range(bins)]
+    quantiles = train.approxQuantile(list(features), fractions, 0.001)
+    levels = {name: np.unique(values) for name, values in zip(features, quantiles)}
+    midpoints = {name: ((at[1:] + at[:-1]) / 2).tolist() for name, at in levels.items()}
+    slots = [f"{name}_slot" for name in features]
+    cells = with_slots(train, midpoints).groupBy("label", *slots).count()
+
+    values = (F.lit(levels[name])[F.col(slot)].alias(name) for name, slot in zip(features, slots))
+    parts = F.least("count", F.lit(_PARTS_PER_CELL)).cast("int")
+    weights = F.explode(F.array_repeat(F.col("count") / parts, parts))
+    return cells.select("label", *values, weights.alias("weight"))

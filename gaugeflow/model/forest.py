@@ -1,32 +1,33 @@
-"""A fitted scaler and random forest, laid out for scoring many readings at once.
+"""A fitted scaler and random forest, and its votes on many readings at once.
 
 Walking the trees costs a dozen dependent lookups per tree and reading. Instead, as in QuickScorer
-(Lucchese et al., SIGIR 2015), each feature value selects a precomputed bit mask of the leaves it
-allows. The AND of a reading's masks leaves exactly one bit per tree.
+(Lucchese et al., SIGIR 2015), each feature value selects a precomputed bit mask of the leaves that
+it allows. The AND of a reading's masks leaves exactly one bit per tree.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 
 from gaugeflow.model.scaling import Scaling
 
-# Trees are indexed in groups whose masks stay near this size, and rows are scored in slices,
+# Trees are taken in groups whose masks stay under this size, and readings in slices of these sizes,
 # so that the work stays in the processor's cache.
-_MASK_BYTES = 2**21
-_SLICE_ROWS = 128
+_MASK_BYTES = 2**18
+_MASK_ROWS = 128
+_VOTE_ROWS = 1024
 
 
 @dataclass(frozen=True)
-class Trees:
-    """The nodes of several trees, one tree after another, each with its root first.
+class Forest:
+    """The scaling, and the nodes of all trees, one tree after another, each with its root first.
 
     ``left`` and ``right`` are places within the node's own tree; ``left`` is negative in a leaf.
     ``bounds`` holds each tree's first node, followed by the number of nodes.
     """
 
+    scaling: Scaling
     bounds: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
@@ -34,87 +35,89 @@ class Trees:
     right: np.ndarray
     class_counts: np.ndarray
 
-    def __len__(self) -> int:
+    @property
+    def tree_count(self) -> int:
         return len(self.bounds) - 1
 
-    def between(self, first: int, stop: int) -> "Trees":
-        """Trees ``first`` up to but not including ``stop``."""
-        nodes = slice(self.bounds[first], self.bounds[stop])
+    @property
+    def class_count(self) -> int:
+        return self.class_counts.shape[1]
+
+    def between(self, first: int, stop: int) -> "Forest":
+        """The forest of trees ``first`` up to but not including ``stop``, as far as they exist."""
+        bounds = self.bounds[min(first, self.tree_count) : stop + 1]
         columns = (self.feature, self.threshold, self.left, self.right, self.class_counts)
-        return Trees(self.bounds[first : stop + 1] - nodes.start, *(c[nodes] for c in columns))
+        nodes = (column[bounds[0] : bounds[-1]] for column in columns)
+        return Forest(self.scaling, bounds - bounds[0], *nodes)
 
 
-class Forest:
-    """Scores raw sensor values by soft voting."""
-
-    def __init__(self, scaling: Scaling, trees: Trees):
-        self.scaling = scaling
-        self.tree_count = len(trees)
-        self.class_count = trees.class_counts.shape[1]
-        groups = [_LeafMasks(group, len(scaling.sensors)) for group in _small_groups(trees)]
-        self._shares = np.concatenate([group.shares for group in groups])
-        self._groups = list(zip(groups, accumulate((len(g.shares) for g in groups), initial=0)))
-
-    def votes(self, values: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
-        """Summed leaf class shares as ``[reading, size, class]``, using the first ``size`` trees.
-
-        ``sizes`` ascend, and one beyond the forest means all of it.
-        """
-        features = self.scaling.apply(values)
-        votes = np.empty((len(values), len(sizes), self.class_count))
-        for start in range(0, len(values), _SLICE_ROWS):
-            rows = slice(start, start + _SLICE_ROWS)
-            leaves = np.hstack([group.leaves(features[rows]) + at for group, at in self._groups])
-            shares = self._shares.take(leaves.T, axis=0)
-            steps = [shares[first:stop].sum(axis=0) for first, stop in zip([0, *sizes], sizes)]
-            votes[rows] = np.cumsum(steps, axis=0).swapaxes(0, 1)
+class Voter:
+    """A forest laid out for scoring."""
+
+    def __init__(self, forest: Forest):
+        self._scaling, self._class_count = forest.scaling, forest.class_count
+        self._groups = [_TreeGroup(trees) for trees in _small_groups(forest)]
+
+    def votes(self, values: np.ndarray) -> np.ndarray:
+        """Per row of raw sensor values and class: the leaves' class shares, summed in tree order."""
+        features = self._scaling.apply(values)
+        votes = np.zeros((len(values), self._class_count))
+        for group in self._groups:
+            for rows in _slices(len(values), _VOTE_ROWS):
+                group.add_votes(features[rows], votes[rows])
         return votes
 
 
-class _LeafMasks:
-    """For a group of trees: per feature and interval between thresholds, the leaves it allows."""
+class _TreeGroup:
+    """For a few trees: per feature and interval between thresholds, the leaves that it allows."""
 
-    def __init__(self, trees: Trees, feature_count: int):
-        tree_of_node = np.repeat(np.arange(len(trees)), np.diff(trees.bounds))
+    def __init__(self, trees: Forest):
+        tree_of_node = np.repeat(np.arange(trees.tree_count), np.diff(trees.bounds))
         leaves = np.flatnonzero(trees.left < 0)
-        above, up_to = (limit[leaves] for limit in _node_ranges(trees, tree_of_node, feature_count))
+        above, up_to = (limit[leaves] for limit in _node_ranges(trees, tree_of_node))
 
         # Each tree gets whole 64-bit words, so a word never holds more than one surviving bit.
-        leaf_counts = np.bincount(tree_of_node[leaves])
-        padding = -leaf_counts % 64
+        padding = -np.bincount(tree_of_node[leaves]) % 64
         bit_of_leaf = np.arange(len(leaves)) + (np.cumsum(padding) - padding)[tree_of_node[leaves]]
         bit_count = len(leaves) + padding.sum()
 
         counts = trees.class_counts[leaves]
-        self.shares = np.zeros((bit_count, counts.shape[1]))
-        self.shares[bit_of_leaf] = counts / counts.sum(axis=1, keepdims=True).clip(min=1e-300)
+        self._shares = np.zeros((bit_count, trees.class_count))
+        self._shares[bit_of_leaf] = counts / counts.sum(axis=1, keepdims=True).clip(min=1e-300)
         self._cuts, self._masks = [], []
-        for feature in range(feature_count):
+        for feature in range(len(trees.scaling.sensors)):
             cuts = np.unique(trees.threshold[(trees.feature == feature) & (trees.left >= 0)])
             interval_tops = np.append(cuts, np.inf)[:, None]
-            allowed = np.zeros((len(interval_tops), bit_count), bool)
             too_low = interval_tops <= above[:, feature]
+            allowed = np.zeros((len(interval_tops), bit_count), bool)
             allowed[:, bit_of_leaf] = ~too_low & (interval_tops <= up_to[:, feature])
             self._cuts.append(cuts)
             self._masks.append(np.packbits(allowed, axis=1, bitorder="little").view("<u8"))
 
-    def leaves(self, features: np.ndarray) -> np.ndarray:
-        """The row of ``shares`` that each reading reaches in each tree, as ``[reading, tree]``."""
-        per_feature = zip(self._masks, self._cuts, features.T)
-        live, *others = (masks.take(cuts.searchsorted(x), axis=0) for masks, cuts, x in per_feature)
-        for allowed in others:
-            live &= allowed
-        words = np.flatnonzero(live != 0).reshape(len(features), -1)
+    def add_votes(self, features: np.ndarray, votes: np.ndarray) -> None:
+        intervals = np.array([cuts.searchsorted(x) for cuts, x in zip(self._cuts, features.T)])
+        leaves = [self._leaves(intervals[:, rows]) for rows in _slices(len(votes), _MASK_ROWS)]
+        for leaf_of_reading in np.concatenate(leaves).T.copy():
+            votes += self._shares.take(leaf_of_reading, axis=0)
+
+    def _leaves(self, intervals: np.ndarray) -> np.ndarray:
+        """The bit of the leaf that each reading reaches, as ``[reading, tree]``."""
+        live = self._masks[0].take(intervals[0], axis=0)
+        for masks, interval in zip(self._masks[1:], intervals[1:]):
+            live &= masks.take(interval, axis=0)
+        words = np.flatnonzero(live != 0).reshape(len(live), -1)
         bit_in_word = np.bitwise_count(live.take(words) - np.uint64(1))
-        words -= np.arange(len(features))[:, None] * live.shape[1]
+        words -= np.arange(len(live))[:, None] * live.shape[1]
         return words * 64 + bit_in_word
 
 
-def _node_ranges(
-    trees: Trees, tree_of_node: np.ndarray, feature_count: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(start, start + step) for start in range(0, length, step))
+
+
+def _node_ranges(trees: Forest, tree_of_node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A reading reaches a node if ``above < value <= up_to`` for each feature; NaN is no limit."""
-    above = np.full((len(tree_of_node), feature_count), np.nan)
+    above = np.full((len(tree_of_node), len(trees.scaling.sensors)), np.nan)
     up_to = np.full_like(above, np.inf)
     level = trees.bounds[:-1]
     while len(level := level[trees.left[level] >= 0]):
@@ -129,12 +132,12 @@ def _node_ranges(
     return above, up_to
 
 
-def _small_groups(trees: Trees) -> Iterator[Trees]:
-    """Masks take a bit per leaf and distinct threshold, so halve the forest until they are small."""
+def _small_groups(trees: Forest) -> Iterator[Forest]:
+    """Masks take a bit per leaf and distinct threshold, so halve the forest until they fit."""
     is_leaf = trees.left < 0
     mask_bytes = len(np.unique(trees.threshold[~is_leaf])) * is_leaf.sum() / 8
-    if mask_bytes <= _MASK_BYTES or len(trees) == 1:
+    if mask_bytes > _MASK_BYTES and trees.tree_count > 1:
+        yield from _small_groups(trees.between(0, trees.tree_count // 2))
+        yield from _small_groups(trees.between(trees.tree_count // 2, trees.tree_count))
+    elif trees.tree_count:
         yield trees
-    else:
-        yield from _small_groups(trees.between(0, len(trees) // 2))
-        yield from _small_groups(trees.between(len(trees) // 2, len(trees)))

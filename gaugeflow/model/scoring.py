@@ -6,6 +6,7 @@ or NaN sensor.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,65 +14,75 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.rows import expand_once
-from gaugeflow.model.forest import Forest
-
-_SCORE_FIELDS = "predicted int, confidence double, fault_probability double, probability array<double>"
+from gaugeflow.model.forest import Forest, Voter
 
 
 def classifier(forest: Forest) -> Callable[..., Column]:
     """A column function from the sensors, in the forest's order, to the predicted class."""
+    voter = Voter(forest)
 
     @F.arrow_udf("int")
     def predict(*sensors: pa.Array) -> pa.Array:
-        return pa.array(_all_votes(forest, sensors).argmax(axis=1), pa.int32())
+        return pa.array(voter.votes(_as_rows(sensors)).argmax(axis=1), pa.int32())
 
     return predict
 
 
+def predicted_class(forest: Forest) -> Column:
+    """The likeliest class for the row's sensors, the smallest on ties."""
+    return classifier(forest)(*forest.scaling.sensors)
+
+
 def with_predicted(readings: DataFrame, forest: Forest) -> DataFrame:
-    """Add ``predicted``: the likeliest class, the smallest on ties."""
-    predicted = classifier(forest)(*forest.scaling.sensors)
-    return readings.select("*", expand_once(F.struct(predicted.alias("predicted"))))
+    """Add the ``predicted`` class."""
+    return readings.select("*", expand_once(F.struct(predicted_class(forest).alias("predicted"))))
+
+
+def classify_labelled(readings: DataFrame, forest: Forest) -> DataFrame:
+    """Readings with their ``label`` as ``actual`` beside ``predicted``, as the metrics take them."""
+    return with_predicted(readings.withColumnRenamed("label", "actual"), forest)
 
 
 def with_scores(readings: DataFrame, forest: Forest) -> DataFrame:
-    """Add ``predicted``, its ``confidence``, each class's ``probability`` and their fault total."""
+    """Add ``votes`` and ``probability`` per class, ``predicted`` and two summaries of them.
 
-    @F.arrow_udf(_SCORE_FIELDS)
+    ``confidence`` is the predicted class's probability, ``fault_probability`` that of any fault.
+    """
+    voter, tree_count = Voter(forest), forest.tree_count
+
+    @F.arrow_udf("predicted int, confidence double, fault_probability double, votes array<double>")
     def score(*sensors: pa.Array) -> pa.Array:
-        votes = _all_votes(forest, sensors)
-        probability = votes / forest.tree_count
+        votes = voter.votes(_as_rows(sensors))
         fields = {
             "predicted": pa.array(votes.argmax(axis=1), pa.int32()),
-            "confidence": pa.array(probability.max(axis=1)),
-            "fault_probability": pa.array(probability[:, 1:].sum(axis=1)),
-            "probability": _rows_as_lists(probability),
+            "confidence": pa.array(votes.max(axis=1) / tree_count),
+            "fault_probability": pa.array(votes[:, 1:].sum(axis=1) / tree_count),
+            "votes": _rows_as_lists(votes),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return readings.select("*", expand_once(score(*forest.scaling.sensors)))
+    scored = readings.select("*", expand_once(score(*forest.scaling.sensors)))
+    return scored.withColumn("probability", F.transform("votes", lambda votes: votes / tree_count))
 
 
 def predicted_by_size(forest: Forest, sizes: Sequence[int], tie_margin: float) -> Column:
     """An array with the prediction of the first ``size`` trees, for each of the ascending sizes.
 
-    Each tree is evaluated once. A class within ``tie_margin`` of the best probability ties with it.
+    Each tree votes once. A class within ``tie_margin`` of the best probability ties with it.
     """
+    voters = [Voter(forest.between(first, stop)) for first, stop in pairwise([0, *sizes])]
     vote_margins = tie_margin * np.minimum(sizes, forest.tree_count)[:, None]
 
     @F.arrow_udf("array<int>")
     def predict_by_size(*sensors: pa.Array) -> pa.Array:
-        votes = forest.votes(_as_rows(sensors), sizes)
+        values = _as_rows(sensors)
+        votes = np.stack([voter.votes(values) for voter in voters], axis=1).cumsum(axis=1)
         is_best = votes >= votes.max(axis=2, keepdims=True) - vote_margins
         return _rows_as_lists(is_best.argmax(axis=2).astype(np.int32))
 
     return predict_by_size(*forest.scaling.sensors)
 
 
-def _all_votes(forest: Forest, sensors: Sequence[pa.Array]) -> np.ndarray:
-    return forest.votes(_as_rows(sensors), [forest.tree_count])[:, 0]
-
-
 def _as_rows(sensors: Sequence[pa.Array]) -> np.ndarray:
     return np.column_stack([sensor.to_numpy(zero_copy_only=False) for sensor in sensors])
 

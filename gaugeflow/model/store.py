@@ -17,9 +17,10 @@ from pyspark.ml.feature import StandardScalerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.model.forest import Forest, Trees
+from gaugeflow.model.forest import Forest
 from gaugeflow.model.scaling import Scaling
 from gaugeflow.schema import SENSOR_OF_TAG, SENSORS
+from gaugeflow.session import new_run_folder
 from gaugeflow.sources.replacing import staging_beside
 from gaugeflow.sources.storage import HadoopStorage
 from gaugeflow.sources.tables import read_table, table_path
@@ -49,12 +50,24 @@ def load_model(spark: SparkSession, path: str) -> Forest:
     if release := _newest_release(storage, path):
         return load_model(spark, storage.read_text(f"{path}/release_{release}"))
     if storage.exists(table_path(path, "model_trees")):
-        return Forest(load_scaling(spark, path), _trees_from_table(spark, path))
+        return _forest_from_tables(spark, path)
     if storage.exists(f"{path}/stages"):
         return _forest_from_pipeline(spark, path)
     raise FileNotFoundError(f"There is no model at {path}")
 
 
+def as_served(spark: SparkSession, model: PipelineModel) -> Forest:
+    """A fitted pipeline in the form that serving runs, which scores many times faster than MLlib.
+
+    MLlib gives up a forest's nodes only by saving them, so this goes through the shared folder.
+    """
+    folder = new_run_folder(spark, "model")
+    model.save(folder)
+    forest = load_model(spark, folder)
+    HadoopStorage(spark, folder).remove_own(folder)
+    return forest
+
+
 def load_scaling(spark: SparkSession, path: str) -> Scaling:
     """The scaling in the table ``model_scaler`` under ``path``, which has one row per sensor."""
     rows = sorted(read_table(spark, path, "model_scaler").head(len(SENSORS) + 1))
@@ -81,10 +94,10 @@ def _newest_release(storage: HadoopStorage, path: str) -> int:
     return max((int(match[1]) for match in matches if match), default=0)
 
 
-def _trees_from_table(spark: SparkSession, path: str) -> Trees:
+def _forest_from_tables(spark: SparkSession, path: str) -> Forest:
     nodes = read_table(spark, path, "model_trees").select("tree_id", F.posexplode("nodes"))
     nodes = nodes.select("tree_id", F.col("pos").alias("node_no"), "col.*")
-    return _collect_trees(nodes, table_path(path, "model_trees"))
+    return _collect_forest(load_scaling(spark, path), nodes, table_path(path, "model_trees"))
 
 
 def _forest_from_pipeline(spark: SparkSession, path: str) -> Forest:
@@ -110,10 +123,10 @@ def _forest_from_pipeline(spark: SparkSession, path: str) -> Forest:
         "nodeData.rightChild AS right_node",
         "nodeData.impurityStats AS class_counts",
     )
-    return Forest(scaling, _collect_trees(nodes, f"{forest_path}/data"))
+    return _collect_forest(scaling, nodes, f"{forest_path}/data")
 
 
-def _collect_trees(nodes: DataFrame, path: str) -> Trees:
+def _collect_forest(scaling: Scaling, nodes: DataFrame, path: str) -> Forest:
     if HadoopStorage(nodes.sparkSession, path).is_larger(path, MAX_MODEL_BYTES):
         raise ValueError(f"The forest at {path} is larger than {MAX_MODEL_BYTES} bytes")
     table = nodes.toArrow().sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
@@ -123,7 +136,8 @@ def _collect_trees(nodes: DataFrame, path: str) -> Trees:
     def column(name: str) -> np.ndarray:
         return table[name].fill_null(-1).to_numpy()
 
-    return Trees(
+    return Forest(
+        scaling,
         bounds=np.append(np.flatnonzero(column("node_no") == 0), table.num_rows),
         feature=column("feature_no"),
         threshold=column("threshold"),

@@ -9,6 +9,7 @@ A file with no header still has its line 0, where ``line`` and ``header`` are nu
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from gaugeflow.schema import SENSOR_OF_TAG
 from gaugeflow.session import checkpointed
 
 _LINE_COLUMNS = ("file_path", "line_no", "line", "header", "ragged")
+_LONG_FILE_BYTES = 2**18
 _LINES_PER_PIECE = 1000
 
 # A row that describes a split carries a path and a header, so fewer of them fit in a broadcast.
@@ -27,15 +29,15 @@ _BROADCAST_SPLITS = 100_000
 
 
 def split_files(texts: DataFrame) -> DataFrame:
-    """The lines table of whole files given as ``file_path`` and ``file_text``. No shuffle."""
-    return (
-        texts.select("file_path", split_lines(F.col("file_text")).alias("_lines"))
-        .withColumn("header", split_fields(F.get("_lines", 0)))
-        .select("file_path", expand_once(F.struct("_lines", "header", _is_ragged("_lines"))))
-        .select("*", F.posexplode_outer("_lines").alias("line_no", "line"))
-        .withColumn("line_no", F.coalesce("line_no", F.lit(0)).cast("bigint"))
-        .select(*_LINE_COLUMNS)
-    )
+    """The lines table of whole files given as ``file_path`` and ``file_text``.
+
+    Most files are parsed where they are read. Only long ones are shuffled, in pieces, so that no
+    task parses one alone; a second scan to pick them out costs far less than shuffling everything.
+    """
+    is_long = F.octet_length("file_text") > _LONG_FILE_BYTES
+    piece = F.floor(F.col("line_no") / _LINES_PER_PIECE)
+    long_files = _explode_lines(texts.where(is_long)).repartition("file_path", piece)
+    return _explode_lines(texts.where(~is_long)).union(long_files)
 
 
 def join_splits(scanned: DataFrame, files: DataFrame) -> DataFrame:
@@ -73,12 +75,7 @@ def join_splits(scanned: DataFrame, files: DataFrame) -> DataFrame:
     numbered = lookup_join(rows, splits, ["file_path", "split_start"], "inner", _BROADCAST_SPLITS)
     numbered = numbered.withColumn("line_no", F.col("row_id") + F.col("shift"))
     blank = files.join(splits, "file_path", "left_anti").withColumn("file_text", F.lit(""))
-    return numbered.select(*_LINE_COLUMNS).union(split_files(blank))
-
-
-def spread_long_files(lines: DataFrame) -> DataFrame:
-    """Deal lines out in pieces, so that one very long file is not parsed by one task."""
-    return lines.repartition("file_path", F.floor(F.col("line_no") / _LINES_PER_PIECE))
+    return numbered.select(*_LINE_COLUMNS).union(_explode_lines(blank))
 
 
 def is_readable() -> Column:
@@ -97,8 +94,8 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 
 def readable_data_lines(lines: DataFrame) -> DataFrame:
-    """The data lines of readable files, evenly spread."""
-    return spread_long_files(lines.where(is_readable() & is_data_line()))
+    """The data lines of readable files."""
+    return lines.where(is_readable() & is_data_line())
 
 
 def with_cells(lines: DataFrame, numbers: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
@@ -133,6 +130,21 @@ def first_missing(required: tuple[str, ...]) -> Column:
     return F.coalesce(*(F.when(~F.array_contains("header", name), name) for name in required))
 
 
-def _is_ragged(lines: str) -> Column:
-    width = F.size("header")
-    return F.exists(lines, lambda line: F.size(split_fields(line)) > width).alias("ragged")
+def _explode_lines(texts: DataFrame) -> DataFrame:
+    for columns in _line_projections():
+        texts = texts.select(*columns)
+    return texts
+
+
+@cache
+def _line_projections() -> list[list[Column | str]]:
+    """From a file's text to its lines, one ``select`` at a time."""
+    ragged = F.exists("lines", lambda line: F.size(split_fields(line)) > F.size("header"))
+    line_no = F.coalesce("line_no", F.lit(0)).cast("bigint").alias("line_no")
+    return [
+        ["file_path", split_lines(F.col("file_text")).alias("lines")],
+        ["*", split_fields(F.get("lines", 0)).alias("header")],
+        ["file_path", expand_once(F.struct("lines", "header", ragged.alias("ragged")))],
+        ["*", F.posexplode_outer("lines").alias("line_no", "line")],
+        ["file_path", line_no, "line", "header", "ragged"],
+    ]

@@ -17,7 +17,7 @@ def population_stability(training: DataFrame, live: DataFrame, day: str, bins: i
     finite = [finite_or_null(sensor).alias(sensor) for sensor in SENSORS]
     training, live = training.select(*finite), live.select(day, *finite)
     edges = exact_cut_points(training, SENSORS, bins)
-    edges = {sensor: edges.get(sensor, [0.0]) for sensor in SENSORS}
+    edges = {sensor: edges.get(sensor, []) for sensor in SENSORS}
 
     # The empty bins between equal edges come last here; the index does not depend on their order.
     def histograms(values: DataFrame, *by: str) -> DataFrame:

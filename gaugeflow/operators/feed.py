@@ -11,6 +11,7 @@ from gaugeflow.operators.messages import parse_send_time
 from gaugeflow.operators.ordering import with_preceding
 from gaugeflow.operators.profile import QUANTILE_ACCURACY
 from gaugeflow.schema import MESSAGE_KEY, SENSORS
+from gaugeflow.session import for_sketching
 
 # A HyperLogLog sketch with 2**16 buckets has a standard error of about 0.4%.
 _SKETCH_LOG_BUCKETS = 16
@@ -40,7 +41,7 @@ def delivery_delays(messages: DataFrame, percents: Sequence[int] = (50, 95, 99))
     delay = seconds_between("sent_at", "appended_at")
     fractions = [percent / 100 for percent in percents]
     per_day = (
-        parse_send_time(messages)
+        parse_send_time(for_sketching(messages))
         .select(arrival_day(), delay.alias("delay"))
         .groupBy("arrival_day")
         .agg(
@@ -57,7 +58,7 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     """Estimated different sensor combinations per arrival day, and for ``all`` by merging the days."""
     # Adding zero turns -0.0 into 0.0, so that equal numbers hash alike.
     reading = F.xxhash64(*(F.col(sensor) + 0.0 for sensor in SENSORS))
-    per_day = readings.groupBy(arrival_day()).agg(
+    per_day = for_sketching(readings).groupBy(arrival_day()).agg(
         F.count("*").alias("messages"), F.hll_sketch_agg(reading, _SKETCH_LOG_BUCKETS).alias("sketch")
     )
     periods = F.explode(F.array(F.col("arrival_day").cast("string"), F.lit("all")))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.session import checkpointed
+from gaugeflow.session import checkpointed, cluster_width, for_sketching
 
 # Lookup rows are a few numbers wide, so this many make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
@@ -24,7 +24,7 @@ def lookup_join(
 
     ``lookup`` is counted first. Up to ``broadcast_rows`` it is broadcast and ``rows`` is not
     shuffled at all. Beyond that both sides shuffle, and each key holding over 0.1% of ``rows`` is
-    salted across all cores.
+    salted across the cluster.
     """
     on = list(on)
     lookup = checkpointed(lookup)
@@ -32,9 +32,8 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), on, how)
 
     key = F.xxhash64(*on)
-    hot_keys = rows.select(key.alias("key")).stat.freqItems(["key"], _HOT_SHARE).first()[0]
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    pieces = F.when(key.isin(hot_keys), cores).otherwise(1)
+    hot_keys = for_sketching(rows).select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    pieces = F.when(key.isin(hot_keys), cluster_width(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -35,7 +35,8 @@ def clipped_limits(readings: DataFrame, sigmas: float = 3.0, max_passes: int = 2
                 if start_values.setdefault(sensor, kept.size) < 2:
                     continue
                 low, high = _limits(kept, sigmas)
-                if clipping.passes == max_passes or low <= kept.least <= kept.greatest <= high:
+                has_outliers = kept.least < low or kept.greatest > high
+                if clipping.passes == max_passes or not has_outliers:
                     sizes = (start_values[sensor], kept.size)
                     results.append((sensor, *sizes, clipping.passes, low, high))
                 else:

@@ -13,6 +13,7 @@ from gaugeflow.functions.rows import aggregate_to_rows, rows_of, sensor_rows
 from gaugeflow.operators.prepare import cast_label, is_complete
 from gaugeflow.operators.runs import find_runs, repeated_values
 from gaugeflow.schema import SENSORS
+from gaugeflow.session import for_sketching
 
 # The quantile sketch is off by at most one rank in this many rows.
 QUANTILE_ACCURACY = 2_500
@@ -85,7 +86,7 @@ def quantiles_by_label(
 ) -> DataFrame:
     """Estimated quantiles of each sensor within each label, from mergeable sketches."""
     fractions = [percent / 100 for percent in percents]
-    per_label = readings.groupBy("label").agg(
+    per_label = for_sketching(readings).groupBy("label").agg(
         F.count("*").alias("n"),
         *(F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias(name) for name in SENSORS),
     )
@@ -110,7 +111,8 @@ def frequent_values(readings: DataFrame, min_share: float = 0.002) -> DataFrame:
     finite = readings.select(*(finite_or_null(sensor).alias(sensor) for sensor in SENSORS))
     values = finite.select(sensor_rows()).where(F.col("sensor_value").isNotNull())
     return (
-        values.groupBy("sensor")
+        for_sketching(values)
+        .groupBy("sensor")
         .agg(
             F.count("*").alias("finite_rows"),
             F.expr(f"approx_top_k(sensor_value, {candidates}, {counters})").alias("top"),

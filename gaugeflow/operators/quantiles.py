@@ -1,16 +1,18 @@
 """Exact quantiles of columns too large to sort or to hold in one aggregate."""
 
+import sys
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from math import inf, nextafter
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.rows import rows_of
 from gaugeflow.operators.ordering import with_position
+from gaugeflow.session import for_sketching
 
 
 def exact_cut_points(
@@ -51,30 +53,43 @@ def exact_cut_points(
     return {name: [found[name, k] for k in range(1, parts)] for name in bounds}
 
 
+def with_slots(values: DataFrame, bounds: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Add ``<column>_slot``: how many of that column's distinct ``bounds`` lie below its value."""
+
+    def bucket_starts(tops: Sequence[float]) -> list[float]:
+        # A bucket includes its lower end, so it starts at the double just above a bound.
+        # Bucketizer insists on two buckets; without bounds the second is out of reach.
+        starts = {nextafter(top, inf) + 0.0 for top in tops} or {sys.float_info.max}
+        return sorted({-inf, *starts, inf})
+
+    slots = [f"{name}_slot" for name in bounds]
+    splits = [bucket_starts(tops) for tops in bounds.values()]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(bounds), outputCols=slots)
+    return bucketizer.transform(values).withColumns({s: F.col(s).cast("int") for s in slots})
+
+
 def slot_values(
     values: DataFrame, bounds: Mapping[str, Sequence[float]], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Unpivot to ``column_name``, ``value`` and ``slot``: how many distinct bounds lie below it."""
-    slots = [f"_slot_of_{name}" for name in bounds]
-    # A bucket includes its lower end, so each starts at the double just above a bound.
-    starts = [sorted({-inf, inf, *(nextafter(top, inf) + 0.0 for top in tops)}) for tops in bounds.values()]
-    bucketizer = Bucketizer(splitsArray=starts, inputCols=list(bounds), outputCols=slots)
+    """``with_slots`` unpivoted to ``column_name``, ``value`` and ``slot``, without the nulls."""
     unpivot = rows_of(
-        {"column_name": name, "value": F.col(name), "slot": F.col(slot).cast("int")}
-        for name, slot in zip(bounds, slots)
+        {"column_name": name, "value": F.col(name), "slot": F.col(f"{name}_slot")}
+        for name in bounds
     )
-    return bucketizer.transform(values).select(*keep, unpivot).where(F.col("value").isNotNull())
+    return with_slots(values, bounds).select(*keep, unpivot).where(F.col("value").isNotNull())
 
 
 def _sketched_quantiles(
     values: DataFrame, columns: Sequence[str], fractions: Sequence[float], size: int
 ) -> dict[str, list[float]]:
     ranks = F.lit([min(max(fraction, 0.0), 1.0) for fraction in fractions])
-    estimates = (
-        F.when(F.count(name) > 0, F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(name, size), ranks))
-        for name in columns
-    )
-    return {name: around for name, around in zip(columns, values.agg(*estimates).first()) if around}
+
+    def quantiles(name: str) -> Column:
+        sketch = F.kll_sketch_agg_double(name, size)
+        return F.when(F.count(name) > 0, F.kll_sketch_get_quantile_double(sketch, ranks))
+
+    estimates = for_sketching(values).agg(*map(quantiles, columns)).first()
+    return {name: around for name, around in zip(columns, estimates) if around}
 
 
 def _pick_by_sorting(

@@ -35,7 +35,7 @@ def refused_exports(lines: DataFrame) -> DataFrame:
 
 def validate_exports(lines: DataFrame) -> DataFrame:
     """Per file: its status, its data lines and, if it is sound, how many lack a required value."""
-    values = csv_files.with_cells(csv_files.spread_long_files(lines), EXPORT_HEADER)
+    values = csv_files.with_cells(lines, EXPORT_HEADER)
     incomplete = F.count_if(csv_files.is_data_line() & ~all_present([*SENSORS, "classe"]))
     return export_status(csv_files.describe_files(values, incomplete.alias("incomplete"))).select(
         "file_path",
@@ -55,7 +55,7 @@ def accepted_readings(lines: DataFrame) -> DataFrame:
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per column name in the readable files: where it occurs and the type that holds every cell."""
-    records = csv_files.with_fields(csv_files.spread_long_files(lines.where(csv_files.is_readable())))
+    records = csv_files.with_fields(lines.where(csv_files.is_readable()))
     is_first_of_name = F.array_position("header", F.col("column_name")) == F.col("place") + 1
     cell = F.when(csv_files.is_data_line(), F.nullif(F.get("fields", "place"), F.lit("")))
     columns = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.jobs.score import backfill_scores
 from gaugeflow.model import diagnostics
-from gaugeflow.model.scoring import with_predicted, with_scores
+from gaugeflow.model.scoring import classify_labelled, with_scores
 from gaugeflow.model.store import load_model
 from gaugeflow.operators.metrics import fault_errors
 from gaugeflow.operators.prepare import drop_unscorable
@@ -167,8 +167,7 @@ JOIN cases USING (case_no) GROUP BY ALL
 def well_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's accuracy, false alarms and missed faults on each well's labelled readings."""
     readings = usable_training(spark, data_dir, spread=True).where(F.col("well_id").isNotNull())
-    classified = with_predicted(readings, load_model(spark, data_dir))
-    return fault_errors(classified.withColumnRenamed("label", "actual"), ["well_id"])
+    return fault_errors(classify_labelled(readings, load_model(spark, data_dir)), ["well_id"])
 
 
 WELL_ACCURACY_SQL = f"""

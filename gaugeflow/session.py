@@ -1,4 +1,4 @@
-"""Spark session settings, and the shared folder for intermediate results."""
+"""Working with the session: its settings, its shared folder and its share of the cluster."""
 
 import tempfile
 import uuid
@@ -84,6 +84,21 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def cluster_width(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. Cores alone mislead while executors are still starting."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """Read ``frame`` in no more tasks than the cluster is wide.
+
+    Every task ships a whole sketch per group to the one task that merges them. With a task per file
+    split, that merge would grow with the table.
+    """
+    return frame.coalesce(cluster_width(frame.sparkSession))
+
+
 def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
     """Run ``work`` on a handful of ``items`` at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:

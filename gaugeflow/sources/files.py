@@ -22,7 +22,7 @@ from gaugeflow.sources.storage import (
     literal_pattern,
     map_entries,
 )
-from gaugeflow.sources.tables import micro_batch_bytes
+from gaugeflow.sources.tables import file_stream
 
 _TABLE_FIELDS = "file_path string, modified_at timestamp_ntz, file_text string"
 _LISTING_FIELDS = "file_path string, modified_at timestamp_ntz, size_bytes bigint"
@@ -112,9 +112,9 @@ class FileFolder:
     def stream_texts(self, pattern: str) -> DataFrame:
         """A stream of ``file_path`` and ``file_text`` for the small files that match a glob."""
         files = (
-            self._spark.readStream.format("binaryFile")
+            file_stream(self._spark)
+            .format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .option("maxBytesPerTrigger", micro_batch_bytes(self._spark))
             .load(f"{literal_pattern(self._root)}/{pattern}")
         )
         return files.select(

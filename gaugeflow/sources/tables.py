@@ -1,8 +1,10 @@
 """Parquet tables and CSV exports, read in one go or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from gaugeflow.schema import TABLE_FIELDS
+from gaugeflow.session import cluster_width
 from gaugeflow.sources.storage import HadoopStorage
 
 _MIB = 2**20
@@ -11,7 +13,7 @@ _MIB = 2**20
 _SMALLEST_SPLIT_BYTES = 4 * _MIB
 
 # Keeps a micro-batch to a few waves of tasks while a stream works off a backlog.
-_BATCH_BYTES_PER_CORE = 256 * _MIB
+_BATCH_BYTES_PER_TASK = 256 * _MIB
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,29 +34,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table as a stream: its present files first, then any that are added."""
-    path = table_path(data_dir, name)
-    stream = stream_parquet(spark, path, TABLE_FIELDS[name])
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_FIELDS[name], spread)
+
+
+def stream_parquet(spark: SparkSession, path: str, fields: str, spread: bool = False) -> DataFrame:
+    """Stream a Parquet folder or file. Only a file, which cannot grow, is ever ``spread``."""
+    reader = file_stream(spark).schema(fields)
+    if not HadoopStorage(spark, path).is_file(path):
+        return reader.parquet(path)
+    # The file source takes folders and patterns only, so name the file by a pattern.
+    stream = reader.parquet(f"{path[:-1]}[{path[-1]}]")
     return _spread_if_small(stream, path) if spread else stream
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, fields: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream a Parquet file or folder in micro-batches of bounded size."""
-    reader = spark.readStream.schema(fields)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", micro_batch_bytes(spark))
-    if HadoopStorage(spark, path).is_file(path):
-        # The file source takes folders and patterns only, so name the file by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
-
-
-def micro_batch_bytes(spark: SparkSession) -> int:
-    """How many bytes of files one micro-batch should take on this cluster."""
-    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader whose micro-batches have a bounded size, and which skips no file for being old."""
+    batch_bytes = cluster_width(spark) * _BATCH_BYTES_PER_TASK
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def read_csv(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.schema import MESSAGE_FIELDS
+from gaugeflow.session import cluster_width
 from gaugeflow.sources.storage import MARK_SUCCESS, HadoopStorage
 from gaugeflow.sources.tables import stream_parquet
 
@@ -19,7 +20,7 @@ Starting = Literal["latest", "earliest"]
 
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_FORMAT = "kafka"
-_MESSAGES_PER_CORE = 1_000_000
+_MESSAGES_PER_TASK = 1_000_000
 
 # monotonically_increasing_id keeps the row's number within its partition in these low bits.
 _ROW_MASK = 2**33 - 1
@@ -66,9 +67,9 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": starting,
-            "maxOffsetsPerTrigger": spark.sparkContext.defaultParallelism * _MESSAGES_PER_CORE,
+            "maxOffsetsPerTrigger": cluster_width(spark) * _MESSAGES_PER_TASK,
             # Cuts a busy partition's offset range into several tasks.
-            "maxRecordsPerPartition": _MESSAGES_PER_CORE,
+            "maxRecordsPerPartition": _MESSAGES_PER_TASK,
         }
         return spark.readStream.load(format=_KAFKA_FORMAT, **options).select(
             F.col("partition").cast("bigint").alias("partition_id"),
@@ -83,7 +84,6 @@ class FolderTopic:
     """A Parquet folder of topic records, for one publisher at a time."""
 
     path: str
-    files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
         """Each task writes as one partition, at offsets above all earlier ones.
@@ -110,7 +110,7 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession, checkpoint: str, starting: Starting) -> DataFrame:
         HadoopStorage(spark, self.path).make_folder(self.path)
-        stream = stream_parquet(spark, self.path, MESSAGE_FIELDS, self.files_per_batch)
+        stream = stream_parquet(spark, self.path, MESSAGE_FIELDS, spread=True)
 
         storage, backlog_path = HadoopStorage(spark, checkpoint), f"{checkpoint}/backlog_ends"
         has_started = storage.is_finished(backlog_path) or storage.exists(f"{checkpoint}/offsets")

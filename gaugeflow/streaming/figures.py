@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.functions.numbers import all_present
 from gaugeflow.model.forest import Forest
-from gaugeflow.model.scoring import classifier
+from gaugeflow.model.scoring import predicted_class
 from gaugeflow.operators.messages import parse_messages, parse_send_time
 from gaugeflow.operators.metrics import is_correct, is_labelled, running_accuracy
 from gaugeflow.operators.monitor import latest_prediction
@@ -29,7 +29,7 @@ WINDOW_SNAPSHOT_EVERY = 20
 
 def running_kpis(messages: DataFrame, forest: Forest) -> DataFrame:
     """One row of all-time figures over raw messages, counting the unscorable ones as ``received``."""
-    predicted = F.when(all_present(SENSORS), classifier(forest)(*forest.scaling.sensors))
+    predicted = F.when(all_present(SENSORS), predicted_class(forest))
     rows = parse_send_time(parse_messages(messages))
     rows = rows.withColumns({"predicted": predicted, "actual": F.col("classe_real")})
     last = latest_prediction(MESSAGE_KEY, ["predicted", "actual"], among=F.col("predicted").isNotNull())

@@ -42,6 +42,16 @@ def test_fields_split_like_the_csv_module(spark):
     assert_lines(csv_files.split_files(table), texts)
 
 
+def test_a_long_file_is_parsed_by_several_tasks(spark, many_partitions):
+    texts = {"short.csv": "a\n1", "long.csv": "a,b\n" + "1234567890,1234567890\n" * 20_000}
+    table = spark.createDataFrame(list(texts.items()), "file_path string, file_text string")
+
+    lines = csv_files.split_files(table)
+
+    assert_lines(lines, texts)
+    assert lines.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+
+
 def test_a_folder_read_in_many_splits_gives_the_same_lines(spark, tmp_path):
     folder = files.FileFolder(spark, write_files(tmp_path / "some exports", TEXTS))
     with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):

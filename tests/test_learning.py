@@ -14,10 +14,10 @@ from gaugeflow.jobs import retrain as retraining
 from gaugeflow.jobs.train import train_model
 from gaugeflow.model import selection
 from gaugeflow.model.baseline import fit_baseline
+from gaugeflow.model.condensing import condense
 from gaugeflow.model.scoring import with_scores
-from gaugeflow.model.store import load_model, promote, save_model
-from gaugeflow.model.training import ForestSettings, classify_labelled, condense, fit_pipeline, score
-from gaugeflow.operators.metrics import score_summary
+from gaugeflow.model.store import as_served, load_model, promote, save_model
+from gaugeflow.model.training import ForestSettings, first_trees, fit_pipeline
 from gaugeflow.operators.sampling import train_test_split
 from gaugeflow.plans import learning
 from gaugeflow.plans.inputs import raw_messages, usable_training
@@ -74,16 +74,33 @@ def test_training_fails_on_a_missing_column(spark, tmp_path):
 
 
 def test_serving_scores_a_saved_pipeline_exactly_as_mllib_does(spark, odd_dir, tmp_path):
-    readings = usable_training(spark, odd_dir)
+    readings, path = usable_training(spark, odd_dir), f"{tmp_path}/model"
     tagged = readings.withColumnsRenamed(TAG_OF_SENSOR)
-    save_model(spark, fit_pipeline(tagged, ForestSettings(trees=9), SENSOR_TAGS).model, f"{tmp_path}/m")
+    save_model(spark, fit_pipeline(tagged, ForestSettings(trees=35), SENSOR_TAGS).model, path)
+
+    by_mllib = PipelineModel.load(path).transform(tagged).collect()
+    served = with_scores(readings, load_model(spark, path)).collect()
+
+    assert {row.reading_id: (row.predicted, *row.votes) for row in served} == {
+        row.reading_id: (row.prediction, *row.rawPrediction) for row in by_mllib
+    }
+
+
+def test_a_forest_grown_in_parts_has_distinct_trees_and_starts_with_the_smaller(spark, odd_dir):
+    def grown(trees):
+        settings = ForestSettings(trees=trees, max_depth=4)
+        return fit_pipeline(usable_training(spark, odd_dir), settings).model
+
+    def shapes(model):
+        forest = as_served(spark, model)
+        return [forest.between(no, no + 1).class_counts.tobytes() for no in range(forest.tree_count)]
 
-    def answers(scored):
-        return {row.reading_id: (row.predicted, *row.probability) for row in scored.collect()}
+    larger = grown(70)
 
-    by_mllib = answers(score(PipelineModel.load(f"{tmp_path}/m"), tagged))
-    served = answers(with_scores(readings, load_model(spark, f"{tmp_path}/m")))
-    assert served == {key: pytest.approx(answer, abs=1e-12) for key, answer in by_mllib.items()}
+    forest = larger.stages[-1]
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getSeed()) == (70, 4, 42)
+    assert len(set(shapes(larger))) == 70
+    assert shapes(first_trees(spark, larger, 30)) == shapes(grown(30))
 
 
 def test_a_fit_depends_on_the_rows_and_not_on_their_layout(spark, odd_dir):
@@ -109,7 +126,7 @@ def test_a_forest_on_condensed_rows_is_as_accurate(spark, sample_dir):
 
     models = [fit_pipeline(train, each).model for each in (plain, replace(plain, condense_above_rows=0))]
 
-    expected, accuracy = (score_summary(classify_labelled(m, test)).first().accuracy for m in models)
+    expected, accuracy = (selection.evaluate(as_served(spark, m), test).accuracy for m in models)
     assert accuracy == pytest.approx(expected, abs=0.02)
     assert models[1].stages[1].std.toArray() == pytest.approx(models[0].stages[1].std.toArray())
 

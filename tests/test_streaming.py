@@ -10,10 +10,9 @@ from gaugeflow.jobs.score import score_topic
 from gaugeflow.model.store import load_model, load_scaling
 from gaugeflow.operators.monitor import typed_predictions
 from gaugeflow.plans import streams
-from gaugeflow.schema import TABLE_FIELDS
 from gaugeflow.sources.batch_folders import read_batches
 from gaugeflow.sources.files import FileFolder
-from gaugeflow.sources.tables import read_table, stream_parquet, table_path
+from gaugeflow.sources.tables import read_table, stream_table, table_path
 from gaugeflow.streaming import compaction, figures, hygiene, scoring
 from gaugeflow.streaming.sinks import append_to_table, drain
 from tests import brute_force
@@ -39,8 +38,7 @@ class Rig:
         self.output, self.checkpoint = f"{folder}/output", f"{folder}/checkpoint"
 
     def stream(self, table):
-        path = table_path(str(self.folder), table)
-        return stream_parquet(self.spark, path, TABLE_FIELDS[table], files_per_batch=1)
+        return stream_table(self.spark, str(self.folder), table)
 
     def deliver(self, table, rows):
         write_part(self.folder, table, rows)
@@ -60,6 +58,7 @@ class Rig:
         self.lose_last_commit()
         self.deliver(table, rows[2::3])
         drain(make_writer(self.stream(table)))
+        assert Path(self.checkpoint, "commits", "2").exists()
 
     def score(self, model_path, starting="earliest", console=False):
         source = table_path(str(self.folder), "telemetry_messages")
@@ -70,7 +69,9 @@ class Rig:
 
 
 @pytest.fixture
-def rig(spark, tmp_path):
+def rig(spark, tmp_path, monkeypatch):
+    # With room for hardly any bytes, every file makes a micro-batch of its own.
+    monkeypatch.setattr("gaugeflow.sources.tables._BATCH_BYTES_PER_TASK", 1)
     return Rig(spark, tmp_path)
 
 
