@@ -121,7 +121,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Upsert the history's finished batches into the archive; the output may be the archive."""
-    return merge_history(spark.read.parquet(args.archive), args.history, args.output)
+    return merge_history(spark, args.archive, args.history, args.output)
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -148,7 +148,7 @@ def _forest_settings(args: argparse.Namespace) -> ForestSettings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gaugeflow", description="Fault classification for wells.")
+    parser = argparse.ArgumentParser(prog="gaugeflow", description="Find faults in oil wells.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
 
     forest, topic, stream = (argparse.ArgumentParser(add_help=False) for _ in range(3))
@@ -175,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     job = add("monitor", _monitor, "history output")
     job.add_argument("--files", type=int, default=RECENT_FILES, help="how many files to read")
     job.add_argument("--watch", action="store_true", help="keep refreshing, on finished batches")
-    job.add_argument("--seconds", type=float, default=REFRESH_SECONDS, help="time between refreshes")
+    job.add_argument("--seconds", type=float, default=REFRESH_SECONDS, help="refresh interval")
     add("run-all", _run_all, "readings exports output", forest)
     add("promote", _promote, "model serving")
     add("retrain", _retrain, "readings messages serving", forest)

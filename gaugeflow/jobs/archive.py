@@ -1,30 +1,37 @@
 """Move predictions between the batch folders and the archive table, in either direction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators import archive
 from gaugeflow.schema import PREDICTION_FIELDS
 from gaugeflow.session import checkpointed
 from gaugeflow.sources.batch_folders import read_batches, write_batches
 from gaugeflow.sources.files import open_files
-from gaugeflow.sources.replacing import replace_table
+from gaugeflow.sources.replacing import finish_replacing, replace_output
 
 
-def merge_history(log: DataFrame, history_path: str, archive_path: str) -> DataFrame:
-    """Upsert the history's finished batches into ``log``; report the result batch by batch.
+def merge_history(
+    spark: SparkSession, archive_path: str, history_path: str, output: str
+) -> DataFrame:
+    """Upsert the history's finished batches into the archive; report the result batch by batch.
 
-    The merged table goes to ``archive_path``, which may be where ``log`` was read from. Whole
-    batches are replaced, so merging again, also after a stop, changes nothing.
+    The merged table goes to ``output``, which may be ``archive_path`` itself. Whole batches are
+    replaced, so merging again, also after a stop, changes nothing.
     """
-    files = open_files(log.sparkSession, history_path)
-    incoming = checkpointed(archive.incoming_batches(files.listing(), files.lines()))
+    finish_replacing(spark, output)
+    log, files = spark.read.parquet(archive_path), open_files(spark, history_path)
+    # Markers are noted before any file is read, so a batch that finishes meanwhile is left whole.
+    listing = checkpointed(files.listing().select("file_path"))
+    incoming = checkpointed(archive.incoming_batches(listing, files.lines()))
     sizes_before = checkpointed(archive.batch_sizes(log))
-    merged = replace_table(archive.upsert_batches(log, incoming), archive_path)
-    return archive.upsert_report(sizes_before, incoming, merged)
+    merged = archive.upsert_batches(log, incoming)
+    replace_output(spark, output, merged.write.parquet)
+    stored = spark.read.schema(merged.schema).parquet(output)
+    return archive.upsert_report(sizes_before, incoming, stored)
 
 
 def restore_history(log: DataFrame, history_path: str) -> DataFrame:
-    """Write each batch of ``log`` to its folder, as its last write left it; read the folders back."""
+    """Write the last write of each batch in ``log`` to its folder; read the folders back."""
     surviving = archive.latest_writes(log).select(*archive.ARCHIVE_COLUMNS, "log_id")
     write_batches(surviving, history_path)
     stored = read_batches(log.sparkSession, history_path, f"{PREDICTION_FIELDS}, log_id bigint")

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The labelled readings at ``path``: Parquet if it ends in ``.parquet``, else CSV with a header.
+    """The labelled readings at ``path``: CSV with a header, unless it ends in ``.parquet``.
 
     Raises ``ValueError`` naming the first sensor or class column that is missing.
     """
@@ -29,7 +29,10 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def train_model(
-    spark: SparkSession, input_path: str, model_path: str, settings: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Fit on 80% of the export's usable readings, save the model and report one row.
 

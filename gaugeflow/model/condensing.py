@@ -12,12 +12,12 @@ _PARTS_PER_CELL = 8
 
 
 def condense(train: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
-    """Merge the rows that a forest with ``bins`` bins cannot tell apart into rows with a ``weight``.
+    """Merge rows that a forest with ``bins`` bins cannot tell apart into rows with a ``weight``.
 
     MLlib caches about a kilobyte per row for 120 trees. This bounds the rows by the grid of bins
     instead of by the data. Each value moves to the nearest of ``bins`` quantiles; MLlib splits
-    midway between those, so the trees apply to raw values unchanged. The price is that the bootstrap
-    draws a crowded cell in a few equal parts and not row by row.
+    midway between those, so the trees apply to raw values unchanged. The price is that the
+    bootstrap draws a crowded cell in a few equal parts and not row by row.
     """
     fractions = [(step + 0.5) / bins for step in range(bins)]
     quantiles = train.approxQuantile(list(features), fractions, 0.001)

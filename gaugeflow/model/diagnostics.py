@@ -19,6 +19,7 @@ from gaugeflow.operators.metrics import is_correct, running_accuracy
 from gaugeflow.operators.ordering import with_preceding
 from gaugeflow.operators.runs import find_runs
 from gaugeflow.schema import NORMAL_CLASS
+from gaugeflow.session import report_table
 
 # Probabilities are compared in billionths, which hides the noise of summing in another order.
 _BILLION = 10**9
@@ -48,18 +49,22 @@ def one_vs_rest_auc(scored: DataFrame, class_count: int) -> DataFrame:
     levels = (
         scored.select("actual", F.posexplode("probability").alias("class_no", "probability"))
         .groupBy("class_no", _billionths(F.col("probability")).alias("level"))
-        .agg(F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives"))
+        .agg(
+            F.count_if(is_positive).alias("positives"),
+            F.count_if(~is_positive).alias("negatives"),
+        )
     )
     levels = with_preceding(
         levels, ["class_no"], "level", "negatives", F.sum, "negatives_below", block_bits=20
     )
     wins = F.col("positives") * (F.coalesce("negatives_below", F.lit(0)) + F.col("negatives") / 2)
+    pairs = F.sum("positives").cast("double") * F.sum("negatives")
     per_class = levels.groupBy("class_no").agg(
         F.sum("positives").alias("positives"),
         F.sum("negatives").alias("negatives"),
-        F.try_divide(F.try_divide(F.sum(wins), F.sum("positives")), F.sum("negatives")).alias("auc"),
+        F.try_divide(F.sum(wins), pairs).alias("auc"),
     )
-    classes = scored.sparkSession.range(class_count).select(F.col("id").cast("int").alias("class_no"))
+    classes = report_table(scored.sparkSession, zip(range(class_count)), "class_no int")
     return classes.join(per_class, "class_no", "left").fillna(0, ["positives", "negatives"])
 
 
@@ -94,7 +99,8 @@ def surest_mistakes(scored: DataFrame, key: Sequence[str], count: int = 20) -> D
     Spark applies the rank limit inside each task before the shuffle, so a dominant class sends
     only ``count`` rows per task.
     """
-    surest_first = Window.partitionBy("actual").orderBy(_billionths(F.col("confidence")).desc(), *key)
+    confidence = _billionths(F.col("confidence"))
+    surest_first = Window.partitionBy("actual").orderBy(confidence.desc(), *key)
     return (
         scored.where(~is_correct())
         .withColumn("rank_no", F.row_number().over(surest_first))
@@ -145,7 +151,7 @@ def size_curve(
 
 
 def compare_with_logged(predictions: DataFrame, forest: Forest) -> DataFrame:
-    """Rescore rows that an earlier model ``predicted``; count hits per pair of old and new class."""
+    """Rescore rows that an earlier model ``predicted``; count hits per old and new class."""
     logged = predictions.where(F.col("predicted").isNotNull())
     rescored = with_predicted(logged.withColumnRenamed("predicted", "old_class"), forest)
     return rescored.groupBy("old_class", F.col("predicted").alias("new_class")).agg(

@@ -59,7 +59,7 @@ class Voter:
         self._groups = [_TreeGroup(trees) for trees in _small_groups(forest)]
 
     def votes(self, values: np.ndarray) -> np.ndarray:
-        """Per row of raw sensor values and class: the leaves' class shares, summed in tree order."""
+        """Per row of raw sensor values: the leaves' class shares, summed in tree order."""
         features = self._scaling.apply(values)
         votes = np.zeros((len(values), self._class_count))
         for group in self._groups:

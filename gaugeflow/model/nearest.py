@@ -11,7 +11,7 @@ from gaugeflow.functions.rows import constant_columns
 def with_nearest(
     points: DataFrame, axes: Sequence[str], centres: Mapping[int, Sequence[float]]
 ) -> DataFrame:
-    """Add the ``nearest_label`` among ``centres``, the smallest on ties, and its ``distance_squared``."""
+    """Add the ``nearest_label``, the smallest on ties, and the ``distance_squared`` to it."""
     labels = sorted(centres)
     at = {f"_{axis}_{label}": x for label in labels for axis, x in zip(axes, centres[label])}
     distances = [f"_distance_{label}" for label in labels]

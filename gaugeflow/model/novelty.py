@@ -19,7 +19,7 @@ _SINGULAR_EIGENVALUE = 1e-12
 
 @dataclass(frozen=True)
 class ClassGeometry:
-    """Each label's mean reading, and the linear map that makes the pooled covariance the identity."""
+    """Each label's mean reading, and the map that turns the pooled covariance into identity."""
 
     means: dict[int, np.ndarray]
     whitening: np.ndarray
@@ -28,12 +28,13 @@ class ClassGeometry:
 def fit_geometry(readings: DataFrame) -> ClassGeometry | None:
     """Measure usable ``readings`` in one pass; ``None`` if their pooled covariance is singular."""
     upper = np.triu_indices(len(SENSORS))
+    moments = (F.covar_pop(SENSORS[a], SENSORS[b]) for a, b in zip(*upper))
     classes = (
         readings.groupBy("label")
         .agg(
             F.count("*").alias("readings"),
             F.array(*map(F.avg, SENSORS)).alias("mean"),
-            F.array(*(F.covar_pop(SENSORS[a], SENSORS[b]) for a, b in zip(*upper))).alias("moments"),
+            F.array(*moments).alias("moments"),
         )
         .collect()
     )

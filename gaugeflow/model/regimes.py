@@ -19,7 +19,7 @@ from gaugeflow.session import cached, report_table
 def find_regimes(
     readings: DataFrame, start_labels: Sequence[int] = range(10), max_passes: int = 20
 ) -> DataFrame:
-    """Per regime of usable ``readings``: its size, its rows of the starting label, and its centre."""
+    """Per regime of usable ``readings``: its size, rows of its starting label and centre."""
     figures = [
         F.count("*").alias("readings"),
         F.count_if(F.col("label") == F.col("nearest_label")).alias("same_label"),

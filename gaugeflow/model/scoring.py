@@ -39,7 +39,7 @@ def with_predicted(readings: DataFrame, forest: Forest) -> DataFrame:
 
 
 def classify_labelled(readings: DataFrame, forest: Forest) -> DataFrame:
-    """Readings with their ``label`` as ``actual`` beside ``predicted``, as the metrics take them."""
+    """Readings with their ``label`` as ``actual`` beside ``predicted``, for the metrics."""
     return with_predicted(readings.withColumnRenamed("label", "actual"), forest)
 
 

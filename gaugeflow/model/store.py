@@ -21,7 +21,7 @@ from gaugeflow.model.forest import Forest
 from gaugeflow.model.scaling import Scaling
 from gaugeflow.schema import SENSOR_OF_TAG, SENSORS
 from gaugeflow.session import new_run_folder
-from gaugeflow.sources.replacing import staging_beside
+from gaugeflow.sources.replacing import replace_output
 from gaugeflow.sources.storage import HadoopStorage
 from gaugeflow.sources.tables import read_table, table_path
 
@@ -37,11 +37,7 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
 
     The earlier model is set aside only once the new one is written in full.
     """
-    storage = HadoopStorage(spark, path)
-    staging = staging_beside(storage, path)
-    model.save(staging)
-    storage.set_aside(path)
-    storage.move(staging, path)
+    replace_output(spark, path, model.save)
 
 
 def load_model(spark: SparkSession, path: str) -> Forest:

@@ -41,16 +41,17 @@ def split_files(texts: DataFrame) -> DataFrame:
 
 
 def join_splits(scanned: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines table of files of any size, from a scan of ``file_path``, ``split_start``, ``text``.
+    """The lines table of files of any size, scanned as ``file_path``, ``split_start``, ``text``.
 
     One pass describes each split, and a second numbers its lines from where the earlier splits end.
-    Both scan the same splits, so they give a line the same row id, also when a task is retried.
+    Spark sizes splits by the executors that are up, so both passes read one checkpointed scan.
     ``files`` names every ``file_path``, since a file without lines leaves no trace in a scan.
     """
-    rows = (
+    rows = checkpointed(
         scanned.withColumn("line", F.regexp_replace("text", r"\r\z", ""))
         .where(F.col("line") != "")
         .withColumn("row_id", F.monotonically_increasing_id())
+        .drop("text")
     )
     in_order = Window.partitionBy("file_path").orderBy("split_start")
     header = split_fields(F.first("first_line").over(in_order))

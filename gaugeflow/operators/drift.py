@@ -8,7 +8,9 @@ from gaugeflow.operators.quantiles import exact_cut_points, slot_values
 from gaugeflow.schema import SENSORS
 
 
-def population_stability(training: DataFrame, live: DataFrame, day: str, bins: int = 10) -> DataFrame:
+def population_stability(
+    training: DataFrame, live: DataFrame, day: str, bins: int = 10
+) -> DataFrame:
     """The population stability index of each sensor on each ``day`` of ``live``.
 
     Bins are the exact quantiles of the finite training values. Half a value is added to every bin,
@@ -46,7 +48,7 @@ def class_mix(labels: DataFrame, predictions: DataFrame, day: str) -> DataFrame:
     rows_of_label = dict(labels.groupBy("label").count().collect())
     known = F.lit(list(rows_of_label)).cast("array<int>")
     shares = [rows / sum(rows_of_label.values()) for rows in rows_of_label.values()]
-    training_share = F.map_from_arrays(known, F.lit(shares).cast("array<double>"))[F.col("class_no")]
+    share_of_label = F.map_from_arrays(known, F.lit(shares).cast("array<double>"))
 
     counts = predictions.where(F.col("predicted").isNotNull()).groupBy(day, "predicted").count()
     shown = F.explode(F.array_union(F.array("predicted"), known))
@@ -58,7 +60,7 @@ def class_mix(labels: DataFrame, predictions: DataFrame, day: str) -> DataFrame:
         .groupBy(day, "class_no")
         .agg(events.alias("events"))
         .withColumn("live_share", F.col("events") / F.sum("events").over(same_day))
-        .withColumn("training_share", F.coalesce(training_share, F.lit(0.0)))
+        .withColumn("training_share", F.coalesce(share_of_label[F.col("class_no")], F.lit(0.0)))
         .withColumn("day_distance", F.sum(difference).over(same_day) / 2)
     )
 

@@ -55,11 +55,12 @@ def delivery_delays(messages: DataFrame, percents: Sequence[int] = (50, 95, 99))
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """Estimated different sensor combinations per arrival day, and for ``all`` by merging the days."""
+    """Estimated different sensor combinations per arrival day, and merged for ``all`` days."""
     # Adding zero turns -0.0 into 0.0, so that equal numbers hash alike.
     reading = F.xxhash64(*(F.col(sensor) + 0.0 for sensor in SENSORS))
     per_day = for_sketching(readings).groupBy(arrival_day()).agg(
-        F.count("*").alias("messages"), F.hll_sketch_agg(reading, _SKETCH_LOG_BUCKETS).alias("sketch")
+        F.count("*").alias("messages"),
+        F.hll_sketch_agg(reading, _SKETCH_LOG_BUCKETS).alias("sketch"),
     )
     periods = F.explode(F.array(F.col("arrival_day").cast("string"), F.lit("all")))
     estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("messages"))
@@ -81,10 +82,10 @@ def in_instalments(records: DataFrame, count: int) -> list[DataFrame]:
 
 def mark_newest(messages: DataFrame, one_in: int, name: str) -> DataFrame:
     """Add ``name``: true for the ``n // one_in`` greatest offsets of a partition's n messages."""
-    counted = with_preceding(
-        messages.withColumn("_one", F.lit(1)), ["partition_id"], "offset_no", "_one", F.sum, "_older"
-    )
+    ones = messages.withColumn("_one", F.lit(1))
+    counted = with_preceding(ones, ["partition_id"], "offset_no", "_one", F.sum, "_older")
     sizes = counted.groupBy("partition_id").agg(F.count("*").alias("_size"))
     place_from_end = F.col("_size") - F.coalesce("_older", F.lit(0))
     is_newest = place_from_end * one_in <= F.col("_size")
-    return lookup_join(counted, sizes, ["partition_id"]).select(*messages.columns, is_newest.alias(name))
+    sized = lookup_join(counted, sizes, ["partition_id"])
+    return sized.select(*messages.columns, is_newest.alias(name))

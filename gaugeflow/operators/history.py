@@ -48,7 +48,7 @@ def finished_files(listing: DataFrame) -> DataFrame:
 
 
 def list_batch_files(listing: DataFrame, monitored: int = RECENT_FILES) -> DataFrame:
-    """Every prediction file with its ``age_rank``, 1 for the newest, and if the monitor reads it."""
+    """Every prediction file with its ``age_rank``, 1 for the newest, and a ``monitored`` flag."""
     ranked = with_position(listing.where(is_batch_file()), _newest_first(), "age_rank")
     return ranked.select(
         "file_path",
@@ -79,7 +79,9 @@ def recent_batches(listing: DataFrame, count: int = RECENT_FILES) -> DataFrame:
     )
 
 
-def recent_batch_sizes(listing: DataFrame, lines: DataFrame, count: int = RECENT_FILES) -> DataFrame:
+def recent_batch_sizes(
+    listing: DataFrame, lines: DataFrame, count: int = RECENT_FILES
+) -> DataFrame:
     """``recent_batches`` with their readable data lines as ``events``; only they are parsed."""
     chosen = recent_batches(listing, count).toArrow()
     wanted = is_batch_file() & folder_of_file().isin(chosen["folder"].to_pylist())

@@ -32,7 +32,8 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), on, how)
 
     key = F.xxhash64(*on)
-    hot_keys = for_sketching(rows).select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    keys = for_sketching(rows).select(key.alias("key"))
+    (hot_keys,) = keys.freqItems(["key"], _HOT_SHARE).first()
     pieces = F.when(key.isin(hot_keys), cluster_width(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -13,7 +13,7 @@ from gaugeflow.session import cached, report_table
 
 @dataclass
 class _Clipping:
-    """One sensor's progress. Its remaining values are always those from ``floor`` to ``ceiling``."""
+    """One sensor's progress. Its remaining values are those from ``floor`` to ``ceiling``."""
 
     floor: float = -inf
     ceiling: float = inf

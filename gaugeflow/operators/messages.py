@@ -18,7 +18,8 @@ _NON_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unparsed"}
 _JSON_SPACE = " \t\r\n"
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-_JSON_TOKENS = rf"^(?:{_JSON_STRING}|-?\d[\d.eE+-]*+|[\s{{}}\[\],:]|true|false|null|NaN|-?Infinity)*+\z"
+_JSON_BARE_VALUE = r"-?\d[\d.eE+-]*+|true|false|null|NaN|-?Infinity"
+_JSON_TOKENS = rf"^(?:{_JSON_STRING}|{_JSON_BARE_VALUE}|[\s{{}}\[\],:])*+\z"
 
 
 def stamp_send_time(readings: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -73,7 +74,7 @@ def scorable_readings(messages: DataFrame) -> DataFrame:
 
 
 def with_rejection_reason(parsed: DataFrame) -> DataFrame:
-    """Add why a parsed message cannot be scored (``reason``, null if it can) and ``first_sensor``."""
+    """Add the ``reason`` why a message cannot be scored, if any, and the ``first_sensor`` hit."""
     first_null = F.coalesce(*(F.when(F.isnull(sensor), sensor) for sensor in SENSORS))
     first_nan = F.coalesce(*(F.when(F.isnan(sensor), sensor) for sensor in SENSORS))
     reason = (

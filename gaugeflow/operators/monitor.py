@@ -34,7 +34,9 @@ def typed_predictions(predictions: DataFrame) -> DataFrame:
     return coerce_classes(parse_send_time(predictions))
 
 
-def latest_prediction(tiebreak: Sequence[str], columns: Sequence[str], among: Column | None = None) -> Column:
+def latest_prediction(
+    tiebreak: Sequence[str], columns: Sequence[str], among: Column | None = None
+) -> Column:
     """Aggregate: the latest row as a struct, with its own ``columns`` even where they are null."""
     row = F.struct("sent_at", *tiebreak, *columns)
     return F.max(row if among is None else F.when(among, row))
@@ -90,12 +92,13 @@ def hourly_series(predictions: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
 
     def figures(sensor: str) -> Column:
         value = F.when(is_finite(sensor), F.col(sensor))
+        latest = latest_prediction(tiebreak, [sensor], among=is_finite(sensor))
         return F.struct(
             F.count(value).alias("points"),
             F.min(value).alias("min_value"),
             F.avg(value).alias("mean_value"),
             F.max(value).alias("max_value"),
-            latest_prediction(tiebreak, [sensor], among=is_finite(sensor))[sensor].alias("latest_value"),
+            latest[sensor].alias("latest_value"),
         ).alias(sensor)
 
     return (
@@ -116,7 +119,8 @@ def rolling_accuracy(predictions: DataFrame, batches: int = RECENT_BATCHES) -> D
         F.count_if(is_correct()).alias("correct"),
     )
     sums = {name: F.sum(name) for name in ("events", "labelled", "correct")}
-    return with_trailing(per_batch, ["batch_id"], batches, {"batches": F.count("*"), **sums}).select(
+    pooled = with_trailing(per_batch, ["batch_id"], batches, {"batches": F.count("*"), **sums})
+    return pooled.select(
         "batch_id",
         F.col("batches").cast("int"),
         "events",

@@ -46,9 +46,10 @@ def with_preceding(
     block_bits: int = 13,
     small_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Add ``name``: ``F.sum`` or ``F.max`` of ``value`` over the group's rows of smaller ``ordinal``.
+    """Add ``name``: ``F.sum`` or ``F.max`` of ``value`` over the group's earlier rows.
 
-    It is null where there are none. ``ordinal`` is an integer that is unique within its group.
+    It is null where there are none. Rows are ordered by ``ordinal``, an integer that is unique
+    within its group; neither it nor ``by`` may be null.
     ``rows`` are read twice and so are checkpointed; keep them narrow.
 
     A window per group would put a hot group in one task. Here a window covers a block of at most

@@ -5,6 +5,7 @@ from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from math import inf, nextafter
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,24 @@ from gaugeflow.functions.rows import rows_of
 from gaugeflow.operators.ordering import with_position
 from gaugeflow.session import for_sketching
 
+Bounds = Mapping[str, Sequence[float]]
+
+
+class _Slot(NamedTuple):
+    """The ``size`` values of a column that lie above one bound and up to the next, ``top``."""
+
+    column: str
+    number: int
+    top: float
+    size: int
+
+
+class _Target(NamedTuple):
+    """A wanted value, known by its ``rank`` from 1 within a slot."""
+
+    slot: _Slot
+    rank: int
+
 
 def exact_cut_points(
     values: DataFrame, columns: Sequence[str], parts: int, margin: float = 0.001
@@ -27,33 +46,32 @@ def exact_cut_points(
     """
     fractions = [k / parts + side for k in range(1, parts) for side in (-margin, margin)]
     estimates = _sketched_quantiles(values, columns, fractions, size=round(4 / margin))
+    if not estimates:
+        return {}
     # The double just below each estimate is a bound too, so that its ties get a slot of their own.
     bounds = {
-        name: sorted({bound for value in around for bound in (nextafter(value, -inf), value)})
+        name: sorted({*around, *(nextafter(value, -inf) for value in around)})
         for name, around in estimates.items()
     }
-    if not bounds:
-        return {}
     slotted = slot_values(values, bounds)
-    sizes = {name: [0] * (len(tops) + 1) for name, tops in bounds.items()}
-    for name, slot, size in slotted.groupBy("column_name", "slot").count().collect():
-        sizes[name][slot] = size
-
-    found, open_ranks = {}, {}
-    for name, tops in bounds.items():
-        up_to = list(accumulate(sizes[name]))
-        for k in range(1, parts):
-            rank = -(-k * up_to[-1] // parts)
-            slot = bisect_left(up_to, rank)
-            if slot < len(tops) and tops[slot] in estimates[name]:
-                found[name, k] = tops[slot]
-            else:
-                open_ranks[name, k] = (name, slot, rank - up_to[slot] + sizes[name][slot])
-    found |= _pick_by_sorting(slotted, sizes, open_ranks)
-    return {name: [found[name, k] for k in range(1, parts)] for name in bounds}
-
-
-def with_slots(values: DataFrame, bounds: Mapping[str, Sequence[float]]) -> DataFrame:
+    slots = [
+        _Slot(name, number, [*bounds[name], inf][number], size)
+        for name, number, size in sorted(slotted.groupBy("column_name", "slot").count().collect())
+    ]
+    targets = {
+        name: _locate([slot for slot in slots if slot.column == name], parts) for name in bounds
+    }
+    between_bounds = [
+        target
+        for name, around in estimates.items()
+        for target in targets[name]
+        if target.slot.top not in around
+    ]
+    found = _pick_by_sorting(slotted, between_bounds) if between_bounds else {}
+    return {name: [found.get(each, each.slot.top) for each in targets[name]] for name in targets}
+
+
+def with_slots(values: DataFrame, bounds: Bounds) -> DataFrame:
     """Add ``<column>_slot``: how many of that column's distinct ``bounds`` lie below its value."""
 
     def bucket_starts(tops: Sequence[float]) -> list[float]:
@@ -68,9 +86,7 @@ def with_slots(values: DataFrame, bounds: Mapping[str, Sequence[float]]) -> Data
     return bucketizer.transform(values).withColumns({s: F.col(s).cast("int") for s in slots})
 
 
-def slot_values(
-    values: DataFrame, bounds: Mapping[str, Sequence[float]], keep: Sequence[str] = ()
-) -> DataFrame:
+def slot_values(values: DataFrame, bounds: Bounds, keep: Sequence[str] = ()) -> DataFrame:
     """``with_slots`` unpivoted to ``column_name``, ``value`` and ``slot``, without the nulls."""
     unpivot = rows_of(
         {"column_name": name, "value": F.col(name), "slot": F.col(f"{name}_slot")}
@@ -92,21 +108,25 @@ def _sketched_quantiles(
     return {name: around for name, around in zip(columns, estimates) if around}
 
 
-def _pick_by_sorting(
-    slotted: DataFrame, sizes: Mapping[str, Sequence[int]], wanted: Mapping[tuple, tuple[str, int, int]]
-) -> dict[tuple, float]:
-    """The value at each ``(column, slot, rank within the slot)``, from one sort of those slots."""
-    if not wanted:
-        return {}
-    slots = sorted({(name, slot) for name, slot, _ in wanted.values()})
-    rows_before = dict(zip(slots, accumulate((sizes[name][slot] for name, slot in slots), initial=0)))
-    places = {key: rows_before[name, slot] + rank for key, (name, slot, rank) in wanted.items()}
+def _locate(slots: Sequence[_Slot], parts: int) -> list[_Target]:
+    """Where the cut points fall among one column's ascending slots."""
+    rows_before = list(accumulate((slot.size for slot in slots), initial=0))
+    ranks = [(k * rows_before[-1] + parts - 1) // parts for k in range(1, parts)]
+    places = [bisect_left(rows_before, rank) - 1 for rank in ranks]
+    return [_Target(slots[place], rank - rows_before[place]) for rank, place in zip(ranks, places)]
+
+
+def _pick_by_sorting(slotted: DataFrame, targets: Sequence[_Target]) -> dict[_Target, float]:
+    """The value of each target, from one distributed sort of just their slots."""
+    slots = sorted({target.slot for target in targets})
+    rows_before = dict(zip(slots, accumulate((slot.size for slot in slots), initial=0)))
+    place_of = {target: rows_before[target.slot] + target.rank for target in targets}
 
     is_wanted = F.lit(False)
-    for name in sizes:
-        its_slots = [slot for column, slot in slots if column == name]
-        is_wanted |= (F.col("column_name") == name) & F.col("slot").isin(its_slots)
+    for name in {slot.column for slot in slots}:
+        numbers = [slot.number for slot in slots if slot.column == name]
+        is_wanted |= (F.col("column_name") == name) & F.col("slot").isin(numbers)
     placed = with_position(slotted.where(is_wanted), ["column_name", "value"], "place")
-    picked = placed.where(F.col("place").isin(*places.values())).select("place", "value")
+    picked = placed.where(F.col("place").isin(*place_of.values())).select("place", "value")
     value_at = dict(picked.collect())
-    return {key: value_at[place] for key, place in places.items()}
+    return {target: value_at[place] for target, place in place_of.items()}

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import md5_number
 from gaugeflow.operators.ordering import with_position
+from gaugeflow.session import checkpointed
 
 SEED = 42
 TRAIN_PERCENT = 80
@@ -29,11 +29,12 @@ def train_test_split(
 ) -> tuple[DataFrame, DataFrame]:
     """Disjoint training and test rows, near the given proportion and not stratified.
 
-    Rows without a ``key`` column get Spark's seeded split, which repeats only while the input
-    keeps its partitioning. A row whose key is null is a training row.
+    Rows without a ``key`` column get Spark's seeded split. That depends on the partitioning, so
+    they are checkpointed to keep the sides apart. A row whose key is null is a training row.
     """
     if key not in rows.columns:
-        train, test = rows.randomSplit([float(train_percent), 100.0 - train_percent], seed)
+        weights = [float(train_percent), 100.0 - train_percent]
+        train, test = checkpointed(rows).randomSplit(weights, seed)
         return train, test
     held_out = is_held_out(key, seed, train_percent).eqNullSafe(True)
     return rows.where(~held_out), rows.where(held_out)
@@ -53,6 +54,6 @@ def sample_readings(
     numbered = with_position(rows, key, "_place")
     size = numbered.count()
     draws = size if draws is None or size == 0 else draws
-    place = md5_number(f"draw:{seed}:", "id", digits=15) % max(size, 1) + 1
-    picks = rows.sparkSession.range(draws).select(F.col("id").alias("draw_no"), place.alias("_place"))
+    place = md5_number(f"draw:{seed}:", "draw_no", digits=15) % max(size, 1) + 1
+    picks = rows.sparkSession.range(draws).toDF("draw_no").withColumn("_place", place)
     return picks.join(numbered, "_place").drop("_place")

@@ -43,8 +43,8 @@ SELECT predicted, count(*) AS events FROM typed_log WHERE predicted IS NOT NULL
 _GRID = """
 grid AS (
     SELECT actual, predicted, count(log_id) AS events
-    FROM (SELECT DISTINCT actual FROM labelled_log)
-    CROSS JOIN (SELECT DISTINCT predicted FROM labelled_log)
+    FROM (SELECT actual, unnest((SELECT list(DISTINCT predicted) FROM labelled_log)) AS predicted
+          FROM labelled_log GROUP BY actual)
     LEFT JOIN labelled_log USING (actual, predicted) GROUP BY ALL)"""
 
 
@@ -127,7 +127,7 @@ QUALIFY missing_batches > 0
 
 
 def rewritten_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch ids written more than once: minutes apart after a retry, days after a lost checkpoint."""
+    """Batch ids written more than once, as after a retry or a lost checkpoint."""
     return superseded_writes(read_table(spark, data_dir, "prediction_log"))
 
 
@@ -220,14 +220,16 @@ def accuracy_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame
 
 def class_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's mix of predicted classes against the mix of training labels."""
-    predictions = typed_log(spark, data_dir).withColumn("written_day", F.col("written_at").cast("date"))
+    written_day = F.col("written_at").cast("date")
+    predictions = typed_log(spark, data_dir).withColumn("written_day", written_day)
     return class_mix(usable_training(spark, data_dir), predictions, "written_day")
 
 
 CLASS_MIX_DRIFT_SQL = f"""
 WITH {sql.LOG}, {sql.READINGS},
 trained AS (
-    SELECT label AS class_no, count(*) / sum(count(*)) OVER () AS label_share FROM usable GROUP BY label),
+    SELECT label AS class_no, count(*) / sum(count(*)) OVER () AS label_share
+    FROM usable GROUP BY label),
 live AS (
     SELECT CAST(written_at AS DATE) AS written_day, predicted AS class_no, count(*) AS n
     FROM typed_log WHERE predicted IS NOT NULL GROUP BY ALL),

@@ -1,4 +1,4 @@
-"""Queries that apply and examine the deployed model, stored as ``model_scaler`` and ``model_trees``."""
+"""Queries that apply and examine the deployed model: ``model_scaler`` with ``model_trees``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ SELECT partition_id, offset_no, arrival_day, predicted, confidence, fault_probab
 
 
 def rescore_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the deployed model and the retired one that wrote the archive agree, and who is right."""
+    """The deployed model against the retired one that wrote the archive: who is right where."""
     predictions = drop_unscorable(typed_log(spark, data_dir, spread=True))
     return diagnostics.compare_with_logged(predictions, load_model(spark, data_dir))
 
@@ -120,15 +120,17 @@ FROM scored WHERE predicted <> actual QUALIFY rank_no <= 20
 
 def sensor_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much accuracy each lost gauge costs when its training mean stands in."""
-    return diagnostics.outage_impact(labelled_messages(spark, data_dir), load_model(spark, data_dir))
+    forest = load_model(spark, data_dir)
+    return diagnostics.outage_impact(labelled_messages(spark, data_dir), forest)
 
 
-_WITH_STAND_IN = ", ".join(f"if(sensor = '{name}', mean_value, {name}) AS {name}" for name in SENSORS)
+_WITH_STAND_IN = ", ".join(f"if(sensor = '{s}', mean_value, {s}) AS {s}" for s in SENSORS)
 SENSOR_OUTAGE_IMPACT_SQL = f"""
 WITH RECURSIVE {sql.MESSAGES},
 scenarios AS (
     SELECT partition_id, offset_no, actual, sensor AS lost, {_WITH_STAND_IN}
-    FROM labelled_messages, (SELECT sensor, mean_value FROM model_scaler UNION ALL SELECT 'none', 0)),
+    FROM labelled_messages,
+        (SELECT sensor, mean_value FROM model_scaler UNION ALL SELECT 'none', 0)),
 {sql.scored("scenarios")}
 SELECT outage.lost AS sensor, count(*) AS messages,
     count(*) FILTER (outage.predicted <> base.predicted) AS changed,
@@ -146,7 +148,9 @@ def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FOREST_SIZE_CURVE_SQL = f"""
 {_SCORED_LABELLED},
-tens AS (SELECT tree_id, (row_number() OVER (ORDER BY tree_id) + 9) // 10 * 10 AS trees FROM model_trees),
+tens AS (
+    SELECT tree_id, (row_number() OVER (ORDER BY tree_id) + 9) // 10 * 10 AS trees
+    FROM model_trees),
 partial AS (
     SELECT case_no, class_no, trees,
         sum(sum(share)) OVER (PARTITION BY case_no, class_no ORDER BY trees) / trees AS mean_share

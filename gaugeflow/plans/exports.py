@@ -22,9 +22,9 @@ def validate_replay_files(spark: SparkSession, data_dir: str) -> DataFrame:
 VALIDATE_REPLAY_FILES_SQL = f"""
 WITH {sql.csv_files("replay_files")},
 gaps AS (
-    SELECT file_path, count(*) FILTER (NOT ({sql.ALL_PRESENT} AND coalesce(NOT isnan(classe), false))) AS n
-    FROM (SELECT file_path, {sql.SENSOR_CELLS}, {sql.number_cell("classe")} AS classe FROM csv_lines)
-    GROUP BY ALL),
+    SELECT file_path, count(*) AS n
+    FROM (SELECT *, {sql.SENSOR_CELLS}, {sql.number_cell("classe")} AS classe FROM csv_lines)
+    WHERE NOT ({sql.ALL_PRESENT}) OR classe IS NULL OR isnan(classe) GROUP BY ALL),
 checked AS (
     SELECT *, CASE WHEN unreadable IS NULL
         THEN [name FOR name IN {list(EXPORT_HEADER)} IF NOT list_contains(header, name)][1]
@@ -38,7 +38,7 @@ FROM checked LEFT JOIN gaps USING (file_path)
 
 
 def infer_replay_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One type per column across all exports, which shows where stray text spoils a number column."""
+    """One type per column across all exports, which shows where stray text spoils numbers."""
     return replay.infer_column_types(split_files(read_table(spark, data_dir, "replay_files")))
 
 
@@ -46,8 +46,8 @@ INFER_REPLAY_SCHEMA_SQL = rf"""
 WITH {sql.csv_files("replay_files")},
 names AS (
     SELECT column_name, count(*) AS files
-    FROM (SELECT unnest(list_distinct(header)) AS column_name FROM csv_files WHERE unreadable IS NULL)
-    WHERE column_name <> '' GROUP BY ALL),
+    FROM (SELECT unnest(list_distinct(header)) AS column_name, unreadable FROM csv_files)
+    WHERE unreadable IS NULL AND column_name <> '' GROUP BY ALL),
 cells AS (
     SELECT column_name, trim(nullif(fields[list_position(header, column_name)], ''), ' ') AS cell
     FROM (SELECT *, unnest(list_distinct(header)) AS column_name FROM csv_lines)),

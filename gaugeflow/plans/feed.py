@@ -29,7 +29,7 @@ FROM messages
 
 
 def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far out of order each partition's messages arrive: how long a window would have to wait."""
+    """How far out of order each partition's messages arrive: how long a window must wait."""
     return feed.lateness_by_partition(_parsed(spark, data_dir))
 
 
@@ -60,14 +60,16 @@ def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's live sensor values against the training deciles: the cue to retrain."""
     live = _parsed(spark, data_dir).select(feed.arrival_day(), *SENSORS)
-    return population_stability(read_table(spark, data_dir, "training_readings"), live, "arrival_day")
+    training = read_table(spark, data_dir, "training_readings")
+    return population_stability(training, live, "arrival_day")
 
 
 SENSOR_DRIFT_SQL = f"""
 WITH {sql.MESSAGES},
 finite AS (
     SELECT * FROM (
-        SELECT NULL AS arrival_day, sensor, sensor_value FROM {sql.sensor_values("training_readings")}
+        SELECT NULL AS arrival_day, sensor, sensor_value
+        FROM {sql.sensor_values("training_readings")}
         UNION ALL SELECT arrival_day, sensor, sensor_value FROM {sql.sensor_values("messages")})
     WHERE isfinite(sensor_value)),
 edges AS (

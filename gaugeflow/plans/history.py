@@ -101,7 +101,8 @@ MONITOR_RECENT_HISTORY_SQL = f"""
 WITH {_HISTORY},
 newest AS (SELECT * FROM csv_files ORDER BY modified_at DESC, file_path DESC LIMIT 50),
 recent AS (SELECT * FROM history SEMI JOIN newest USING (file_path)),
-latest AS (SELECT * FROM recent ORDER BY sent_at DESC NULLS LAST, file_path DESC, line_no DESC LIMIT 1)
+latest AS (
+    SELECT * FROM recent ORDER BY sent_at DESC NULLS LAST, file_path DESC, line_no DESC LIMIT 1)
 SELECT (SELECT count(*) - count(unreadable) FROM newest) AS files_read,
     (SELECT count(unreadable) FROM newest) AS files_skipped, count(*) AS events,
     (SELECT predicted FROM latest) AS last_predicted, (SELECT actual FROM latest) AS last_actual,
@@ -126,9 +127,8 @@ FROM prediction_log QUALIFY written_at = max(written_at) OVER (PARTITION BY batc
 
 def merge_history_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the finished batch folders into a copy of the archive; report each batch's outcome."""
-    log = read_table(spark, data_dir, "prediction_log")
-    merged_path = f"{new_run_folder(spark, 'merge')}/archive"
-    return merge_history(log, table_path(data_dir, "history_files"), merged_path)
+    sources = (table_path(data_dir, name) for name in ("prediction_log", "history_files"))
+    return merge_history(spark, *sources, f"{new_run_folder(spark, 'merge')}/archive")
 
 
 MERGE_HISTORY_INTO_LOG_SQL = f"""

@@ -26,5 +26,5 @@ def labelled_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """The prediction archive with ``sent_at``, ``predicted`` and ``actual``. Repeated rows count."""
+    """The prediction archive with ``sent_at``, ``predicted`` and ``actual``."""
     return typed_predictions(read_table(spark, data_dir, "prediction_log", spread))

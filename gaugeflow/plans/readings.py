@@ -23,7 +23,8 @@ def clean_training_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLEAN_TRAINING_READINGS_SQL = f"""
 WITH {sql.READINGS}
-SELECT reading_id, {sql.SENSOR_LIST}, label FROM readings WHERE {sql.ALL_PRESENT} AND label IS NOT NULL
+SELECT reading_id, {sql.SENSOR_LIST}, label
+FROM readings WHERE {sql.ALL_PRESENT} AND label IS NOT NULL
 """
 
 
@@ -136,7 +137,7 @@ def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_stuck_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact values that a sensor reports suspiciously often across all wells, with sketched counts."""
+    """Exact values that a sensor reports suspiciously often across all wells, from a sketch."""
     return profile.frequent_values(_export(spark, data_dir))
 
 

@@ -37,12 +37,12 @@ def text_cell(name: str) -> str:
 def number_cell(name: str) -> str:
     """The number of a ``csv_lines`` row in the column ``name``."""
     cell = text_cell(name)
-    return f"CASE WHEN regexp_full_match({cell}, '{NUMBER_PATTERN}') THEN CAST({cell} AS DOUBLE) END"
+    return f"if(regexp_full_match({cell}, '{NUMBER_PATTERN}'), CAST({cell} AS DOUBLE), NULL)"
 
 
 def sensor_values(source: str) -> str:
     """A subquery with each row of ``source`` once per ``sensor``, with its ``sensor_value``."""
-    selects = (f"SELECT *, '{name}' AS sensor, {name} AS sensor_value FROM {source}" for name in SENSORS)
+    selects = (f"SELECT *, '{s}' AS sensor, {s} AS sensor_value FROM {source}" for s in SENSORS)
     return f"({' UNION ALL '.join(selects)})"
 
 
@@ -90,7 +90,8 @@ def csv_files(source: str) -> str:
 file_rows AS (
     SELECT *, [
         [CASE WHEN starts_with(field, '"')
-            THEN replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"') ELSE field END
+            THEN replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"')
+            ELSE field END
          FOR field IN regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)]
         FOR line IN regexp_split_to_array(file_text, '\r?\n') IF line <> ''] AS parsed
     FROM {source}),
@@ -130,7 +131,8 @@ leaf_shares AS (
     SELECT tree_id, node_no, unnest(range(len(class_counts))) AS class_no,
         unnest(class_counts) / list_sum(class_counts) AS share
     FROM tree_nodes WHERE left_node IS NULL),
-votes AS (SELECT case_no, tree_id, class_no, share FROM walk JOIN leaf_shares USING (tree_id, node_no)),
+votes AS (
+    SELECT case_no, tree_id, class_no, share FROM walk JOIN leaf_shares USING (tree_id, node_no)),
 probabilities AS (
     SELECT case_no, list(mean_share ORDER BY class_no) AS probability
     FROM (SELECT case_no, class_no, avg(share) AS mean_share FROM votes GROUP BY ALL)
@@ -142,7 +144,7 @@ scored AS (
 
 
 def runs(source: str, series: str, value: str, moment: str) -> str:
-    """``in_runs``: ``source`` with a ``run_no`` that rises when ``value`` changes or a minute passes."""
+    """``in_runs``: ``source`` with a ``run_no`` that rises on a new ``value`` or a long gap."""
     return f"""
 run_starts AS (
     SELECT *, NOT coalesce({value} = lag({value}) OVER in_order

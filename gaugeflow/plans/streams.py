@@ -100,7 +100,8 @@ def stream_running_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_RUNNING_KPIS_SQL = f"""
 {_SCORED},
 latest AS (
-    SELECT * FROM scored ORDER BY sent_at DESC NULLS LAST, partition_id DESC, offset_no DESC LIMIT 1)
+    SELECT * FROM scored
+    ORDER BY sent_at DESC NULLS LAST, partition_id DESC, offset_no DESC LIMIT 1)
 SELECT (SELECT count(*) FROM messages) AS received, count(*) AS events, count(actual) AS labelled,
     avg(CAST(predicted = actual AS INTEGER)) AS accuracy,
     (SELECT predicted FROM latest) AS last_predicted, (SELECT actual FROM latest) AS last_actual
@@ -160,7 +161,8 @@ def stream_latest_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_LATEST_BY_CLASS_SQL = f"""
 WITH {sql.LOG}
-SELECT predicted, log_id, sent_at, {sql.SENSOR_LIST}, actual FROM typed_log WHERE predicted IS NOT NULL
+SELECT predicted, log_id, sent_at, {sql.SENSOR_LIST}, actual
+FROM typed_log WHERE predicted IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY predicted ORDER BY sent_at DESC NULLS LAST, log_id DESC) = 1
 """
 

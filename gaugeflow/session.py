@@ -85,7 +85,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def cluster_width(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy. Cores alone mislead while executors are still starting."""
+    """How many tasks keep the cluster busy. Cores alone mislead while executors start up."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
@@ -100,7 +100,7 @@ def for_sketching(frame: DataFrame) -> DataFrame:
 
 
 def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
-    """Run ``work`` on a handful of ``items`` at once, so that their Spark jobs share the cluster."""
+    """Run ``work`` on a handful of ``items`` at once; their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [run.result() for run in runs]

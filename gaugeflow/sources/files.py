@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators.csv_files import join_splits, split_files
 from gaugeflow.operators.history import finished_files
-from gaugeflow.session import report_table
+from gaugeflow.session import checkpointed, report_table
 from gaugeflow.sources.storage import (
     SUCCESS_MARKER,
     Entry,
@@ -96,8 +96,10 @@ class FileFolder:
     def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
         if paths is None:
             visible = self.listing().where(~F.col("file_path").rlike("(^|/)[_.]"))
+            # Listed before the scan, so that a file which arrives later is not taken for empty.
+            wanted = checkpointed(visible.select("file_path"))
             everything = [self._root] if self._storage.exists(self._root) else []
-            return join_splits(self._read_text(everything), visible.select("file_path"))
+            return join_splits(self._read_text(everything), wanted)
 
         size_of = {path: self._storage.file_bytes(f"{self._root}/{path}") for path in paths}
         locations = [f"{self._root}/{path}" for path in paths]

@@ -6,14 +6,13 @@ was, and a job may replace the very table that it reads.
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.session import temporary_setting
 from gaugeflow.sources.storage import (
-    MARK_SUCCESS,
     REPLACED_FOLDER,
     SUCCESS_MARKER,
     Entry,
@@ -22,20 +21,26 @@ from gaugeflow.sources.storage import (
     map_entries,
 )
 
+_READY = "_ready-"
 
-def staging_beside(storage: HadoopStorage, path: str) -> str:
-    """An unused path next to ``path``, hence on the same file system."""
-    return f"{posixpath.dirname(storage.qualified(path))}/_staging-{uuid.uuid4().hex}"
 
+def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder, then put that folder in the place of ``path``."""
+    storage = HadoopStorage(spark, path)
+    finish_replacing(spark, path)
+    staging = _sibling(storage, path, f"_staging-{uuid.uuid4().hex}-")
+    write(staging)
+    storage.move(staging, _sibling(storage, path, _READY))
+    finish_replacing(spark, path)
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the Parquet table at ``path`` and return that table."""
-    storage = HadoopStorage(rows.sparkSession, path)
-    staging = staging_beside(storage, path)
-    rows.write.options(**MARK_SUCCESS).parquet(staging)
-    storage.set_aside(path)
-    storage.move(staging, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Swap in a fully written successor of ``path``, if a run that was stopped has left one."""
+    storage = HadoopStorage(spark, path)
+    successor = _sibling(storage, path, _READY)
+    if storage.exists(successor):
+        storage.set_aside(path)
+        storage.move(successor, path)
 
 
 def replace_folders(
@@ -59,6 +64,11 @@ def replace_folders(
     return written
 
 
+def _sibling(storage: HadoopStorage, path: str, prefix: str) -> str:
+    parent, name = posixpath.split(storage.qualified(path))
+    return f"{parent}/{prefix}{name}"
+
+
 def _move_into_place(
     staging: str, root: str, prefix: str, run: str, storage: Storage, staged: Entry
 ) -> Iterator[dict]:

@@ -26,9 +26,6 @@ REPLACED_FOLDER = "_replaced"
 # Makes Spark's writer leave the marker even where the cluster has switched it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# URI schemes that Arrow can open from inside a task, by their Hadoop names.
-_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
-
 
 def literal_pattern(path: str) -> str:
     """Spark takes every input path as a glob pattern, so escape what would be special in one."""
@@ -67,8 +64,7 @@ class HadoopStorage:
     """Files as the Spark application sees them: any scheme, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -99,8 +95,13 @@ class HadoopStorage:
         if not self.exists(folder):
             return []
         return [
-            Entry(s.getPath().getName(), s.isDirectory(), s.getLen(), s.getModificationTime() * 1000)
-            for s in self._fs.listStatus(self._path(folder))
+            Entry(
+                name=status.getPath().getName(),
+                is_folder=status.isDirectory(),
+                size_bytes=status.getLen(),
+                modified_micros=status.getModificationTime() * 1000,
+            )
+            for status in self._fs.listStatus(self._path(folder))
         ]
 
     def make_folder(self, path: str) -> None:
@@ -142,17 +143,23 @@ class ArrowStorage:
     """Files as a task sees them. Takes the absolute URIs that ``HadoopStorage.qualified`` gives."""
 
     def __init__(self, uri: str):
-        scheme, rest = uri.split(":", 1)
-        arrow_uri = f"{_ARROW_SCHEMES[scheme]}:{quote(rest, safe='/:@')}"
-        self._fs, _ = pyarrow.fs.FileSystem.from_uri(arrow_uri)
-
-    @staticmethod
-    def _inner(uri: str) -> str:
-        """Arrow's own spelling of a path: with the bucket of an object store, without a host."""
-        scheme, rest = uri.split(":", 1)
-        if scheme == "hdfs":
-            return "/" + rest.removeprefix("//").partition("/")[2]
-        return rest.removeprefix("//")
+        arrow_uri = quote(re.sub("^s3a:", "s3:", uri), safe="/:@")
+        self._fs, inner_path = pyarrow.fs.FileSystem.from_uri(arrow_uri)
+        # Arrow's paths start with the bucket on an object store, and with nothing elsewhere.
+        self._bucket = inner_path.removesuffix(_path_of(uri))
+
+    @classmethod
+    def can_open(cls, uri: str) -> bool:
+        """Whether Arrow knows the scheme and has the libraries and credentials for it."""
+        try:
+            storage = cls(uri)
+            storage._fs.get_file_info(storage._inner(uri))
+        except (OSError, pa.ArrowException):
+            return False
+        return True
+
+    def _inner(self, uri: str) -> str:
+        return self._bucket + _path_of(uri)
 
     def entries(self, folder: str) -> list[Entry]:
         selector = pyarrow.fs.FileSelector(self._inner(folder), allow_not_found=True)
@@ -181,7 +188,7 @@ def map_entries(spark: SparkSession, root: str, action: EntryAction, fields: str
     A history has one folder per micro-batch, so the calls are spread over the executors. Only on
     storage that Arrow cannot open are they made from this process.
     """
-    if root.split(":", 1)[0] not in _ARROW_SCHEMES:
+    if not ArrowStorage.can_open(root):
         storage = HadoopStorage(spark, root)
         rows = [row for entry in storage.entries(root) for row in action(storage, entry)]
         return spark.createDataFrame(rows, fields)
@@ -205,3 +212,7 @@ def map_entries(spark: SparkSession, root: str, action: EntryAction, fields: str
         .repartition(spark.sparkContext.defaultParallelism, "name")
         .mapInArrow(visit, fields)
     )
+
+
+def _path_of(uri: str) -> str:
+    return re.sub("^[^:]*:(//[^/]*)?", "", uri)

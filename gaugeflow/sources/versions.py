@@ -70,7 +70,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
         parts = self._parts(self._snapshots.finished(), self._changes.finished())
-        return self._newest_per_key(parts) if parts else self._spark.createDataFrame([], self._schema)
+        return self._newest_per_key(parts or [self._spark.createDataFrame([], self._schema)])
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Update the keys in ``rows`` that are known and insert the others."""
@@ -89,7 +89,7 @@ class KeyedTable:
     def _stored_before(self, batch_id: int) -> list[list[int]]:
         stored = [self._snapshots.finished(), self._changes.finished()]
         if any(number > batch_id for numbers in stored for number in numbers):
-            raise RuntimeError(f"{self._path} is ahead of micro-batch {batch_id}: wrong checkpoint?")
+            raise RuntimeError(f"{self._path} is ahead of batch {batch_id}: wrong checkpoint?")
         return [[number for number in numbers if number < batch_id] for numbers in stored]
 
     def _write_snapshot(self, rows: DataFrame, batch_id: int, earlier: list[int]) -> None:

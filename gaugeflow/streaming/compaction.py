@@ -22,10 +22,13 @@ def compact_files(texts: DataFrame, path: str, checkpoint: str) -> DataStreamWri
 
     The rebalance hint gives a quiet day one file per micro-batch and cuts a busy day into several.
     """
-    rows = typed_predictions(read_history(split_files(texts))).select(
-        *LINE_ORDER, "sent_at", *SENSORS, "predicted", "actual", day_label("sent_at").alias("sent_day")
+    rows = (
+        typed_predictions(read_history(split_files(texts)))
+        .select(*LINE_ORDER, "sent_at", *SENSORS, "predicted", "actual")
+        .withColumn("sent_day", day_label("sent_at"))
+        .hint("rebalance", "sent_day")
     )
-    return append_to_table(rows.hint("rebalance", "sent_day"), path, checkpoint).partitionBy("sent_day")
+    return append_to_table(rows, path, checkpoint).partitionBy("sent_day")
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:

@@ -28,11 +28,12 @@ WINDOW_SNAPSHOT_EVERY = 20
 
 
 def running_kpis(messages: DataFrame, forest: Forest) -> DataFrame:
-    """One row of all-time figures over raw messages, counting the unscorable ones as ``received``."""
+    """One row of all-time figures over raw messages. Unscorable ones count as ``received``."""
     predicted = F.when(all_present(SENSORS), predicted_class(forest))
     rows = parse_send_time(parse_messages(messages))
     rows = rows.withColumns({"predicted": predicted, "actual": F.col("classe_real")})
-    last = latest_prediction(MESSAGE_KEY, ["predicted", "actual"], among=F.col("predicted").isNotNull())
+    is_scored = F.col("predicted").isNotNull()
+    last = latest_prediction(MESSAGE_KEY, ["predicted", "actual"], among=is_scored)
     return rows.agg(
         F.count("*").alias("received"),
         F.count("predicted").alias("events"),
@@ -121,8 +122,8 @@ def keep_fault_bursts(
     table = KeyedTable(predictions.sparkSession, path, slots.schema, ["predicted", "started_at"])
     gap, measures = timedelta(seconds=gap_seconds), {"confirmed": F.sum}
 
-    def publish(all_slots: DataFrame, batch_id: int) -> None:
-        bursts = find_runs(all_slots, ["predicted"], "predicted", gap, "events", min_events, measures)
+    def publish(spans: DataFrame, batch_id: int) -> None:
+        bursts = find_runs(spans, ["predicted"], "predicted", gap, "events", min_events, measures)
         table.replace(bursts, batch_id)
 
     return for_each_batch(slots, publish, checkpoint, "complete"), table

@@ -39,7 +39,8 @@ def payload(values=PLAIN_VALUES, classe_real=0, timestamp_envio=clock(0)) -> byt
 
 
 def message(offset_no, body, partition_id=0, appended_at=START) -> dict:
-    return dict(partition_id=partition_id, offset_no=offset_no, appended_at=appended_at, payload=body)
+    position = {"partition_id": partition_id, "offset_no": offset_no}
+    return {**position, "appended_at": appended_at, "payload": body}
 
 
 def logged(log_id, prediction=0.0, classe_real=0, sent=clock(0), batch_id=0, **others) -> dict:

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All of it, the corrupted text too, is made up for the tests."""
+"""Small tables of awkward rows. All of it, the corrupted text too, is made up for the tests."""
 
 import random
 from datetime import datetime
@@ -87,7 +87,7 @@ EXPORTS = {
         "note,classe,P-JUS-CKGL,T-JUS-CKP,P-MON-CKP,T-TPT,P-TPT,classe,,when,huge,spare\n"
         '"válvula, ""9""",1,5,4,3,2,1,x,x,2024-03-10 02:30:00,9223372036854775808,\n'
     ),
-    "quoted_header.csv": '"P-TPT",T-TPT,P-MON-CKP,T-JUS-CKP,P-JUS-CKGL,"classe",n\n1,2,3,4,5,6,+07\n',
+    "quoted.csv": '"P-TPT",T-TPT,P-MON-CKP,T-JUS-CKP,P-JUS-CKGL,"classe",n\n1,2,3,4,5,6,+07\n',
     "header_only.csv": EXPORT_LINE,
     "empty.csv": "",
     "blank.csv": "\n\r\n",
@@ -142,8 +142,9 @@ def _readings(rng: random.Random) -> list[dict]:
         seconds += _mostly(rng, rng.choice([1, 30, 60]), (0, 60.000001, 61, 7200), 0.06)
         values = [_mostly(rng, old, [new], 0.08) for old, new in zip(values, _values(rng))]
         classe = _mostly(rng, classe, (0.0, 0.0, 1.0, 2.0, 3.0), 0.1)
-        well_id, moment = _mostly(rng, no // 300 - 1, [None], 0.01), at(seconds)
-        odd_classe, moment = _mostly(rng, classe, ODD_CLASSES, 0.05), _mostly(rng, moment, [None], 0.01)
+        well_id = _mostly(rng, no // 300 - 1, [None], 0.01)
+        odd_classe = _mostly(rng, classe, ODD_CLASSES, 0.05)
+        moment = _mostly(rng, at(seconds), [None], 0.01)
         rows.append(reading(reading_id, values, odd_classe, well_id, moment))
     return rows
 

@@ -32,7 +32,8 @@ def assert_lines(lines, texts):
 
 def test_fields_split_like_the_csv_module(spark):
     rng = random.Random(4)
-    cells = ["", "a", " b ", '""', '"c,d"', '"e""f"', '""""', 'g"h', '"i"j', "é", '"' + "x, " * 30_000 + '"']
+    cells = ["", "a", " b ", '""', '"c,d"', '"e""f"', '""""', 'g"h', '"i"j', "é"]
+    cells.append('"' + "x, " * 30_000 + '"')
     texts = {
         f"{no}.csv": "\n".join(",".join(rng.choices(cells, k=rng.randint(1, 4))) for _ in range(3))
         for no in range(40)
@@ -84,9 +85,10 @@ def test_a_missing_folder_is_empty_but_a_missing_source_is_an_error(spark, tmp_p
 
 
 def test_numbers(spark):
-    cells = ["1", " -1.5e+3 ", "9.", ".5", "1e999", "NaN", "-Infinity", "", " ", ".", "e3", "1e", "1 2"]
-    cells += ["1d", "1f", "0x1p3", "inf", "nan", "+Infinity", "-NaN", "1_0", "\t1", "1\n", "١", None]
-    numbers = spark.createDataFrame(zip(cells), "cell string").select("cell", to_number(F.col("cell")))
+    cells = ["1", " -1.5e+3 ", "9.", ".5", "1e999", "NaN", "-Infinity"]
+    cells += [None, "", " ", ".", "e3", "1e", "1 2"]
+    cells += ["1d", "1f", "0x1p3", "inf", "nan", "+Infinity", "-NaN", "1_0", "\t1", "1\n", "\u0661"]
+    numbers = spark.createDataFrame(zip(cells), "cell string").select("*", to_number(F.col("cell")))
     assert_same_rows(numbers.collect(), [(cell, brute_force.number(cell)) for cell in cells])
 
 

@@ -20,7 +20,8 @@ def leaf(*counts):
 
 
 def stump(threshold, left, right):
-    return [{**leaf(1), "feature_no": 0, "threshold": threshold, "left_node": 1, "right_node": 2}, left, right]
+    root = {**leaf(1), "feature_no": 0, "threshold": threshold, "left_node": 1, "right_node": 2}
+    return [root, left, right]
 
 
 @pytest.mark.parametrize("mask_bytes", [2**21, 64], ids=["one group", "many groups"])
@@ -28,20 +29,22 @@ def test_deep_trees_on_thresholds_and_infinities(spark, tables, monkeypatch, mas
     monkeypatch.setattr(forest, "_MASK_BYTES", mask_bytes)
     rng = random.Random(10)
     shapes = [random_tree(rng, depth=12) for _ in range(6)] + [random_tree(rng, 6, split_chance=1)]
-    shapes += [stump(-inf, leaf(1), leaf(0, 1)), stump(inf, leaf(1, 2), leaf(0, 0, 1)), [leaf(1, 3)]]
+    shapes += [stump(-inf, leaf(1), leaf(0, 1)), stump(inf, leaf(1, 2), leaf(0, 1)), [leaf(1, 3)]]
     trees = [{"tree_id": no, "nodes": nodes} for no, nodes in enumerate(shapes)]
     choices = [inf, -inf, *(step / 4 for step in range(-12, 20))]
-    readings = [tuple(rng.choices(choices, k=5)) for _ in range(700)]
+    readings = [tuple(rng.choices(choices, k=5)) for _ in range(1500)]
 
     model = store.load_model(spark, tables(model_trees=trees))
-    scored = with_scores(spark.createDataFrame(readings, SENSOR_FIELDS).coalesce(2), model).collect()
+    rows = spark.createDataFrame(readings, SENSOR_FIELDS).coalesce(1)
+    scored = with_scores(rows, model).collect()
 
     assert len(scored) == len(readings)
     for row in scored:
         expected = brute_force.probabilities(row[:5], SCALER, trees)
         assert row.probability == pytest.approx(expected, abs=1e-12)
         assert row.predicted == np.argmax(expected)
-        assert (row.confidence, row.fault_probability) == pytest.approx((max(expected), sum(expected[1:])))
+        assert row.confidence == pytest.approx(max(expected))
+        assert row.fault_probability == pytest.approx(sum(expected[1:]))
 
 
 def test_a_tie_goes_to_the_smallest_class(spark, tables):

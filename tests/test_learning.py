@@ -39,7 +39,7 @@ def sides(rows):
 
 
 def separable(count=200, labels=(0, 7)):
-    """Readings whose first sensor gives the class away, in fewer values than the forest has bins."""
+    """Readings whose first sensor gives the class away, in fewer values than there are bins."""
     classes = [labels[no % len(labels)] for no in range(count)]
     return [reading(no, (c + no % 5 / 100, 2, 3, 4, 5), c) for no, c in enumerate(classes)]
 
@@ -55,7 +55,7 @@ def test_the_training_job_reports_exact_counts_and_good_scores(spark, sample_dir
 def test_training_from_csv_replaces_the_earlier_model_without_deleting_it(spark, tmp_path):
     path, model_path = tmp_path / "export.csv", f"{tmp_path}/model"
     with path.open("w", newline="") as export:
-        rows = [[*(row[sensor] for sensor in SENSORS), row["classe"], 'a "b", c'] for row in separable()]
+        rows = [[*map(row.get, SENSORS), row["classe"], 'a "b", c'] for row in separable()]
         csv.writer(export).writerows([[*EXPORT_HEADER, "note"], *rows, ["x", 1, 1, 1, 1, 0, ""]])
 
     train_model(spark, str(path), model_path, ForestSettings(trees=2, max_depth=2))
@@ -93,7 +93,8 @@ def test_a_forest_grown_in_parts_has_distinct_trees_and_starts_with_the_smaller(
 
     def shapes(model):
         forest = as_served(spark, model)
-        return [forest.between(no, no + 1).class_counts.tobytes() for no in range(forest.tree_count)]
+        trees = (forest.between(no, no + 1) for no in range(forest.tree_count))
+        return [tree.class_counts.tobytes() for tree in trees]
 
     larger = grown(70)
 
@@ -124,7 +125,8 @@ def test_a_forest_on_condensed_rows_is_as_accurate(spark, sample_dir):
     train, test = train_test_split(usable_training(spark, sample_dir))
     plain = ForestSettings(trees=30, max_depth=8)
 
-    models = [fit_pipeline(train, each).model for each in (plain, replace(plain, condense_above_rows=0))]
+    condensed = replace(plain, condense_above_rows=0)
+    models = [fit_pipeline(train, settings).model for settings in (plain, condensed)]
 
     expected, accuracy = (selection.evaluate(as_served(spark, m), test).accuracy for m in models)
     assert accuracy == pytest.approx(expected, abs=0.02)
@@ -134,7 +136,8 @@ def test_a_forest_on_condensed_rows_is_as_accurate(spark, sample_dir):
 def test_holdout_predictions(spark, sample_dir, sample):
     rows = learning.holdout_predictions(spark, sample_dir).collect()
 
-    assert sorted(row[:2] for row in rows) == sorted((r["reading_id"], r["label"]) for r in sides(sample)[1])
+    held_out = [(row["reading_id"], row["label"]) for row in sides(sample)[1]]
+    assert sorted(row[:2] for row in rows) == sorted(held_out)
     assert np.mean([row.prediction == row.label for row in rows]) >= 0.85
     for row in rows:
         assert sum(row.votes) == pytest.approx(120)
@@ -142,6 +145,19 @@ def test_holdout_predictions(spark, sample_dir, sample):
         assert row.prediction == np.argmax(row.votes)
 
 
+def test_held_out_labels_and_row_order_do_not_influence_the_scores(spark, odd_dir, tables):
+    rows = read_rows(odd_dir, "training_readings")
+    held_out = {row["reading_id"] for row in sides(brute_force.usable(rows))[1]}
+    relabelled = [{**row, "classe": 1.0} if row["reading_id"] in held_out else row for row in rows]
+
+    def votes(data_dir):
+        train, test = train_test_split(usable_training(spark, data_dir))
+        scored = with_scores(test, as_served(spark, fit_pipeline(train, SMALL).model))
+        return dict(scored.select("reading_id", "votes").collect())
+
+    assert votes(tables(training_readings=relabelled[::-1])) == votes(odd_dir)
+
+
 def test_holdout_confusion_has_a_cell_for_every_class_up_to_the_largest(spark, tables):
     rows = separable()
     held_out = Counter(row["label"] for row in sides(brute_force.usable(rows))[1])
@@ -155,7 +171,7 @@ def test_holdout_confusion_has_a_cell_for_every_class_up_to_the_largest(spark, t
     ]
 
 
-def test_a_reloaded_model_has_the_training_sides_scaling_and_the_same_answers(spark, sample_dir, sample):
+def test_a_reloaded_model_keeps_its_scaling_and_its_answers(spark, sample_dir, sample):
     train, test = sides(sample)
     rows = sorted(learning.save_and_reload_model(spark, sample_dir).collect())
     for place, (sensor, row) in enumerate(zip(SENSORS, rows, strict=True)):
@@ -185,7 +201,8 @@ def test_cross_validation_keeps_each_well_on_one_side(spark, odd_dir):
     wells = [row["well_id"] for row in brute_force.usable(read_rows(odd_dir, "training_readings"))]
     sizes = Counter(well % 3 for well in wells if well is not None)
     rows = selection.cross_validate(usable_training(spark, odd_dir), settings=SMALL).collect()
-    assert sorted(row[:4] for row in rows) == [(f, 1, sizes.total() - sizes[f], sizes[f]) for f in range(3)]
+    expected = [(fold, 1, sizes.total() - sizes[fold], sizes[fold]) for fold in range(3)]
+    assert sorted(row[:4] for row in rows) == expected
 
 
 def test_cross_validation_cannot_learn_a_class_that_only_the_tested_wells_have(spark, tables):
@@ -200,7 +217,7 @@ def test_a_single_fold_cannot_be_validated(spark, tables):
     assert learning.cross_validate_by_well(spark, data_dir).count() == 0
 
 
-@pytest.mark.parametrize(("labels", "first"), [((0, 7), 1.0), ((0,), 0.0)], ids=["one telling", "no split"])
+@pytest.mark.parametrize(("labels", "first"), [((0, 7), 1.0), ((0,), 0.0)], ids=["one", "none"])
 def test_sensor_importance(spark, tables, labels, first):
     report = learning.sensor_importance(spark, tables(training_readings=separable(labels=labels)))
     expected = [(name, 200, 0.0 if no else first, no + 1) for no, name in enumerate(SENSORS)]
@@ -208,7 +225,7 @@ def test_sensor_importance(spark, tables, labels, first):
 
 
 def descend(features, classes):
-    """The penalised softmax regression by plain gradient descent: weights, intercepts, objective."""
+    """Penalised softmax regression by plain gradient descent: weights, intercepts, objective."""
     truth = np.eye(classes.max() + 1)[classes]
     weights, intercepts = np.zeros((features.shape[1], truth.shape[1])), np.log(truth.mean(axis=0))
     for _ in range(4000):
@@ -232,13 +249,15 @@ def test_the_linear_baseline_reaches_the_minimum(spark, request, tmp_path, folde
     report = fit_baseline(usable_training(spark, data_dir), f"{tmp_path}/model").first()
 
     assert report[:3] == (len(train), len(test), pytest.approx(objective, rel=1e-4))
-    assert report.accuracy == pytest.approx(np.mean(predicted == [r["label"] for r in test]), abs=0.01)
+    accuracy = np.mean(predicted == [row["label"] for row in test])
+    assert report.accuracy == pytest.approx(accuracy, abs=0.01)
     assert PipelineModel.load(f"{tmp_path}/model").stages[1].mean.toArray() == pytest.approx(mean)
 
 
 @pytest.mark.parametrize("labels", [(3,), (0, 7)], ids=["one class", "constant sensors"])
 def test_the_linear_baseline_on_degenerate_readings(spark, tables, labels):
-    report = learning.logistic_baseline(spark, tables(training_readings=separable(labels=labels))).first()
+    data_dir = tables(training_readings=separable(labels=labels))
+    report = learning.logistic_baseline(spark, data_dir).first()
     assert report.accuracy == 1.0
     assert 0 <= report.objective < 0.1
 
@@ -246,7 +265,8 @@ def test_the_linear_baseline_on_degenerate_readings(spark, tables, labels):
 def test_retraining_tests_on_the_newest_fifth_of_each_partition(spark, sample_dir, sample):
     model = read_rows(sample_dir, "model_scaler"), read_rows(sample_dir, "model_trees")
     partitions = {}
-    for row in sorted(read_rows(sample_dir, "telemetry_messages"), key=lambda row: -row["offset_no"]):
+    messages = read_rows(sample_dir, "telemetry_messages")
+    for row in sorted(messages, key=lambda row: -row["offset_no"]):
         *values, label = brute_force.decode(row["payload"])[:6]
         if label in range(100) and all(map(brute_force.is_finite, values)):
             partitions.setdefault(row["partition_id"], []).append((values, label))
@@ -269,7 +289,11 @@ class TestPromotion:
         self.serving = f"{tmp_path}/serving"
         promote(spark, data_dir, self.serving)
         readings, messages = usable_training(spark, data_dir), raw_messages(spark, data_dir)
-        return lambda count: retraining.retrain(readings, messages.limit(count), self.serving, SMALL).first()
+
+        def with_messages(count):
+            return retraining.retrain(readings, messages.limit(count), self.serving, SMALL).first()
+
+        return with_messages
 
     def test_only_a_strictly_better_model_is_released(self, spark, challenge):
         assert challenge(10).promoted

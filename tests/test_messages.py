@@ -22,8 +22,8 @@ VALUES = (
     *("null", "true", "[1]", '{"a": 1, "a": 2}', "01", "1.", ".5", "+1", "'1'", "0x1", ""),
 )
 SHAPES = (
-    *(" %s ", "%s\n", "%s\r\n", "\t%s\n\n", "%s junk", "%s}", "%s{}", "%s,", "[%s]", "﻿%s"),
-    *('{"inner": %s}', "%s\x00", "%s\x0c", "/* note */ %s"),
+    *(" %s ", "%s\n", "%s\r\n", "\t%s\n\n", "%s junk", "%s}", "%s{}", "%s,", "[%s]"),
+    *('{"inner": %s}', "%s\x00", "%s\x0c", "\ufeff%s", "/* note */ %s"),
 )
 EXTRAS = (
     *('"P-TPT": "x"', '"P-TPT": null', '"P-TPT": 7', '"p-tpt": 7', '"P\\u002dTPT": 7', ""),
@@ -44,7 +44,8 @@ def assert_parsed_like_python(spark, payloads):
 
 
 def test_each_kind_of_value_in_a_sensor_and_in_the_class(spark):
-    bodies = [f'{{"{key}": {value}, "T-TPT": 2}}' for key in ("P-TPT", "classe_real") for value in VALUES]
+    keys = ("P-TPT", "classe_real")
+    bodies = [f'{{"{key}": {value}, "T-TPT": 2}}' for key in keys for value in VALUES]
     assert_parsed_like_python(spark, [body.encode() for body in bodies])
 
 
@@ -83,7 +84,8 @@ def test_encoding_round_trips_and_sends_null_sensors_as_nan(spark):
     )
     encoded = messages.encode_messages(messages.stamp_send_time(readings, F.col("sent")))
 
-    assert list(json.loads(encoded.first().payload)) == [*SENSOR_TAGS, "classe_real", "timestamp_envio"]
+    keys = list(json.loads(encoded.first().payload))
+    assert keys == [*SENSOR_TAGS, "classe_real", "timestamp_envio"]
     assert_same_rows(
         messages.parse_messages(encoded).drop("sent", "payload").collect(),
         [(1e-7, 13123079.0, -inf, nan, nan, None, "2024-03-10 02:30:07", True)],

@@ -71,7 +71,8 @@ def test_scores_equal_those_of_mllib(spark, pairs):
     scores = metrics.score_summary(rows).first()
 
     for name, score in {"accuracy": scores.accuracy, "f1": scores.weighted_f1}.items():
-        assert score == pytest.approx(MulticlassClassificationEvaluator(metricName=name).evaluate(doubles))
+        evaluator = MulticlassClassificationEvaluator(metricName=name)
+        assert score == pytest.approx(evaluator.evaluate(doubles))
 
 
 def test_bootstrap_intervals_match_resampling_the_rows(spark, pairs):

@@ -42,7 +42,8 @@ def test_every_table_of_the_page_is_written_from_the_newest_files(spark, history
     kpis = monitor_history(spark, root, f"{tmp_path}/page", file_count=4)
 
     def table(name, *columns):
-        return sorted(spark.read.parquet(f"{tmp_path}/page/refresh_1/{name}").select(*columns).collect())
+        written = spark.read.parquet(f"{tmp_path}/page/refresh_1/{name}")
+        return sorted(written.select(*columns).collect())
 
     assert kpis.collect() == [(2, 2, 4, 2, 1, 0.75, "75.0%")]
     assert table("class_counts", "*") == [(0, 3), (2, 1)]
@@ -52,7 +53,8 @@ def test_every_table_of_the_page_is_written_from_the_newest_files(spark, history
         (1, 0, 0, False),
         (1, 2, 1, False),
     ]
-    assert table("recent_rows", "seq_no", "sent_at") == [(1, None), (2, at(1)), (3, at(2)), (4, at(4))]
+    times = [None, at(1), at(2), at(4)]
+    assert table("recent_rows", "seq_no", "sent_at") == list(enumerate(times, 1))
     assert table("series", "seq_no", "t_jus_ckp") == [(1, 1.0), (2, 2.0), (3, 4.0)]
 
 
@@ -85,9 +87,16 @@ def test_watching_counts_a_batch_only_once_it_is_finished(spark, history, tmp_pa
 
 
 def test_a_live_monitor_sees_the_stream_whole_batches_at_a_time(spark, tables):
-    earlier = {"batch_0/part-0.csv": batch((1, 0, 0)), "batch_0/_SUCCESS": "", "batch_1/part-0.csv": batch((2, 0, 0))}
+    earlier = {
+        "batch_0/part-0.csv": batch((1, 0, 0)),
+        "batch_0/_SUCCESS": "",
+        "batch_1/part-0.csv": batch((2, 0, 0)),
+    }
     data_dir = tables(
-        history_files=[dict(file_path=path, modified_at=at(0), file_text=earlier[path]) for path in earlier],
+        history_files=[
+            {"file_path": path, "modified_at": at(0), "file_text": text}
+            for path, text in earlier.items()
+        ],
         telemetry_messages=[message(no, payload()) for no in range(300)] + [message(300, None)],
     )
 

@@ -47,10 +47,11 @@ def test_preceding_aggregates_on_dense_and_sparse_ordinals(spark, aggregate, fol
     expected = []
     for group, ascending in ordinals.items():
         values = [rng.randrange(10_000) for _ in ascending]
-        expected += [(group, *row) for row in zip(ascending, values, [None, *accumulate(values, fold)])]
+        before = [None, *accumulate(values, fold)]
+        expected += [(group, *row) for row in zip(ascending, values, before)]
     rows = spark.createDataFrame([row[:3] for row in expected], "g string, n bigint, v bigint")
 
-    result = ordering.with_preceding(rows, ["g"], "n", "v", aggregate, "before", small_rows=small_rows)
+    result = ordering.with_preceding(rows, ["g"], "n", "v", aggregate, "b", small_rows=small_rows)
 
     assert_same_rows(result.collect(), expected)
 
@@ -63,8 +64,9 @@ def test_trailing_windows_reach_into_the_block_before(spark):
 
 
 def test_last_rows_are_numbered_oldest_first_with_nulls_oldest(spark):
-    rows = spark.createDataFrame([(2, "c"), (None, "a"), (1, "b"), (2, "c")], "time int, name string")
-    assert ordering.last_rows(rows, ["time"], 3).collect() == [(1, 1, "b"), (2, 2, "c"), (3, 2, "c")]
+    rows = spark.createDataFrame([(2, "c"), (None, "a"), (1, "b"), (2, "c")], ["time", "name"])
+    last_three = ordering.last_rows(rows, ["time"], 3)
+    assert last_three.collect() == [(1, 1, "b"), (2, 2, "c"), (3, 2, "c")]
     assert ordering.last_rows(rows, ["time"], 9).first() == (1, None, "a")
 
 
@@ -88,7 +90,8 @@ def test_cut_points_are_exact(spark, margin):
         "few": [3.0, 1.0, 2.0] + [None] * 20_008,
         "absent": [None] * 20_011,
     }
-    values = spark.createDataFrame(zip(*columns.values()), ", ".join(f"{c} double" for c in columns))
+    fields = ", ".join(f"{name} double" for name in columns)
+    values = spark.createDataFrame(zip(*columns.values()), fields)
 
     cut_points = exact_cut_points(values, list(columns), 10, margin)
 

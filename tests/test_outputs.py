@@ -11,7 +11,7 @@ from gaugeflow.jobs.score import backfill_scores
 from gaugeflow.schema import MESSAGE_FIELDS
 from gaugeflow.sources import replacing, storage
 from gaugeflow.sources.batch_folders import read_batches, write_batch, write_batches
-from gaugeflow.sources.tables import read_table, table_path
+from gaugeflow.sources.tables import table_path
 from gaugeflow.sources.versions import KeyedTable
 from tests.helpers import assert_same_rows, at, message, payload, write_files
 
@@ -22,9 +22,26 @@ def names_in(folder):
     return sorted(path.name for path in Path(folder).iterdir() if path.name[0] != ".")
 
 
+def stop_after_moves(patch, storage_class, count):
+    move, allowed = storage_class.move, iter(range(count))
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        move(*arguments)
+
+    patch.setattr(storage_class, "move", move_or_stop)
+
+
+def test_tasks_take_over_only_where_arrow_can_open_the_storage(tmp_path):
+    assert storage.ArrowStorage.can_open(f"file:{tmp_path}/not yet")
+    assert not storage.ArrowStorage.can_open("unheard-of://host/folder")
+
+
 def test_any_text_and_number_survives_a_batch_folder(spark, tmp_path):
     # Made-up clock texts that are hard on a CSV writer.
-    texts = [" a ", '"', 'a,"b"', "#x", "\\", '\\"', "a\nb", "a\r\nb", "a\r", "\n", "é\t", "null", "x" * 70_000]
+    texts = [" a ", '"', 'a,"b"', "#x", "\\", '\\"', "é\t", "null", "x" * 70_000]
+    texts += ["a\nb", "a\r\nb", "a\r", "\n"]
     numbers = [nan, inf, -inf, None, 5e-324, 0.1 + 0.2, 1.7976931348623157e308]
     rows = [(text, 1.0) for text in texts] + [(None, number) for number in numbers]
     fields = "timestamp_envio string, p_tpt double, offset_no bigint"
@@ -33,13 +50,14 @@ def test_any_text_and_number_survives_a_batch_folder(spark, tmp_path):
     write_batch(spark.createDataFrame([*rows, ("", 2.0, -1)], fields), 3, str(tmp_path))
 
     stored = read_batches(spark, str(tmp_path), fields).orderBy("offset_no").collect()
-    assert repr([tuple(row) for row in stored]) == repr([(3, *row) for row in [(None, 2.0, -1), *rows]])
+    expected = [(3, None, 2.0, -1), *((3, *row) for row in rows)]
+    assert repr([tuple(row) for row in stored]) == repr(expected)
 
 
-@pytest.mark.parametrize("in_tasks", [True, False], ids=["moved by tasks", "moved by the application"])
+@pytest.mark.parametrize("in_tasks", [True, False], ids=["by tasks", "by the application"])
 def test_writing_batches_again_replaces_only_their_folders(spark, tmp_path, monkeypatch, in_tasks):
     if not in_tasks:
-        monkeypatch.setattr(storage, "_ARROW_SCHEMES", {})
+        monkeypatch.setattr(storage.ArrowStorage, "can_open", lambda uri: False)
     root, fields = f"{tmp_path}/the history", "batch_id bigint, log_id bigint"
 
     write_batches(spark.createDataFrame([(-1, 1), (2, 2), (2, 3), (10, 4)], fields), root)
@@ -50,34 +68,29 @@ def test_writing_batches_again_replaces_only_their_folders(spark, tmp_path, monk
     assert sorted(stored) == [(-1, 1), (2, 5), (10, 4), (11, 6), (11, 6)]
     assert names_in(root) == ["_replaced", "batch_-1", "batch_10", "batch_11", "batch_2"]
     assert len(list(Path(root).glob("batch_*/_SUCCESS"))) == 4
-    assert sorted(read_batches(spark, f"{root}/_replaced/*", "log_id bigint").collect()) == [(2, 2), (2, 3)]
+    set_aside = read_batches(spark, f"{root}/_replaced/*", "log_id bigint")
+    assert sorted(set_aside.collect()) == [(2, 2), (2, 3)]
 
 
 @pytest.mark.parametrize("moves_before_loss", range(4))
-def test_a_folder_swap_can_be_retried_from_any_point(tmp_path, moves_before_loss):
+def test_a_folder_swap_can_be_retried_from_any_point(tmp_path, monkeypatch, moves_before_loss):
     old = {"batch_1/_SUCCESS": "", "batch_1/part-0.csv": "old"}
     write_files(tmp_path, old | {"_stage/id=1/part-0.csv": "new", "_stage/id=1/part-1.csv": "new"})
     root, staged = f"file:{tmp_path}", storage.Entry("id=1", True, 0, 0)
 
-    class LostExecutor(storage.ArrowStorage):
-        moves = iter(range(moves_before_loss))
-
-        def move(self, source, target):
-            if next(self.moves, None) is None:
-                raise OSError("lost")
-            super().move(source, target)
-
-    def swap(files):
+    def swap():
+        files = storage.ArrowStorage(root)
         list(replacing._move_into_place(f"{root}/_stage", root, "batch_", "run7", files, staged))
 
     def contents():
         return sorted(path.read_text() for path in tmp_path.glob("batch_1/part-*.csv"))
 
-    with pytest.raises(OSError):
-        swap(LostExecutor(root))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_after_moves(patch, storage.ArrowStorage, moves_before_loss)
+        swap()
     assert contents() == ["old"] or not (tmp_path / "batch_1/_SUCCESS").exists()
     for _ in range(2):
-        swap(storage.ArrowStorage(root))
+        swap()
         assert contents() == ["new", "new"] and (tmp_path / "batch_1/_SUCCESS").exists()
 
 
@@ -91,12 +104,18 @@ def test_a_backfill_replaces_the_days_it_covers(spark, odd_dir, tmp_path):
     assert backfill((1, 1), (2, 1), (3, 2)) == [(0, 10), (1, 11), (2, 11), (3, 12)]
 
 
-def test_merging_into_the_merged_archive_changes_nothing(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("moves_before_stop", [0, 1, 2])
+def test_merging_in_place_again_after_a_stop_changes_nothing(
+    spark, odd_dir, tmp_path, monkeypatch, moves_before_stop
+):
     history, archive = table_path(odd_dir, "history_files"), f"{tmp_path}/archive"
-    merge_history(read_table(spark, odd_dir, "prediction_log"), history, archive)
+    merge_history(spark, table_path(odd_dir, "prediction_log"), history, archive)
     merged_once = spark.read.parquet(archive).collect()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_after_moves(patch, storage.HadoopStorage, moves_before_stop)
+        merge_history(spark, archive, history, archive)
 
-    report = merge_history(spark.read.parquet(archive), history, archive).collect()
+    report = merge_history(spark, archive, history, archive).collect()
 
     assert_same_rows(spark.read.parquet(archive).collect(), merged_once)
     assert {row.outcome for row in report} == {"kept", "replaced"}
@@ -111,13 +130,15 @@ class TestKeyedTable:
 
     @staticmethod
     def upsert(spark, table, batch_id):
-        table.upsert(spark.createDataFrame([(0, batch_id), (batch_id + 1, None)], "key int, value int"), batch_id)
+        rows = spark.createDataFrame([(0, batch_id), (batch_id + 1, None)], "key int, value int")
+        table.upsert(rows, batch_id)
 
-    def test_changes_are_folded_into_snapshots_and_old_versions_cleared(self, spark, open_table, tmp_path):
+    def test_changes_are_folded_and_old_versions_cleared(self, spark, open_table, tmp_path):
         table = open_table(2)
         for batch_id in range(6):
             self.upsert(spark, table, batch_id)
-            assert dict(table.read().collect()) == {0: batch_id, **dict.fromkeys(range(1, batch_id + 2))}
+            inserted = dict.fromkeys(range(1, batch_id + 2))
+            assert dict(table.read().collect()) == {0: batch_id, **inserted}
         assert names_in(tmp_path) == ["changes_3", "changes_5", "snapshot_2", "snapshot_4"]
 
     def test_versions_of_an_earlier_run_are_never_deleted(self, spark, open_table, tmp_path):

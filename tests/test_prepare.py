@@ -39,7 +39,8 @@ def test_text_is_cast_and_each_filter_drops_only_what_it_should(spark):
 
 @pytest.mark.parametrize("column", ["reading_id", "no_key"])
 def test_a_split_is_disjoint_whole_and_near_80_percent(spark, column):
-    train, test = (set(side.collect()) for side in sampling.train_test_split(spark.range(5000).toDF(column)))
+    sides = sampling.train_test_split(spark.range(5000).toDF(column))
+    train, test = (set(side.collect()) for side in sides)
     assert not train & test
     assert len(train | test) == 5000
     assert len(train) == pytest.approx(4000, abs=120)
@@ -58,4 +59,5 @@ def test_draws_are_exact_in_number_and_ignore_partitioning(spark):
 @pytest.mark.parametrize("train_values", [[0.1] * 1000, [0.3], []], ids=["constant", "one", "none"])
 def test_a_sensor_without_deviation_standardises_to_zero(spark, train_values):
     scaling = fit_scaling(spark.createDataFrame(list(zip(train_values)), "gauge double"), ["gauge"])
-    assert standardize(spark.createDataFrame([(9.0,)], "gauge double"), scaling).first().z_gauge == 0
+    rows = spark.createDataFrame([(9.0,)], "gauge double")
+    assert standardize(rows, scaling).first().z_gauge == 0

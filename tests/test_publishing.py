@@ -42,7 +42,8 @@ def test_every_line_of_a_sound_export_becomes_one_message(spark, odd_dir):
     rows = publish_replay_messages(spark, odd_dir).collect()
 
     assert_same_rows([(*row[:2], *row[3:-1]) for row in rows], sound_lines())
-    assert_same_rows([brute_force.decode(row.payload.encode())[:7] for row in rows], [r[3:] for r in rows])
+    decoded = [brute_force.decode(row.payload.encode())[:7] for row in rows]
+    assert_same_rows(decoded, [row[3:] for row in rows])
     for row in rows:
         assert before <= brute_force.send_time(row.timestamp_envio) <= before + timedelta(minutes=5)
 
@@ -65,7 +66,8 @@ def test_a_folder_is_published_and_refusals_name_the_column(spark, tmp_path, cap
 
 
 def test_strict_publishing_sends_nothing_if_a_file_is_refused(spark, tmp_path):
-    source = write_files(tmp_path / "exports", {name: EXPORTS[name] for name in ("plain.csv", "wrong_case.csv")})
+    texts = {name: EXPORTS[name] for name in ("plain.csv", "wrong_case.csv")}
+    source = write_files(tmp_path / "exports", texts)
     with pytest.raises(ValueError, match="T-TPT"):
         publish_exports(spark, source, f"{tmp_path}/topic", strict=True)
     assert not (tmp_path / "topic").exists()
@@ -91,10 +93,10 @@ class StandInKafka(DataSource):
         return "kafka_stand_in"
 
     def schema(self):
-        return "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+        return "key binary, value binary, partition int, offset long, timestamp timestamp"
 
     def simpleStreamReader(self, schema):
-        record = (None, json.dumps(dict(self.options)).encode(), "t", 3, 41, datetime(2024, 1, 1))
+        record = (None, json.dumps(dict(self.options)).encode(), 3, 41, datetime(2024, 1, 1))
 
         class Reader(SimpleDataSourceStreamReader):
             def initialOffset(self):
@@ -111,7 +113,7 @@ class StandInKafka(DataSource):
         class Writer(DataSourceWriter):
             def write(self, rows):
                 for row in rows:
-                    sent = [options["kafka.bootstrap.servers"], schema.names, bytes(row.value).decode()]
+                    sent = [options["kafka.bootstrap.servers"], schema.names, row.value.decode()]
                     Path(options["topic"]).write_text(json.dumps(sent))
                 return WriterCommitMessage()
 
@@ -132,7 +134,11 @@ def test_kafka_records_become_messages(spark, kafka, tmp_path):
         query.processAllAvailable()
 
     (received,) = spark.read.parquet(f"{tmp_path}/out").collect()
-    wanted = {"kafka.bootstrap.servers": "a:9092,b:9092", "subscribe": "wells", "startingoffsets": "latest"}
+    wanted = {
+        "kafka.bootstrap.servers": "a:9092,b:9092",
+        "subscribe": "wells",
+        "startingoffsets": "latest",
+    }
     assert (received.partition_id, received.offset_no) == (3, 41)
     assert wanted.items() <= json.loads(received.payload).items()
 

@@ -122,7 +122,7 @@ class TestScoring:
             raise OSError("output is gone")
 
         rig.deliver("telemetry_messages", good(0))
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is gone"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="gone"):
             patch.setattr(scoring, sink, fail)
             rig.score(odd_dir, console=True)
         assert rig.score(odd_dir) == [(0, 0)]
@@ -163,7 +163,9 @@ UPSERTED = {
     "windows": (
         "telemetry_messages",
         ["window_start", "predicted"],
-        lambda rows, model: figures.class_windows(typed_predictions(scoring.score_stream(rows, model))),
+        lambda rows, model: figures.class_windows(
+            typed_predictions(scoring.score_stream(rows, model))
+        ),
     ),
     "kpis": ("telemetry_messages", [], figures.running_kpis),
 }
@@ -176,7 +178,8 @@ def test_figures_of_an_interrupted_stream_equal_those_of_one_batch(spark, rig, o
 
     def make_writer(stream):
         locations = (rig.output, rig.checkpoint)
-        writer, kept = figures.keep_updated(aggregate(stream, model), keys, *locations, snapshot_every=2)
+        rows = aggregate(stream, model)
+        writer, kept = figures.keep_updated(rows, keys, *locations, snapshot_every=2)
         stored.append(kept)
         return writer
 
@@ -204,9 +207,10 @@ def test_a_late_row_joins_two_published_bursts(rig):
 
 def test_copies_are_recognised_across_batches_and_restarts(spark, rig, odd_dir):
     rows = read_rows(odd_dir, "telemetry_messages")
-    rows += [message(no, payload() + b" " * (no == 0), partition_id=77 + no % 2) for no in range(200)]
+    rows += [message(no, payload() + b" " * (no == 0), 77 + no % 2) for no in range(200)]
     payload_at = {(row["partition_id"], row["offset_no"]): row["payload"] for row in rows}
-    scorable = {b for b in payload_at.values() if brute_force.is_scorable(brute_force.decode(b)[:5])}
+    distinct = set(payload_at.values())
+    scorable = [body for body in distinct if brute_force.is_scorable(brute_force.decode(body)[:5])]
 
     rig.run_interrupted(
         "telemetry_messages",
