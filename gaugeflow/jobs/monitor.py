@@ -46,13 +46,12 @@ class Monitor:
         """Write all tables once and return the one-row ``kpis``."""
         number = max(self._refreshes.finished(), default=0) + 1
         folder = self._refreshes.begin(number)
-        with cached(self._newest_lines()) as lines:
-            headers = _headers(lines)
-            with cached(monitor.typed_predictions(history.read_history(lines))) as predictions:
-                tables = _page_tables(predictions, headers)
-                side_by_side(
-                    self._spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables
-                )
+        file_count, lines = self._newest_files()
+        with cached(lines), cached(monitor.typed_predictions(history.read_history(lines))) as rows:
+            tables = _page_tables(rows, file_count, _readable_headers(lines))
+            side_by_side(
+                self._spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables
+            )
         self._refreshes.finish(number)
         self._refreshes.remove_own_below(number - 1)
         return self._spark.read.schema(tables["kpis"].schema).parquet(f"{folder}/kpis")
@@ -68,14 +67,15 @@ class Monitor:
                 time.sleep(0.05)
         yield self.refresh()
 
-    def _newest_lines(self) -> DataFrame:
+    def _newest_files(self) -> tuple[int, DataFrame]:
+        """How many files are monitored, and their lines. No other file is opened."""
         file_sets = [open_files(self._spark, location) for location in self._histories]
         listing = union_batches(
             files.listing(self._finished_only).withColumn("set_no", F.lit(set_no))
             for set_no, files in enumerate(file_sets)
         )
         newest = history.recent_files(listing.drop("size_bytes"), self._file_count).collect()
-        return union_batches(
+        return len(newest), union_batches(
             files.lines([row.file_path for row in newest if row.set_no == set_no])
             for set_no, files in enumerate(file_sets)
         )
@@ -88,24 +88,23 @@ def monitor_history(
     return Monitor(spark, [history_path], output, file_count).refresh()
 
 
-def _headers(lines: DataFrame) -> list[list[str] | None]:
-    """The header of each monitored file, or ``None`` for one that is unreadable."""
-    header = F.when(csv_files.is_readable(), F.col("header"))
-    return [row[0] for row in lines.where(~csv_files.is_data_line()).select(header).collect()]
+def _readable_headers(lines: DataFrame) -> list[list[str]]:
+    first_lines = lines.where(csv_files.is_readable() & ~csv_files.is_data_line())
+    return [row.header for row in first_lines.select("header").collect()]
 
 
-def _page_tables(predictions: DataFrame, headers: list[list[str] | None]) -> dict[str, DataFrame]:
-    readable = [header for header in headers if header is not None]
-    present = {name for header in readable for name in header}
+def _page_tables(
+    predictions: DataFrame, file_count: int, headers: list[list[str]]
+) -> dict[str, DataFrame]:
+    present = {name for header in headers for name in header}
     absent = [typed for name, typed in _TYPED_NAME.items() if name not in present]
+    kpis = monitor.kpi_summary(predictions, history.LINE_ORDER).select(
+        F.lit(len(headers)).cast("bigint").alias("files_read"),
+        F.lit(file_count - len(headers)).cast("bigint").alias("files_skipped"),
+        "*",
+    )
     return {
-        "kpis": monitor.kpi_summary(predictions, history.LINE_ORDER)
-        .drop("labelled")
-        .select(
-            F.lit(len(readable)).cast("bigint").alias("files_read"),
-            F.lit(len(headers) - len(readable)).cast("bigint").alias("files_skipped"),
-            "*",
-        ),
+        "kpis": kpis.drop("labelled"),
         "class_counts": metrics.class_distribution(predictions),
         "confusion": metrics.confusion_intensity(predictions),
         "recent_rows": monitor.recent_rows(predictions, history.LINE_ORDER).drop(*absent),

@@ -118,7 +118,7 @@ def _is_whole_object(text: Column) -> Column:
     def starts_with_object(value: Column) -> Column:
         return F.from_json(value, "_unparsed string", _JSON_OPTIONS)["_unparsed"].isNull()
 
-    trimmed = F.rtrim(text, F.lit(_JSON_SPACE))
+    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
     shortened = F.left(trimmed, F.length(trimmed) - 1)
     return starts_with_object(text) & ~starts_with_object(shortened) & text.rlike(_JSON_TOKENS)
 

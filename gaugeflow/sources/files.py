@@ -102,7 +102,7 @@ class FileFolder:
             return join_splits(self._read_text(everything), wanted)
 
         size_of = {path: self._storage.file_bytes(f"{self._root}/{path}") for path in paths}
-        locations = [f"{self._root}/{path}" for path in paths]
+        locations = [f"{self._root}/{path}" for path in paths if size_of[path]]
         if any(size > _WHOLE_FILE_BYTES for size in size_of.values()):
             wanted = report_table(self._spark, zip(paths), "file_path string")
             return join_splits(self._read_text(locations), wanted)
@@ -126,8 +126,10 @@ class FileFolder:
 
     def _read_text(self, locations: Sequence[str], whole: bool = False) -> DataFrame:
         patterns = [literal_pattern(location) for location in locations]
+        # Skipping what cannot be opened is safe only if a file is read in one piece or not at all.
+        reader = self._spark.read.options(ignoreCorruptFiles=whole, ignoreMissingFiles=whole)
         with few_listing_tasks(self._spark):
-            text = self._spark.read.text(patterns, whole, lineSep="\n", recursiveFileLookup=True)
+            text = reader.text(patterns, whole, lineSep="\n", recursiveFileLookup=True)
         uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         return text.select(
             self._relative(uri).alias("file_path"),

@@ -82,7 +82,8 @@ class HadoopStorage:
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
 
     def file_bytes(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getLen()
+        """The size of a file; 0 if it is gone."""
+        return self._fs.getFileStatus(self._path(path)).getLen() if self.exists(path) else 0
 
     def is_larger(self, path: str, limit_bytes: int) -> bool:
         """Whether a file, or all under a folder, exceeds the limit. Lists only as far as needed."""

@@ -68,6 +68,13 @@ def test_recent_rows_show_only_the_columns_that_some_file_has(spark, history, tm
     assert shown.columns == ["seq_no", "file_path", "line_no", "t_tpt", "predicted"]
 
 
+def test_a_file_that_cannot_be_opened_is_skipped(spark, history, tmp_path):
+    # A made-up checksum file that does not fit its data, as after damage on disk.
+    history({"batch_0/.part-0.csv.crc": "crc\0\0\0\2\0abcd"})
+    root = history({f"batch_{no}/part-0.csv": batch((no, 1, 1)) for no in (0, 1)})
+    assert monitor_history(spark, root, f"{tmp_path}/page").first()[:3] == (1, 1, 1)
+
+
 def test_a_missing_history_means_no_data(spark, tmp_path):
     kpis = monitor_history(spark, f"{tmp_path}/nothing", f"{tmp_path}/page")
     assert kpis.collect() == [(0, 0, 0, None, None, None, "N/A")]
