@@ -8,7 +8,6 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow import plans
 from gaugeflow.jobs.archive import merge_history, restore_history
@@ -21,11 +20,13 @@ from gaugeflow.jobs.train import read_export, train_model
 from gaugeflow.model.store import load_model, promote
 from gaugeflow.model.training import ForestSettings
 from gaugeflow.operators.history import BATCH_FILE_GLOB, RECENT_FILES
+from gaugeflow.schema import TABLE_FIELDS
 from gaugeflow.session import build_session
 from gaugeflow.sources.files import FileFolder
-from gaugeflow.sources.topics import DEFAULT_TOPIC
+from gaugeflow.sources.tables import stream_parquet
+from gaugeflow.sources.topics import DEFAULT_TOPIC, open_topic
+from gaugeflow.streaming import figures, hygiene
 from gaugeflow.streaming.compaction import compact_files
-from gaugeflow.streaming.sinks import drain, running
 
 _LOCATIONS = {
     "readings": "labelled readings: CSV with a header, or Parquet if the path ends in .parquet",
@@ -41,6 +42,20 @@ _LOCATIONS = {
 }
 _TOPIC_HELP = "kafka://host:port/topic, or a folder that stands in for it (default: %(default)s)"
 
+_FEED_TABLES = {
+    "kpis": figures.running_kpis,
+    "class-windows": figures.class_windows,
+    "distinct": lambda messages, _, *paths: hygiene.drop_resent(messages, *paths),
+    "quarantine": lambda messages, _, *paths: hygiene.quarantine(messages, *paths),
+    "alerts": lambda messages, model, *paths: hygiene.range_alerts(messages, model.scaling, *paths),
+}
+_ARCHIVE_TABLES = {
+    "confusion": figures.running_confusion,
+    "latest": figures.latest_by_class,
+    "accuracy": figures.sliding_accuracy,
+    "bursts": figures.fault_bursts,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that ``arguments``, by default the command line, name."""
@@ -81,7 +96,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the topic into batch folders and the console."""
     locations = (args.topic, args.model, args.history, args.checkpoint)
-    _run_stream(score_topic(spark, *locations, args.starting, console=not args.quiet), args)
+    score_topic(spark, *locations, args.starting, console=not args.quiet).run(args.catch_up)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,7 +131,20 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold the history's files into a Parquet table partitioned by send day."""
     texts = FileFolder(spark, args.history).stream_texts(BATCH_FILE_GLOB)
-    _run_stream(compact_files(texts, args.output, args.checkpoint), args)
+    compact_files(texts, args.output, args.checkpoint).run(args.catch_up)
+
+
+def _follow_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table up to date from the raw messages of the topic."""
+    messages = open_topic(args.topic).subscribe(spark, args.checkpoint, args.starting)
+    forest = load_model(spark, args.model)
+    _FEED_TABLES[args.table](messages, forest, args.output, args.checkpoint).run(args.catch_up)
+
+
+def _follow_archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table up to date from the files that are appended to the archive."""
+    log = stream_parquet(spark, args.archive, TABLE_FIELDS["prediction_log"])
+    _ARCHIVE_TABLES[args.table](log, args.output, args.checkpoint).run(args.catch_up)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -135,14 +163,6 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return result.write.parquet(args.save) if args.save else result
 
 
-def _run_stream(writer: DataStreamWriter, args: argparse.Namespace) -> None:
-    if args.catch_up:
-        drain(writer)
-    else:
-        with running(writer) as query:
-            query.awaitTermination()
-
-
 def _forest_settings(args: argparse.Namespace) -> ForestSettings:
     return ForestSettings(trees=args.trees, max_depth=args.max_depth, seed=args.seed)
 
@@ -157,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     forest.add_argument("--seed", type=int, default=ForestSettings.seed)
     topic.add_argument("--topic", default=DEFAULT_TOPIC, help=_TOPIC_HELP)
     stream.add_argument("--catch-up", action="store_true", help="stop when no input is left")
+    subscriber = argparse.ArgumentParser(add_help=False, parents=[topic, stream])
+    subscriber.add_argument("--starting", choices=["latest", "earliest"], default="latest")
 
     def add(name: str, run: Callable, locations: str, *parents) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
@@ -169,8 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     job = add("publish", _publish, "exports", topic)
     job.add_argument("--draws", type=int, help="send this many random readings, not each once")
     job.add_argument("--strict", action="store_true", help="send nothing if any file is refused")
-    job = add("score", _score, "model history checkpoint", topic, stream)
-    job.add_argument("--starting", choices=["latest", "earliest"], default="latest")
+    job = add("score", _score, "model history checkpoint", subscriber)
     job.add_argument("--quiet", action="store_true", help="do not print the micro-batches")
     job = add("monitor", _monitor, "history output")
     job.add_argument("--files", type=int, default=RECENT_FILES, help="how many files to read")
@@ -181,6 +202,10 @@ def _parser() -> argparse.ArgumentParser:
     add("retrain", _retrain, "readings messages serving", forest)
     add("backfill", _backfill, "messages model output")
     add("compact", _compact, "history output checkpoint", stream)
+    job = add("follow-feed", _follow_feed, "model output checkpoint", subscriber)
+    job.add_argument("--table", choices=_FEED_TABLES, required=True)
+    job = add("follow-archive", _follow_archive, "archive output checkpoint", stream)
+    job.add_argument("--table", choices=_ARCHIVE_TABLES, required=True)
     add("merge", _merge, "archive history output")
     add("restore", _restore, "archive history")
     job = add("query", _query, "tables")

@@ -10,9 +10,6 @@ from gaugeflow.jobs.train import train_model
 from gaugeflow.model.training import ForestSettings
 from gaugeflow.operators.metrics import is_correct
 from gaugeflow.operators.monitor import coerce_classes
-from gaugeflow.sources.batch_folders import read_batches
-from gaugeflow.streaming.scoring import SCORED_FIELDS
-from gaugeflow.streaming.sinks import drain
 
 
 def run_system(
@@ -29,10 +26,11 @@ def run_system(
     model, topic, history = (f"{folder}/{name}" for name in ("model", "topic", "history"))
     train_model(spark, training_path, model, settings)
     publish_exports(spark, exports_path, topic)
-    drain(score_topic(spark, topic, model, history, f"{folder}/checkpoint", starting="earliest"))
+    scoring = score_topic(spark, topic, model, history, f"{folder}/checkpoint", starting="earliest")
+    written = scoring.catch_up()
     monitor_history(spark, history, f"{folder}/monitor")
     return (
-        coerce_classes(read_batches(spark, history, SCORED_FIELDS))
+        coerce_classes(written)
         .where(F.col("actual").isNotNull())
         .groupBy("actual")
         .agg(F.count("*").alias("events"), F.count_if(is_correct()).alias("correct"))

@@ -1,7 +1,6 @@
 """Score the telemetry topic: live as a stream, or all of it in one batch run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.model.scoring import with_scores
 from gaugeflow.model.store import load_model
@@ -11,6 +10,7 @@ from gaugeflow.schema import MESSAGE_KEY
 from gaugeflow.sources.replacing import replace_folders
 from gaugeflow.sources.topics import Starting, open_topic
 from gaugeflow.streaming.scoring import score_stream, write_history
+from gaugeflow.streaming.sinks import StreamJob
 
 
 def score_topic(
@@ -21,11 +21,11 @@ def score_topic(
     checkpoint: str,
     starting: Starting = "latest",
     console: bool = False,
-) -> DataStreamWriter:
-    """A writer that scores the topic at ``source`` into batch folders under ``output``.
+) -> StreamJob:
+    """The stream that scores the topic at ``source`` into batch folders under ``output``.
 
-    Call ``start()`` on it to follow the topic, or ``drain`` it to catch up and stop. The model is
-    loaded here, once. With a used ``checkpoint`` the stream resumes where it stopped.
+    The model is loaded here, once. With a used ``checkpoint`` the stream resumes where it stopped,
+    whatever ``starting`` says.
     """
     forest = load_model(spark, model_path)
     messages = open_topic(source).subscribe(spark, checkpoint, starting)
@@ -41,5 +41,7 @@ def backfill_scores(messages: DataFrame, model_path: str, output: str) -> DataFr
     scores = with_scores(scorable_readings(messages), load_model(spark, model_path)).select(
         *MESSAGE_KEY, arrival_day(), "predicted", "confidence", "fault_probability"
     )
-    replace_folders(scores, output, "arrival_day", "arrival_day=", "parquet")
+    # The hint gathers a quiet day into one file and cuts a busy one across tasks.
+    by_day = scores.hint("rebalance", "arrival_day")
+    replace_folders(by_day, output, "arrival_day", "arrival_day=", "parquet")
     return spark.read.schema(scores.schema).parquet(output).select(scores.columns)

@@ -69,8 +69,8 @@ def load_scaling(spark: SparkSession, path: str) -> Scaling:
     rows = sorted(read_table(spark, path, "model_scaler").head(len(SENSORS) + 1))
     if [row.feature_no for row in rows] != list(range(len(SENSORS))):
         raise ValueError(f"model_scaler in {path} must hold exactly the features 0 to 4")
-    _, sensors, means, std_devs = zip(*rows)
-    return Scaling(sensors, np.array(means), np.array(std_devs))
+    means, std_devs = np.array([(row.mean_value, row.std_dev) for row in rows]).T
+    return Scaling(SENSORS, means, std_devs)
 
 
 def promote(spark: SparkSession, model_path: str, serving_path: str) -> None:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.rows import rows_of
@@ -11,9 +11,6 @@ from gaugeflow.functions.times import start_of
 
 Measures = Mapping[str, Callable[[str], Column]]
 
-# Set on a span whose predecessor had another value, which may have been left out since.
-_CHANGED = "_changed"
-
 
 def find_runs(
     spans: DataFrame,
@@ -41,12 +38,11 @@ def find_runs(
     in_hour = Window.partitionBy(*hour).orderBy("started_at")
     at_edge = F.lag("_hour").over(in_hour).isNull() | F.lead("_hour").over(in_hour).isNull()
     spans = spans.withColumn("_hour", start_of("hour", "started_at")).withColumn("_edge", at_edge)
-    may_continue = ~F.col(_CHANGED) if _CHANGED in spans.columns else F.lit(True)
-    pieces = _merge(spans, hour, value, max_gap, {**folds, "_edge": F.max}, lambda _: may_continue)
+    pieces = _merge(spans, hour, value, max_gap, {**folds, "_edge": F.max}, across_hours=False)
 
     inner_hour = F.when(~F.col("_edge"), F.col("_hour"))
     pieces = pieces.where(F.col("_edge") | is_kept).withColumn("_inner_hour", inner_hour)
-    runs = _merge(pieces, [*series, "_inner_hour"], value, max_gap, folds, _follows_other_hour)
+    runs = _merge(pieces, [*series, "_inner_hour"], value, max_gap, folds, across_hours=True)
     return runs.where(is_kept).select(*dict.fromkeys([*series, value]), *folds)
 
 
@@ -54,54 +50,47 @@ def repeated_values(rows: DataFrame, series: str, moment: str, columns: Sequence
     """Spans for ``find_runs`` on each of several ``columns``, as ``column_name`` and ``value``.
 
     ``rows`` are unique in ``series`` and ``moment``. A value that differs from both its neighbours
-    within the hour is a run of one and is left out, which for a live gauge is nearly every value.
+    within the hour is a run of one, as nearly all of a live gauge's are. Each stretch of those
+    shrinks to a single null span, which still keeps the runs on either side apart.
     """
     in_hour = Window.partitionBy(series, "_hour").orderBy(moment)
-    neighbours = {
-        "_before": F.lag(F.struct(*columns)).over(in_hour),
-        "_after": F.lead(F.struct(*columns)).over(in_hour),
-    }
-    before, value, after = F.col("before"), F.col("value"), F.col("after")
+    offsets = {"_two_before": 2, "_before": 1, "_here": 0, "_after": -1}
+    nearby = {name: F.lag(F.struct(*columns), back).over(in_hour) for name, back in offsets.items()}
+    two_before, before, here, after = map(F.col, offsets)
+
+    def may_repeat(name: str, previous: Column, row: Column, following: Column) -> Column:
+        at_edge = previous.isNull() | following.isNull()
+        return at_edge | (row[name] == previous[name]) | (row[name] == following[name])
+
+    def span(name: str) -> dict:
+        repeats = may_repeat(name, before, here, after)
+        is_needed = repeats | may_repeat(name, two_before, before, here)
+        return {"column_name": name, "value": F.when(repeats, here[name]), "is_needed": is_needed}
+
+    times = (F.col(moment).alias("started_at"), F.col(moment).alias("ended_at"))
     return (
         rows.withColumn("_hour", start_of("hour", moment))
-        .withColumns(neighbours)
-        .select(
-            series,
-            F.col(moment).alias("started_at"),
-            F.col(moment).alias("ended_at"),
-            (F.isnull("_before") | F.isnull("_after")).alias("at_edge"),
-            rows_of(
-                {
-                    "column_name": name,
-                    "value": F.col(name),
-                    "before": F.col("_before")[name],
-                    "after": F.col("_after")[name],
-                }
-                for name in columns
-            ),
-        )
-        .where(F.col("at_edge") | (value == before) | (value == after))
-        .withColumn(_CHANGED, ~value.eqNullSafe(before))
-        .drop("at_edge", "before", "after")
+        .withColumns(nearby)
+        .select(series, *times, rows_of(map(span, columns)))
+        .where("is_needed")
+        .drop("is_needed")
     )
 
 
-def _follows_other_hour(window: WindowSpec) -> Column:
-    return F.lag("_hour").over(window) != F.col("_hour")
-
-
 def _merge(
     spans: DataFrame,
     group: Sequence[str],
     value: str,
     max_gap: timedelta,
     folds: Measures,
-    may_continue: Callable[[WindowSpec], Column],
+    across_hours: bool,
 ) -> DataFrame:
     window = Window.partitionBy(*group).orderBy("started_at")
     gap = F.col("started_at") - F.lag("ended_at").over(window)
-    is_same = F.lag(value).over(window) == F.col(value)
-    continues = is_same & (gap <= F.lit(max_gap)) & may_continue(window)
+    continues = (F.lag(value).over(window) == F.col(value)) & (gap <= F.lit(max_gap))
+    if across_hours:
+        # Two pieces of one hour were kept apart by something, even if it is no longer here.
+        continues &= F.lag("_hour").over(window) != F.col("_hour")
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         spans.withColumn("_opens", F.when(continues, 0).otherwise(1))

@@ -101,8 +101,10 @@ FROM (SELECT * FROM typed_log WHERE sent_at IS NOT NULL AND NOT isnan(t_jus_ckp)
 
 def sort_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived prediction with its place in send-time order."""
-    times = typed_log(spark, data_dir).select("log_id", "sent_at")
-    return monitor.sort_by_time(times, _TIEBREAK).select("seq_no", *times.columns)
+    # The place in its file tells copies of a row apart, so that they can go to different tasks.
+    times = typed_log(spark, data_dir).select("log_id", "sent_at", "_metadata.row_index")
+    placed = monitor.sort_by_time(times, [*_TIEBREAK, "row_index"])
+    return placed.select("seq_no", "log_id", "sent_at")
 
 
 SORT_PREDICTION_LOG_SQL = f"""

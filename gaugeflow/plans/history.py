@@ -12,7 +12,6 @@ from gaugeflow.session import new_run_folder
 from gaugeflow.sources.files import FileTable
 from gaugeflow.sources.tables import read_table, stream_table, table_path
 from gaugeflow.streaming import compaction
-from gaugeflow.streaming.sinks import drain
 
 _BATCH_ID = r"TRY_CAST(regexp_extract(file_path, '^batch_(\d{1,18})/', 1) AS BIGINT)"
 _HISTORY = f"""
@@ -154,8 +153,8 @@ def compact_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the small files into one Parquet table by send day; summarise that table per day."""
     folder = new_run_folder(spark, "compact")
     files = stream_table(spark, data_dir, "history_files")
-    drain(compaction.compact_files(files, f"{folder}/table", f"{folder}/checkpoint"))
-    return compaction.day_summary(compaction.read_compacted(spark, f"{folder}/table"))
+    job = compaction.compact_files(files, f"{folder}/table", f"{folder}/checkpoint")
+    return compaction.day_summary(job.catch_up())
 
 
 COMPACT_HISTORY_FILES_SQL = f"""

@@ -7,16 +7,13 @@ from gaugeflow.jobs.monitor import Monitor
 from gaugeflow.jobs.score import score_topic
 from gaugeflow.model.store import load_model, load_scaling
 from gaugeflow.operators.feed import in_instalments
-from gaugeflow.operators.monitor import typed_predictions
 from gaugeflow.plans import shared_sql as sql
 from gaugeflow.schema import MESSAGE_KEY, SENSORS
 from gaugeflow.session import new_run_folder
-from gaugeflow.sources.batch_folders import last_batch_id, read_batches
+from gaugeflow.sources.batch_folders import last_batch_id
 from gaugeflow.sources.tables import read_table, stream_table, table_path
 from gaugeflow.sources.topics import FolderTopic
 from gaugeflow.streaming import figures, hygiene
-from gaugeflow.streaming.scoring import SCORED_FIELDS, score_stream
-from gaugeflow.streaming.sinks import append_to_table, drain, running, state_on_disk
 
 _SCORED = f"WITH RECURSIVE {sql.MESSAGES}, {sql.scored('scorable_messages')}"
 _SCORED_COLUMNS = (*MESSAGE_KEY, "timestamp_envio", *SENSORS, "prediction", "classe_real")
@@ -24,10 +21,9 @@ _SCORED_COLUMNS = (*MESSAGE_KEY, "timestamp_envio", *SENSORS, "prediction", "cla
 
 def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic from its start into batch folders and the console; return that history."""
-    history, checkpoint = _output_and_checkpoint(spark, "score")
-    source = table_path(data_dir, "telemetry_messages")
-    drain(score_topic(spark, source, data_dir, history, checkpoint, "earliest", console=True))
-    return read_batches(spark, history, SCORED_FIELDS).select(*_SCORED_COLUMNS)
+    source, locations = table_path(data_dir, "telemetry_messages"), _locations(spark, "score")
+    scoring = score_topic(spark, source, data_dir, *locations, starting="earliest", console=True)
+    return scoring.catch_up().select(*_SCORED_COLUMNS)
 
 
 SCORE_MESSAGE_STREAM_SQL = f"""
@@ -43,15 +39,17 @@ def resume_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the history after both runs, with the run that wrote each batch.
     """
-    history, checkpoint = _output_and_checkpoint(spark, "resume")
+    history, checkpoint = _locations(spark, "resume")
     topic = FolderTopic(new_run_folder(spark, "topic"))
-    last_batch_ids = []
-    for arrivals in in_instalments(read_table(spark, data_dir, "telemetry_messages"), 2):
+    earlier, later = in_instalments(read_table(spark, data_dir, "telemetry_messages"), 2)
+
+    def run_after(arrivals: DataFrame) -> DataFrame:
         topic.append(arrivals)
-        drain(score_topic(spark, topic.path, data_dir, history, checkpoint, "earliest"))
-        last_batch_ids.append(last_batch_id(spark, history))
-    run_no = F.when(F.col("batch_id") <= last_batch_ids[0], 1).otherwise(2)
-    return read_batches(spark, history, SCORED_FIELDS).select(
+        return score_topic(spark, topic.path, data_dir, history, checkpoint, "earliest").catch_up()
+
+    run_after(earlier)
+    run_no = F.when(F.col("batch_id") <= last_batch_id(spark, history), 1).otherwise(2)
+    return run_after(later).select(
         *MESSAGE_KEY, "prediction", "classe_real", "batch_id", run_no.alias("run_no")
     )
 
@@ -61,12 +59,12 @@ def follow_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The job is stopped once it has caught up. Returns the history that it wrote.
     """
-    history, checkpoint = _output_and_checkpoint(spark, "follow")
-    topic = FolderTopic(new_run_folder(spark, "topic"))
-    with running(score_topic(spark, topic.path, data_dir, history, checkpoint, "latest")) as query:
+    topic, locations = FolderTopic(new_run_folder(spark, "topic")), _locations(spark, "follow")
+    scoring = score_topic(spark, topic.path, data_dir, *locations, starting="latest")
+    with scoring.running() as query:
         topic.append(read_table(spark, data_dir, "telemetry_messages", spread=True))
         query.processAllAvailable()
-    return read_batches(spark, history, SCORED_FIELDS).select(*_SCORED_COLUMNS)
+    return scoring.read().select(*_SCORED_COLUMNS)
 
 
 FOLLOW_LIVE_TOPIC_SQL = SCORE_MESSAGE_STREAM_SQL
@@ -78,13 +76,13 @@ def refresh_monitor_while_writing(spark: SparkSession, data_dir: str) -> DataFra
     It watches the earlier history and the one being written, finished batches only. One row per
     refresh; the last follows the job's final batch.
     """
-    history, checkpoint = _output_and_checkpoint(spark, "live")
+    history, checkpoint = _locations(spark, "live")
     page = new_run_folder(spark, "monitor")
     histories = [table_path(data_dir, "history_files"), history]
     monitor = Monitor(spark, histories, page, finished_only=True)
     source = table_path(data_dir, "telemetry_messages")
-    writer = score_topic(spark, source, data_dir, history, checkpoint, "earliest")
-    with running(writer.trigger(availableNow=True)) as query:
+    scoring = score_topic(spark, source, data_dir, history, checkpoint, starting="earliest")
+    with scoring.running(until_caught_up=True) as query:
         for refresh_no, kpis in enumerate(monitor.watch(lambda: query.isActive), 1):
             trace = kpis.select(F.lit(refresh_no).alias("refresh_no"), "*")
             trace.write.parquet(f"{page}/trace", mode="append")
@@ -93,8 +91,8 @@ def refresh_monitor_while_writing(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_running_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time control-room figures, kept up to date straight from the raw messages."""
-    kpis = figures.running_kpis(_messages(spark, data_dir), load_model(spark, data_dir))
-    return _final_table(kpis, [], "kpis")
+    messages, forest = _messages(spark, data_dir), load_model(spark, data_dir)
+    return figures.running_kpis(messages, forest, *_locations(spark, "kpis")).catch_up()
 
 
 STREAM_RUNNING_KPIS_SQL = f"""
@@ -111,10 +109,8 @@ FROM scored
 
 def stream_class_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted classes per ten minutes of send time. Late messages update published windows."""
-    scored = score_stream(_messages(spark, data_dir), load_model(spark, data_dir))
-    windows = figures.class_windows(typed_predictions(scored))
-    keys = ["window_start", "predicted"]
-    return _final_table(windows, keys, "class-windows", figures.WINDOW_SNAPSHOT_EVERY)
+    messages, forest = _messages(spark, data_dir), load_model(spark, data_dir)
+    return figures.class_windows(messages, forest, *_locations(spark, "windows")).catch_up()
 
 
 STREAM_CLASS_WINDOWS_SQL = f"""
@@ -127,8 +123,7 @@ FROM scored WHERE sent_at IS NOT NULL GROUP BY ALL
 
 def stream_confusion_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored confusion table into which every micro-batch of predictions is upserted."""
-    cells = figures.running_confusion(_predictions(spark, data_dir))
-    return _final_table(cells, ["actual", "predicted"], "confusion")
+    return figures.running_confusion(_log(spark, data_dir), *_locations(spark, "cells")).catch_up()
 
 
 STREAM_CONFUSION_UPSERT_SQL = f"""
@@ -140,8 +135,7 @@ FROM labelled_log GROUP BY ALL
 
 def stream_sliding_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past hour's accuracy at every quarter hour."""
-    windows = figures.sliding_accuracy(_predictions(spark, data_dir))
-    return _final_table(windows, ["window_start"], "accuracy", figures.WINDOW_SNAPSHOT_EVERY)
+    return figures.sliding_accuracy(_log(spark, data_dir), *_locations(spark, "hours")).catch_up()
 
 
 STREAM_SLIDING_ACCURACY_SQL = f"""
@@ -155,8 +149,7 @@ FROM labelled_log, range(4) AS steps(step) WHERE sent_at IS NOT NULL GROUP BY wi
 
 def stream_latest_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """A status table with the latest reading of every predicted class."""
-    status = figures.latest_by_class(_predictions(spark, data_dir), ["log_id"])
-    return _final_table(status, ["predicted"], "status")
+    return figures.latest_by_class(_log(spark, data_dir), *_locations(spark, "status")).catch_up()
 
 
 STREAM_LATEST_BY_CLASS_SQL = f"""
@@ -169,10 +162,7 @@ QUALIFY row_number() OVER (PARTITION BY predicted ORDER BY sent_at DESC NULLS LA
 
 def stream_fault_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault predictions grouped into bursts, so that operators get one alert per incident."""
-    locations = _output_and_checkpoint(spark, "bursts")
-    writer, table = figures.keep_fault_bursts(_predictions(spark, data_dir), *locations)
-    drain(writer)
-    return table.read()
+    return figures.fault_bursts(_log(spark, data_dir), *_locations(spark, "bursts")).catch_up()
 
 
 STREAM_FAULT_BURSTS_SQL = f"""
@@ -187,16 +177,13 @@ FROM in_runs GROUP BY predicted, run_no HAVING count(*) >= 3
 
 def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorable reading passed on once, however often the sender repeats its message."""
-    with state_on_disk(spark):
-        return _appended_rows(hygiene.drop_resent(_messages(spark, data_dir)), "distinct")
+    return hygiene.drop_resent(_messages(spark, data_dir), *_locations(spark, "once")).catch_up()
 
 
 def stream_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that scoring would silently drop, set aside with the reason."""
-    output, checkpoint = _output_and_checkpoint(spark, "quarantine")
-    rejected, accepted = f"{output}/rejected", f"{output}/accepted"
-    drain(hygiene.route_messages(_messages(spark, data_dir), rejected, accepted, checkpoint))
-    return hygiene.read_quarantine(spark, rejected).select(*MESSAGE_KEY, "reason", "first_sensor")
+    job = hygiene.quarantine(_messages(spark, data_dir), *_locations(spark, "quarantine"))
+    return job.catch_up().select(*MESSAGE_KEY, "reason", "first_sensor")
 
 
 _FIRST_NULL = ", ".join(f"if({sensor} IS NULL, '{sensor}', NULL)" for sensor in SENSORS)
@@ -215,8 +202,8 @@ FROM messages WHERE NOT scorable
 
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on live values more than four deviations from what the model was trained on."""
-    alerts = hygiene.range_alerts(_messages(spark, data_dir), load_scaling(spark, data_dir))
-    return _appended_rows(alerts, "alerts")
+    messages, scaling = _messages(spark, data_dir), load_scaling(spark, data_dir)
+    return hygiene.range_alerts(messages, scaling, *_locations(spark, "alerts")).catch_up()
 
 
 STREAM_RANGE_ALERTS_SQL = f"""
@@ -232,23 +219,11 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "telemetry_messages", spread=True)
 
 
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_predictions(stream_table(spark, data_dir, "prediction_log"))
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "prediction_log")
 
 
-def _output_and_checkpoint(spark: SparkSession, job: str) -> tuple[str, str]:
+def _locations(spark: SparkSession, job: str) -> tuple[str, str]:
+    """A new output location, and a new checkpoint location."""
     folder = new_run_folder(spark, job)
     return f"{folder}/output", f"{folder}/checkpoint"
-
-
-def _final_table(rows: DataFrame, keys: list[str], job: str, snapshot_every: int = 1) -> DataFrame:
-    locations = _output_and_checkpoint(rows.sparkSession, job)
-    writer, table = figures.keep_updated(rows, keys, *locations, snapshot_every)
-    drain(writer)
-    return table.read()
-
-
-def _appended_rows(rows: DataFrame, job: str) -> DataFrame:
-    output, checkpoint = _output_and_checkpoint(rows.sparkSession, job)
-    drain(append_to_table(rows, output, checkpoint))
-    return rows.sparkSession.read.schema(rows.schema).parquet(output)

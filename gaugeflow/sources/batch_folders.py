@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gaugeflow.schema import SENSOR_OF_TAG, TAG_OF_SENSOR
-from gaugeflow.session import report_table
+from gaugeflow.session import cluster_width, report_table
 from gaugeflow.sources.replacing import replace_folders
 from gaugeflow.sources.storage import MARK_SUCCESS, HadoopStorage, few_listing_tasks
 from gaugeflow.sources.versions import Versions
@@ -35,9 +35,18 @@ def write_batch(predictions: DataFrame, batch_id: int, root: str) -> None:
 
 
 def write_batches(predictions: DataFrame, root: str) -> int:
-    """Write any number of batches, told apart by ``batch_id``, in one job; return how many."""
-    tagged = predictions.withColumnsRenamed(TAG_OF_SENSOR)
-    return replace_folders(tagged, root, "batch_id", "batch_", "csv", **_WRITE_OPTIONS)
+    """Write any number of batches, told apart by ``batch_id``, in one job; return how many.
+
+    Equal ranges of rows give a small batch one file and cut a large one across tasks.
+    """
+    within_batch = (F.spark_partition_id(), F.xxhash64(*predictions.columns))
+    arranged = (
+        predictions.withColumn("_piece", F.struct(*within_batch))
+        .repartitionByRange(cluster_width(predictions.sparkSession), "batch_id", "_piece")
+        .drop("_piece")
+        .withColumnsRenamed(TAG_OF_SENSOR)
+    )
+    return replace_folders(arranged, root, "batch_id", "batch_", "csv", **_WRITE_OPTIONS)
 
 
 def last_batch_id(spark: SparkSession, root: str) -> int:

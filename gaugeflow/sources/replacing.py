@@ -11,7 +11,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.session import temporary_setting
 from gaugeflow.sources.storage import (
     REPLACED_FOLDER,
     SUCCESS_MARKER,
@@ -48,16 +47,13 @@ def replace_folders(
 ) -> int:
     """Write one folder ``<prefix><value>`` under ``root`` per value of ``by``; return how many.
 
-    Folders of other values are left alone. The rebalance hint gathers a small group into one file
-    and cuts a large one across tasks. Each folder gets its ``_SUCCESS`` marker last.
+    Folders of other values are left alone. Each folder gets its ``_SUCCESS`` marker last.
     """
     spark, run = rows.sparkSession, uuid.uuid4().hex
     storage = HadoopStorage(spark, root)
     root = storage.qualified(root)
     staging = f"{root}/_staging-{run}"
-    # Many small folders cost by the file and not by the byte, so little data still needs all cores.
-    with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
-        rows.hint("rebalance", by).write.partitionBy(by).save(staging, file_format, **options)
+    rows.write.partitionBy(by).save(staging, file_format, **options)
     move_in = partial(_move_into_place, staging, root, prefix, run)
     written = map_entries(spark, staging, move_in, "folder string").count()
     storage.remove_own(staging)

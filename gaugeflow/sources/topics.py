@@ -9,6 +9,7 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.joins import BROADCAST_ROWS
 from gaugeflow.schema import MESSAGE_FIELDS
 from gaugeflow.session import cluster_width
 from gaugeflow.sources.storage import MARK_SUCCESS, HadoopStorage
@@ -122,5 +123,7 @@ class FolderTopic:
             return stream
 
         ends = spark.read.schema("partition_id bigint, end bigint").parquet(backlog_path)
+        if ends.count() <= BROADCAST_ROWS:
+            ends = F.broadcast(ends)
         is_new = F.col("end").isNull() | (F.col("offset_no") > F.col("end"))
         return stream.join(ends, "partition_id", "left").where(is_new).drop("end")

@@ -1 +1 @@
-"""Structured Streaming: the transformations, and checkpointed writers ready to start or drain."""
+"""Structured Streaming jobs. Each is a checkpointed ``StreamJob``, ready to run."""

@@ -1,23 +1,17 @@
 """Folding the history's many small CSV files into one typed Parquet table, laid out by send day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.functions.times import day_label
 from gaugeflow.operators.csv_files import split_files
 from gaugeflow.operators.history import LINE_ORDER, read_history
 from gaugeflow.operators.monitor import typed_predictions
-from gaugeflow.schema import SENSOR_FIELDS, SENSORS
-from gaugeflow.streaming.sinks import append_to_table
+from gaugeflow.schema import SENSORS
+from gaugeflow.streaming.sinks import StreamJob, append_to_table
 
-_COMPACT_FIELDS = (
-    f"file_path string, line_no bigint, sent_at timestamp_ntz, {SENSOR_FIELDS}, "
-    "predicted int, actual int, sent_day string"
-)
 
-
-def compact_files(texts: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+def compact_files(texts: DataFrame, path: str, checkpoint: str) -> StreamJob:
     """Append the lines of each arriving file (``file_path``, ``file_text``) to the table, once.
 
     The rebalance hint gives a quiet day one file per micro-batch and cuts a busy day into several.
@@ -28,12 +22,7 @@ def compact_files(texts: DataFrame, path: str, checkpoint: str) -> DataStreamWri
         .withColumn("sent_day", day_label("sent_at"))
         .hint("rebalance", "sent_day")
     )
-    return append_to_table(rows, path, checkpoint).partitionBy("sent_day")
-
-
-def read_compacted(spark: SparkSession, path: str) -> DataFrame:
-    """The table that ``compact_files`` writes."""
-    return spark.read.schema(_COMPACT_FIELDS).parquet(path)
+    return append_to_table(rows, path, checkpoint, partition_by=["sent_day"])
 
 
 def day_summary(compacted: DataFrame) -> DataFrame:

@@ -1,40 +1,41 @@
-"""Running figures over streams of predictions, published to a table after every micro-batch.
+"""Running figures over streams, published to a table at ``path`` after every micro-batch.
 
 Messages arrive days late and some senders' clocks run fast, so a watermark would drop real rows.
 None is set. State is one small row per class or stretch of the calendar, whatever the message rate,
 and each task aggregates before the shuffle, so a dominant class or a busy minute is no hot key.
+
+``messages`` are raw topic records; ``log`` is a stream of rows of the prediction archive.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.functions.numbers import all_present
 from gaugeflow.model.forest import Forest
 from gaugeflow.model.scoring import predicted_class
 from gaugeflow.operators.messages import parse_messages, parse_send_time
 from gaugeflow.operators.metrics import is_correct, is_labelled, running_accuracy
-from gaugeflow.operators.monitor import latest_prediction
+from gaugeflow.operators.monitor import latest_prediction, typed_predictions
 from gaugeflow.operators.runs import find_runs
 from gaugeflow.schema import MESSAGE_KEY, NORMAL_CLASS, SENSORS
 from gaugeflow.sources.versions import KeyedTable
-from gaugeflow.streaming.sinks import for_each_batch
+from gaugeflow.streaming.scoring import score_stream
+from gaugeflow.streaming.sinks import StreamJob, upsert_into_table
 
 # Tables of windows grow with the calendar, so only every so many micro-batches rewrites them.
-WINDOW_SNAPSHOT_EVERY = 20
+_WINDOW_SNAPSHOT_EVERY = 20
 
 
-def running_kpis(messages: DataFrame, forest: Forest) -> DataFrame:
-    """One row of all-time figures over raw messages. Unscorable ones count as ``received``."""
+def running_kpis(messages: DataFrame, forest: Forest, path: str, checkpoint: str) -> StreamJob:
+    """One row of all-time figures. Messages that cannot be scored count only as ``received``."""
     predicted = F.when(all_present(SENSORS), predicted_class(forest))
     rows = parse_send_time(parse_messages(messages))
     rows = rows.withColumns({"predicted": predicted, "actual": F.col("classe_real")})
     is_scored = F.col("predicted").isNotNull()
     last = latest_prediction(MESSAGE_KEY, ["predicted", "actual"], among=is_scored)
-    return rows.agg(
+    kpis = rows.agg(
         F.count("*").alias("received"),
         F.count("predicted").alias("events"),
         F.count_if(is_labelled()).alias("labelled"),
@@ -42,43 +43,54 @@ def running_kpis(messages: DataFrame, forest: Forest) -> DataFrame:
         last["predicted"].alias("last_predicted"),
         last["actual"].alias("last_actual"),
     )
+    return upsert_into_table(kpis, [], path, checkpoint)
 
 
-def running_confusion(predictions: DataFrame) -> DataFrame:
+def running_confusion(log: DataFrame, path: str, checkpoint: str) -> StreamJob:
     """Per pair of true and predicted class: its rows so far and when the last was written."""
-    return (
-        predictions.where(is_labelled())
+    cells = (
+        typed_predictions(log)
+        .where(is_labelled())
         .groupBy("actual", "predicted")
         .agg(F.count("*").alias("events"), F.max("written_at").alias("last_written_at"))
     )
+    return upsert_into_table(cells, ["actual", "predicted"], path, checkpoint)
 
 
-def latest_by_class(predictions: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
+def latest_by_class(log: DataFrame, path: str, checkpoint: str) -> StreamJob:
     """The latest reading of each predicted class. A late row never displaces a newer one."""
-    shown = [*tiebreak, "sent_at", *SENSORS, "actual"]
-    return (
-        predictions.where(F.col("predicted").isNotNull())
+    status = (
+        typed_predictions(log)
+        .where(F.col("predicted").isNotNull())
         .groupBy("predicted")
-        .agg(latest_prediction(tiebreak, [*SENSORS, "actual"]).alias("latest"))
-        .select("predicted", *(f"latest.{column}" for column in shown))
+        .agg(latest_prediction(["log_id"], [*SENSORS, "actual"]).alias("latest"))
+        .select("predicted", "latest.*")
+        .select("predicted", "log_id", "sent_at", *SENSORS, "actual")
     )
+    return upsert_into_table(status, ["predicted"], path, checkpoint)
 
 
-def class_windows(predictions: DataFrame, length: str = "10 minutes") -> DataFrame:
+def class_windows(
+    messages: DataFrame, forest: Forest, path: str, checkpoint: str, length: str = "10 minutes"
+) -> StreamJob:
     """Per tumbling window of send time and predicted class: its rows, and how many were right."""
-    return (
-        predictions.groupBy(F.window("sent_at", length), "predicted")
+    windows = (
+        typed_predictions(score_stream(messages, forest))
+        .groupBy(F.window("sent_at", length), "predicted")
         .agg(F.count("*").alias("events"), F.count_if(is_correct()).alias("correct"))
         .select(F.col("window.start").alias("window_start"), "predicted", "events", "correct")
     )
+    keys = ["window_start", "predicted"]
+    return upsert_into_table(windows, keys, path, checkpoint, _WINDOW_SNAPSHOT_EVERY)
 
 
 def sliding_accuracy(
-    predictions: DataFrame, length: str = "1 hour", step: str = "15 minutes"
-) -> DataFrame:
+    log: DataFrame, path: str, checkpoint: str, length: str = "1 hour", step: str = "15 minutes"
+) -> StreamJob:
     """The accuracy within each sliding window of send time."""
-    return (
-        predictions.where(is_labelled())
+    windows = (
+        typed_predictions(log)
+        .where(is_labelled())
         .groupBy(F.window("sent_at", length, step))
         .agg(F.count("*").alias("labelled"), F.count_if(is_correct()).alias("correct"))
         .select(
@@ -89,27 +101,21 @@ def sliding_accuracy(
             (F.col("correct") / F.col("labelled")).alias("accuracy"),
         )
     )
+    return upsert_into_table(windows, ["window_start"], path, checkpoint, _WINDOW_SNAPSHOT_EVERY)
 
 
-def keep_updated(
-    figures: DataFrame, keys: Sequence[str], path: str, checkpoint: str, snapshot_every: int = 1
-) -> tuple[DataStreamWriter, KeyedTable]:
-    """A writer that upserts the changed rows of a streaming aggregate, and the table it keeps."""
-    table = KeyedTable(figures.sparkSession, path, figures.schema, keys, snapshot_every)
-    return for_each_batch(figures, table.upsert, checkpoint, "update"), table
-
-
-def keep_fault_bursts(
-    predictions: DataFrame, path: str, checkpoint: str, gap_seconds: int = 60, min_events: int = 3
-) -> tuple[DataStreamWriter, KeyedTable]:
-    """A writer that keeps a table of bursts: runs of one fault class with no gap over the limit.
+def fault_bursts(
+    log: DataFrame, path: str, checkpoint: str, gap_seconds: int = 60, min_events: int = 3
+) -> StreamJob:
+    """Bursts: runs of one predicted fault class in which no gap exceeds ``gap_seconds``.
 
     A session window would hold all of a class in one task. Instead the state counts each class per
     slot of ``gap_seconds``, within which rows always belong together, and the slots are joined into
     bursts after each micro-batch. So a late row can still bridge two bursts.
     """
     slots = (
-        predictions.where(F.col("predicted") != NORMAL_CLASS)
+        typed_predictions(log)
+        .where(F.col("predicted") != NORMAL_CLASS)
         .groupBy("predicted", F.window("sent_at", f"{gap_seconds} seconds"))
         .agg(
             F.min("sent_at").alias("started_at"),
@@ -119,11 +125,12 @@ def keep_fault_bursts(
         )
         .drop("window")
     )
-    table = KeyedTable(predictions.sparkSession, path, slots.schema, ["predicted", "started_at"])
+    table = KeyedTable(log.sparkSession, path, slots.schema, ["predicted", "started_at"])
     gap, measures = timedelta(seconds=gap_seconds), {"confirmed": F.sum}
 
     def publish(spans: DataFrame, batch_id: int) -> None:
         bursts = find_runs(spans, ["predicted"], "predicted", gap, "events", min_events, measures)
         table.replace(bursts, batch_id)
 
-    return for_each_batch(slots, publish, checkpoint, "complete"), table
+    writer = slots.writeStream.outputMode("complete").foreachBatch(publish)
+    return StreamJob(log.sparkSession, writer, checkpoint, table.read)

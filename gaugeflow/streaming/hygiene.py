@@ -1,79 +1,71 @@
 """Streams that watch the raw feed: resent messages, broken messages and wild values."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.functions.numbers import is_present
 from gaugeflow.functions.rows import rows_of
 from gaugeflow.model.scaling import Scaling
 from gaugeflow.operators.messages import parse_messages, scorable_readings, with_rejection_reason
-from gaugeflow.schema import MESSAGE_FIELDS, MESSAGE_KEY, SENSORS
+from gaugeflow.schema import MESSAGE_KEY, SENSORS
 from gaugeflow.sources.storage import HadoopStorage
-from gaugeflow.streaming.sinks import fan_out
+from gaugeflow.streaming.sinks import StreamJob, append_to_table, fan_out
 
-READING_COLUMNS = (*MESSAGE_KEY, "timestamp_envio", *SENSORS, "classe_real")
+_READING_COLUMNS = (*MESSAGE_KEY, "timestamp_envio", *SENSORS, "classe_real")
 
 
-def drop_resent(messages: DataFrame) -> DataFrame:
-    """Each scorable payload once, however far apart and in whichever partitions its copies come.
+def drop_resent(messages: DataFrame, path: str, checkpoint: str) -> StreamJob:
+    """Append each scorable payload once, however far apart and wherever its copies arrive.
 
-    State is a 32-byte digest per distinct payload and never expires, so start the stream under
-    ``state_on_disk``. Spark's streaming deduplication has no map-side step and would send every
-    copy of a payload to one task, so copies within an Arrow batch are dropped before the shuffle.
+    State is a 32-byte digest per distinct payload and never expires. Spark's streaming
+    deduplication has no map-side step and would send every copy of a payload to one task, so copies
+    within an Arrow batch are dropped before the shuffle.
     """
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-    readings = scorable_readings(messages).select(*READING_COLUMNS, digest)
+    readings = scorable_readings(messages).select(*_READING_COLUMNS, digest)
     thinned = readings.mapInArrow(_first_of_each_digest, readings.schema)
-    return thinned.dropDuplicates(["digest"]).drop("digest")
+    distinct = thinned.dropDuplicates(["digest"]).drop("digest")
+    return replace(append_to_table(distinct, path, checkpoint), large_state=True)
 
 
-def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes = batch["digest"].dictionary_encode().indices.to_numpy()
-        yield batch.take(np.unique(codes, return_index=True)[1])
-
+def quarantine(messages: DataFrame, path: str, checkpoint: str) -> StreamJob:
+    """Send each message to ``path/rejected``, with its bytes and a reason, or to ``path/accepted``.
 
-def route_messages(
-    messages: DataFrame, quarantine_path: str, readings_path: str, checkpoint: str
-) -> DataStreamWriter:
-    """Send each message to one of two tables: quarantine, with its bytes and a reason, or readings.
-
-    Both are Parquet, partitioned by ``batch_id``. A replayed micro-batch replaces its partition.
+    Both are Parquet tables partitioned by ``batch_id``, and a replayed micro-batch replaces its
+    partitions. The job reads as the rejected messages.
     """
-
-    def write_partition(rows: DataFrame, path: str, batch_id: int) -> None:
-        partition = f"{path}/batch_id={batch_id}"
-        HadoopStorage(rows.sparkSession, path).set_aside(partition)
-        rows.write.parquet(partition)
-
-    def write_rejected(batch: DataFrame, batch_id: int) -> None:
-        rejected = batch.where(F.col("reason").isNotNull())
-        rejected = rejected.select(*messages.columns, "reason", "first_sensor")
-        write_partition(rejected, quarantine_path, batch_id)
-
-    def write_accepted(batch: DataFrame, batch_id: int) -> None:
-        accepted = batch.where(F.col("reason").isNull()).select(*READING_COLUMNS)
-        write_partition(accepted, readings_path, batch_id)
-
-    judged = with_rejection_reason(parse_messages(messages))
+    spark, storage = messages.sparkSession, HadoopStorage(messages.sparkSession, path)
+    is_rejected = F.col("reason").isNotNull()
+    rejected_columns = [*messages.columns, "reason", "first_sensor"]
     # Only rejected messages need their bytes, so the others do not take up the cache.
-    judged = judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    return fan_out(judged, [write_rejected, write_accepted], checkpoint)
+    judged = with_rejection_reason(parse_messages(messages))
+    judged = judged.withColumn("payload", F.when(is_rejected, F.col("payload")))
 
+    def write_both(batch: DataFrame, batch_id: int) -> None:
+        tables = {
+            "rejected": batch.where(is_rejected).select(rejected_columns),
+            "accepted": batch.where(~is_rejected).select(*_READING_COLUMNS),
+        }
+        for name, rows in tables.items():
+            partition = f"{path}/{name}/batch_id={batch_id}"
+            storage.set_aside(partition)
+            rows.write.parquet(partition)
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantine table of ``route_messages``; empty before the first micro-batch."""
-    HadoopStorage(spark, path).make_folder(path)
-    return spark.read.schema(f"{MESSAGE_FIELDS}, reason string, first_sensor string").parquet(path)
+    storage.make_folder(f"{path}/rejected")
+    reader = spark.read.schema(judged.select(rejected_columns).schema)
+    writer = fan_out(judged, [write_both])
+    return StreamJob(spark, writer, checkpoint, lambda: reader.parquet(f"{path}/rejected"))
 
 
-def range_alerts(messages: DataFrame, scaling: Scaling, deviations: float = 4.0) -> DataFrame:
-    """One alert per sensor value that lies over so many ``deviations`` from its training mean."""
+def range_alerts(
+    messages: DataFrame, scaling: Scaling, path: str, checkpoint: str, deviations: float = 4.0
+) -> StreamJob:
+    """Append an alert for each value that lies over ``deviations`` from its training mean."""
 
     def judged(sensor: str, mean: float, std_dev: float) -> dict:
         value = F.col(sensor)
@@ -83,4 +75,10 @@ def range_alerts(messages: DataFrame, scaling: Scaling, deviations: float = 4.0)
 
     per_sensor = rows_of(judged(*figures) for figures in scaling.per_sensor())
     values = parse_messages(messages).select(*MESSAGE_KEY, per_sensor)
-    return values.where(F.col("direction").isNotNull())
+    return append_to_table(values.where(F.col("direction").isNotNull()), path, checkpoint)
+
+
+def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes = batch["digest"].dictionary_encode().indices.to_numpy()
+        yield batch.take(np.unique(codes, return_index=True)[1])

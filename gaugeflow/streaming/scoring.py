@@ -4,14 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.model.forest import Forest
 from gaugeflow.model.scoring import with_predicted
 from gaugeflow.operators.messages import scorable_readings
 from gaugeflow.schema import MESSAGE_KEY, PREDICTION_FIELDS, SENSORS
-from gaugeflow.sources.batch_folders import write_batch
-from gaugeflow.streaming.sinks import fan_out, write_console
+from gaugeflow.sources.batch_folders import read_batches, write_batch
+from gaugeflow.streaming.sinks import StreamJob, fan_out, write_console
 
 # The columns of the history that the stream writes. The last two say which message a row scores.
 SCORED_FIELDS = f"{PREDICTION_FIELDS}, partition_id bigint, offset_no bigint"
@@ -30,11 +29,12 @@ def score_stream(messages: DataFrame, forest: Forest) -> DataFrame:
 
 def write_history(
     predictions: DataFrame, root: str, checkpoint: str, console: bool = False
-) -> DataStreamWriter:
+) -> StreamJob:
     """Write each non-empty micro-batch to ``root/batch_<id>`` and, if asked, to the console.
 
     The checkpoint keeps batch ids rising across restarts and gives a repeated id the same messages,
     so replacing that id's folder leaves every prediction in the history exactly once.
     """
-    sinks = [partial(write_batch, root=root), *([write_console] if console else [])]
-    return fan_out(predictions, sinks, checkpoint)
+    spark, sinks = predictions.sparkSession, [partial(write_batch, root=root)]
+    writer = fan_out(predictions, [*sinks, write_console] if console else sinks)
+    return StreamJob(spark, writer, checkpoint, partial(read_batches, spark, root, SCORED_FIELDS))

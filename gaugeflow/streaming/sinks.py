@@ -1,28 +1,83 @@
-"""Checkpointed stream writers, and running one until its input is used up."""
+"""A stream wired to its output and checkpoint, and the ways to wire one."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeflow.session import cached, temporary_setting
+from gaugeflow.sources.versions import KeyedTable
 
 BatchSink = Callable[[DataFrame, int], None]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def for_each_batch(
-    stream: DataFrame, sink: BatchSink, checkpoint: str, mode: str = "append"
-) -> DataStreamWriter:
-    """Hand each micro-batch to ``sink``, which must tolerate getting the last one again."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(sink)
-    return writer.option("checkpointLocation", checkpoint)
 
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream that is ready to start. Started again, it resumes from its checkpoint.
 
-def fan_out(stream: DataFrame, sinks: Sequence[BatchSink], checkpoint: str) -> DataStreamWriter:
+    ``read`` gives its output so far. With ``large_state`` the state lives in RocksDB, off the heap.
+    """
+
+    spark: SparkSession
+    writer: DataStreamWriter
+    checkpoint: str
+    read: Callable[[], DataFrame]
+    large_state: bool = False
+
+    @contextmanager
+    def running(self, until_caught_up: bool = False) -> Iterator[StreamingQuery]:
+        """Run for the length of a ``with`` block, and raise the stream's failure if it had one."""
+        trigger = {"availableNow": True} if until_caught_up else {"processingTime": "0 seconds"}
+        on_disk = temporary_setting(self.spark, _STATE_STORE, _ROCKSDB)
+        with on_disk if self.large_state else nullcontext():
+            query = self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+        try:
+            yield query
+        finally:
+            query.stop()
+        if failure := query.exception():
+            raise failure
+
+    def run(self, until_caught_up: bool = False) -> None:
+        """Run until interrupted, or until all that had arrived at the start is processed."""
+        with self.running(until_caught_up) as query:
+            query.awaitTermination()
+
+    def catch_up(self) -> DataFrame:
+        """Process all that has arrived, in as many micro-batches as it takes; return the output."""
+        self.run(until_caught_up=True)
+        return self.read()
+
+
+def append_to_table(
+    stream: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()
+) -> StreamJob:
+    """Append to a Parquet table. Spark's file log makes each row visible exactly once."""
+    spark = stream.sparkSession
+    writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    reader = spark.read.schema(stream.schema)
+    return StreamJob(spark, writer, checkpoint, lambda: reader.parquet(path))
+
+
+def upsert_into_table(
+    figures: DataFrame, keys: Sequence[str], path: str, checkpoint: str, snapshot_every: int = 1
+) -> StreamJob:
+    """After each micro-batch, upsert a streaming aggregate's changed rows into a ``KeyedTable``."""
+    table = KeyedTable(figures.sparkSession, path, figures.schema, keys, snapshot_every)
+    writer = figures.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return StreamJob(figures.sparkSession, writer, checkpoint, table.read)
+
+
+def fan_out(stream: DataFrame, sinks: Sequence[BatchSink]) -> DataStreamWriter:
     """Compute each micro-batch once and, unless it is empty, hand it to every sink in turn.
 
-    All sinks share one query, so they advance together and a failure in any stops them all.
+    All sinks share one query, so they advance together and a failure in any stops them all. Each
+    must tolerate getting the last micro-batch again after a restart.
     """
 
     def write_all(batch: DataFrame, batch_id: int) -> None:
@@ -32,39 +87,10 @@ def fan_out(stream: DataFrame, sinks: Sequence[BatchSink], checkpoint: str) -> D
                 for sink in sinks:
                     sink(batch, batch_id)
 
-    return for_each_batch(stream, write_all, checkpoint)
+    return stream.writeStream.foreachBatch(write_all)
 
 
 def write_console(batch: DataFrame, batch_id: int, rows: int = 20) -> None:
     """Print the head of a micro-batch with its cells in full, as Spark's console sink does."""
     print(f"Batch: {batch_id}")
     batch.show(rows, truncate=False)
-
-
-def append_to_table(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Append to a Parquet table. Spark's file log makes each row visible exactly once."""
-    return stream.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
-
-
-def state_on_disk(spark: SparkSession) -> AbstractContextManager:
-    """Streams first started in this block keep their state in RocksDB and not on the heap."""
-    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    return temporary_setting(spark, "spark.sql.streaming.stateStore.providerClass", provider)
-
-
-@contextmanager
-def running(writer: DataStreamWriter) -> Iterator[StreamingQuery]:
-    """Run a stream for the length of a ``with`` block, and raise its failure if it had one."""
-    query = writer.start()
-    try:
-        yield query
-    finally:
-        query.stop()
-    if failure := query.exception():
-        raise failure
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Process all that has arrived, in as many micro-batches as it takes, then stop."""
-    with running(writer.trigger(availableNow=True)) as query:
-        query.awaitTermination()

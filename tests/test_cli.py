@@ -42,3 +42,11 @@ def test_a_day_of_operations(spark, run, tmp_path, empty_dir):
 def test_a_named_query_can_be_saved(spark, run, tmp_path, odd_dir):
     run(f"query {odd_dir} recent_predictions --save ./recent")
     assert spark.read.parquet(f"{tmp_path}/recent").count() == 50
+
+
+def test_following_the_feed_and_the_archive(spark, run, tmp_path, odd_dir):
+    topic = f"--topic {odd_dir}/telemetry_messages.parquet --starting earliest"
+    run(f"follow-feed {odd_dir} ./alerts ./a --table alerts {topic} --catch-up")
+    run(f"follow-archive {odd_dir}/prediction_log.parquet ./latest ./b --table latest --catch-up")
+    assert spark.read.parquet(f"{tmp_path}/alerts").count() > 0
+    assert spark.read.parquet(f"{tmp_path}/latest/snapshot_0").count() > 0

@@ -19,7 +19,7 @@ from gaugeflow.jobs.publish import publish_exports
 from gaugeflow.plans.exports import publish_replay_messages
 from gaugeflow.schema import EXPORT_HEADER
 from gaugeflow.sources.topics import FolderTopic, open_topic
-from gaugeflow.streaming.sinks import append_to_table, running
+from gaugeflow.streaming.sinks import append_to_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, write_files
 from tests.odd_tables import EXPORTS
@@ -130,7 +130,7 @@ def kafka(spark, monkeypatch):
 
 def test_kafka_records_become_messages(spark, kafka, tmp_path):
     stream = open_topic("kafka://a:9092,b:9092/wells").subscribe(spark, f"{tmp_path}/ck", "latest")
-    with running(append_to_table(stream, f"{tmp_path}/out", f"{tmp_path}/ck")) as query:
+    with append_to_table(stream, f"{tmp_path}/out", f"{tmp_path}/ck").running() as query:
         query.processAllAvailable()
 
     (received,) = spark.read.parquet(f"{tmp_path}/out").collect()

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 
 from gaugeflow.jobs.score import score_topic
 from gaugeflow.model.store import load_model, load_scaling
-from gaugeflow.operators.monitor import typed_predictions
 from gaugeflow.plans import streams
-from gaugeflow.sources.batch_folders import read_batches
 from gaugeflow.sources.files import FileFolder
-from gaugeflow.sources.tables import read_table, stream_table, table_path
+from gaugeflow.sources.tables import stream_table, table_path
 from gaugeflow.streaming import compaction, figures, hygiene, scoring
-from gaugeflow.streaming.sinks import append_to_table, drain
 from tests import brute_force
 from tests.helpers import (
     HISTORY_LINE,
@@ -50,21 +47,21 @@ class Rig:
         for path in [commits / str(last), *commits.glob(f".{last}.crc")]:
             path.unlink()
 
-    def run_interrupted(self, table, rows, make_writer):
+    def run_interrupted(self, table, rows, make_job):
         """Two micro-batches, a crash in the second, then a restart with one more delivery."""
         self.deliver(table, rows[0::3])
         self.deliver(table, rows[1::3])
-        drain(make_writer(self.stream(table)))
+        make_job(self.stream(table), self.output, self.checkpoint).catch_up()
         self.lose_last_commit()
         self.deliver(table, rows[2::3])
-        drain(make_writer(self.stream(table)))
+        output = make_job(self.stream(table), self.output, self.checkpoint).catch_up()
         assert Path(self.checkpoint, "commits", "2").exists()
+        return output
 
     def score(self, model_path, starting="earliest", console=False):
         source = table_path(str(self.folder), "telemetry_messages")
         locations = (source, model_path, self.output, self.checkpoint)
-        drain(score_topic(self.spark, *locations, starting, console))
-        history = read_batches(self.spark, self.output, scoring.SCORED_FIELDS)
+        history = score_topic(self.spark, *locations, starting, console).catch_up()
         return sorted(history.select("batch_id", "offset_no").collect())
 
 
@@ -143,59 +140,42 @@ class TestScoring:
         assert max(first) < min(second)
 
 
-# The figures that a table keeps up to date: input table, keys and the aggregation.
-UPSERTED = {
-    "confusion": (
-        "prediction_log",
-        ["actual", "predicted"],
-        lambda rows, _: figures.running_confusion(typed_predictions(rows)),
-    ),
-    "latest": (
-        "prediction_log",
-        ["predicted"],
-        lambda rows, _: figures.latest_by_class(typed_predictions(rows), ["log_id"]),
-    ),
-    "sliding": (
-        "prediction_log",
-        ["window_start"],
-        lambda rows, _: figures.sliding_accuracy(typed_predictions(rows)),
-    ),
-    "windows": (
+@pytest.mark.parametrize(
+    ("make_job", "in_one_go"),
+    [
+        (figures.running_confusion, streams.stream_confusion_upsert),
+        (figures.latest_by_class, streams.stream_latest_by_class),
+        (figures.sliding_accuracy, streams.stream_sliding_accuracy),
+        (figures.fault_bursts, streams.stream_fault_bursts),
+    ],
+)
+def test_interrupting_a_stream_of_predictions_changes_nothing(rig, odd_dir, make_job, in_one_go):
+    output = rig.run_interrupted("prediction_log", read_rows(odd_dir, "prediction_log"), make_job)
+    assert_same_rows(output.collect(), in_one_go(rig.spark, odd_dir).collect())
+
+
+@pytest.mark.parametrize(
+    ("make_job", "load", "in_one_go"),
+    [
+        (figures.running_kpis, load_model, streams.stream_running_kpis),
+        (figures.class_windows, load_model, streams.stream_class_windows),
+        (hygiene.range_alerts, load_scaling, streams.stream_range_alerts),
+    ],
+)
+def test_interrupting_a_stream_of_messages_changes_nothing(rig, odd_dir, make_job, load, in_one_go):
+    output = rig.run_interrupted(
         "telemetry_messages",
-        ["window_start", "predicted"],
-        lambda rows, model: figures.class_windows(
-            typed_predictions(scoring.score_stream(rows, model))
-        ),
-    ),
-    "kpis": ("telemetry_messages", [], figures.running_kpis),
-}
-
-
-@pytest.mark.parametrize("name", UPSERTED)
-def test_figures_of_an_interrupted_stream_equal_those_of_one_batch(spark, rig, odd_dir, name):
-    table, keys, aggregate = UPSERTED[name]
-    model, stored = load_model(spark, odd_dir), []
-
-    def make_writer(stream):
-        locations = (rig.output, rig.checkpoint)
-        rows = aggregate(stream, model)
-        writer, kept = figures.keep_updated(rows, keys, *locations, snapshot_every=2)
-        stored.append(kept)
-        return writer
-
-    rig.run_interrupted(table, read_rows(odd_dir, table), make_writer)
-
-    at_once = aggregate(read_table(spark, odd_dir, table), model)
-    assert_same_rows(stored[-1].read().collect(), at_once.collect())
+        read_rows(odd_dir, "telemetry_messages"),
+        lambda stream, *locations: make_job(stream, load(rig.spark, odd_dir), *locations),
+    )
+    assert_same_rows(output.collect(), in_one_go(rig.spark, odd_dir).collect())
 
 
 def test_a_late_row_joins_two_published_bursts(rig):
     def bursts_after(*seconds):
         rig.deliver("prediction_log", [logged(s, 3.0, s % 2 + 3, clock(s)) for s in seconds])
-        predictions = typed_predictions(rig.stream("prediction_log"))
-        writer, table = figures.keep_fault_bursts(predictions, rig.output, rig.checkpoint)
-        drain(writer)
-        return sorted(table.read().collect())
+        job = figures.fault_bursts(rig.stream("prediction_log"), rig.output, rig.checkpoint)
+        return sorted(job.catch_up().collect())
 
     assert bursts_after(480, 540, 541, 661, 662, 662, 900, 901) == [
         (3, at(480), at(541), 3, 2),
@@ -205,20 +185,16 @@ def test_a_late_row_joins_two_published_bursts(rig):
     assert bursts_after(601) == [(3, at(480), at(662), 7, 4)]
 
 
-def test_copies_are_recognised_across_batches_and_restarts(spark, rig, odd_dir):
+def test_copies_are_recognised_across_batches_and_restarts(rig, odd_dir):
     rows = read_rows(odd_dir, "telemetry_messages")
     rows += [message(no, payload() + b" " * (no == 0), 77 + no % 2) for no in range(200)]
     payload_at = {(row["partition_id"], row["offset_no"]): row["payload"] for row in rows}
     distinct = set(payload_at.values())
     scorable = [body for body in distinct if brute_force.is_scorable(brute_force.decode(body)[:5])]
 
-    rig.run_interrupted(
-        "telemetry_messages",
-        rows,
-        lambda stream: append_to_table(hygiene.drop_resent(stream), rig.output, rig.checkpoint),
-    )
+    passed = rig.run_interrupted("telemetry_messages", rows, hygiene.drop_resent).collect()
 
-    passed = spark.read.parquet(rig.output).collect()
+    assert "RocksDB" in Path(rig.checkpoint, "offsets", "2").read_text()
     assert sorted(payload_at[row[:2]] for row in passed) == sorted(scorable)
     for row in passed:
         assert (*row[3:], row.timestamp_envio) == brute_force.decode(payload_at[row[:2]])[:7]
@@ -226,46 +202,26 @@ def test_copies_are_recognised_across_batches_and_restarts(spark, rig, odd_dir):
 
 def test_every_message_lands_in_exactly_one_output_after_a_restart(spark, rig, odd_dir):
     rows = read_rows(odd_dir, "telemetry_messages")
-    rejected, accepted = f"{rig.output}/rejected", f"{rig.output}/accepted"
 
-    rig.run_interrupted(
-        "telemetry_messages",
-        rows,
-        lambda stream: hygiene.route_messages(stream, rejected, accepted, rig.checkpoint),
-    )
+    rejected = rig.run_interrupted("telemetry_messages", rows, hygiene.quarantine)
 
     sound = [row for row in rows if brute_force.is_scorable(brute_force.decode(row["payload"])[:5])]
     assert_same_rows(
-        hygiene.read_quarantine(spark, rejected).select(*rows[0]).collect(),
+        rejected.select(*rows[0]).collect(),
         [row.values() for row in rows if row not in sound],
     )
     assert_same_rows(
-        spark.read.parquet(accepted).select("partition_id", "offset_no").collect(),
+        spark.read.parquet(f"{rig.output}/accepted").select("partition_id", "offset_no").collect(),
         [(row["partition_id"], row["offset_no"]) for row in sound],
     )
 
 
-def test_alerts_are_not_repeated_after_a_restart(spark, rig, odd_dir):
-    def alerts(messages):
-        return hygiene.range_alerts(messages, load_scaling(spark, odd_dir))
-
-    rig.run_interrupted(
-        "telemetry_messages",
-        read_rows(odd_dir, "telemetry_messages"),
-        lambda stream: append_to_table(alerts(stream), rig.output, rig.checkpoint),
-    )
-
-    at_once = alerts(read_table(spark, odd_dir, "telemetry_messages"))
-    assert_same_rows(spark.read.parquet(rig.output).collect(), at_once.collect())
-
-
 def test_compaction_of_a_real_folder_takes_each_file_once(spark, rig):
     history = rig.folder / "the history"
 
     def compact(texts):
         files = FileFolder(spark, write_files(history, texts)).stream_texts("batch_*/part-*.csv")
-        drain(compaction.compact_files(files, rig.output, rig.checkpoint))
-        table = compaction.read_compacted(spark, rig.output)
+        table = compaction.compact_files(files, rig.output, rig.checkpoint).catch_up()
         return sorted(table.groupBy("file_path", "sent_day").agg(F.count("*")).collect())
 
     first = compact({"batch_0/part-0.csv": f"{HISTORY_LINE}\n{clock(0)},1\n{clock(0)},1\n"})
