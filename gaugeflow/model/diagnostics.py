@@ -169,14 +169,16 @@ def detection_delays(
 
     ``timeline`` has one labelled reading per ``well_id`` and ``measured_at``.
     """
-    moment = F.col("measured_at")
-    spans = with_predicted(timeline, forest).select(
+    moment, is_fault = F.col("measured_at"), F.col("label") != NORMAL_CLASS
+    # Normal readings only separate episodes, so they are not scored.
+    predicted = classifier(forest)(*(F.when(is_fault, F.col(s)) for s in forest.scaling.sensors))
+    spans = timeline.select(
         "well_id",
-        F.nullif("label", F.lit(NORMAL_CLASS)).alias("label"),
+        F.when(is_fault, F.col("label")).alias("label"),
         moment.alias("started_at"),
         moment.alias("ended_at"),
         F.lit(1).alias("readings"),
-        F.when(F.col("predicted") == F.col("label"), moment).alias("detected_at"),
+        F.when(predicted == F.col("label"), moment).alias("detected_at"),
     )
     episodes = find_runs(
         spans, ["well_id"], "label", max_gap, size="readings", measures={"detected_at": F.min}

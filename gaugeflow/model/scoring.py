@@ -1,8 +1,7 @@
 """Applying a ``Forest`` to a batch or streaming DataFrame.
 
 Only the sensor columns cross to Python, in Arrow batches. The forest goes along in the function's
-closure, which Spark broadcasts; ``model.store`` checks its size on loading. Rows must have no null
-or NaN sensor.
+closure, which Spark broadcasts; ``model.store`` checks its size on loading.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,12 +17,19 @@ from gaugeflow.model.forest import Forest, Voter
 
 
 def classifier(forest: Forest) -> Callable[..., Column]:
-    """A column function from the sensors, in the forest's order, to the predicted class."""
+    """A column function from the sensors, in the forest's order, to the predicted class.
+
+    A row with a null or NaN sensor gets null and costs nothing.
+    """
     voter = Voter(forest)
 
     @F.arrow_udf("int")
     def predict(*sensors: pa.Array) -> pa.Array:
-        return pa.array(voter.votes(_as_rows(sensors)).argmax(axis=1), pa.int32())
+        values = _as_rows(sensors)
+        incomplete = np.isnan(values).any(axis=1)
+        predicted = np.zeros(len(values), np.int32)
+        predicted[~incomplete] = voter.votes(values[~incomplete]).argmax(axis=1)
+        return pa.array(predicted, mask=incomplete)
 
     return predict
 
@@ -47,6 +53,7 @@ def with_scores(readings: DataFrame, forest: Forest) -> DataFrame:
     """Add ``votes`` and ``probability`` per class, ``predicted`` and two summaries of them.
 
     ``confidence`` is the predicted class's probability, ``fault_probability`` that of any fault.
+    No sensor of ``readings`` may be null or NaN.
     """
     voter, tree_count = Voter(forest), forest.tree_count
 

@@ -22,7 +22,7 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -33,23 +33,25 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-    if _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
 @contextmanager
-def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a ``with`` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change SQL settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -91,7 +93,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def cluster_width(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy. Cores alone mislead while executors start up."""
-    shuffle_partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeflow.session import temporary_setting
+from gaugeflow.session import temporary_settings
 
 SUCCESS_MARKER = "_SUCCESS"
 REPLACED_FOLDER = "_replaced"
@@ -35,7 +35,7 @@ def literal_pattern(path: str) -> str:
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     """Within this block a reader lists its paths in one task per core, not one per path."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return temporary_setting(spark, setting, str(spark.sparkContext.defaultParallelism))
+    return temporary_settings(spark, {setting: spark.sparkContext.defaultParallelism})
 
 
 class Entry(NamedTuple):
@@ -189,13 +189,12 @@ def map_entries(spark: SparkSession, root: str, action: EntryAction, fields: str
     A history has one folder per micro-batch, so the calls are spread over the executors. Only on
     storage that Arrow cannot open are they made from this process.
     """
+    entry_schema = to_arrow_schema(StructType.fromDDL(_ENTRY_FIELDS))
+    row_schema = to_arrow_schema(StructType.fromDDL(fields))
     if not ArrowStorage.can_open(root):
         storage = HadoopStorage(spark, root)
         rows = [row for entry in storage.entries(root) for row in action(storage, entry)]
-        return spark.createDataFrame(rows, fields)
-
-    entry_schema = to_arrow_schema(StructType.fromDDL(_ENTRY_FIELDS))
-    row_schema = to_arrow_schema(StructType.fromDDL(fields))
+        return spark.createDataFrame(pa.Table.from_pylist(rows, row_schema), fields)
 
     def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = [entry._asdict() for entry in ArrowStorage(root).entries(root)]

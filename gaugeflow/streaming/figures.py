@@ -12,7 +12,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.numbers import all_present
 from gaugeflow.model.forest import Forest
 from gaugeflow.model.scoring import predicted_class
 from gaugeflow.operators.messages import parse_messages, parse_send_time
@@ -22,7 +21,7 @@ from gaugeflow.operators.runs import find_runs
 from gaugeflow.schema import MESSAGE_KEY, NORMAL_CLASS, SENSORS
 from gaugeflow.sources.versions import KeyedTable
 from gaugeflow.streaming.scoring import score_stream
-from gaugeflow.streaming.sinks import StreamJob, upsert_into_table
+from gaugeflow.streaming.sinks import StreamJob, small_state, upsert_into_table
 
 # Tables of windows grow with the calendar, so only every so many micro-batches rewrites them.
 _WINDOW_SNAPSHOT_EVERY = 20
@@ -30,9 +29,8 @@ _WINDOW_SNAPSHOT_EVERY = 20
 
 def running_kpis(messages: DataFrame, forest: Forest, path: str, checkpoint: str) -> StreamJob:
     """One row of all-time figures. Messages that cannot be scored count only as ``received``."""
-    predicted = F.when(all_present(SENSORS), predicted_class(forest))
     rows = parse_send_time(parse_messages(messages))
-    rows = rows.withColumns({"predicted": predicted, "actual": F.col("classe_real")})
+    rows = rows.withColumns({"predicted": predicted_class(forest), "actual": F.col("classe_real")})
     is_scored = F.col("predicted").isNotNull()
     last = latest_prediction(MESSAGE_KEY, ["predicted", "actual"], among=is_scored)
     kpis = rows.agg(
@@ -125,7 +123,8 @@ def fault_bursts(
         )
         .drop("window")
     )
-    table = KeyedTable(log.sparkSession, path, slots.schema, ["predicted", "started_at"])
+    spark = log.sparkSession
+    table = KeyedTable(spark, path, slots.schema, ["predicted", "started_at"])
     gap, measures = timedelta(seconds=gap_seconds), {"confirmed": F.sum}
 
     def publish(spans: DataFrame, batch_id: int) -> None:
@@ -133,4 +132,4 @@ def fault_bursts(
         table.replace(bursts, batch_id)
 
     writer = slots.writeStream.outputMode("complete").foreachBatch(publish)
-    return StreamJob(log.sparkSession, writer, checkpoint, table.read)
+    return StreamJob(spark, writer, checkpoint, table.read, small_state(spark))

@@ -18,6 +18,14 @@ from gaugeflow.streaming.sinks import StreamJob, append_to_table, fan_out
 
 _READING_COLUMNS = (*MESSAGE_KEY, "timestamp_envio", *SENSORS, "classe_real")
 
+# State that grows with the feed stays off the heap, and a micro-batch uploads only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def drop_resent(messages: DataFrame, path: str, checkpoint: str) -> StreamJob:
     """Append each scorable payload once, however far apart and wherever its copies arrive.
@@ -30,7 +38,7 @@ def drop_resent(messages: DataFrame, path: str, checkpoint: str) -> StreamJob:
     readings = scorable_readings(messages).select(*_READING_COLUMNS, digest)
     thinned = readings.mapInArrow(_first_of_each_digest, readings.schema)
     distinct = thinned.dropDuplicates(["digest"]).drop("digest")
-    return replace(append_to_table(distinct, path, checkpoint), large_state=True)
+    return replace(append_to_table(distinct, path, checkpoint), settings=_STATE_ON_DISK)
 
 
 def quarantine(messages: DataFrame, path: str, checkpoint: str) -> StreamJob:

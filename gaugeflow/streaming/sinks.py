@@ -1,40 +1,36 @@
 """A stream wired to its output and checkpoint, and the ways to wire one."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gaugeflow.session import cached, temporary_setting
+from gaugeflow.session import SHUFFLE_PARTITIONS, cached, cluster_width, temporary_settings
 from gaugeflow.sources.versions import KeyedTable
 
 BatchSink = Callable[[DataFrame, int], None]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start. Started again, it resumes from its checkpoint.
 
-    ``read`` gives its output so far. With ``large_state`` the state lives in RocksDB, off the heap.
+    ``read`` gives its output so far. ``settings`` apply to this stream and not to the session.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     checkpoint: str
     read: Callable[[], DataFrame]
-    large_state: bool = False
+    settings: Mapping[str, str | int] = field(default_factory=dict)
 
     @contextmanager
     def running(self, until_caught_up: bool = False) -> Iterator[StreamingQuery]:
         """Run for the length of a ``with`` block, and raise the stream's failure if it had one."""
         trigger = {"availableNow": True} if until_caught_up else {"processingTime": "0 seconds"}
-        on_disk = temporary_setting(self.spark, _STATE_STORE, _ROCKSDB)
-        with on_disk if self.large_state else nullcontext():
+        with temporary_settings(self.spark, self.settings):
             query = self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
         try:
             yield query
@@ -54,6 +50,11 @@ class StreamJob:
         return self.read()
 
 
+def small_state(spark: SparkSession) -> dict[str, int]:
+    """Settings for an aggregate of few rows. Each state partition writes a file per micro-batch."""
+    return {SHUFFLE_PARTITIONS: max(4, cluster_width(spark) // 50)}
+
+
 def append_to_table(
     stream: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()
 ) -> StreamJob:
@@ -68,9 +69,10 @@ def upsert_into_table(
     figures: DataFrame, keys: Sequence[str], path: str, checkpoint: str, snapshot_every: int = 1
 ) -> StreamJob:
     """After each micro-batch, upsert a streaming aggregate's changed rows into a ``KeyedTable``."""
-    table = KeyedTable(figures.sparkSession, path, figures.schema, keys, snapshot_every)
+    spark = figures.sparkSession
+    table = KeyedTable(spark, path, figures.schema, keys, snapshot_every)
     writer = figures.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return StreamJob(figures.sparkSession, writer, checkpoint, table.read)
+    return StreamJob(spark, writer, checkpoint, table.read, small_state(spark))
 
 
 def fan_out(stream: DataFrame, sinks: Sequence[BatchSink]) -> DataStreamWriter:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from gaugeflow.session import build_session
+from gaugeflow.sources.storage import ArrowStorage
 from tests import odd_tables
 from tests.helpers import write_tables
 
@@ -59,3 +60,10 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(params=["in tasks", "in the application"])
+def either_storage(request, monkeypatch):
+    """Run a test twice: as on storage that Arrow can open from tasks, and as on any other."""
+    if request.param == "in the application":
+        monkeypatch.setattr(ArrowStorage, "can_open", lambda uri: False)

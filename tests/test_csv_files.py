@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.csv_text import narrowest_type, to_number
 from gaugeflow.operators import csv_files
-from gaugeflow.session import temporary_setting
+from gaugeflow.session import temporary_settings
 from gaugeflow.sources import files
 from tests import brute_force
 from tests.helpers import assert_same_rows, write_files
@@ -55,7 +55,7 @@ def test_a_long_file_is_parsed_by_several_tasks(spark, many_partitions):
 
 def test_a_folder_read_in_many_splits_gives_the_same_lines(spark, tmp_path):
     folder = files.FileFolder(spark, write_files(tmp_path / "some exports", TEXTS))
-    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
         assert_lines(folder.lines(), TEXTS)
 
 
@@ -67,7 +67,7 @@ def test_chosen_files_of_a_folder(spark, tmp_path, monkeypatch, whole_file_bytes
     assert_lines(folder.lines(chosen), {path: TEXTS[path] for path in chosen})
 
 
-def test_a_folder_lists_markers_and_empty_files(spark, tmp_path):
+def test_a_folder_lists_markers_and_empty_files(spark, tmp_path, either_storage):
     texts = history_texts()
     folder = files.FileFolder(spark, write_files(tmp_path, texts))
 

@@ -1,13 +1,13 @@
 """Scoring by leaf masks against walking the trees one reading at a time."""
 
 import random
-from math import inf
+from math import inf, nan
 
 import numpy as np
 import pytest
 
 from gaugeflow.model import forest, store
-from gaugeflow.model.scoring import with_scores
+from gaugeflow.model.scoring import with_predicted, with_scores
 from gaugeflow.schema import SENSOR_FIELDS
 from tests import brute_force
 from tests.odd_tables import model_tables, random_tree
@@ -54,6 +54,13 @@ def test_a_tie_goes_to_the_smallest_class(spark, tables):
     assert (scored.predicted, scored.confidence) == (1, 0.5)
 
 
+def test_a_reading_with_a_missing_sensor_gets_no_class(spark, odd_dir):
+    readings = [(value, 1.0, 1.0, 1.0, 1.0) for value in (None, nan, inf)]
+    model = store.load_model(spark, odd_dir)
+    scored = with_predicted(spark.createDataFrame(readings, SENSOR_FIELDS), model).collect()
+    assert [row.predicted is None for row in scored] == [True, True, False]
+
+
 def test_a_model_too_large_to_broadcast_is_refused(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(store, "MAX_MODEL_BYTES", 1000)
     with pytest.raises(ValueError, match="larger than"):

@@ -54,10 +54,7 @@ def test_any_text_and_number_survives_a_batch_folder(spark, tmp_path):
     assert repr([tuple(row) for row in stored]) == repr(expected)
 
 
-@pytest.mark.parametrize("in_tasks", [True, False], ids=["by tasks", "by the application"])
-def test_writing_batches_again_replaces_only_their_folders(spark, tmp_path, monkeypatch, in_tasks):
-    if not in_tasks:
-        monkeypatch.setattr(storage.ArrowStorage, "can_open", lambda uri: False)
+def test_writing_batches_again_replaces_only_their_folders(spark, tmp_path, either_storage):
     root, fields = f"{tmp_path}/the history", "batch_id bigint, log_id bigint"
 
     write_batches(spark.createDataFrame([(-1, 1), (2, 2), (2, 3), (10, 4)], fields), root)

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from gaugeflow.session import new_run_folder, shared_folder, temporary_setting
+from gaugeflow.session import new_run_folder, shared_folder, temporary_settings
 
 
 def session(master, checkpoint_dir=None):
@@ -35,6 +35,6 @@ def test_a_local_session_may_go_without_the_setting():
 
 
 def test_a_temporary_setting_is_restored_after_a_failure(spark):
-    with pytest.raises(KeyError), temporary_setting(spark, "spark.sql.shuffle.partitions", "3"):
+    with pytest.raises(KeyError), temporary_settings(spark, {"spark.sql.shuffle.partitions": 3}):
         raise KeyError
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
