@@ -27,6 +27,8 @@ def condense(train: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
     cells = with_slots(train, midpoints).groupBy("label", *slots).count()
 
     values = (F.lit(levels[name])[F.col(slot)].alias(name) for name, slot in zip(features, slots))
-    parts = F.least("count", F.lit(_PARTS_PER_CELL)).cast("int")
-    weights = F.explode(F.array_repeat(F.col("count") / parts, parts))
-    return cells.select("label", *values, weights.alias("weight"))
+    parts = F.least("count", F.lit(_PARTS_PER_CELL))
+    # Whole weights add up exactly, so MLlib still recognises a pure node.
+    weight = F.floor((F.col("count") + F.col("part")) / parts).cast("double")
+    in_parts = cells.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return in_parts.select("label", *values, weight.alias("weight"))

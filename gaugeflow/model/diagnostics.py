@@ -75,19 +75,18 @@ def alarm_sweep(scored: DataFrame, percents: Sequence[int] = range(5, 100, 5)) -
     levels = scored.groupBy(reached.alias("percent")).agg(
         F.count_if(is_fault).alias("faults"), F.count_if(~is_fault).alias("normals")
     )
-
-    def outcome(percent: int) -> dict:
-        alarm = F.col("percent") >= percent
-        return {
-            "threshold_pct": percent,
-            "true_alarms": sum_or_zero(F.when(alarm, F.col("faults"))),
-            "false_alarms": sum_or_zero(F.when(alarm, F.col("normals"))),
-            "missed_faults": sum_or_zero(F.when(~alarm, F.col("faults"))),
-        }
-
-    hits = F.col("true_alarms")
+    # One empty level makes every threshold appear even if there are no messages.
+    nothing = report_table(scored.sparkSession, [(0, 0, 0)], levels.schema.toDDL())
+    alarm, hits = F.col("percent") >= F.col("threshold_pct"), F.col("true_alarms")
     return (
-        aggregate_to_rows(levels, map(outcome, percents))
+        levels.union(nothing)
+        .withColumn("threshold_pct", F.explode(F.lit(list(percents))))
+        .groupBy("threshold_pct")
+        .agg(
+            sum_or_zero(F.when(alarm, F.col("faults"))).alias("true_alarms"),
+            sum_or_zero(F.when(alarm, F.col("normals"))).alias("false_alarms"),
+            sum_or_zero(F.when(~alarm, F.col("faults"))).alias("missed_faults"),
+        )
         .withColumn("precision_score", F.try_divide(hits, hits + F.col("false_alarms")))
         .withColumn("recall_score", F.try_divide(hits, hits + F.col("missed_faults")))
     )

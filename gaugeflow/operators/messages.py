@@ -9,9 +9,9 @@ from math import nan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.numbers import all_present
 from gaugeflow.functions.rows import expand_once, named
 from gaugeflow.functions.times import SEND_TIME_FORMAT, to_send_time
+from gaugeflow.operators.prepare import drop_unscorable
 from gaugeflow.schema import SENSOR_TAGS, SENSORS, TAG_OF_SENSOR
 
 _NON_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
@@ -70,7 +70,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def scorable_readings(messages: DataFrame) -> DataFrame:
     """Parse the messages and keep those the model can score: no sensor null or NaN."""
-    return parse_messages(messages).where(all_present(SENSORS)).drop("is_object")
+    return drop_unscorable(parse_messages(messages)).drop("is_object")
 
 
 def with_rejection_reason(parsed: DataFrame) -> DataFrame:
