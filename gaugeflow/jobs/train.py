@@ -12,7 +12,7 @@ from gaugeflow.model.training import ForestSettings, fit_pipeline
 from gaugeflow.operators.prepare import cast_label, is_usable, typed_readings, usable_readings
 from gaugeflow.operators.sampling import train_test_split
 from gaugeflow.session import checkpointed, report_table
-from gaugeflow.sources.tables import read_csv
+from gaugeflow.sources.tables import is_parquet, read_csv
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
     Raises ``ValueError`` naming the first sensor or class column that is missing.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         return typed_readings(spark.read.parquet(path))
     # Training goes over the readings several times, and text is too costly to parse for each.
     return checkpointed(typed_readings(read_csv(spark, path)))

@@ -23,6 +23,7 @@ def fit_baseline(readings: DataFrame, model_path: str, penalty: float = 0.005) -
     """
     train, test = train_test_split(readings)
     with cached(train.select("label", *SENSORS)) as train:
+        # Usable readings have at most 100 labels.
         rows_of_label = dict(train.groupBy("label").count().collect())
         if not rows_of_label:
             raise ValueError("There are no usable training rows.")

@@ -29,6 +29,7 @@ def fit_geometry(readings: DataFrame) -> ClassGeometry | None:
     """Measure usable ``readings`` in one pass; ``None`` if their pooled covariance is singular."""
     upper = np.triu_indices(len(SENSORS))
     moments = (F.covar_pop(SENSORS[a], SENSORS[b]) for a, b in zip(*upper))
+    # One row per label, of which usable readings have at most 100.
     classes = (
         readings.groupBy("label")
         .agg(

@@ -77,7 +77,8 @@ def promote(spark: SparkSession, model_path: str, serving_path: str) -> None:
     """Put the model at ``model_path`` in service.
 
     The switch is the rename of one small file, so a stop at any point leaves either the old or the
-    new model in service. Earlier releases stay, and promoting one of their models rolls back.
+    new model in service. A release only names its model, so give each model a path of its own;
+    promoting an earlier one then rolls back.
     """
     storage = HadoopStorage(spark, serving_path)
     pending = f"{serving_path}/_pending-{uuid.uuid4().hex}"

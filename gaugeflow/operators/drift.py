@@ -45,6 +45,7 @@ def class_mix(labels: DataFrame, predictions: DataFrame, day: str) -> DataFrame:
 
     ``day_distance`` is the total variation distance between the two mixes.
     """
+    # Usable readings have at most 100 labels.
     rows_of_label = dict(labels.groupBy("label").count().collect())
     known = F.lit(list(rows_of_label)).cast("array<int>")
     shares = [rows / sum(rows_of_label.values()) for rows in rows_of_label.values()]

@@ -11,7 +11,7 @@ from gaugeflow.operators.messages import parse_send_time
 from gaugeflow.operators.ordering import with_preceding
 from gaugeflow.operators.profile import QUANTILE_ACCURACY
 from gaugeflow.schema import MESSAGE_KEY, SENSORS
-from gaugeflow.session import for_sketching
+from gaugeflow.session import for_sketching, report_table
 
 # A HyperLogLog sketch with 2**16 buckets has a standard error of about 0.4%.
 _SKETCH_LOG_BUCKETS = 16
@@ -62,10 +62,13 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
         F.count("*").alias("messages"),
         F.hll_sketch_agg(reading, _SKETCH_LOG_BUCKETS).alias("sketch"),
     )
-    periods = F.explode(F.array(F.col("arrival_day").cast("string"), F.lit("all")))
+    # A row of no day counts toward ``all`` only, which so exists even without messages.
+    nothing = report_table(readings.sparkSession, [(0,)], "messages bigint")
+    periods = F.array_compact(F.array(F.col("arrival_day").cast("string"), F.lit("all")))
     estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("messages"))
     return (
-        per_day.withColumn("arrival_day", periods)
+        per_day.unionByName(nothing, allowMissingColumns=True)
+        .withColumn("arrival_day", F.explode(periods))
         .groupBy("arrival_day")
         .agg(F.sum("messages").alias("messages"), estimate.alias("distinct_readings"))
     )

@@ -29,6 +29,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
         .select(*rows.columns, F.monotonically_increasing_id().alias("_row_id"))
     )
     partition = F.shiftright("_row_id", _ROW_BITS).cast("int")
+    # One row per range partition.
     size_of = dict(numbered.groupBy(partition).count().collect())
     sizes = [size_of.get(index, 0) for index in range(max(size_of, default=0))]
     first_place = F.lit(np.cumsum([1, *sizes], dtype=np.int64))[partition]
@@ -49,8 +50,8 @@ def with_preceding(
     """Add ``name``: ``F.sum`` or ``F.max`` of ``value`` over the group's earlier rows.
 
     It is null where there are none. Rows are ordered by ``ordinal``, an integer that is unique
-    within its group; neither it nor ``by`` may be null.
-    ``rows`` are read twice and so are checkpointed; keep them narrow.
+    within its group; neither it nor ``by`` may be null. ``rows`` are read twice and so are
+    checkpointed; keep them narrow.
 
     A window per group would put a hot group in one task. Here a window covers a block of at most
     ``2**block_bits`` neighbouring ordinals, and what precedes each block is the same problem on the

@@ -57,8 +57,8 @@ def last_batch_id(spark: SparkSession, root: str) -> int:
 def read_batches(spark: SparkSession, root: str, fields: str) -> DataFrame:
     """Read back batches that were all written with ``fields``, adding ``batch_id``.
 
-    This is the fast way through a history of one known layout. For files of mixed or doubtful
-    layout see ``operators.history``. A history that does not exist yet has no rows.
+    This is the fast way through a history of one known layout that nothing is writing to. For a
+    live or doubtful one see ``operators.history``. A history that does not exist has no rows.
     """
     schema = StructType(
         [

@@ -14,6 +14,7 @@ from gaugeflow.operators.csv_files import join_splits, split_files
 from gaugeflow.operators.history import finished_files
 from gaugeflow.session import checkpointed, report_table
 from gaugeflow.sources.storage import (
+    REPLACED_FOLDER,
     SUCCESS_MARKER,
     Entry,
     HadoopStorage,
@@ -22,7 +23,7 @@ from gaugeflow.sources.storage import (
     literal_pattern,
     map_entries,
 )
-from gaugeflow.sources.tables import file_stream
+from gaugeflow.sources.tables import file_stream, is_parquet
 
 _TABLE_FIELDS = "file_path string, modified_at timestamp_ntz, file_text string"
 _LISTING_FIELDS = "file_path string, modified_at timestamp_ntz, size_bytes bigint"
@@ -46,9 +47,8 @@ class FileSet(Protocol):
 
 def open_files(spark: SparkSession, location: str) -> FileSet:
     """The files at ``location``: a table of them if it ends in ``.parquet``, else a folder."""
-    if location.rstrip("/").endswith(".parquet"):
-        if HadoopStorage(spark, location).exists(location):
-            return FileTable(spark.read.schema(_TABLE_FIELDS).parquet(location))
+    if is_parquet(location) and HadoopStorage(spark, location).exists(location):
+        return FileTable(spark.read.schema(_TABLE_FIELDS).parquet(location))
     return FileFolder(spark, location)
 
 
@@ -57,7 +57,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     storage = HadoopStorage(spark, location)
     if not storage.exists(location):
         raise FileNotFoundError(f"There is nothing at {location}")
-    if storage.is_file(location) and not location.endswith(".parquet"):
+    if storage.is_file(location) and not is_parquet(location):
         folder, name = posixpath.split(storage.qualified(location))
         return FileFolder(spark, folder).lines([name])
     return open_files(spark, location).lines()
@@ -147,6 +147,8 @@ def _walk(
     root: str, storage: Storage, entry: Entry, parent: str = "", finished_only: bool = False
 ) -> Iterator[dict]:
     path = parent + entry.name
+    if entry.name == REPLACED_FOLDER:
+        return
     children = storage.entries(f"{root}/{path}") if entry.is_folder else []
     if finished_only and all(child.name != SUCCESS_MARKER for child in children):
         return

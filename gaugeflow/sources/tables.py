@@ -1,6 +1,9 @@
-"""Parquet tables and CSV exports, read in one go or as a stream."""
+"""Parquet tables and CSV exports: reading them, streaming them and laying them out."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gaugeflow.schema import TABLE_FIELDS
@@ -15,12 +18,19 @@ _SMALLEST_SPLIT_BYTES = 4 * _MIB
 # Keeps a micro-batch to a few waves of tasks while a stream works off a backlog.
 _BATCH_BYTES_PER_TASK = 256 * _MIB
 
+_PIECES_PER_DAY = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies: one Parquet file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_parquet(location: str) -> bool:
+    """Whether a location is named like a Parquet table."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema.
 
@@ -64,6 +74,16 @@ def read_csv(
     return spark.read.options(**options).csv(path, schema=schema)
 
 
+def arranged_by_day(rows: DataFrame, day: str, key: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows``, which are unique in ``key``, for writing a table partitioned by ``day``.
+
+    A salt cuts every day into a few pieces. Spark's rebalance then merges the pieces of quiet days
+    and cuts those of a busy day further, so files come out at an even size.
+    """
+    salted = rows.withColumn("_piece", F.pmod(F.xxhash64(*key), F.lit(_PIECES_PER_DAY)))
+    return salted.hint("rebalance", day, "_piece").drop("_piece")
+
+
 def _spread_if_small(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism

@@ -58,10 +58,11 @@ class KeyedTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType,
         keys: Sequence[str],
+        schema: StructType | None = None,
         snapshot_every: int = 1,
     ):
+        """Without a ``schema`` the table can be read only after its first micro-batch."""
         self._spark, self._path, self._schema = spark, path, schema
         self._keys, self._snapshot_every = list(keys), snapshot_every
         self._snapshots = Versions(spark, path, "snapshot")
@@ -70,6 +71,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
         parts = self._parts(self._snapshots.finished(), self._changes.finished())
+        if not parts and self._schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self._path} yet")
         return self._newest_per_key(parts or [self._spark.createDataFrame([], self._schema)])
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -104,11 +107,11 @@ class KeyedTable:
             return []
         later = [self._changes.path(number) for number in changes if number > snapshots[-1]]
         paths = [self._snapshots.path(snapshots[-1]), *later]
-        return [self._spark.read.schema(self._schema).parquet(path) for path in paths]
+        return [self._spark.read.load(path, "parquet", self._schema) for path in paths]
 
     def _newest_per_key(self, parts: list[DataFrame]) -> DataFrame:
         if len(parts) == 1:
             return parts[0]
         ordered = (part.withColumn("_part", F.lit(place)) for place, part in enumerate(parts))
-        newest = F.max_by(F.struct(*self._schema.names), "_part").alias("newest")
+        newest = F.max_by(F.struct(*parts[0].columns), "_part").alias("newest")
         return union_batches(ordered).groupBy(*self._keys).agg(newest).select("newest.*")

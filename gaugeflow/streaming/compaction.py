@@ -8,21 +8,19 @@ from gaugeflow.operators.csv_files import split_files
 from gaugeflow.operators.history import LINE_ORDER, read_history
 from gaugeflow.operators.monitor import typed_predictions
 from gaugeflow.schema import SENSORS
+from gaugeflow.sources.tables import arranged_by_day
 from gaugeflow.streaming.sinks import StreamJob, append_to_table
 
 
 def compact_files(texts: DataFrame, path: str, checkpoint: str) -> StreamJob:
-    """Append the lines of each arriving file (``file_path``, ``file_text``) to the table, once.
-
-    The rebalance hint gives a quiet day one file per micro-batch and cuts a busy day into several.
-    """
+    """Append the lines of each arriving file (``file_path``, ``file_text``) to the table, once."""
     rows = (
         typed_predictions(read_history(split_files(texts)))
         .select(*LINE_ORDER, "sent_at", *SENSORS, "predicted", "actual")
         .withColumn("sent_day", day_label("sent_at"))
-        .hint("rebalance", "sent_day")
     )
-    return append_to_table(rows, path, checkpoint, partition_by=["sent_day"])
+    by_day = arranged_by_day(rows, "sent_day", LINE_ORDER)
+    return append_to_table(by_day, path, checkpoint, partition_by=["sent_day"])
 
 
 def day_summary(compacted: DataFrame) -> DataFrame:

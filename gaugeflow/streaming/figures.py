@@ -124,7 +124,7 @@ def fault_bursts(
         .drop("window")
     )
     spark = log.sparkSession
-    table = KeyedTable(spark, path, slots.schema, ["predicted", "started_at"])
+    table = KeyedTable(spark, path, ["predicted", "started_at"], slots.schema)
     gap, measures = timedelta(seconds=gap_seconds), {"confirmed": F.sum}
 
     def publish(spans: DataFrame, batch_id: int) -> None:

@@ -70,7 +70,7 @@ def upsert_into_table(
 ) -> StreamJob:
     """After each micro-batch, upsert a streaming aggregate's changed rows into a ``KeyedTable``."""
     spark = figures.sparkSession
-    table = KeyedTable(spark, path, figures.schema, keys, snapshot_every)
+    table = KeyedTable(spark, path, keys, figures.schema, snapshot_every)
     writer = figures.writeStream.outputMode("update").foreachBatch(table.upsert)
     return StreamJob(spark, writer, checkpoint, table.read, small_state(spark))
 

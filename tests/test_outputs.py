@@ -41,7 +41,7 @@ def test_tasks_take_over_only_where_arrow_can_open_the_storage(tmp_path):
 def test_any_text_and_number_survives_a_batch_folder(spark, tmp_path):
     # Made-up clock texts that are hard on a CSV writer.
     texts = [" a ", '"', 'a,"b"', "#x", "\\", '\\"', "é\t", "null", "x" * 70_000]
-    texts += ["a\nb", "a\r\nb", "a\r", "\n"]
+    texts += ["a\nb", "a\r\nb", "a\r", "\n", "\r", " ", "\0a", "a\0", "\ufeffa", '""']
     numbers = [nan, inf, -inf, None, 5e-324, 0.1 + 0.2, 1.7976931348623157e308]
     rows = [(text, 1.0) for text in texts] + [(None, number) for number in numbers]
     fields = "timestamp_envio string, p_tpt double, offset_no bigint"
@@ -123,7 +123,7 @@ class TestKeyedTable:
     @pytest.fixture
     def open_table(self, spark, tmp_path):
         schema = StructType.fromDDL("key int, value int")
-        return lambda every: KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=every)
+        return lambda every: KeyedTable(spark, str(tmp_path), ["key"], schema, snapshot_every=every)
 
     @staticmethod
     def upsert(spark, table, batch_id):
@@ -135,7 +135,8 @@ class TestKeyedTable:
         for batch_id in range(6):
             self.upsert(spark, table, batch_id)
             inserted = dict.fromkeys(range(1, batch_id + 2))
-            assert dict(table.read().collect()) == {0: batch_id, **inserted}
+            stored = KeyedTable(spark, str(tmp_path), ["key"]).read()
+            assert dict(stored.collect()) == {0: batch_id, **inserted}
         assert names_in(tmp_path) == ["changes_3", "changes_5", "snapshot_2", "snapshot_4"]
 
     def test_versions_of_an_earlier_run_are_never_deleted(self, spark, open_table, tmp_path):
