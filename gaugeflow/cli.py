@@ -84,7 +84,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, evaluate and save the classifier."""
-    return train_model(spark, args.readings, args.model, _forest_settings(args))
+    return train_model(spark, args.readings, args.model, _forest_settings(args), args.strict)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -187,7 +187,8 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument(location, help=_LOCATIONS[location])
         return job
 
-    add("train", _train, "readings model", forest)
+    job = add("train", _train, "readings model", forest)
+    job.add_argument("--strict", action="store_true", help="fail on a cell that is not a number")
     job = add("publish", _publish, "exports", topic)
     job.add_argument("--draws", type=int, help="send this many random readings, not each once")
     job.add_argument("--strict", action="store_true", help="send nothing if any file is refused")

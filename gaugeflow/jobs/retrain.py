@@ -11,7 +11,7 @@ from gaugeflow.model.store import load_model, promote, save_model
 from gaugeflow.model.training import ForestSettings, fit_pipeline
 from gaugeflow.operators.feed import mark_newest
 from gaugeflow.operators.messages import parse_messages
-from gaugeflow.operators.prepare import is_usable, usable_readings
+from gaugeflow.operators.prepare import is_usable, union_batches, usable_readings
 from gaugeflow.schema import MESSAGE_KEY, SENSORS
 from gaugeflow.session import checkpointed, report_table
 
@@ -35,8 +35,8 @@ def retrain(
     live = parse_messages(messages).withColumnRenamed("classe_real", "label").where(is_usable())
     live = live.select(*MESSAGE_KEY, *SENSORS, "label")
     live = checkpointed(mark_newest(live, _TEST_ONE_IN, "held_out"))
-    older = live.where(~F.col("held_out")).select(*SENSORS, "label")
-    fit = fit_pipeline(usable_readings(readings).select(older.columns).union(older), settings)
+    older = live.where(~F.col("held_out"))
+    fit = fit_pipeline(union_batches([usable_readings(readings), older]), settings)
     candidate_path = f"{serving_path}/models/{uuid.uuid4().hex}"
     save_model(spark, fit.model, candidate_path)
 

@@ -17,15 +17,16 @@ from gaugeflow.sources.tables import is_parquet, read_csv
 log = logging.getLogger(__name__)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """The labelled readings at ``path``: CSV with a header, unless it ends in ``.parquet``.
 
-    Raises ``ValueError`` naming the first sensor or class column that is missing.
+    Raises ``ValueError`` naming the first sensor or class column that is missing. A cell that is
+    not a number is null, or with ``strict`` an error.
     """
     if is_parquet(path):
-        return typed_readings(spark.read.parquet(path))
+        return typed_readings(spark.read.parquet(path), strict)
     # Training goes over the readings several times, and text is too costly to parse for each.
-    return checkpointed(typed_readings(read_csv(spark, path)))
+    return checkpointed(typed_readings(read_csv(spark, path), strict))
 
 
 def train_model(
@@ -33,12 +34,13 @@ def train_model(
     input_path: str,
     model_path: str,
     settings: ForestSettings = ForestSettings(),
+    strict: bool = False,
 ) -> DataFrame:
     """Fit on 80% of the export's usable readings, save the model and report one row.
 
     The scores are measured on the other 20% with the model as serving will load it.
     """
-    readings = read_export(spark, input_path)
+    readings = read_export(spark, input_path, strict)
     rows_read, rows_usable = cast_label(readings).agg(F.count("*"), F.count_if(is_usable())).first()
     log.info("%d of %d readings in %s are usable", rows_usable, rows_read, input_path)
 

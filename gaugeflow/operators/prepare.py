@@ -32,9 +32,11 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), batches)
 
 
-def cast_features(rows: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
-    """Make ``features`` doubles. Text that is not a number becomes null."""
-    return rows.withColumns({feature: _as_double(rows, feature) for feature in features})
+def cast_features(
+    rows: DataFrame, features: Sequence[str] = SENSORS, strict: bool = False
+) -> DataFrame:
+    """Make ``features`` doubles. Text that is no number is null, or fails the job if ``strict``."""
+    return rows.withColumns({feature: _as_double(rows, feature, strict) for feature in features})
 
 
 def cast_label(rows: DataFrame, source: str = "classe", target: str = "label") -> DataFrame:
@@ -43,7 +45,7 @@ def cast_label(rows: DataFrame, source: str = "classe", target: str = "label") -
     return rows.withColumn(target, F.col(source) if is_int else to_class(_as_double(rows, source)))
 
 
-def typed_readings(export: DataFrame) -> DataFrame:
+def typed_readings(export: DataFrame, strict: bool = False) -> DataFrame:
     """The sensors, ``classe`` and, if it has one, the ``reading_id`` of a table or CSV export.
 
     Sensors may go by their tags, like ``P-TPT``, or by their table names, like ``p_tpt``.
@@ -51,7 +53,7 @@ def typed_readings(export: DataFrame) -> DataFrame:
     sensors = SENSORS if set(SENSORS) & set(export.columns) else SENSOR_TAGS
     ids = ["reading_id"] if "reading_id" in export.columns else []
     narrowed = select_required(export, [*ids, *sensors, "classe"])
-    return cast_features(narrowed.withColumnsRenamed(SENSOR_OF_TAG), [*SENSORS, "classe"])
+    return cast_features(narrowed.withColumnsRenamed(SENSOR_OF_TAG), [*SENSORS, "classe"], strict)
 
 
 def is_complete(features: Sequence[str] = SENSORS, label: str = "label") -> Column:
@@ -79,6 +81,11 @@ def usable_readings(readings: DataFrame) -> DataFrame:
     return cast_label(readings).where(is_usable())
 
 
-def _as_double(rows: DataFrame, column: str) -> Column:
-    is_text = dict(rows.dtypes)[column] == "string"
-    return to_number(F.col(column)) if is_text else F.col(column).cast("double")
+def _as_double(rows: DataFrame, column: str, strict: bool = False) -> Column:
+    value = F.col(column)
+    if dict(rows.dtypes)[column] != "string":
+        return value.cast("double")
+    if not strict:
+        return to_number(value)
+    failure = F.raise_error(F.concat(F.lit(f"{column} is not a number: "), value))
+    return F.when(value.isNotNull(), F.coalesce(to_number(value), failure))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +13,9 @@ from gaugeflow.sources.versions import KeyedTable
 
 BatchSink = Callable[[DataFrame, int], None]
 
+# A micro-batch up to this size becomes one file, so at a normal rate 50 files are 50 batches.
+_ROWS_WORTH_A_FILE = 10_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -85,9 +89,9 @@ def fan_out(stream: DataFrame, sinks: Sequence[BatchSink]) -> DataStreamWriter:
     def write_all(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Counting fills the cache on all cores; a test for emptiness would use just one.
-            if batch.count():
+            if rows := batch.count():
                 for sink in sinks:
-                    sink(batch, batch_id)
+                    sink(batch.coalesce(ceil(rows / _ROWS_WORTH_A_FILE)), batch_id)
 
     return stream.writeStream.foreachBatch(write_all)
 

@@ -3,6 +3,7 @@
 from math import inf, nan
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from gaugeflow.model.scaling import fit_scaling, standardize
 from gaugeflow.operators import prepare, sampling
@@ -37,6 +38,16 @@ def test_text_is_cast_and_each_filter_drops_only_what_it_should(spark):
     assert_same_rows(kept(prepare.usable_readings(readings)), [(1.0, 2)])
 
 
+def test_a_strict_cast_lets_gaps_pass_and_names_junk(spark):
+    def cast(*cells):
+        rows = spark.createDataFrame(zip(cells), "gauge string")
+        return [row.gauge for row in prepare.cast_features(rows, ["gauge"], strict=True).collect()]
+
+    assert cast("1.5", None) == [1.5, None]
+    with pytest.raises(SparkRuntimeException, match="gauge is not a number: x"):
+        cast("1.5", "x")
+
+
 @pytest.mark.parametrize("column", ["reading_id", "no_key"])
 def test_a_split_is_disjoint_whole_and_near_80_percent(spark, column):
     sides = sampling.train_test_split(spark.range(5000).toDF(column))

@@ -87,6 +87,13 @@ class TestScoring:
         header = next(Path(rig.output).glob("batch_0/part-*.csv")).read_text().splitlines()[0]
         assert header == f"{HISTORY_LINE},partition_id,offset_no"
 
+    def test_a_small_batch_from_many_partitions_becomes_one_file(self, rig, odd_dir, monkeypatch):
+        monkeypatch.setattr("gaugeflow.sources.tables._BATCH_BYTES_PER_TASK", 2**20)
+        for offset_no in range(4):
+            rig.deliver("telemetry_messages", good(offset_no))
+        assert rig.score(odd_dir) == [(0, offset_no) for offset_no in range(4)]
+        assert len(list(Path(rig.output).glob("batch_0/part-*.csv"))) == 1
+
     def test_a_restart_replaces_the_uncommitted_batch_and_no_other(self, rig, odd_dir):
         def files_of(batch):
             return {path: path.stat().st_mtime_ns for path in Path(rig.output, batch).iterdir()}
