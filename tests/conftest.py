@@ -1,6 +1,7 @@
 """One Spark session, and the folders of tables that the tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -48,6 +49,22 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **odd_tables.model_tables())
 
 
+@pytest.fixture(scope="module")
+def run_ahead(spark):
+    """Starts ``work(session, case)`` for many cases at once, as one tiny query leaves cores idle.
+
+    Gives a function from a case to its result, which raises whatever that case raised.
+    """
+    pool = ThreadPoolExecutor(4)
+
+    def start(work, cases):
+        runs = {case: pool.submit(work, spark.newSession(), case) for case in cases}
+        return lambda case: work(spark, case) if runs[case].cancel() else runs[case].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     """A function that writes the given rows as tables, beside a deployed model."""

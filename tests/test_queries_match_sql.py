@@ -1,6 +1,7 @@
 """Every query that has SQL beside it returns what that SQL returns in DuckDB."""
 
 import inspect
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -17,19 +18,26 @@ SQL = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def both_answers(request, run_ahead):
+    data_dir = request.getfixturevalue(request.param)
+
+    def answer(spark, name):
+        result = QUERIES[name](spark, data_dir)
+        with duckdb.connect() as database:
+            for table in TABLE_FIELDS:
+                path = Path(data_dir, f"{table}.parquet")
+                database.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
+            expected = database.sql(SQL[name])
+            return result.columns, result.collect(), expected.columns, expected.fetchall()
+
+    return run_ahead(answer, SQL)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    with duckdb.connect() as database:
-        for table in TABLE_FIELDS:
-            path = f"{data_dir}/{table}.parquet" + ("/*" if folder == "odd_dir" else "")
-            database.read_parquet(path).create_view(table)
-        expected = database.sql(SQL[name])
-        columns, rows = expected.columns, expected.fetchall()
-
-    result = QUERIES[name](spark, data_dir)
-
-    assert rows, "the comparison would prove nothing"
-    assert result.columns == columns
-    assert_same_rows(result.collect(), rows)
+def test_query_matches_its_sql(both_answers, name):
+    columns, rows, expected_columns, expected_rows = both_answers(name)
+
+    assert expected_rows, "the comparison would prove nothing"
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
