@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(TABLE_FIELDS[name]).parquet(path)
-    return _spread_if_small(table, path) if spread else table
+    return spread_if_small(table, path) if spread else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_parquet(spark: SparkSession, path: str, fields: str, spread: bool = F
         return reader.parquet(path)
     # The file source takes folders and patterns only, so name the file by a pattern.
     stream = reader.parquet(f"{path[:-1]}[{path[-1]}]")
-    return _spread_if_small(stream, path) if spread else stream
+    return spread_if_small(stream, path) if spread else stream
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -84,7 +84,8 @@ def arranged_by_day(rows: DataFrame, day: str, key: Sequence[str]) -> DataFrame:
     return salted.hint("rebalance", day, "_piece").drop("_piece")
 
 
-def _spread_if_small(table: DataFrame, path: str) -> DataFrame:
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal the table read from ``path`` out to all cores if its scan alone would leave some idle."""
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     is_small = not HadoopStorage(spark, path).is_larger(path, cores * _SMALLEST_SPLIT_BYTES)
