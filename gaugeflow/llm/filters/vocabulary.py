@@ -30,7 +30,7 @@ _READABLE_BITS = 48
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Hashes of the words and stems that have a symbol of their own."""
+    """Hashes of the words and stems that have a symbol of their own, strongest evidence first."""
 
     units: np.ndarray
 
@@ -38,9 +38,9 @@ class Vocabulary:
         return len(self.units) + _FIRST_OWN_SYMBOL
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A symbol for every word, by its longest known form, and the offsets of the texts."""
+        """A symbol for every word, by its most telling form, and the offsets of the texts."""
         forms, offsets = _word_forms(texts)
-        places = pc.coalesce(*(pc.index_in(form, pa.array(self.units)) for form in forms))
+        places = pc.min_element_wise(*(pc.index_in(form, pa.array(self.units)) for form in forms))
         symbols = pc.add(places, _FIRST_OWN_SYMBOL).fill_null(SHARED)
         return symbols.to_numpy().astype(np.int64), offsets
 
@@ -75,7 +75,7 @@ def fit_vocabulary(labelled: DataFrame, max_units: int, min_evidence: float) ->
 
 
 def _word_forms(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashes of each lower-cased word and of its stems, longest first, and the texts' offsets."""
+    """Hashes of each lower-cased word and of its stems, and the texts' offsets."""
     texts = Texts.from_arrow(pc.utf8_lower(column))
     words = texts.runs(texts.between("a", "z") | texts.between("0", "9") | (texts.data >= 128))
     leading = texts.unaligned("<u8")[words.starts]
