@@ -1,5 +1,5 @@
 """Prepare text corpora for training language models: filter, deduplicate, redact and pack.
 
-Operators expect documents as ``doc_id`` (an integer) and ``text``. Each states in its docstring what
-it makes of nulls, empty texts and repeated rows. Nothing else in gaugeflow depends on this package.
+Operators expect documents as ``doc_id`` (an integer) and ``text``. Each states in its docstring
+what it makes of nulls, empty texts and repeated rows. Nothing else in gaugeflow imports them.
 """

@@ -31,8 +31,8 @@ class Calibration:
         inputs = np.column_stack([scores, np.ones(len(scores))])
 
         def loss(line: np.ndarray) -> float:
-            margins = inputs @ line
-            return counts @ (np.logaddexp(0, margins) - targets * margins) + _RIDGE * line @ line / 2
+            margins, penalty = inputs @ line, _RIDGE * line @ line / 2
+            return counts @ (np.logaddexp(0, margins) - targets * margins) + penalty
 
         line = np.zeros(2)
         for _ in range(_NEWTON_STEPS):

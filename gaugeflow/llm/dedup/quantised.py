@@ -40,8 +40,8 @@ class QuantisedVectors:
         """
         real = np.float32 if self.codes.shape[1] <= _EXACT_SINGLE_DIMENSIONS else np.float64
         bounds = self.codes[rows].astype(real) @ self.codes[columns].astype(real).T
-        bounds *= np.outer(self.scales[rows].astype(real), self.scales[columns].astype(real))
-        bounds += np.outer(1 + self.errors[rows].astype(real), 1 + self.errors[columns].astype(real))
+        bounds *= np.multiply.outer(self.scales[rows], self.scales[columns], dtype=real)
+        bounds += np.multiply.outer(1 + self.errors[rows], 1 + self.errors[columns], dtype=real)
         bounds -= 1 - _ROUNDING_SLACK
         return bounds
 

@@ -25,7 +25,7 @@ def similar_vector_groups(
     """Link rows of equal ``label`` whose ``embedding`` has a cosine of at least ``threshold``.
 
     Returns, for every row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
-    (the smallest id reachable) and ``kept``. Cosines are in double precision, and no link is missed.
+    (the smallest id reachable) and ``kept``. Cosines are in double precision; no link is missed.
 
     A row is linked with nothing if its id or label is null, or if its vector is null, empty, zero
     or has a component that is null or not finite. Vectors of different lengths are not linked. A

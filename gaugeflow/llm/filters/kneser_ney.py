@@ -101,7 +101,9 @@ def _suffix(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & (2 ** (SYMBOL_BITS * length) - 1)
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def _look_up(
+    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float
+) -> np.ndarray:
     if len(keys) == 0:
         return np.full(len(wanted), default)
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)

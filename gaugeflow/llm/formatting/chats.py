@@ -9,7 +9,7 @@ Everything runs in Spark SQL. No window or group holds more than ``part_turns``
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.core.expressions import running
@@ -84,7 +84,9 @@ def _normalised(turns: DataFrame) -> DataFrame:
 def _placed(turns: DataFrame, part_turns: int) -> DataFrame:
     """The distinct turns without their texts, with ``depth`` from 0, ``part`` and ``is_last``."""
     numbered = with_position(turns.select(*_TURN_KEY).distinct(), _TURN_KEY, "place")
-    ends = numbered.groupBy("conv_id").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    ends = numbered.groupBy("conv_id").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
+    )
     return numbered.join(ends, "conv_id").selectExpr(
         *_TURN_KEY,
         "place - first AS depth",
@@ -103,12 +105,13 @@ def _prefix_hashes(placed: DataFrame) -> DataFrame:
         F.xxhash64("digest", "depth").alias("low"),
     )
     in_part = Window.partitionBy(*_PART_KEY).orderBy("depth")
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    # XOR undoes itself, so a part's own total can be taken out of the running one.
+    before = {half: F.bit_xor(half).over(in_order).bitwiseXOR(F.col(half)) for half in _HALVES}
     carried = (
         terms.groupBy(*_PART_KEY)
         .agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
-        .select(*_PART_KEY, *(F.bit_xor(half).over(earlier).alias(f"old_{half}") for half in _HALVES))
-        .fillna(0, [f"old_{half}" for half in _HALVES])
+        .select(*_PART_KEY, *(before[half].alias(f"old_{half}") for half in _HALVES))
     )
     return (
         terms.withColumns({half: F.bit_xor(half).over(in_part) for half in _HALVES})
@@ -132,23 +135,23 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
 
 def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     opening, after_role = F.lit(template.opening), F.lit(template.after_role)
-    closing, ends = F.lit(template.closing), F.col("ends")
-    lines = F.transform("turns", lambda t: F.concat(opening, t.role, after_role, t.text, closing))
-    spans = F.zip_with(
-        "turns",
-        ends,
-        lambda turn, end: F.when(
-            turn.role.isin(*template.trained_roles),
-            F.struct((end - F.length(F.concat(turn.text, closing))).alias("start"), end.alias("end")),
-        ),
-    )
+    closing = F.lit(template.closing)
+
+    def line(turn: Column) -> Column:
+        return F.concat(opening, turn.role, after_role, turn.text, closing)
+
+    def loss_span(turn: Column, end: Column) -> Column:
+        start = end - F.length(turn.text) - F.length(closing)
+        span = F.struct(start.alias("start"), end.alias("end"))
+        return F.when(turn.role.isin(*template.trained_roles), span)
+
     return (
-        parts.withColumn("lines", lines)
+        parts.withColumn("lines", F.transform("turns", line))
         .withColumn("ends", F.expr(running("transform(lines, line -> length(line))")))
         .select(
             *_PART_KEY,
             F.size("turns").alias("n_turns"),
             F.array_join("lines", "").alias("text"),
-            F.array_compact(spans).alias("loss_spans"),
+            F.array_compact(F.zip_with("turns", "ends", loss_span)).alias("loss_spans"),
         )
     )

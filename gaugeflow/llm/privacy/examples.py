@@ -42,7 +42,7 @@ _AMBIGUOUS_FORMATS = {
     "card": ["!############", "!##################"],
     "phone": ["!#########", "!## ### ####"],
     "ssn": ["!########", "!## ## ####"],
-    "secret": ["#" + "%" * 31, "#" + "%" * 39, "#" + "%" * 63, "#" + "*" * 23, "#" + "*" * 42 + "="],
+    "secret": ["#" + rest for rest in ("%" * 31, "%" * 39, "%" * 63, "*" * 23, "*" * 42 + "=")],
     "birthdate": ["19##-0!-1#", "1#/0!/19##", "2!.0!.200#"],
 }
 
@@ -56,7 +56,15 @@ _HARMLESS_FORMATS = [
     *(f"!{'#' * digits} {unit}" for digits, unit in zip((8, 9, 12, 15) * 3, UNITS.split())),
 ]
 
-_OPENINGS = ["", "~~~~ ~~ ", "^~~~~~ ~~~, ~~~~~~~ ~~~~ ~~ ", "~~~~~.\n", "## ~~~ ", "~~~ | ", "!## "]
+_OPENINGS = [
+    "",
+    "~~~~ ~~ ",
+    "^~~~~~ ~~~, ~~~~~~~ ~~~~ ~~ ",
+    "~~~~~.\n",
+    "## ~~~ ",
+    "~~~ | ",
+    "!## ",
+]
 _LINKS = [" ", ": ", ' = "', " ~~ ", " ~~~~~~: ", "="]
 _CLOSINGS = ["", ".", " ~~~ ~~~~~", ", ~~~~~~", ".\n^~~~", '" ~~~~', "; ~~"]
 

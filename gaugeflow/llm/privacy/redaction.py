@@ -1,7 +1,7 @@
 """Finding and redacting personal data, in one Spark SQL projection without a shuffle.
 
-Well-formed e-mail addresses, IPv4 addresses, card numbers and international phone numbers are always
-taken. Looser generators propose more spans, which boosted trees accept or reject.
+Well-formed e-mail addresses, IPv4 addresses, card numbers and international phone numbers are
+always taken. Looser generators propose more spans, which boosted trees accept or reject.
 """
 
 from pyspark.sql import Column, DataFrame

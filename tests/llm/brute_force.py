@@ -79,7 +79,7 @@ def without_repeated_bytes(docs, width):
         for start in range(len(data) - width + 1):
             if seen[data[start : start + width]] > 1:
                 gone[start : start + width] = b"\1" * width
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        runs = [list(run) for mark, run in groupby(range(len(data)), gone.__getitem__) if mark]
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         yield doc_id, kept, len(data), sum(gone), tuple((run[0], run[-1] + 1) for run in runs)
 

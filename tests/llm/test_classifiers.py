@@ -1,4 +1,4 @@
-"""Quality and toxicity models on held-out rows. The junk and the insults are made up for the test."""
+"""Quality and toxicity models on held-out rows. Junk and insults are made up for the test."""
 
 import random
 from collections import Counter

@@ -31,7 +31,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     clean |= {60: prose(rng, 30_000), None: prose(rng, 100)}
     junk = {100 + n: f"{prose(rng, 2)} $$$ ".upper() * 40 for n in range(30)} | {130: "", 131: None}
     item, letter = prose(rng, 30), prose(rng, 300)
-    planted = {200: edited(rng, clean[3], 1), 201: f"{prose(rng, 99)} {item}", 202: f"{letter} x@y.z"}
+    planted = {200: edited(rng, clean[3], 1), 201: f"{prose(rng, 99)} {item}"}
+    planted[202] = f"{letter} x@y.z"
     rows = [*(clean | junk | planted).items(), (5, clean[5])]
     docs = [(text, doc_id, None, text and len(text) or 0) for doc_id, text in rows]
     labels = [(doc_id, int(doc_id in clean)) for doc_id in [*clean, *junk]]

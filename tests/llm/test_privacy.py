@@ -1,4 +1,4 @@
-"""Finding and redacting personal data. Every address, number and key here is made up for the test."""
+"""Finding and redacting personal data. All addresses, numbers and keys here are made up."""
 
 import random
 
