@@ -10,7 +10,7 @@ from gaugeflow.model.selection import evaluate
 from gaugeflow.model.store import load_model, save_model
 from gaugeflow.model.training import ForestSettings, fit_pipeline
 from gaugeflow.operators.prepare import cast_label, is_usable, typed_readings, usable_readings
-from gaugeflow.operators.sampling import train_test_split
+from gaugeflow.operators.sampling import is_held_out, train_test_split
 from gaugeflow.session import checkpointed, report_table
 from gaugeflow.sources.tables import is_parquet, read_csv
 
@@ -41,11 +41,15 @@ def train_model(
     The scores are measured on the other 20% with the model as serving will load it.
     """
     readings = read_export(spark, input_path, strict)
-    rows_read, rows_usable = cast_label(readings).agg(F.count("*"), F.count_if(is_usable())).first()
+    counts = [F.count("*"), F.count_if(is_usable()), F.lit(None)]
+    # Only with ids is a row's side known before the split.
+    if "reading_id" in readings.columns:
+        counts[2] = F.count_if(is_usable() & ~is_held_out(seed=settings.seed).eqNullSafe(True))
+    rows_read, rows_usable, train_rows = cast_label(readings).agg(*counts).first()
     log.info("%d of %d readings in %s are usable", rows_usable, rows_read, input_path)
 
     train, test = train_test_split(usable_readings(readings), seed=settings.seed)
-    fit = fit_pipeline(train, settings)
+    fit = fit_pipeline(train, settings, train_rows=train_rows)
     save_model(spark, fit.model, model_path)
     saved = load_model(spark, model_path)
     log.info("Saved a model of %d classes to %s", saved.class_count, model_path)

@@ -31,6 +31,12 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_sample_dir():
+    """Sample tables with enough rows for a model to do well."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def larger_sample_dir():
     """Sample tables with enough rows for a sketch to start estimating."""

@@ -14,14 +14,14 @@ from gaugeflow.jobs import retrain as retraining
 from gaugeflow.jobs.train import train_model
 from gaugeflow.model import selection
 from gaugeflow.model.baseline import fit_baseline
-from gaugeflow.model.condensing import condense
 from gaugeflow.model.scoring import with_scores
 from gaugeflow.model.store import as_served, load_model, promote, save_model
-from gaugeflow.model.training import ForestSettings, first_trees, fit_pipeline
+from gaugeflow.model.training import ForestSettings, fit_pipeline
 from gaugeflow.operators.sampling import train_test_split
 from gaugeflow.plans import learning
 from gaugeflow.plans.inputs import raw_messages, usable_training
 from gaugeflow.schema import EXPORT_HEADER, SENSOR_TAGS, SENSORS, TAG_OF_SENSOR
+from gaugeflow.session import SHUFFLE_PARTITIONS, temporary_settings
 from gaugeflow.sources.storage import HadoopStorage
 from tests import brute_force
 from tests.helpers import message, payload, read_rows, reading
@@ -86,22 +86,13 @@ def test_serving_scores_a_saved_pipeline_exactly_as_mllib_does(spark, odd_dir, t
     }
 
 
-def test_a_forest_grown_in_parts_has_distinct_trees_and_starts_with_the_smaller(spark, odd_dir):
-    def grown(trees):
-        settings = ForestSettings(trees=trees, max_depth=4)
-        return fit_pipeline(usable_training(spark, odd_dir), settings).model
+def test_all_trees_of_a_forest_share_one_grid_of_bins(spark, sample_dir):
+    model = fit_pipeline(usable_training(spark, sample_dir), ForestSettings(max_depth=5)).model
 
-    def shapes(model):
-        forest = as_served(spark, model)
-        trees = (forest.between(no, no + 1) for no in range(forest.tree_count))
-        return [tree.class_counts.tobytes() for tree in trees]
-
-    larger = grown(70)
-
-    forest = larger.stages[-1]
-    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getSeed()) == (70, 4, 42)
-    assert len(set(shapes(larger))) == 70
-    assert shapes(first_trees(spark, larger, 30)) == shapes(grown(30))
+    fitted, forest = model.stages[-1], as_served(spark, model)
+    assert (fitted.getNumTrees, fitted.getMaxBins(), fitted.getSeed()) == (120, 32, 42)
+    for feature in range(len(SENSORS)):
+        assert len(set(forest.threshold[(forest.feature == feature) & (forest.left >= 0)])) <= 32
 
 
 def test_a_fit_depends_on_the_rows_and_not_on_their_layout(spark, odd_dir):
@@ -111,26 +102,31 @@ def test_a_fit_depends_on_the_rows_and_not_on_their_layout(spark, odd_dir):
     assert first.featureImportances.toArray() == pytest.approx(second.featureImportances.toArray())
 
 
-def test_condensing_keeps_every_row_as_weight_and_bounds_a_mass_of_copies(spark, tables):
-    rows = separable(3000) + [reading(5000 + no, (no, 2, 3, 4, 5), 1) for no in range(50)]
+def test_a_forest_is_the_same_on_clusters_of_any_width(spark):
+    sensors = [F.hash("id", F.lit(sensor)).cast("double").alias(sensor) for sensor in SENSORS]
 
-    cells = condense(usable_training(spark, tables(training_readings=rows)), SENSORS, bins=32)
+    def grown(width):
+        with temporary_settings(spark, {SHUFFLE_PARTITIONS: width}):
+            ids = spark.range(600_000, numPartitions=width)
+            rows = ids.select(F.col("id").alias("reading_id"), F.expr("id % 3 AS label"), *sensors)
+            model = fit_pipeline(rows, ForestSettings(trees=2, max_depth=2)).model
+        return as_served(spark, model).class_counts.tolist()
 
-    weight_of_label = dict(cells.groupBy("label").sum("weight").collect())
-    assert weight_of_label == pytest.approx({0: 1500, 1: 50, 7: 1500})
-    assert cells.count() < 120
+    assert grown(3) == grown(40)
 
 
-def test_a_forest_on_condensed_rows_is_as_accurate(spark, sample_dir):
+def test_the_bound_on_training_rows_holds_for_the_trees_but_not_the_scaling(spark, sample_dir):
     train, test = train_test_split(usable_training(spark, sample_dir))
-    plain = ForestSettings(trees=30, max_depth=8)
-
-    condensed = replace(plain, condense_above_rows=0)
-    models = [fit_pipeline(train, settings).model for settings in (plain, condensed)]
+    plain = ForestSettings(trees=60, max_depth=8)
+    whole, bounded = (fit_pipeline(train, s) for s in (plain, replace(plain, max_train_rows=400)))
 
-    expected, accuracy = (selection.evaluate(as_served(spark, m), test).accuracy for m in models)
-    assert accuracy == pytest.approx(expected, abs=0.02)
-    assert models[1].stages[1].std.toArray() == pytest.approx(models[0].stages[1].std.toArray())
+    forest = as_served(spark, bounded.model)
+    bootstrap_sizes = forest.class_counts[forest.bounds[:-1]].sum(axis=1)
+    assert bootstrap_sizes.mean() == pytest.approx(400, rel=0.03)
+    assert bounded.train_rows == whole.train_rows > 800
+    scalers = [fit.model.stages[1] for fit in (whole, bounded)]
+    assert scalers[0].std.toArray() == pytest.approx(scalers[1].std.toArray())
+    assert selection.evaluate(forest, test).accuracy >= 0.8
 
 
 def test_holdout_predictions(spark, sample_dir, sample):
@@ -331,3 +327,24 @@ def test_the_whole_system_scores_every_sound_line(spark, sample_dir):
 
     assert {row.actual: row.events for row in rows} == +expected
     assert sum(row.correct for row in rows) >= 0.75 * expected.total()
+
+
+BOUNDS = {
+    learning.cross_validate_by_well: lambda rows: min(row.accuracy for row in rows) >= 0.8,
+    learning.retrain_and_promote: lambda rows: rows[0].candidate_accuracy >= 0.85,
+    learning.sensor_importance: lambda rows: all(0.03 <= row.importance <= 0.5 for row in rows),
+    learning.train_serve_monitor: (
+        lambda rows: sum(row.correct for row in rows) >= 0.85 * sum(row.events for row in rows)
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def rows_on_enough_readings(run_ahead, medium_sample_dir):
+    return run_ahead(lambda spark, query: query(spark, medium_sample_dir).collect(), BOUNDS)
+
+
+@pytest.mark.parametrize("query", BOUNDS)
+def test_scores_on_over_ten_thousand_readings(rows_on_enough_readings, query):
+    rows = rows_on_enough_readings(query)
+    assert rows and BOUNDS[query](rows)
