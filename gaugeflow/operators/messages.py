@@ -104,9 +104,10 @@ def _message_fields(text_column: str, typed_column: str) -> Column:
         & ~text.contains("\\")
     )
     # Mapping over a one-element array names the second parse, so that it runs only once.
-    checked = F.transform(F.array(_from_json(text, "variant", "variant")), _checked_fields)[0]
+    variants = F.array(_from_json(text, "variant", "variant"))
+    checked = F.transform(variants, lambda parsed: _checked_fields(parsed, text))[0]
     return (
-        F.when(settled, _typed_fields(typed))
+        F.when(settled, _typed_fields(typed, text))
         .when(_is_whole_object(text), checked)
         .otherwise(_no_fields())
     )
@@ -134,23 +135,39 @@ def _no_fields() -> Column:
     return _fields([null] * len(SENSORS), null, null, is_object=False)
 
 
-def _typed_fields(parsed: Column) -> Column:
+def _as_spelled(value: Column, key: str, text: Column) -> Column:
+    """How the payload spells ``value``, if it has that number under ``key``; else null."""
+    spelling = F.regexp_extract(text, rf'(?s)^.*"{key}"\s*:\s*(-?\d[\d.eE+-]*+)?', 1)
+    return F.when(spelling.try_cast("double") == value.try_cast("double"), spelling)
+
+
+def _clock(parsed: Column, text: Column) -> Column:
+    """The clock as text. Parsing respells a bare number, which unlike a time has no space."""
+    clock = parsed["timestamp_envio"]
+    spelled = F.when(~clock.contains(" "), _as_spelled(clock, "timestamp_envio", text))
+    return F.coalesce(spelled, clock)
+
+
+def _typed_fields(parsed: Column, text: Column) -> Column:
     sensors = [parsed[tag] for tag in SENSOR_TAGS]
-    return _fields(sensors, parsed["classe_real"], parsed["timestamp_envio"], is_object=True)
+    return _fields(sensors, parsed["classe_real"], _clock(parsed, text), is_object=True)
 
 
-def _checked_fields(parsed: Column) -> Column:
+def _checked_fields(parsed: Column, text: Column) -> Column:
     """Fields from variant values, which remember whether they were numbers or text."""
 
-    def sensor(value: Column) -> Column:
+    def sensor(tag: str) -> Column:
+        value, number = parsed[tag], parsed[tag].try_cast("double")
         is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
         is_word = value.cast("string").isin(*_NON_FINITE_WORDS)
-        return F.when(is_number | is_word, value.try_cast("double"))
+        # A variant holds -0.0 as a decimal, which has no sign.
+        signed_zero = F.when(number == 0, _as_spelled(number, tag, text).cast("double"))
+        return F.when(is_number | is_word, F.coalesce(signed_zero, number))
 
     true_class = parsed["classe_real"]
     return _fields(
-        [sensor(parsed[tag]) for tag in SENSOR_TAGS],
+        [sensor(tag) for tag in SENSOR_TAGS],
         F.when(F.schema_of_variant(true_class) == "BIGINT", true_class.try_cast("int")),
-        parsed["timestamp_envio"],
+        _clock(parsed, text),
         is_object=True,
     )

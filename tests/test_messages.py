@@ -106,3 +106,10 @@ def test_encoding_round_trips_and_sends_null_sensors_as_nan(spark):
 def test_rejection_reason(spark, body, reason, first_sensor):
     judged = messages.with_rejection_reason(parse(spark, [body])).first()
     assert (judged.reason, judged.first_sensor) == (reason, first_sensor)
+
+
+@pytest.mark.parametrize("extra", ["", ', "x": "\\n"'], ids=["plain", "with an escape"])
+def test_numbers_keep_their_spelling_as_a_clock_and_their_sign_as_a_zero(spark, extra):
+    body = f'{{"P-TPT": -0.0, "T-TPT": 0.0, "timestamp_envio": 1.50{extra}}}'
+    parsed = parse(spark, [body.encode()]).first()
+    assert repr((parsed.p_tpt, parsed.t_tpt, parsed.timestamp_envio)) == "(-0.0, 0.0, '1.50')"
