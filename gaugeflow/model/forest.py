@@ -67,6 +67,13 @@ class Voter:
                 group.add_votes(features[rows], votes[rows])
         return votes
 
+    def leaves(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """For one tree after another: the leaf, as a node of the forest, that each row reaches."""
+        features, first_node = self._scaling.apply(values), 0
+        for group in self._groups:
+            yield from first_node + group.node_of_bit[group.leaf_bits(features)]
+            first_node += group.node_count
+
 
 class _TreeGroup:
     """For a few trees: per feature and interval between thresholds, the leaves that it allows."""
@@ -81,6 +88,9 @@ class _TreeGroup:
         bit_of_leaf = np.arange(len(leaves)) + (np.cumsum(padding) - padding)[tree_of_node[leaves]]
         bit_count = len(leaves) + padding.sum()
 
+        self.node_count, self.node_of_bit = len(trees.left), np.zeros(bit_count, np.int32)
+        self.node_of_bit[bit_of_leaf] = leaves
+
         counts = trees.class_counts[leaves]
         self._shares = np.zeros((bit_count, trees.class_count))
         self._shares[bit_of_leaf] = counts / counts.sum(axis=1, keepdims=True).clip(min=1e-300)
@@ -95,13 +105,16 @@ class _TreeGroup:
             self._masks.append(np.packbits(allowed, axis=1, bitorder="little").view("<u8"))
 
     def add_votes(self, features: np.ndarray, votes: np.ndarray) -> None:
-        intervals = np.array([cuts.searchsorted(x) for cuts, x in zip(self._cuts, features.T)])
-        leaves = [self._leaves(intervals[:, rows]) for rows in _slices(len(votes), _MASK_ROWS)]
-        for leaf_of_reading in np.concatenate(leaves).T.copy():
+        for leaf_of_reading in self.leaf_bits(features):
             votes += self._shares.take(leaf_of_reading, axis=0)
 
+    def leaf_bits(self, features: np.ndarray) -> np.ndarray:
+        """The bit of the leaf that each reading reaches, as ``[tree, reading]``."""
+        intervals = np.array([cuts.searchsorted(x) for cuts, x in zip(self._cuts, features.T)])
+        leaves = [self._leaves(intervals[:, rows]) for rows in _slices(len(features), _MASK_ROWS)]
+        return np.concatenate(leaves).T.copy()
+
     def _leaves(self, intervals: np.ndarray) -> np.ndarray:
-        """The bit of the leaf that each reading reaches, as ``[reading, tree]``."""
         live = self._masks[0].take(intervals[0], axis=0)
         for masks, interval in zip(self._masks[1:], intervals[1:]):
             live &= masks.take(interval, axis=0)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from gaugeflow.jobs.score import backfill_scores
 from gaugeflow.model import diagnostics
+from gaugeflow.model.explaining import with_explanations
 from gaugeflow.model.scoring import classify_labelled, with_scores
 from gaugeflow.model.store import load_model
+from gaugeflow.operators.messages import scorable_readings
 from gaugeflow.operators.metrics import fault_errors
 from gaugeflow.operators.prepare import drop_unscorable
 from gaugeflow.operators.profile import well_timeline
@@ -29,6 +31,12 @@ SELECT partition_id, offset_no, arrival_day, predicted, confidence, fault_probab
 """
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every scorable message, how much each sensor moved the model toward its prediction."""
+    readings = scorable_readings(raw_messages(spark, data_dir)).select(*MESSAGE_KEY, *SENSORS)
+    return with_explanations(readings, load_model(spark, data_dir)).drop(*SENSORS)
+
+
 def rescore_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model against the retired one that wrote the archive: who is right where."""
     predictions = drop_unscorable(typed_log(spark, data_dir, spread=True))

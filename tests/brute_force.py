@@ -73,19 +73,30 @@ def usable(readings: list[dict]) -> list[dict]:
     return [r for r in rows if r["label"] in range(100) and all(map(is_finite, r["values"]))]
 
 
-def probabilities(values, scaler: list[dict], trees: list[dict]) -> list[float]:
+def paths(values, scaler: list[dict], trees: list[dict]) -> list[list[dict]]:
+    """The nodes that a reading passes in each tree, by ascending tree id."""
     features = {
         row["feature_no"]: (values[row["feature_no"]] - row["mean_value"]) / row["std_dev"]
         for row in scaler
         if row["std_dev"]
     }
-    shares = []
+    walked = []
     for tree in sorted(trees, key=lambda tree: tree["tree_id"]):
-        node = tree["nodes"][0]
-        while node.get("left_node") is not None:
+        path = [tree["nodes"][0]]
+        while (node := path[-1]).get("left_node") is not None:
             goes_left = features.get(node["feature_no"], 0.0) <= node["threshold"]
-            node = tree["nodes"][node["left_node" if goes_left else "right_node"]]
-        shares.append([count / sum(node["class_counts"]) for count in node["class_counts"]])
+            path.append(tree["nodes"][node["left_node" if goes_left else "right_node"]])
+        walked.append(path)
+    return walked
+
+
+def class_shares(node: dict) -> list[float]:
+    total = sum(node["class_counts"])
+    return [count / total for count in node["class_counts"]]
+
+
+def probabilities(values, scaler: list[dict], trees: list[dict]) -> list[float]:
+    shares = [class_shares(path[-1]) for path in paths(values, scaler, trees)]
     return [sum(column) / len(trees) for column in zip(*shares)]
 
 
