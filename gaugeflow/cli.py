@@ -5,13 +5,16 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import plans
 from gaugeflow.jobs.archive import merge_history, restore_history
+from gaugeflow.jobs.compact import compact_history
 from gaugeflow.jobs.end_to_end import run_system
+from gaugeflow.jobs.exports import diagnose_exports, load_exports
 from gaugeflow.jobs.monitor import REFRESH_SECONDS, Monitor
 from gaugeflow.jobs.publish import publish_exports
 from gaugeflow.jobs.retrain import retrain
@@ -19,14 +22,12 @@ from gaugeflow.jobs.score import backfill_scores, score_topic
 from gaugeflow.jobs.train import read_export, train_model
 from gaugeflow.model.store import load_model, promote
 from gaugeflow.model.training import ForestSettings
-from gaugeflow.operators.history import BATCH_FILE_GLOB, RECENT_FILES
+from gaugeflow.operators.history import RECENT_FILES
 from gaugeflow.schema import TABLE_FIELDS
 from gaugeflow.session import build_session
-from gaugeflow.sources.files import FileFolder
 from gaugeflow.sources.tables import stream_parquet
 from gaugeflow.sources.topics import DEFAULT_TOPIC, open_topic
 from gaugeflow.streaming import figures, hygiene
-from gaugeflow.streaming.compaction import compact_files
 
 _LOCATIONS = {
     "readings": "labelled readings: CSV with a header, or Parquet if the path ends in .parquet",
@@ -42,6 +43,9 @@ _LOCATIONS = {
 }
 _TOPIC_HELP = "kafka://host:port/topic, or a folder that stands in for it (default: %(default)s)"
 
+_PRINTED_ROWS = 20
+_COMPACT_SECONDS = 60
+
 _FEED_TABLES = {
     "kpis": figures.running_kpis,
     "class-windows": figures.class_windows,
@@ -64,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gaugeflow").setLevel(logging.INFO)
     report = args.run(build_session(f"gaugeflow {args.job}"), args)
     if report is not None:
-        report.show(truncate=False)
+        _present(report, args.save)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -82,6 +86,16 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _present(report: DataFrame, path: str | None) -> None:
+    """Print a job's report, say how much of it that is, and write all of it to ``path``."""
+    if path:
+        report.write.parquet(path)
+        report = report.sparkSession.read.schema(report.schema).parquet(path)
+    report.show(_PRINTED_ROWS, truncate=False)
+    if (rows := report.count()) > _PRINTED_ROWS:
+        print(f"{rows} rows in all; " + (f"see {path}" if path else "--save writes them all"))
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, evaluate and save the classifier."""
     return train_model(spark, args.readings, args.model, _forest_settings(args), args.strict)
@@ -101,7 +115,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the monitoring page's tables from the newest prediction files."""
-    monitor = Monitor(spark, [args.history], args.output, args.files, finished_only=args.watch)
+    by_batch = args.watch or args.batches is not None
+    monitor = Monitor(spark, [args.history], args.output, args.batches or args.files, by_batch)
     for kpis in monitor.watch(lambda: args.watch, args.seconds):
         kpis.show(truncate=False)
 
@@ -129,9 +144,22 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold the history's files into a Parquet table partitioned by send day."""
-    texts = FileFolder(spark, args.history).stream_texts(BATCH_FILE_GLOB)
-    compact_files(texts, args.output, args.checkpoint).run(args.catch_up)
+    """Fold the history's finished batches into a Parquet table partitioned by send day."""
+    while True:
+        compact_history(spark, args.history, args.output, args.checkpoint)
+        if args.catch_up:
+            return
+        time.sleep(_COMPACT_SECONDS)
+
+
+def _diagnose(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score recorded CSV exports, and tell which fault each shows and from which line."""
+    return diagnose_exports(spark, args.exports, args.model, args.output)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load CSV exports into one table with inferred types, and list the files that were skipped."""
+    return load_exports(spark, args.exports, args.output)
 
 
 def _follow_feed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,24 +185,31 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return restore_history(spark.read.parquet(args.archive), args.history)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the named queries on a folder of tables."""
-    result = named_queries()[args.name](spark, args.tables)
-    return result.write.parquet(args.save) if args.save else result
+    return named_queries()[args.name](spark, args.tables)
 
 
 def _forest_settings(args: argparse.Namespace) -> ForestSettings:
-    return ForestSettings(trees=args.trees, max_depth=args.max_depth, seed=args.seed)
+    options = ("trees", "max_depth", "seed", "max_train_rows")
+    return ForestSettings(**{option: getattr(args, option) for option in options})
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugeflow", description="Find faults in oil wells.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
 
-    forest, topic, stream = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    forest, topic, stream, report = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    report.add_argument("--save", help="also write the whole report here, as Parquet")
     forest.add_argument("--trees", type=int, default=ForestSettings.trees)
     forest.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     forest.add_argument("--seed", type=int, default=ForestSettings.seed)
+    forest.add_argument(
+        "--max-train-rows",
+        type=int,
+        default=ForestSettings.max_train_rows,
+        help="grow the trees on a seeded sample of at most this many rows (default: %(default)s)",
+    )
     topic.add_argument("--topic", default=DEFAULT_TOPIC, help=_TOPIC_HELP)
     stream.add_argument("--catch-up", action="store_true", help="stop when no input is left")
     subscriber = argparse.ArgumentParser(add_help=False, parents=[topic, stream])
@@ -187,29 +222,31 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument(location, help=_LOCATIONS[location])
         return job
 
-    job = add("train", _train, "readings model", forest)
+    job = add("train", _train, "readings model", forest, report)
     job.add_argument("--strict", action="store_true", help="fail on a cell that is not a number")
-    job = add("publish", _publish, "exports", topic)
+    job = add("publish", _publish, "exports", topic, report)
     job.add_argument("--draws", type=int, help="send this many random readings, not each once")
     job.add_argument("--strict", action="store_true", help="send nothing if any file is refused")
     job = add("score", _score, "model history checkpoint", subscriber)
     job.add_argument("--quiet", action="store_true", help="do not print the micro-batches")
     job = add("monitor", _monitor, "history output")
     job.add_argument("--files", type=int, default=RECENT_FILES, help="how many files to read")
+    job.add_argument("--batches", type=int, help="read this many finished batches instead")
     job.add_argument("--watch", action="store_true", help="keep refreshing, on finished batches")
     job.add_argument("--seconds", type=float, default=REFRESH_SECONDS, help="refresh interval")
-    add("run-all", _run_all, "readings exports output", forest)
+    add("run-all", _run_all, "readings exports output", forest, report)
     add("promote", _promote, "model serving")
-    add("retrain", _retrain, "readings messages serving", forest)
-    add("backfill", _backfill, "messages model output")
+    add("retrain", _retrain, "readings messages serving", forest, report)
+    add("backfill", _backfill, "messages model output", report)
+    add("diagnose", _diagnose, "exports model output", report)
+    add("load", _load, "exports output", report)
     add("compact", _compact, "history output checkpoint", stream)
     job = add("follow-feed", _follow_feed, "model output checkpoint", subscriber)
     job.add_argument("--table", choices=_FEED_TABLES, required=True)
     job = add("follow-archive", _follow_archive, "archive output checkpoint", stream)
     job.add_argument("--table", choices=_ARCHIVE_TABLES, required=True)
-    add("merge", _merge, "archive history output")
-    add("restore", _restore, "archive history")
-    job = add("query", _query, "tables")
+    add("merge", _merge, "archive history output", report)
+    add("restore", _restore, "archive history", report)
+    job = add("query", _query, "tables", report)
     job.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    job.add_argument("--save", help="write the whole result here as Parquet instead of printing")
     return parser

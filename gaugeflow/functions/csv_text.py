@@ -16,6 +16,20 @@ _FIELD = rf",((?:{_QUOTED})?[^,]*+)"
 _INTEGER = r"^[+-]?\d++\z"
 _NUMBER = r"^ *+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity) *+\z"
 
+_ESCAPED = "escaped:"
+
+
+def on_one_line(text: Column) -> Column:
+    """``text``, percent-encoded behind a marker if it has a line break or begins like a marker."""
+    needs_escape = text.contains("\n") | text.contains("\r") | text.startswith(_ESCAPED)
+    return F.when(needs_escape, F.concat(F.lit(_ESCAPED), F.url_encode(text))).otherwise(text)
+
+
+def from_one_line(cell: Column) -> Column:
+    """The text that ``on_one_line`` was given."""
+    decoded = F.try_url_decode(F.substr(cell, F.lit(len(_ESCAPED) + 1)))
+    return F.coalesce(F.when(cell.startswith(_ESCAPED), decoded), cell)
+
 
 def split_lines(text: Column) -> Column:
     """The non-empty lines of ``text``, without their LF or CRLF."""

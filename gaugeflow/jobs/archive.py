@@ -1,13 +1,25 @@
 """Move predictions between the batch folders and the archive table, in either direction."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.operators import archive
+from gaugeflow.operators.prepare import cast_label
 from gaugeflow.schema import PREDICTION_FIELDS
 from gaugeflow.session import checkpointed
 from gaugeflow.sources.batch_folders import read_batches, write_batches
 from gaugeflow.sources.files import open_files
-from gaugeflow.sources.replacing import finish_replacing, replace_output
+from gaugeflow.sources.replacing import (
+    finish_replacing,
+    finish_replacing_folders,
+    replace_folders,
+    replace_output,
+)
+from gaugeflow.sources.storage import HadoopStorage
+from gaugeflow.sources.tables import arranged_by
+
+# A merged archive is partitioned by ranges of 2**10 batch ids.
+_RANGE, _RANGE_BITS = "batch_range", 10
 
 
 def merge_history(
@@ -15,24 +27,51 @@ def merge_history(
 ) -> DataFrame:
     """Upsert the history's finished batches into the archive; report the result batch by batch.
 
-    The merged table goes to ``output``, which may be ``archive_path`` itself. Whole batches are
-    replaced, so merging again, also after a stop, changes nothing.
+    The merged table goes to ``output``, partitioned by ranges of batch ids. If that is the archive
+    itself and it is laid out so already, only the ranges with a changed batch are written. Whole
+    batches are replaced, so merging again, also after a stop, changes nothing.
     """
     finish_replacing(spark, output)
+    finish_replacing_folders(spark, output, f"{_RANGE}=")
     log, files = spark.read.parquet(archive_path), open_files(spark, history_path)
     # Markers are noted before any file is read, so a batch that finishes meanwhile is left whole.
-    listing = checkpointed(files.listing().select("file_path"))
+    listing = checkpointed(files.listing().select("file_path", "modified_at"))
     incoming = checkpointed(archive.incoming_batches(listing, files.lines()))
-    sizes_before = checkpointed(archive.batch_sizes(log))
-    merged = archive.upsert_batches(log, incoming)
-    replace_output(spark, output, merged.write.parquet)
-    stored = spark.read.schema(merged.schema).parquet(output)
-    return archive.upsert_report(sizes_before, incoming, stored)
+    report = checkpointed(archive.upsert_report(log, incoming))
+    incoming = cast_label(incoming, "classe_real", "classe_real")
+
+    locations = {HadoopStorage(spark, path).qualified(path) for path in (archive_path, output)}
+    if len(locations) == 1 and _RANGE in log.columns:
+        _replace_changed_ranges(log, incoming, output)
+    else:
+        merged = _by_range(archive.upsert_batches(log, incoming))
+        # Without rows there would be no partition, and so no file to hold the columns.
+        writer = merged.drop(_RANGE).write if report.isEmpty() else merged.write.partitionBy(_RANGE)
+        replace_output(spark, output, writer.parquet)
+    return report
 
 
 def restore_history(log: DataFrame, history_path: str) -> DataFrame:
     """Write the last write of each batch in ``log`` to its folder; read the folders back."""
-    surviving = archive.latest_writes(log).select(*archive.ARCHIVE_COLUMNS, "log_id")
+    surviving = archive.latest_writes(log).select(*archive.BATCH_COLUMNS, "log_id")
     write_batches(surviving, history_path)
     stored = read_batches(log.sparkSession, history_path, f"{PREDICTION_FIELDS}, log_id bigint")
-    return stored.select("batch_id", "log_id", *archive.ARCHIVE_COLUMNS[1:])
+    return stored.select("batch_id", "log_id", *archive.BATCH_COLUMNS[1:])
+
+
+def _replace_changed_ranges(log: DataFrame, incoming: DataFrame, path: str) -> None:
+    batch_range = F.shiftright("batch_id", _RANGE_BITS)
+
+    def ranges_of(batches: DataFrame) -> list[int]:
+        return [number for (number,) in batches.select(batch_range).distinct().collect()]
+
+    stored = log.where(F.col(_RANGE).isin(ranges_of(incoming)))
+    if changed := ranges_of(archive.changed_batches(stored, incoming)):
+        sides = log.where(F.col(_RANGE).isin(changed)), incoming.where(batch_range.isin(changed))
+        merged = _by_range(archive.upsert_batches(*sides))
+        replace_folders(merged, path, _RANGE, f"{_RANGE}=", "parquet")
+
+
+def _by_range(rows: DataFrame) -> DataFrame:
+    ranged = rows.withColumn(_RANGE, F.shiftright("batch_id", _RANGE_BITS))
+    return arranged_by(ranged, _RANGE, ["log_id"])

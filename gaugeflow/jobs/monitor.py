@@ -1,4 +1,4 @@
-"""Build the monitoring page's tables from the newest prediction files."""
+"""Build the monitoring page's tables from the newest prediction files or batches."""
 
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -6,55 +6,102 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import csv_files, history, metrics, monitor
+from gaugeflow.operators import history, page
+from gaugeflow.operators.monitor import typed_predictions
 from gaugeflow.operators.prepare import union_batches
-from gaugeflow.schema import HISTORY_HEADER, SENSORS
 from gaugeflow.session import cached, side_by_side
-from gaugeflow.sources.files import open_files
-from gaugeflow.sources.versions import Versions
+from gaugeflow.sources.files import FileFolder, FileSet, FileTable, open_files
+from gaugeflow.sources.tables import is_parquet
+from gaugeflow.sources.versions import KeyedTable, Versions
+from gaugeflow.streaming.sinks import StreamJob
 
 REFRESH_SECONDS = 3.0
 
-# What each column of a prediction file is called once typed.
-_TYPED_NAME = dict(zip(HISTORY_HEADER, ("sent_at", *SENSORS, "predicted", "actual")))
 
+class Page:
+    """The tables of ``operators.page`` under ``output/refresh_<n>``, one folder per refresh.
 
-class Monitor:
-    """Writes the tables of the monitoring page to ``output/refresh_<n>``, one folder per refresh.
-
-    The tables are ``kpis``, ``class_counts``, ``confusion``, ``recent_rows`` and ``series``. A page
-    reads the newest folder that has a ``_SUCCESS`` marker, and so never mixes two refreshes.
+    A reader takes the newest folder that has a ``_SUCCESS`` marker, and so never mixes two.
     """
 
+    def __init__(self, spark: SparkSession, output: str):
+        self._spark, self._refreshes = spark, Versions(spark, output, "refresh")
+
+    def show_files(self, histories: Sequence[FileSet], count: int) -> None:
+        """Refresh from the ``count`` newest prediction files. No other file is opened."""
+        listing = union_batches(
+            files.listing().withColumn("set_no", F.lit(set_no))
+            for set_no, files in enumerate(histories)
+        )
+        chosen = [{} for _ in histories]
+        for row in history.recent_files(listing, count).collect():
+            chosen[row.set_no][row.file_path] = row.size_bytes
+        self._write(union_batches(files.lines(own) for files, own in zip(histories, chosen)))
+
+    def show_batches(self, histories: Sequence[FileSet], count: int) -> None:
+        """Refresh from the ``count`` newest finished batches, each with all its files.
+
+        ``histories`` are in order of age: every batch of a later one is newer.
+        """
+        batch_ids, lines = [], []
+        for files in reversed(histories):
+            batches = files.newest_batches(count - len(batch_ids))
+            batch_ids += [batch.batch_id for batch in batches]
+            lines.append(files.lines({k: v for batch in batches for k, v in batch.files.items()}))
+        self._write(union_batches(lines), batch_ids)
+
+    def is_blank(self) -> bool:
+        """Whether no refresh has finished yet."""
+        return self._refreshes.newest(default=0) == 0
+
+    def table(self, name: str) -> DataFrame:
+        """One table of the newest refresh."""
+        folder = self._refreshes.path(self._refreshes.newest(default=0))
+        return self._spark.read.parquet(f"{folder}/{name}")
+
+    def _write(self, lines: DataFrame, batch_ids: Sequence[int] | None = None) -> None:
+        number = self._refreshes.newest(default=0) + 1
+        folder = self._refreshes.begin(number)
+        with cached(lines), cached(typed_predictions(history.read_history(lines))) as predictions:
+            tables = page.page_tables(lines, predictions, batch_ids)
+            side_by_side(
+                self._spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables
+            )
+        self._refreshes.finish(number)
+        self._refreshes.remove_own_below(number - 1)
+
+
+class Monitor:
+    """Keeps a ``Page`` at ``output`` up to date from ``histories``, which need not exist yet."""
+
     def __init__(
         self,
         spark: SparkSession,
         histories: Sequence[str],
         output: str,
-        file_count: int = history.RECENT_FILES,
+        count: int = history.RECENT_FILES,
         finished_only: bool = False,
     ):
-        """Watch the newest ``file_count`` files across ``histories``, which need not exist yet.
+        """Watch the ``count`` newest files or, with ``finished_only``, finished batches.
 
-        Set ``finished_only`` while a stream is writing, so that half a batch is never counted.
+        Choose batches while a stream is writing: half a batch is then never counted, and a refresh
+        opens only the newest folders, however long the history is.
         """
-        self._spark, self._histories = spark, histories
-        self._file_count, self._finished_only = file_count, finished_only
-        self._refreshes = Versions(spark, output, "refresh")
+        self.page = Page(spark, output)
+        self._spark = spark
+        self._folders = {location: FileFolder(spark, location) for location in histories}
+        self._show = self.page.show_batches if finished_only else self.page.show_files
+        self._count = count
 
     def refresh(self) -> DataFrame:
         """Write all tables once and return the one-row ``kpis``."""
-        number = max(self._refreshes.finished(), default=0) + 1
-        folder = self._refreshes.begin(number)
-        file_count, lines = self._newest_files()
-        with cached(lines), cached(monitor.typed_predictions(history.read_history(lines))) as rows:
-            tables = _page_tables(rows, file_count, _readable_headers(lines))
-            side_by_side(
-                self._spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables
-            )
-        self._refreshes.finish(number)
-        self._refreshes.remove_own_below(number - 1)
-        return self._spark.read.schema(tables["kpis"].schema).parquet(f"{folder}/kpis")
+        # A folder remembers where its newest batches were; a table is opened anew to see them.
+        histories = [
+            open_files(self._spark, location) if is_parquet(location) else folder
+            for location, folder in self._folders.items()
+        ]
+        self._show(histories, self._count)
+        return self.page.table("kpis")
 
     def watch(
         self, keep_going: Callable[[], bool], seconds: float = REFRESH_SECONDS
@@ -67,19 +114,6 @@ class Monitor:
                 time.sleep(0.05)
         yield self.refresh()
 
-    def _newest_files(self) -> tuple[int, DataFrame]:
-        """How many files are monitored, and their lines. No other file is opened."""
-        file_sets = [open_files(self._spark, location) for location in self._histories]
-        listing = union_batches(
-            files.listing(self._finished_only).withColumn("set_no", F.lit(set_no))
-            for set_no, files in enumerate(file_sets)
-        )
-        newest = history.recent_files(listing.drop("size_bytes"), self._file_count).collect()
-        return len(newest), union_batches(
-            files.lines([row.file_path for row in newest if row.set_no == set_no])
-            for set_no, files in enumerate(file_sets)
-        )
-
 
 def monitor_history(
     spark: SparkSession, history_path: str, output: str, file_count: int = history.RECENT_FILES
@@ -88,25 +122,35 @@ def monitor_history(
     return Monitor(spark, [history_path], output, file_count).refresh()
 
 
-def _readable_headers(lines: DataFrame) -> list[list[str]]:
-    first_lines = lines.where(csv_files.is_readable() & ~csv_files.is_data_line())
-    return [row.header for row in first_lines.select("header").collect()]
-
-
-def _page_tables(
-    predictions: DataFrame, file_count: int, headers: list[list[str]]
-) -> dict[str, DataFrame]:
-    present = {name for header in headers for name in header}
-    absent = [typed for name, typed in _TYPED_NAME.items() if name not in present]
-    kpis = monitor.kpi_summary(predictions, history.LINE_ORDER).select(
-        F.lit(len(headers)).cast("bigint").alias("files_read"),
-        F.lit(file_count - len(headers)).cast("bigint").alias("files_skipped"),
-        "*",
-    )
-    return {
-        "kpis": kpis.drop("labelled"),
-        "class_counts": metrics.class_distribution(predictions),
-        "confusion": metrics.confusion_intensity(predictions),
-        "recent_rows": monitor.recent_rows(predictions, history.LINE_ORDER).drop(*absent),
-        "series": monitor.recent_series(predictions, history.LINE_ORDER),
-    }
+def recent_panels(
+    spark: SparkSession, history_path: str, output: str, file_count: int = history.RECENT_FILES
+) -> DataFrame:
+    """Refresh as ``monitor_history`` does, and return the page's four panels as one table."""
+    monitor = Monitor(spark, [history_path], output, file_count)
+    monitor.refresh()
+    return page.stacked_panels(monitor.page.table)
+
+
+def follow_batches(
+    files: DataFrame, output: str, checkpoint: str, count: int = history.RECENT_FILES
+) -> StreamJob:
+    """Keep a page over the newest finished batches of a stream of files, arriving in any order.
+
+    The files have ``file_path``, ``modified_at`` and ``file_text``. Those that can still be among
+    the newest batches are held in ``output/window``, and all others are forgotten.
+    """
+    spark = files.sparkSession
+    shown = Page(spark, output)
+    window = KeyedTable(spark, f"{output}/window", ["file_path"], files.schema)
+
+    def publish(arrivals: DataFrame, number: int) -> None:
+        known = window.read(before=number).unionByName(arrivals)
+        window.replace(history.current_files(known, count), number)
+        shown.show_batches([FileTable(window.read())], count)
+
+    def kpis() -> DataFrame:
+        if shown.is_blank():
+            shown.show_batches([FileTable(window.read())], count)
+        return shown.table("kpis")
+
+    return StreamJob(spark, files.writeStream.foreachBatch(publish), checkpoint, kpis)

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.operators import replay
 from gaugeflow.operators.messages import encode_messages, stamp_send_time
 from gaugeflow.operators.sampling import sample_readings
+from gaugeflow.session import checkpointed
 from gaugeflow.sources.files import read_lines
 from gaugeflow.sources.topics import open_topic
 
 log = logging.getLogger(__name__)
 
-_REFUSALS_LOGGED = 20
-
 
 def publish_exports(
     spark: SparkSession,
@@ -29,8 +28,8 @@ def publish_exports(
     With ``strict``, one refused file raises ``ValueError`` before anything is sent.
     """
     lines = read_lines(spark, source)
-    refused = replay.refused_exports(lines)
-    for path, status, first_missing in refused.orderBy("file_path").head(_REFUSALS_LOGGED):
+    refused = checkpointed(replay.refused_exports(lines))
+    for path, status, first_missing in refused.orderBy("file_path").toLocalIterator():
         problem = f"it lacks the column {first_missing}" if first_missing else f"it is {status}"
         if strict:
             raise ValueError(f"Cannot publish {path}: {problem}")

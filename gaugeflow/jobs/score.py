@@ -8,7 +8,7 @@ from gaugeflow.operators.feed import arrival_day
 from gaugeflow.operators.messages import scorable_readings
 from gaugeflow.schema import MESSAGE_KEY
 from gaugeflow.sources.replacing import replace_folders
-from gaugeflow.sources.tables import arranged_by_day
+from gaugeflow.sources.tables import arranged_by
 from gaugeflow.sources.topics import Starting, open_topic
 from gaugeflow.streaming.scoring import score_stream, write_history
 from gaugeflow.streaming.sinks import StreamJob
@@ -42,6 +42,6 @@ def backfill_scores(messages: DataFrame, model_path: str, output: str) -> DataFr
     scores = with_scores(scorable_readings(messages), load_model(spark, model_path)).select(
         *MESSAGE_KEY, arrival_day(), "predicted", "confidence", "fault_probability"
     )
-    by_day = arranged_by_day(scores, "arrival_day", MESSAGE_KEY)
+    by_day = arranged_by(scores, "arrival_day", MESSAGE_KEY)
     replace_folders(by_day, output, "arrival_day", "arrival_day=", "parquet")
     return spark.read.schema(scores.schema).parquet(output).select(scores.columns)

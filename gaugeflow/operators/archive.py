@@ -1,15 +1,17 @@
 """Keeping the prediction archive, a typed table of earlier micro-batches, in order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.csv_text import from_one_line
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.operators import history
 from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.ordering import with_trailing
+from gaugeflow.operators.prepare import union_batches
 from gaugeflow.schema import SENSORS
 
-ARCHIVE_COLUMNS = ("batch_id", "timestamp_envio", *SENSORS, "prediction", "classe_real")
+BATCH_COLUMNS = ("batch_id", "timestamp_envio", *SENSORS, "prediction", "classe_real")
 
 
 def latest_writes(log: DataFrame) -> DataFrame:
@@ -54,47 +56,66 @@ def missing_batches(log: DataFrame) -> DataFrame:
 
 
 def incoming_batches(listing: DataFrame, lines: DataFrame) -> DataFrame:
-    """The readable rows of all finished, properly named batch folders, in the archive's columns."""
-    folders = history.finished_folders(listing)
-    folders = folders.withColumn("batch_id", history.batch_id_of(F.col("folder"))).dropna()
+    """The readable rows of all finished, properly named batch folders, in the archive's columns.
+
+    ``written_at`` is when the batch was finished. ``log_id`` is negative, so that it meets none
+    that the archive has counted up to, and follows from the file, that time and the line.
+    """
+    markers = listing.where(history.is_marker()).withColumn("folder", history.folder_of_file())
+    folders = (
+        markers.withColumn("batch_id", history.batch_id_of(F.col("folder")))
+        .where(F.col("batch_id").isNotNull())
+        .withColumn("written_at", F.max("modified_at").over(Window.partitionBy("batch_id")))
+        .select("folder", "batch_id", "written_at")
+    )
+    first_id = F.shiftrightunsigned(F.xxhash64("file_path", "written_at"), 2) + F.lit(-(2**63))
     rows = history.read_history(lines).withColumn("folder", history.folder_of_file())
-    return lookup_join(rows, folders, ["folder"]).select(*ARCHIVE_COLUMNS)
+    return (
+        lookup_join(rows, folders, ["folder"])
+        .withColumn("timestamp_envio", from_one_line(F.col("timestamp_envio")))
+        .select((first_id + F.col("line_no")).alias("log_id"), "written_at", *BATCH_COLUMNS)
+    )
 
 
-def upsert_batches(archive: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The archive with each incoming batch in place of all its rows of the same ``batch_id``."""
-    incoming_ids = incoming.select("batch_id").distinct()
-    kept = lookup_join(archive.select(*ARCHIVE_COLUMNS), incoming_ids, ["batch_id"], "left_anti")
-    return kept.unionByName(incoming)
+def changed_batches(archive: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ``batch_id`` of each incoming batch whose rows differ from those in the archive."""
+
+    def digests(rows: DataFrame) -> DataFrame:
+        row_hash = F.xxhash64(F.to_json(F.struct(*incoming.columns))).cast("decimal(20,0)")
+        return rows.groupBy("batch_id").agg(F.sum(row_hash).alias("digest"))
+
+    return digests(incoming).subtract(digests(archive)).select("batch_id")
 
 
-def upsert_report(before: DataFrame, incoming: DataFrame, merged: DataFrame) -> DataFrame:
-    """Per batch of ``merged``: what the upsert did to it, its size then and now, and its hits.
+def upsert_batches(archive: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The archive with each incoming batch in place of all its rows of the same ``batch_id``.
 
-    ``before`` holds the ``batch_sizes`` of the archive as it was.
+    Every column of the archive stays; one that ``incoming`` lacks is null in its rows.
     """
+    incoming_ids = incoming.select("batch_id").distinct()
+    kept = lookup_join(archive, incoming_ids, ["batch_id"], "left_anti")
+    return union_batches([kept.to(archive.schema), incoming])
+
+
+def upsert_report(archive: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per batch after the upsert: what became of it, its size before and after, and its hits."""
     is_correct = _whole_part("prediction") == _whole_part("classe_real")
-    now = merged.groupBy("batch_id").agg(
-        F.count("*").alias("events"), F.count_if(is_correct).alias("correct")
-    )
-    arrived = incoming.select("batch_id").distinct().withColumn("arrived", F.lit(True))
-    outcome = (
-        F.when(F.col("arrived").isNull(), "kept")
-        .when(F.col("events_before").isNull(), "inserted")
-        .otherwise("replaced")
-    )
+    figures = F.struct(F.count("*").alias("events"), F.count_if(is_correct).alias("correct"))
+    old, new = F.col("old"), F.col("new")
+    outcome = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("replaced")
     return (
-        now.join(before.withColumnRenamed("events", "events_before"), "batch_id", "left")
-        .join(arrived, "batch_id", "left")
-        .select("batch_id", outcome.alias("outcome"), "events_before", "events", "correct")
-        .fillna(0, ["events_before"])
+        archive.groupBy("batch_id")
+        .agg(figures.alias("old"))
+        .join(incoming.groupBy("batch_id").agg(figures.alias("new")), "batch_id", "full")
+        .withColumn("now", F.coalesce(new, old))
+        .select(
+            "batch_id",
+            outcome.alias("outcome"),
+            F.coalesce(old["events"], F.lit(0)).alias("events_before"),
+            "now.*",
+        )
     )
 
 
-def batch_sizes(archive: DataFrame) -> DataFrame:
-    """``events`` per ``batch_id``."""
-    return archive.groupBy("batch_id").agg(F.count("*").alias("events"))
-
-
 def _whole_part(column: str) -> Column:
     return F.when(is_finite(column), F.col(column) - F.col(column) % 1)

@@ -4,8 +4,9 @@ A *lines* table has one row per non-empty line:
 
 - ``file_path``, ``line_no`` and ``line``. The header is line 0 and data lines count from 1.
 - ``header``, the file's column names, and ``ragged``, whether any line has more fields than that.
+- ``damaged``, whether the file could not be read to its end.
 
-A file with no header still has its line 0, where ``line`` and ``header`` are null.
+A file that has no header or is damaged has only line 0, where ``line`` and ``header`` are null.
 """
 
 from collections.abc import Sequence
@@ -20,19 +21,24 @@ from gaugeflow.operators.joins import lookup_join
 from gaugeflow.schema import SENSOR_OF_TAG
 from gaugeflow.session import checkpointed
 
-_LINE_COLUMNS = ("file_path", "line_no", "line", "header", "ragged")
+_LINE_COLUMNS = ("file_path", "line_no", "line", "header", "ragged", "damaged")
 _LONG_FILE_BYTES = 2**18
 _LINES_PER_PIECE = 1000
 
 # A row that describes a split carries a path and a header, so fewer of them fit in a broadcast.
 _BROADCAST_SPLITS = 100_000
 
+# The bytes of a file that its lines and their ends may leave unexplained: the last line can lack
+# its end, and a scan drops a byte order mark.
+_UNSEEN_BYTES = (0, -1, 3, 2)
+
 
 def split_files(texts: DataFrame) -> DataFrame:
     """The lines table of whole files given as ``file_path`` and ``file_text``.
 
-    Most files are parsed where they are read. Only long ones are shuffled, in pieces, so that no
-    task parses one alone; a second scan to pick them out costs far less than shuffling everything.
+    A file is cut into lines, and checked for raggedness, where it is read. Long ones are then
+    shuffled in pieces, so that several tasks share the work on their cells; a second scan to pick
+    them out costs far less than shuffling everything. A null text is a damaged file.
     """
     is_long = F.octet_length("file_text") > _LONG_FILE_BYTES
     piece = F.floor(F.col("line_no") / _LINES_PER_PIECE)
@@ -41,23 +47,28 @@ def split_files(texts: DataFrame) -> DataFrame:
 
 
 def join_splits(scanned: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines table of files of any size, scanned as ``file_path``, ``split_start``, ``text``.
+    """The lines table of files of any size, from a scan that stops quietly where it cannot read.
+
+    ``scanned`` has ``file_path``, ``file_bytes``, ``split_start`` and ``text``. ``files`` has every
+    ``file_path`` with its ``size_bytes``, since an empty or vanished file leaves no trace in a
+    scan. A file whose lines do not add up to its size is damaged, and none of its lines is kept.
 
     One pass describes each split, and a second numbers its lines from where the earlier splits end.
     Spark sizes splits by the executors that are up, so both passes read one checkpointed scan.
-    ``files`` names every ``file_path``, since a file without lines leaves no trace in a scan.
     """
-    rows = checkpointed(
+    scanned = checkpointed(scanned)
+    unseen = F.max("file_bytes") - F.sum(F.octet_length("text") + 1)
+    read = scanned.groupBy("file_path").agg(unseen.isin(*_UNSEEN_BYTES).alias("is_whole"))
+    rows = (
         scanned.withColumn("line", F.regexp_replace("text", r"\r\z", ""))
         .where(F.col("line") != "")
         .withColumn("row_id", F.monotonically_increasing_id())
-        .drop("text")
     )
     in_order = Window.partitionBy("file_path").orderBy("split_start")
     header = split_fields(F.first("first_line").over(in_order))
     widest = F.max("width").over(Window.partitionBy("file_path"))
     lines_before = F.sum("lines").over(in_order) - F.col("lines")
-    splits = checkpointed(
+    splits = (
         rows.groupBy("file_path", "split_start")
         .agg(
             F.count("*").alias("lines"),
@@ -73,14 +84,21 @@ def join_splits(scanned: DataFrame, files: DataFrame) -> DataFrame:
             (lines_before - F.col("first_row_id")).alias("shift"),
         )
     )
-    numbered = lookup_join(rows, splits, ["file_path", "split_start"], "inner", _BROADCAST_SPLITS)
+    described = checkpointed(
+        files.join(read, "file_path", "left")
+        .select("file_path", (~F.coalesce("is_whole", F.col("size_bytes") == 0)).alias("damaged"))
+        .join(splits, "file_path", "left")
+    )
+    has_lines, split = ~F.col("damaged") & F.col("header").isNotNull(), ["file_path", "split_start"]
+    numbered = lookup_join(rows, described.where(has_lines), split, "inner", _BROADCAST_SPLITS)
     numbered = numbered.withColumn("line_no", F.col("row_id") + F.col("shift"))
-    blank = files.join(splits, "file_path", "left_anti").withColumn("file_text", F.lit(""))
-    return numbered.select(*_LINE_COLUMNS).union(_explode_lines(blank))
+    no_text = F.when(~F.col("damaged"), "").alias("file_text")
+    others = described.where(~has_lines).select("file_path", no_text).distinct()
+    return numbered.select(*_LINE_COLUMNS).union(_explode_lines(others))
 
 
 def is_readable() -> Column:
-    """Whether the file is neither empty nor ragged."""
+    """Whether the file is neither damaged, empty nor ragged."""
     return F.col("header").isNotNull() & ~F.col("ragged")
 
 
@@ -115,15 +133,25 @@ def with_cells(lines: DataFrame, numbers: Sequence[str], texts: Sequence[str] =
 
 
 def describe_files(lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per file: ``header``, ``ragged``, ``data_lines`` and any further ``aggregates``."""
-    return lines.groupBy("file_path", "header", "ragged").agg(
+    """One row per file: its own columns, ``data_lines`` and any further ``aggregates``."""
+    return lines.groupBy("file_path", "header", "ragged", "damaged").agg(
         F.max("line_no").alias("data_lines"), *aggregates
     )
 
 
 def unreadable_reason() -> Column:
-    """``empty`` or ``ragged``, or null for a readable file."""
-    return F.when(F.col("header").isNull(), "empty").when(F.col("ragged"), "ragged")
+    """``damaged``, ``empty`` or ``ragged``, or null for a readable file."""
+    return (
+        F.when(F.col("damaged"), "damaged")
+        .when(F.col("header").isNull(), "empty")
+        .when(F.col("ragged"), "ragged")
+    )
+
+
+def unreadable_files(lines: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file that readers skip, with the ``reason``."""
+    first_lines = lines.where(~is_data_line() & ~is_readable())
+    return first_lines.select("file_path", unreadable_reason().alias("reason"))
 
 
 def first_missing(required: tuple[str, ...]) -> Column:
@@ -142,10 +170,11 @@ def _line_projections() -> list[list[Column | str]]:
     """From a file's text to its lines, one ``select`` at a time."""
     ragged = F.exists("lines", lambda line: F.size(split_fields(line)) > F.size("header"))
     line_no = F.coalesce("line_no", F.lit(0)).cast("bigint").alias("line_no")
+    damaged = F.col("lines").isNull().alias("damaged")
     return [
         ["file_path", split_lines(F.col("file_text")).alias("lines")],
         ["*", split_fields(F.get("lines", 0)).alias("header")],
-        ["file_path", expand_once(F.struct("lines", "header", ragged.alias("ragged")))],
+        ["file_path", expand_once(F.struct("lines", "header", ragged.alias("ragged"), damaged))],
         ["*", F.posexplode_outer("lines").alias("line_no", "line")],
-        ["file_path", line_no, "line", "header", "ragged"],
+        ["file_path", line_no, "line", "header", "ragged", "damaged"],
     ]

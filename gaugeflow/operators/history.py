@@ -13,7 +13,10 @@ from gaugeflow.operators.ordering import with_position
 from gaugeflow.schema import HISTORY_HEADER, SENSORS
 
 RECENT_FILES = 50
-BATCH_FILE_GLOB = "batch_*/part-*.csv"
+
+# The whole name of a batch's folder, and the whole path of a prediction file.
+BATCH_FOLDER = "batch_([0-9]{1,18})"
+BATCH_FILE = r"(?s)(?!.*_temporary)batch_[^/]*/part-[^/]*\.csv"
 
 # Breaks ties between lines with equal send times.
 LINE_ORDER = ("file_path", "line_no")
@@ -21,8 +24,7 @@ LINE_ORDER = ("file_path", "line_no")
 
 def is_batch_file() -> Column:
     """Whether ``file_path`` is a prediction file and not a leftover of an unfinished write."""
-    path = F.col("file_path")
-    return path.rlike(r"^batch_[^/]*/part-[^/]*\.csv\z") & ~path.contains("_temporary")
+    return F.col("file_path").rlike(rf"^{BATCH_FILE}\z")
 
 
 def folder_of_file() -> Column:
@@ -32,13 +34,17 @@ def folder_of_file() -> Column:
 
 def batch_id_of(folder: Column) -> Column:
     """The id in a folder name like ``batch_12``; null for any other name, like that of a copy."""
-    return F.nullif(F.regexp_extract(folder, r"^batch_(\d{1,18})\z", 1), F.lit("")).cast("bigint")
+    return F.nullif(F.regexp_extract(folder, rf"^{BATCH_FOLDER}\z", 1), F.lit("")).cast("bigint")
+
+
+def is_marker() -> Column:
+    """Whether ``file_path`` is the ``_SUCCESS`` marker of a top-level folder."""
+    return F.col("file_path").rlike(r"^[^/]*/_SUCCESS\z")
 
 
 def finished_folders(listing: DataFrame) -> DataFrame:
     """Each ``folder`` that directly holds a ``_SUCCESS`` marker."""
-    markers = listing.where(F.col("file_path").rlike(r"^[^/]*/_SUCCESS\z"))
-    return markers.select(folder_of_file().alias("folder"))
+    return listing.where(is_marker()).select(folder_of_file().alias("folder"))
 
 
 def finished_files(listing: DataFrame) -> DataFrame:
@@ -79,6 +85,29 @@ def recent_batches(listing: DataFrame, count: int = RECENT_FILES) -> DataFrame:
     )
 
 
+def current_files(files: DataFrame, count: int = RECENT_FILES) -> DataFrame:
+    """The rows of a table of files that belong, or may come to belong, to the newest batches.
+
+    A batch that was written again has two markers. Whatever is no newer than the earlier one is
+    dropped, and so are all but the newest version of a file.
+    """
+    folder, stamp = folder_of_file().alias("folder"), F.col("modified_at")
+    listing = files.withColumn("size_bytes", F.octet_length("file_text"))
+    newest = recent_batches(listing, count).collect()
+    lowest_id = newest[-1].batch_id if newest and len(newest) == count else 0
+    files = files.where((batch_id_of(folder) >= lowest_id) & (is_batch_file() | is_marker()))
+
+    earlier_write = F.get(F.sort_array(F.collect_set(stamp), asc=False), 1).alias("superseded_at")
+    rewritten = files.where(is_marker()).groupBy(folder).agg(earlier_write).dropna()
+    return (
+        lookup_join(files.select("*", folder), rewritten, ["folder"], "left")
+        .where(F.coalesce(stamp > F.col("superseded_at"), F.lit(True)))
+        .groupBy("file_path")
+        .agg(F.max(F.struct(stamp, "file_text")).alias("newest"))
+        .select("file_path", "newest.*")
+    )
+
+
 def recent_batch_sizes(
     listing: DataFrame, lines: DataFrame, count: int = RECENT_FILES
 ) -> DataFrame:

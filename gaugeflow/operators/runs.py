@@ -46,6 +46,42 @@ def find_runs(
     return runs.where(is_kept).select(*dict.fromkeys([*series, value]), *folds)
 
 
+def extend_runs(
+    runs: DataFrame, spans: DataFrame, series: str, max_gap: timedelta, sums: Sequence[str]
+) -> DataFrame:
+    """The rows of ``runs``, keyed by ``series`` and ``started_at``, that new ``spans`` change.
+
+    Spans may overlap the runs and add their ``sums`` to them. A run that is absorbed by an earlier
+    start comes back with sums of 0. Runs outside the spans' time are not looked at. A series is
+    stitched in one task, so ``spans`` should be aggregated to stretches of the calendar.
+    """
+    start, end = F.col("started_at"), F.col("ended_at")
+    nearby = runs.where(
+        (end >= spans.agg(F.min(start) - max_gap).scalar())
+        & (start <= spans.agg(F.max(end) + max_gap).scalar())
+    )
+    pieces = nearby.withColumn("_old", start).unionByName(spans, allowMissingColumns=True)
+
+    in_order = Window.partitionBy(series).orderBy(start)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (
+        pieces.withColumn("_opens", F.when(start <= reached + max_gap, 0).otherwise(1))
+        .withColumn("_run", F.sum("_opens").over(in_order))
+        .groupBy(series, "_run")
+        .agg(
+            F.min(start).alias("_start"),
+            F.max(end).alias("ended_at"),
+            *(F.sum(name).alias(name) for name in sums),
+            F.collect_list("_old").alias("_old"),
+            F.bool_or(F.col("_old").isNull()).alias("_changed"),
+        )
+        .where("_changed")
+        .withColumn("started_at", F.explode(F.array_union("_old", F.array("_start"))))
+    )
+    own = (F.when(start == F.col("_start"), F.col(name)).otherwise(0).alias(name) for name in sums)
+    return merged.select(series, start, end, *own)
+
+
 def repeated_values(rows: DataFrame, series: str, moment: str, columns: Sequence[str]) -> DataFrame:
     """Spans for ``find_runs`` on each of several ``columns``, as ``column_name`` and ``value``.
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.jobs.exports import diagnose_exports, load_exports
 from gaugeflow.jobs.publish import publish_exports
 from gaugeflow.operators import replay
 from gaugeflow.operators.csv_files import split_files
 from gaugeflow.operators.messages import parse_messages
+from gaugeflow.operators.typed_exports import table_cells
 from gaugeflow.plans import shared_sql as sql
 from gaugeflow.schema import EXPORT_HEADER, SENSORS
 from gaugeflow.session import new_run_folder
@@ -66,6 +68,19 @@ FROM names LEFT JOIN judged USING (column_name)
 """
 
 
+def load_typed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all readable exports as one table with inferred types; return its filled cells."""
+    table = f"{new_run_folder(spark, 'load')}/table"
+    load_exports(spark, table_path(data_dir, "replay_files"), table)
+    return table_cells(spark.read.parquet(table))
+
+
+def diagnose_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each recorded export, which fault the deployed model sees in it and from which line."""
+    scored = f"{new_run_folder(spark, 'diagnose')}/scored"
+    return diagnose_exports(spark, table_path(data_dir, "replay_files"), data_dir, scored)
+
+
 def publish_replay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every reading of the sound exports to a folder topic; return what it then holds."""
     text = F.col("payload").cast("string")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.jobs.archive import merge_history, restore_history
-from gaugeflow.jobs.monitor import monitor_history
+from gaugeflow.jobs.monitor import follow_batches, monitor_history, recent_panels
 from gaugeflow.operators import history
 from gaugeflow.operators.monitor import typed_predictions
 from gaugeflow.plans import shared_sql as sql
@@ -111,6 +111,19 @@ FROM recent
 """
 
 
+def monitor_recent_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page's class counts, heatmap, latest rows and sensor series over the 50 newest files."""
+    output = new_run_folder(spark, "monitor")
+    return recent_panels(spark, table_path(data_dir, "history_files"), output)
+
+
+def monitor_finished_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page's headline figures over the 50 newest finished batches, kept up as files arrive."""
+    folder, files = new_run_folder(spark, "monitor"), stream_table(spark, data_dir, "history_files")
+    job = follow_batches(files, f"{folder}/page", f"{folder}/checkpoint")
+    return job.catch_up().drop("accuracy_text")
+
+
 def write_prediction_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive out as batch folders, the last write of each winning; read them back."""
     log = read_table(spark, data_dir, "prediction_log")

@@ -1,10 +1,17 @@
-"""The prediction history on disk: one ``batch_<id>`` folder of CSV files per micro-batch."""
+"""The prediction history on disk: one ``batch_<id>`` folder of CSV files per micro-batch.
+
+Every prediction takes exactly one line. A sender's clock text may hold line breaks, so it is
+escaped on writing and restored on reading.
+"""
+
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from gaugeflow.functions.csv_text import from_one_line, on_one_line
 from gaugeflow.schema import SENSOR_OF_TAG, TAG_OF_SENSOR
 from gaugeflow.session import cluster_width, report_table
 from gaugeflow.sources.replacing import replace_folders
@@ -21,17 +28,14 @@ _WRITE_OPTIONS = {
     "maxRecordsPerFile": 1_000_000,
 }
 
-# A sender's clock text may hold a line break. Reading that back takes a whole file per task,
-# which is why the writer caps the rows of a file.
-_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
+_READ_OPTIONS = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
 def write_batch(predictions: DataFrame, batch_id: int, root: str) -> None:
     """Write one micro-batch to its folder, in place of any earlier attempt at that batch."""
     folder = f"{root}/batch_{batch_id}"
     HadoopStorage(predictions.sparkSession, root).set_aside(folder)
-    writer = predictions.withColumnsRenamed(TAG_OF_SENSOR).write
-    writer.options(**_WRITE_OPTIONS, **MARK_SUCCESS).csv(folder)
+    _as_written(predictions).write.options(**_WRITE_OPTIONS, **MARK_SUCCESS).csv(folder)
 
 
 def write_batches(predictions: DataFrame, root: str) -> int:
@@ -44,14 +48,14 @@ def write_batches(predictions: DataFrame, root: str) -> int:
         predictions.withColumn("_piece", F.struct(*within_batch))
         .repartitionByRange(cluster_width(predictions.sparkSession), "batch_id", "_piece")
         .drop("_piece")
-        .withColumnsRenamed(TAG_OF_SENSOR)
+        .transform(_as_written)
     )
     return replace_folders(arranged, root, "batch_id", "batch_", "csv", **_WRITE_OPTIONS)
 
 
 def last_batch_id(spark: SparkSession, root: str) -> int:
     """The greatest id among the finished batches; -1 before the first."""
-    return max(Versions(spark, root, "batch").finished(), default=-1)
+    return Versions(spark, root, "batch").newest(default=-1)
 
 
 def read_batches(spark: SparkSession, root: str, fields: str) -> DataFrame:
@@ -76,4 +80,14 @@ def read_batches(spark: SparkSession, root: str, fields: str) -> DataFrame:
         return report_table(spark, [], f"batch_id bigint, {fields}")
     digits = F.regexp_extract("_metadata.file_path", r"/batch_(-?\d+)/[^/]*$", 1)
     rows = rows.select(digits.try_cast("bigint").alias("batch_id"), "*")
-    return rows.where(F.col("batch_id").isNotNull()).withColumnsRenamed(SENSOR_OF_TAG)
+    rows = rows.where(F.col("batch_id").isNotNull()).withColumnsRenamed(SENSOR_OF_TAG)
+    return _with_clock(rows, from_one_line)
+
+
+def _as_written(predictions: DataFrame) -> DataFrame:
+    return _with_clock(predictions, on_one_line).withColumnsRenamed(TAG_OF_SENSOR)
+
+
+def _with_clock(rows: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
+    clocks = [name for name in rows.columns if name == "timestamp_envio"]
+    return rows.withColumns({name: convert(F.col(name)) for name in clocks})

@@ -2,16 +2,17 @@
 
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
+from itertools import islice
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.operators import history
 from gaugeflow.operators.csv_files import join_splits, split_files
-from gaugeflow.operators.history import finished_files
 from gaugeflow.session import checkpointed, report_table
 from gaugeflow.sources.storage import (
     REPLACED_FOLDER,
@@ -23,13 +24,17 @@ from gaugeflow.sources.storage import (
     literal_pattern,
     map_entries,
 )
-from gaugeflow.sources.tables import file_stream, is_parquet
+from gaugeflow.sources.tables import is_parquet
 
 _TABLE_FIELDS = "file_path string, modified_at timestamp_ntz, file_text string"
 _LISTING_FIELDS = "file_path string, modified_at timestamp_ntz, size_bytes bigint"
 
-# A file up to this size is cheaper to read whole than to number in splits.
-_WHOLE_FILE_BYTES = 16 * 2**20
+
+class Batch(NamedTuple):
+    """A finished micro-batch, and the size of each of its non-empty prediction files by path."""
+
+    batch_id: int
+    files: dict[str, int]
 
 
 class FileSet(Protocol):
@@ -41,8 +46,11 @@ class FileSet(Protocol):
         With ``finished_only``, just the files of top-level folders that hold a ``_SUCCESS`` marker.
         """
 
-    def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """The lines table (see ``operators.csv_files``) of all files, or of a few ``paths``."""
+    def newest_batches(self, count: int) -> list[Batch]:
+        """The ``count`` finished, non-empty batches of greatest id."""
+
+    def lines(self, files: Mapping[str, int] | None = None) -> DataFrame:
+        """The lines table (see ``operators.csv_files``) of all files, or of some with sizes."""
 
 
 def open_files(spark: SparkSession, location: str) -> FileSet:
@@ -59,7 +67,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         raise FileNotFoundError(f"There is nothing at {location}")
     if storage.is_file(location) and not is_parquet(location):
         folder, name = posixpath.split(storage.qualified(location))
-        return FileFolder(spark, folder).lines([name])
+        return FileFolder(spark, folder).lines({name: storage.file_bytes(location)})
     return open_files(spark, location).lines()
 
 
@@ -72,67 +80,80 @@ class FileTable:
     def listing(self, finished_only: bool = False) -> DataFrame:
         size = F.octet_length("file_text").cast("bigint")
         listing = self.files.select("file_path", "modified_at", size.alias("size_bytes"))
-        return finished_files(listing) if finished_only else listing
-
-    def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
-        if paths is None:
+        return history.finished_files(listing) if finished_only else listing
+
+    def newest_batches(self, count: int) -> list[Batch]:
+        listing, folder = self.listing(), history.folder_of_file()
+        chosen = history.recent_batches(listing, count).collect()
+        batches = {row.folder: Batch(row.batch_id, {}) for row in chosen}
+        is_wanted = history.is_batch_file() & folder.isin(list(batches)) & (F.col("size_bytes") > 0)
+        files = listing.where(is_wanted).select(folder, "file_path", "size_bytes")
+        for name, path, size in files.collect():
+            batches[name].files[path] = size
+        return list(batches.values())
+
+    def lines(self, files: Mapping[str, int] | None = None) -> DataFrame:
+        if files is None:
             return split_files(self.files)
-        return split_files(self.files.where(F.col("file_path").isin(list(paths))))
+        return split_files(self.files.where(F.col("file_path").isin(list(files))))
 
 
 class FileFolder:
-    """Files under a folder, which need not exist yet. Paths are relative and times are UTC."""
+    """Uncompressed files under a folder, which need not exist yet. Paths are relative, times UTC.
+
+    A file that cannot be read to its end, whatever its size, is marked as damaged.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._storage = HadoopStorage(spark, root)
         self._root = self._storage.qualified(root)
+        self._oldest_recent_id = 0
 
     def listing(self, finished_only: bool = False) -> DataFrame:
         # Spark's file sources hide markers and empty files, so tasks list the folders themselves.
         walk = partial(_walk, self._root, finished_only=finished_only)
         return map_entries(self._spark, self._root, walk, _LISTING_FIELDS)
 
-    def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
-        if paths is None:
-            visible = self.listing().where(~F.col("file_path").rlike("(^|/)[_.]"))
-            # Listed before the scan, so that a file which arrives later is not taken for empty.
-            wanted = checkpointed(visible.select("file_path"))
-            everything = [self._root] if self._storage.exists(self._root) else []
-            return join_splits(self._read_text(everything), wanted)
-
-        size_of = {path: self._storage.file_bytes(f"{self._root}/{path}") for path in paths}
-        locations = [f"{self._root}/{path}" for path in paths if size_of[path]]
-        if any(size > _WHOLE_FILE_BYTES for size in size_of.values()):
-            wanted = report_table(self._spark, zip(paths), "file_path string")
-            return join_splits(self._read_text(locations), wanted)
-        texts = self._read_text(locations, whole=True).select("file_path", "text")
-        blanks = [(path, "") for path, size in size_of.items() if size == 0]
-        blank_texts = report_table(self._spark, blanks, "file_path string, file_text string")
-        return split_files(blank_texts.union(texts))
-
-    def stream_texts(self, pattern: str) -> DataFrame:
-        """A stream of ``file_path`` and ``file_text`` for the small files that match a glob."""
-        files = (
-            file_stream(self._spark)
-            .format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .load(f"{literal_pattern(self._root)}/{pattern}")
-        )
-        return files.select(
-            self._relative(F.col("path")).alias("file_path"),
-            F.col("content").cast("string").alias("file_text"),
-        )
-
-    def _read_text(self, locations: Sequence[str], whole: bool = False) -> DataFrame:
-        patterns = [literal_pattern(location) for location in locations]
-        # Skipping what cannot be opened is safe only if a file is read in one piece or not at all.
-        reader = self._spark.read.options(ignoreCorruptFiles=whole, ignoreMissingFiles=whole)
+    def newest_batches(self, count: int) -> list[Batch]:
+        # Folders are opened from the greatest id down, and only until there are enough. Those
+        # older than the last answer are not even fetched, unless newer ones have gone.
+        batches = list(islice(self._batches_from(self._oldest_recent_id), count))
+        if len(batches) < count and self._oldest_recent_id:
+            batches = list(islice(self._batches_from(0), count))
+        self._oldest_recent_id = batches[-1].batch_id if batches and len(batches) == count else 0
+        return batches
+
+    def lines(self, files: Mapping[str, int] | None = None) -> DataFrame:
+        if files is None:
+            # Listed before the scan, so that a file which arrives later is not taken for damaged.
+            visible = checkpointed(self.listing().where(~F.col("file_path").rlike("(^|/)[_.]")))
+            return join_splits(self._scan([self._root]), visible)
+        wanted = report_table(self._spark, files.items(), "file_path string, size_bytes bigint")
+        return join_splits(self._scan([f"{self._root}/{path}" for path in files]), wanted)
+
+    def _batches_from(self, lowest_id: int) -> Iterator[Batch]:
+        names = self._storage.names(self._root, f"batch_{_numbers_from(lowest_id)}")
+        matches = filter(None, (re.fullmatch(history.BATCH_FOLDER, name) for name in names))
+        for batch_id, folder in sorted(((int(m[1]), m[0]) for m in matches), reverse=True):
+            if batch_id < lowest_id:
+                return
+            entries = self._storage.entries(f"{self._root}/{folder}")
+            sizes = {f"{folder}/{e.name}": e.size_bytes for e in entries if not e.is_folder}
+            paths = filter(re.compile(history.BATCH_FILE).fullmatch, sizes)
+            files = {path: sizes[path] for path in paths if sizes[path]}
+            if files and f"{folder}/{SUCCESS_MARKER}" in sizes:
+                yield Batch(batch_id, files)
+
+    def _scan(self, locations: Sequence[str]) -> DataFrame:
+        patterns = list(map(literal_pattern, filter(self._storage.exists, locations)))
+        reader = self._spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
         with few_listing_tasks(self._spark):
-            text = reader.text(patterns, whole, lineSep="\n", recursiveFileLookup=True)
+            text = reader.text(patterns, lineSep="\n", recursiveFileLookup=True)
         uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         return text.select(
             self._relative(uri).alias("file_path"),
+            F.col("_metadata.file_size").alias("file_bytes"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value").alias("text"),
         )
@@ -143,6 +164,17 @@ class FileFolder:
         return F.substr(F.regexp_replace(uri, scheme, ""), F.lit(root_length + 2))
 
 
+def _numbers_from(lowest: int) -> str:
+    """A glob for this number, for greater ones of as many digits, and for all longer ones."""
+    digits = str(lowest)
+    greater = [
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    ]
+    return "{" + ",".join([digits, *greater, "?" * len(digits) + "?*"]) + "}"
+
+
 def _walk(
     root: str, storage: Storage, entry: Entry, parent: str = "", finished_only: bool = False
 ) -> Iterator[dict]:

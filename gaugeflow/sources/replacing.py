@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow.session import checkpointed
 from gaugeflow.sources.storage import (
     REPLACED_FOLDER,
     SUCCESS_MARKER,
@@ -18,10 +19,14 @@ from gaugeflow.sources.storage import (
     HadoopStorage,
     Storage,
     map_entries,
+    map_on_storage,
 )
 
 _READY = "_ready-"
 
+# Names the run whose staged folders are complete and are being swapped in.
+_PENDING = "_pending"
+
 
 def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a new folder, then put that folder in the place of ``path``."""
@@ -47,38 +52,76 @@ def replace_folders(
 ) -> int:
     """Write one folder ``<prefix><value>`` under ``root`` per value of ``by``; return how many.
 
-    Folders of other values are left alone. Each folder gets its ``_SUCCESS`` marker last.
+    Folders of other values are left alone. A folder loses its ``_SUCCESS`` marker first and gets it
+    back last. In between, files are moved one by one across the cluster, however they are divided.
     """
     spark, run = rows.sparkSession, uuid.uuid4().hex
     storage = HadoopStorage(spark, root)
     root = storage.qualified(root)
-    staging = f"{root}/_staging-{run}"
-    rows.write.partitionBy(by).save(staging, file_format, **options)
-    move_in = partial(_move_into_place, staging, root, prefix, run)
-    written = map_entries(spark, staging, move_in, "folder string").count()
-    storage.remove_own(staging)
+    finish_replacing_folders(spark, root, prefix)
+    rows.write.partitionBy(by).save(_staging(root, run), file_format, **options)
+    storage.write_text(f"{_staging(root, run)}/{_PENDING}", run)
+    storage.move(f"{_staging(root, run)}/{_PENDING}", f"{root}/{_PENDING}")
+    written = _swap_in(spark, root, prefix, run)
+    storage.remove_own(f"{root}/{_PENDING}")
+    storage.remove_own(_staging(root, run))
     return written
 
 
+def finish_replacing_folders(spark: SparkSession, root: str, prefix: str) -> None:
+    """Complete the swap of a ``replace_folders`` that was stopped halfway, if there is one."""
+    storage = HadoopStorage(spark, root)
+    root = storage.qualified(root)
+    if storage.exists(f"{root}/{_PENDING}"):
+        _swap_in(spark, root, prefix, storage.read_text(f"{root}/{_PENDING}"))
+        storage.set_aside(f"{root}/{_PENDING}")
+
+
 def _sibling(storage: HadoopStorage, path: str, prefix: str) -> str:
     parent, name = posixpath.split(storage.qualified(path))
     return f"{parent}/{prefix}{name}"
 
 
-def _move_into_place(
-    staging: str, root: str, prefix: str, run: str, storage: Storage, staged: Entry
+def _staging(root: str, run: str) -> str:
+    return f"{root}/_staging-{run}"
+
+
+def _swap_in(spark: SparkSession, root: str, prefix: str, run: str) -> int:
+    """Three jobs, each safe to repeat. New files carry ``run`` in their name to tell them apart."""
+    fields = "folder string, source string, target string"
+    plan = partial(_plan_moves, root, prefix, run)
+    moves = checkpointed(map_entries(spark, _staging(root, run), plan, fields))
+    folders = checkpointed(map_on_storage(moves, root, _move, "folder string").distinct())
+    return map_on_storage(folders, root, _mark_finished, "folder string").count()
+
+
+def _plan_moves(
+    root: str, prefix: str, run: str, storage: Storage, staged: Entry
 ) -> Iterator[dict]:
-    """Swap one staged folder in. New files carry ``run`` in their name, so a retry can go on."""
+    """Take one folder's marker away, and list the moves that swap its files."""
     if not staged.is_folder or "=" not in staged.name:
         return
-    folder = prefix + staged.name.partition("=")[2]
-    source, target = f"{staging}/{staged.name}", f"{root}/{folder}"
-    stale = [entry.name for entry in storage.entries(target) if run not in entry.name]
-    fresh = [entry.name for entry in storage.entries(source)]
-    if fresh:
-        for name in sorted(stale, key=lambda name: name != SUCCESS_MARKER):
-            storage.move(f"{target}/{name}", f"{root}/{REPLACED_FOLDER}/{run}/{folder}/{name}")
-        for name in fresh:
-            storage.move(f"{source}/{name}", f"{target}/{name.replace('part-', f'part-{run}-', 1)}")
-    storage.write_text(f"{target}/{SUCCESS_MARKER}", "")
+    name = prefix + staged.name.partition("=")[2]
+    folder, aside = f"{root}/{name}", f"{root}/{REPLACED_FOLDER}/{run}/{name}"
+    fresh = f"{_staging(root, run)}/{staged.name}"
+    if storage.exists(f"{folder}/{SUCCESS_MARKER}") and storage.entries(fresh):
+        storage.move(f"{folder}/{SUCCESS_MARKER}", f"{aside}/{SUCCESS_MARKER}")
+    # A folder needs its marker even if an earlier attempt has made all its moves.
+    yield {"folder": folder}
+    for file in (entry.name for entry in storage.entries(folder)):
+        if run not in file and file != SUCCESS_MARKER:
+            yield {"folder": folder, "source": f"{folder}/{file}", "target": f"{aside}/{file}"}
+    for file in (entry.name for entry in storage.entries(fresh)):
+        target = f"{folder}/{file.replace('part-', f'part-{run}-', 1)}"
+        yield {"folder": folder, "source": f"{fresh}/{file}", "target": target}
+
+
+def _move(storage: Storage, folder: str, source: str | None, target: str | None) -> Iterator[dict]:
+    if source and storage.exists(source):
+        storage.move(source, target)
+    yield {"folder": folder}
+
+
+def _mark_finished(storage: Storage, folder: str) -> Iterator[dict]:
+    storage.write_text(f"{folder}/{SUCCESS_MARKER}", "")
     yield {"folder": folder}

@@ -4,11 +4,13 @@ Output from an earlier run is never deleted. Whatever a job replaces is moved in
 folder beside it, which Spark's readers skip, and stays there until an operator clears it.
 """
 
+import logging
 import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
+from itertools import batched
 from typing import NamedTuple, Protocol
 from urllib.parse import quote
 
@@ -18,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeflow.session import temporary_settings
+from gaugeflow.session import report_table, temporary_settings
+
+log = logging.getLogger(__name__)
 
 SUCCESS_MARKER = "_SUCCESS"
 REPLACED_FOLDER = "_replaced"
@@ -48,7 +52,10 @@ class Entry(NamedTuple):
 
 
 class Storage(Protocol):
-    """What an action given to ``map_entries`` may do, wherever it runs."""
+    """What an action given to ``map_on_storage`` may do, wherever it runs."""
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
 
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``; nothing if it does not exist."""
@@ -64,7 +71,8 @@ class HadoopStorage:
     """Files as the Spark application sees them: any scheme, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -82,8 +90,7 @@ class HadoopStorage:
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
 
     def file_bytes(self, path: str) -> int:
-        """The size of a file; 0 if it is gone."""
-        return self._fs.getFileStatus(self._path(path)).getLen() if self.exists(path) else 0
+        return self._fs.getFileStatus(self._path(path)).getLen()
 
     def is_larger(self, path: str, limit_bytes: int) -> bool:
         """Whether a file, or all under a folder, exceeds the limit. Lists only as far as needed."""
@@ -105,6 +112,15 @@ class HadoopStorage:
             for status in self._fs.listStatus(self._path(folder))
         ]
 
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The names in ``folder`` that match a glob, fetched in one call however many they are."""
+        if not self.exists(folder):
+            return []
+        hadoop = self._jvm.org.apache.hadoop.fs
+        statuses = self._fs.listStatus(self._path(folder), hadoop.GlobFilter(pattern))
+        paths = self._jvm.scala.Predef.genericWrapArray(hadoop.FileUtil.stat2Paths(statuses))
+        return [posixpath.basename(path) for path in paths.mkString("\0").split("\0") if path]
+
     def make_folder(self, path: str) -> None:
         """Create a folder, unless something is at ``path`` already."""
         if not self.exists(path):
@@ -135,9 +151,9 @@ class HadoopStorage:
             parent, name = posixpath.split(self.qualified(path))
             self.move(path, f"{parent}/{REPLACED_FOLDER}/{uuid.uuid4().hex}/{name}")
 
-    def remove_own(self, folder: str) -> None:
-        """Delete a folder. Only for one that the caller itself created during this run."""
-        self._fs.delete(self._path(folder), True)
+    def remove_own(self, path: str) -> None:
+        """Delete a file or folder. Only for one that the caller itself created during this run."""
+        self._fs.delete(self._path(path), True)
 
 
 class ArrowStorage:
@@ -162,10 +178,19 @@ class ArrowStorage:
     def _inner(self, uri: str) -> str:
         return self._bucket + _path_of(uri)
 
+    def exists(self, path: str) -> bool:
+        return self._fs.get_file_info(self._inner(path)).type != pyarrow.fs.FileType.NotFound
+
     def entries(self, folder: str) -> list[Entry]:
         selector = pyarrow.fs.FileSelector(self._inner(folder), allow_not_found=True)
+        # Whole milliseconds, as Hadoop reports them, so that both kinds of storage agree.
         return [
-            Entry(info.base_name, not info.is_file, info.size or 0, (info.mtime_ns or 0) // 1000)
+            Entry(
+                name=info.base_name,
+                is_folder=not info.is_file,
+                size_bytes=info.size or 0,
+                modified_micros=(info.mtime_ns or 0) // 10**6 * 1000,
+            )
             for info in self._fs.get_file_info(selector)
         ]
 
@@ -178,40 +203,51 @@ class ArrowStorage:
             stream.write(text.encode())
 
 
-EntryAction = Callable[[Storage, Entry], Iterable[dict]]
+StorageAction = Callable[..., Iterable[dict]]
 
-_ENTRY_FIELDS = "name string, is_folder boolean, size_bytes bigint, modified_micros bigint"
+_ROWS_PER_BATCH = 10_000
 
 
-def map_entries(spark: SparkSession, root: str, action: EntryAction, fields: str) -> DataFrame:
-    """Call ``action`` on each entry directly in ``root``, an absolute URI, and unite its rows.
+def map_on_storage(rows: DataFrame, root: str, action: StorageAction, fields: str) -> DataFrame:
+    """Call ``action(storage, **row)`` for all ``rows``, spread over the cluster; unite its rows.
 
-    A history has one folder per micro-batch, so the calls are spread over the executors. Only on
-    storage that Arrow cannot open are they made from this process.
+    ``storage`` is that of ``root``, an absolute URI. A task may be retried, so the action must be
+    safe to repeat. Only on storage that Arrow cannot open are the calls made from this process.
     """
-    entry_schema = to_arrow_schema(StructType.fromDDL(_ENTRY_FIELDS))
-    row_schema = to_arrow_schema(StructType.fromDDL(fields))
+    spark, schema = rows.sparkSession, to_arrow_schema(StructType.fromDDL(fields))
     if not ArrowStorage.can_open(root):
+        log.warning("Tasks cannot open %s, so its files are handled one after another", root)
         storage = HadoopStorage(spark, root)
-        rows = [row for entry in storage.entries(root) for row in action(storage, entry)]
-        return spark.createDataFrame(pa.Table.from_pylist(rows, row_schema), fields)
-
-    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = [entry._asdict() for entry in ArrowStorage(root).entries(root)]
-        yield pa.RecordBatch.from_pylist(entries, entry_schema)
+        found = [made for row in rows.toLocalIterator() for made in action(storage, **row.asDict())]
+        return spark.createDataFrame(pa.Table.from_pylist(found, schema), fields)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage = ArrowStorage(root)
-        for batch in batches:
-            rows = [row for entry in batch.to_pylist() for row in action(storage, Entry(**entry))]
-            yield pa.RecordBatch.from_pylist(rows, row_schema)
-
-    return (
-        spark.range(0, 1, numPartitions=1)
-        .mapInArrow(list_root, _ENTRY_FIELDS)
-        .repartition(spark.sparkContext.defaultParallelism, "name")
-        .mapInArrow(visit, fields)
-    )
+        given = (row for batch in batches for row in batch.to_pylist())
+        made = (made for row in given for made in action(storage, **row))
+        for chunk in batched(made, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(chunk, schema)
+
+    spread = rows.repartition(spark.sparkContext.defaultParallelism, *rows.columns)
+    return spread.mapInArrow(visit, fields)
+
+
+def map_entries(spark: SparkSession, root: str, action: StorageAction, fields: str) -> DataFrame:
+    """Call ``action(storage, entry)`` on each entry directly in ``root``, as ``map_on_storage``.
+
+    Storage lists a folder in a single call, which one task makes. All that follows is spread.
+    """
+
+    def list_root(storage: Storage, folder: str) -> Iterator[dict]:
+        return (entry._asdict() for entry in storage.entries(folder))
+
+    def visit(storage: Storage, **entry: object) -> Iterable[dict]:
+        return action(storage, Entry(**entry))
+
+    entry_fields = "name string, is_folder boolean, size_bytes bigint, modified_micros bigint"
+    folders = report_table(spark, [(root,)], "folder string")
+    entries = map_on_storage(folders, root, list_root, entry_fields)
+    return map_on_storage(entries, root, visit, fields)
 
 
 def _path_of(uri: str) -> str:

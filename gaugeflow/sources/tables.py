@@ -18,7 +18,7 @@ _SMALLEST_SPLIT_BYTES = 4 * _MIB
 # Keeps a micro-batch to a few waves of tasks while a stream works off a backlog.
 _BATCH_BYTES_PER_TASK = 256 * _MIB
 
-_PIECES_PER_DAY = 8
+_PIECES_PER_PARTITION = 8
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -74,18 +74,18 @@ def read_csv(
     return spark.read.options(**options).csv(path, schema=schema)
 
 
-def arranged_by_day(rows: DataFrame, day: str, key: Sequence[str]) -> DataFrame:
-    """Shuffle ``rows``, which are unique in ``key``, for writing a table partitioned by ``day``.
+def arranged_by(rows: DataFrame, partition: str, key: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows``, which differ in ``key``, for writing a table with a ``partition`` column.
 
-    A salt cuts every day into a few pieces. Spark's rebalance then merges the pieces of quiet days
-    and cuts those of a busy day further, so files come out at an even size.
+    A salt cuts every partition into a few pieces. Spark's rebalance then merges small pieces and
+    cuts large ones further, so files come out at an even size.
     """
-    salted = rows.withColumn("_piece", F.pmod(F.xxhash64(*key), F.lit(_PIECES_PER_DAY)))
-    return salted.hint("rebalance", day, "_piece").drop("_piece")
+    salted = rows.withColumn("_piece", F.pmod(F.xxhash64(*key), F.lit(_PIECES_PER_PARTITION)))
+    return salted.hint("rebalance", partition, "_piece").drop("_piece")
 
 
 def spread_if_small(table: DataFrame, path: str) -> DataFrame:
-    """Deal the table read from ``path`` out to all cores if its scan alone would leave some idle."""
+    """Deal the table read from ``path`` out to all cores if its scan would leave some idle."""
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     is_small = not HadoopStorage(spark, path).is_larger(path, cores * _SMALLEST_SPLIT_BYTES)

@@ -1,5 +1,6 @@
 """Output that is refreshed while others read it: each version is a new, numbered folder."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -24,10 +25,11 @@ class Versions:
 
     def finished(self) -> list[int]:
         """The numbers of the finished versions, ascending."""
-        names = (entry.name for entry in self._storage.entries(self._root))
-        matches = (re.fullmatch(rf"{self._kind}_(\d+)", name) for name in names)
-        numbers = (int(match[1]) for match in matches if match)
-        return sorted(number for number in numbers if self._storage.is_finished(self.path(number)))
+        return list(filter(self._is_finished, self._numbers()))
+
+    def newest(self, default: int) -> int:
+        """The greatest finished number. No folder below it is opened."""
+        return next(filter(self._is_finished, reversed(self._numbers())), default)
 
     def begin(self, number: int) -> str:
         """The vacant path for a version; an earlier attempt at it is set aside."""
@@ -45,6 +47,14 @@ class Versions:
             self._storage.remove_own(self.path(outdated))
             self._own.remove(outdated)
 
+    def _numbers(self) -> list[int]:
+        names = self._storage.names(self._root)
+        matches = (re.fullmatch(rf"{self._kind}_(\d+)", name) for name in names)
+        return sorted(int(match[1]) for match in matches if match)
+
+    def _is_finished(self, number: int) -> bool:
+        return self._storage.is_finished(self.path(number))
+
 
 class KeyedTable:
     """A Parquet table with one row per key, changed by one stream, one micro-batch at a time.
@@ -68,9 +78,9 @@ class KeyedTable:
         self._snapshots = Versions(spark, path, "snapshot")
         self._changes = Versions(spark, path, "changes")
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished micro-batch."""
-        parts = self._parts(self._snapshots.finished(), self._changes.finished())
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as of the last finished micro-batch, or as the one in progress found it."""
+        parts = self._parts(*self._stored_before(before))
         if not parts and self._schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self._path} yet")
         return self._newest_per_key(parts or [self._spark.createDataFrame([], self._schema)])
@@ -89,7 +99,7 @@ class KeyedTable:
         snapshots, _ = self._stored_before(batch_id)
         self._write_snapshot(rows, batch_id, snapshots)
 
-    def _stored_before(self, batch_id: int) -> list[list[int]]:
+    def _stored_before(self, batch_id: float) -> list[list[int]]:
         stored = [self._snapshots.finished(), self._changes.finished()]
         if any(number > batch_id for numbers in stored for number in numbers):
             raise RuntimeError(f"{self._path} is ahead of batch {batch_id}: wrong checkpoint?")

@@ -8,19 +8,23 @@ from gaugeflow.operators.csv_files import split_files
 from gaugeflow.operators.history import LINE_ORDER, read_history
 from gaugeflow.operators.monitor import typed_predictions
 from gaugeflow.schema import SENSORS
-from gaugeflow.sources.tables import arranged_by_day
+from gaugeflow.sources.tables import arranged_by
 from gaugeflow.streaming.sinks import StreamJob, append_to_table
 
 
 def compact_files(texts: DataFrame, path: str, checkpoint: str) -> StreamJob:
     """Append the lines of each arriving file (``file_path``, ``file_text``) to the table, once."""
-    rows = (
-        typed_predictions(read_history(split_files(texts)))
+    by_day = arranged_by(compact_rows(split_files(texts)), "sent_day", LINE_ORDER)
+    return append_to_table(by_day, path, checkpoint, partition_by=["sent_day"])
+
+
+def compact_rows(lines: DataFrame) -> DataFrame:
+    """The data lines of readable prediction files in the columns of the compact table."""
+    return (
+        typed_predictions(read_history(lines))
         .select(*LINE_ORDER, "sent_at", *SENSORS, "predicted", "actual")
         .withColumn("sent_day", day_label("sent_at"))
     )
-    by_day = arranged_by_day(rows, "sent_day", LINE_ORDER)
-    return append_to_table(by_day, path, checkpoint, partition_by=["sent_day"])
 
 
 def day_summary(compacted: DataFrame) -> DataFrame:

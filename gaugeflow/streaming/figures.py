@@ -11,21 +11,28 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeflow.model.forest import Forest
 from gaugeflow.model.scoring import predicted_class
 from gaugeflow.operators.messages import parse_messages, parse_send_time
 from gaugeflow.operators.metrics import is_correct, is_labelled, running_accuracy
 from gaugeflow.operators.monitor import latest_prediction, typed_predictions
-from gaugeflow.operators.runs import find_runs
+from gaugeflow.operators.runs import extend_runs
 from gaugeflow.schema import MESSAGE_KEY, NORMAL_CLASS, SENSORS
+from gaugeflow.session import cached
 from gaugeflow.sources.versions import KeyedTable
 from gaugeflow.streaming.scoring import score_stream
-from gaugeflow.streaming.sinks import StreamJob, small_state, upsert_into_table
+from gaugeflow.streaming.sinks import StreamJob, upsert_into_table
 
 # Tables of windows grow with the calendar, so only every so many micro-batches rewrites them.
 _WINDOW_SNAPSHOT_EVERY = 20
 
+_BURST_FIELDS = (
+    "predicted int, started_at timestamp_ntz, ended_at timestamp_ntz, "
+    "events bigint, confirmed bigint"
+)
+
 
 def running_kpis(messages: DataFrame, forest: Forest, path: str, checkpoint: str) -> StreamJob:
     """One row of all-time figures. Messages that cannot be scored count only as ``received``."""
@@ -107,29 +114,35 @@ def fault_bursts(
 ) -> StreamJob:
     """Bursts: runs of one predicted fault class in which no gap exceeds ``gap_seconds``.
 
-    A session window would hold all of a class in one task. Instead the state counts each class per
-    slot of ``gap_seconds``, within which rows always belong together, and the slots are joined into
-    bursts after each micro-batch. So a late row can still bridge two bursts.
+    A session window would hold all of a class in one task. Instead each micro-batch is counted per
+    class and slot of ``gap_seconds``, within which rows always belong together. The slots are then
+    joined to the stored runs beside them, and only the runs that change are written. So a late row
+    can still bridge two bursts.
+
+    The table at ``path`` also holds the runs of under ``min_events``, since they may yet grow.
     """
-    slots = (
-        typed_predictions(log)
-        .where(F.col("predicted") != NORMAL_CLASS)
-        .groupBy("predicted", F.window("sent_at", f"{gap_seconds} seconds"))
-        .agg(
-            F.min("sent_at").alias("started_at"),
-            F.max("sent_at").alias("ended_at"),
-            F.count("*").alias("events"),
-            F.count_if(is_correct()).alias("confirmed"),
+    spark, gap = log.sparkSession, timedelta(seconds=gap_seconds)
+    keys, schema = ["predicted", "started_at"], StructType.fromDDL(_BURST_FIELDS)
+    table = KeyedTable(spark, path, keys, schema, _WINDOW_SNAPSHOT_EVERY)
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        slots = (
+            rows.groupBy("predicted", F.window("sent_at", f"{gap_seconds} seconds"))
+            .agg(
+                F.min("sent_at").alias("started_at"),
+                F.max("sent_at").alias("ended_at"),
+                F.count("*").alias("events"),
+                F.count_if(is_correct()).alias("confirmed"),
+            )
+            .drop("window")
         )
-        .drop("window")
-    )
-    spark = log.sparkSession
-    table = KeyedTable(spark, path, ["predicted", "started_at"], slots.schema)
-    gap, measures = timedelta(seconds=gap_seconds), {"confirmed": F.sum}
+        with cached(slots):
+            runs = table.read(before=batch_id)
+            changes = extend_runs(runs, slots, "predicted", gap, ["events", "confirmed"])
+            table.upsert(changes, batch_id)
 
-    def publish(spans: DataFrame, batch_id: int) -> None:
-        bursts = find_runs(spans, ["predicted"], "predicted", gap, "events", min_events, measures)
-        table.replace(bursts, batch_id)
+    def bursts() -> DataFrame:
+        return table.read().where(F.col("events") >= max(min_events, 1))
 
-    writer = slots.writeStream.outputMode("complete").foreachBatch(publish)
-    return StreamJob(spark, writer, checkpoint, table.read, small_state(spark))
+    faults = typed_predictions(log).where(F.col("predicted") != NORMAL_CLASS)
+    return StreamJob(spark, faults.writeStream.foreachBatch(publish), checkpoint, bursts)

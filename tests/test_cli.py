@@ -3,6 +3,7 @@
 import pytest
 
 from gaugeflow import cli
+from gaugeflow.schema import EXPORT_HEADER
 from tests.helpers import EXPORT_LINE, write_files
 
 
@@ -35,7 +36,10 @@ def test_a_day_of_operations(spark, run, tmp_path, empty_dir):
     run("backfill ./topic ./serving ./scores")
     assert "inserted" in run(f"merge {empty_dir}/prediction_log.parquet ./history ./archive")
     assert "false" in run("retrain ./wells.csv ./topic ./serving --trees 3 --max-depth 2")
+    assert "scored" in run("diagnose ./wells.csv ./serving ./diagnosed")
+    run("load ./wells.csv ./loaded")
 
+    assert count("diagnosed") == count("loaded") == 60
     assert count("compacted") == count("scores") == count("archive") == 90
 
 
@@ -44,6 +48,18 @@ def test_a_named_query_can_be_saved(spark, run, tmp_path, odd_dir):
     assert spark.read.parquet(f"{tmp_path}/recent").count() == 50
 
 
+def test_no_refusal_is_lost_from_a_long_report(spark, run, tmp_path, caplog):
+    missing = {f"{no}.csv": EXPORT_HEADER[no % 6] for no in range(25)}
+    write_files(tmp_path / "exports", {p: EXPORT_LINE.replace(n, "x") for p, n in missing.items()})
+
+    printed = run("publish ./exports --topic ./topic --save ./refused")
+
+    assert "25 rows in all" in printed
+    saved = spark.read.parquet(f"{tmp_path}/refused").select("file_path", "first_missing")
+    assert dict(saved.collect()) == missing
+    assert all(f" {p}: it lacks the column {name}" in caplog.text for p, name in missing.items())
+
+
 def test_following_the_feed_and_the_archive(spark, run, tmp_path, odd_dir):
     topic = f"--topic {odd_dir}/telemetry_messages.parquet --starting earliest"
     run(f"follow-feed {odd_dir} ./alerts ./a --table alerts {topic} --catch-up")

@@ -9,6 +9,8 @@ from gaugeflow.functions.csv_text import narrowest_type, to_number
 from gaugeflow.operators import csv_files
 from gaugeflow.session import temporary_settings
 from gaugeflow.sources import files
+from gaugeflow.sources.storage import HadoopStorage
+from gaugeflow.sources.tables import read_csv
 from tests import brute_force
 from tests.helpers import assert_same_rows, write_files
 from tests.odd_tables import EXPORTS, history_texts
@@ -21,9 +23,9 @@ def expected_lines(texts):
     for path, text in texts.items():
         rows = brute_force.csv_rows(text)
         if not rows:
-            yield path, 0, None, False, None
+            yield path, 0, None, False, False, None
         ragged = any(len(row) > len(rows[0]) for row in rows)
-        yield from ((path, no, rows[0], ragged, row) for no, row in enumerate(rows))
+        yield from ((path, no, rows[0], ragged, False, row) for no, row in enumerate(rows))
 
 
 def assert_lines(lines, texts):
@@ -59,12 +61,33 @@ def test_a_folder_read_in_many_splits_gives_the_same_lines(spark, tmp_path):
         assert_lines(folder.lines(), TEXTS)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10, 10**6])
-def test_chosen_files_of_a_folder(spark, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(files, "_WHOLE_FILE_BYTES", whole_file_bytes)
+def test_chosen_files_of_a_folder(spark, tmp_path):
     folder = files.FileFolder(spark, write_files(tmp_path, TEXTS))
-    chosen = ["empty.csv", "blank.csv", "long[1].csv", "a b+c%20/crlf.csv"]
-    assert_lines(folder.lines(chosen), {path: TEXTS[path] for path in chosen})
+    chosen = {path: TEXTS[path] for path in ("empty.csv", "blank.csv", "long[1].csv")}
+    chosen["a b+c%20/crlf.csv"] = TEXTS["a b+c%20/crlf.csv"]
+    assert_lines(folder.lines({path: len(text) for path, text in chosen.items()}), chosen)
+
+
+@pytest.mark.parametrize("split_bytes", [20_000, 2**27])
+def test_a_file_damaged_halfway_is_skipped_whole_and_reported(spark, tmp_path, split_bytes):
+    text = "a,b\n" + "1,2\n" * 100_000
+    for name in ("damaged.csv", "sound.csv"):
+        HadoopStorage(spark, str(tmp_path)).write_text(f"{tmp_path}/{name}", f"\ufeff{text}")
+    # One byte no longer fits the checksum that was written beside the file.
+    with (tmp_path / "damaged.csv").open("r+b") as damaged:
+        damaged.seek(300_003)
+        damaged.write(b"7")
+    folder = files.FileFolder(spark, str(tmp_path))
+
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        everything = folder.lines()
+        chosen = folder.lines(dict.fromkeys(["damaged.csv", "sound.csv", "gone.csv"], len(text)))
+
+    for lines, skipped in ((everything, ["damaged.csv"]), (chosen, ["damaged.csv", "gone.csv"])):
+        data_lines = lines.where(csv_files.is_data_line()).groupBy("file_path", "header").count()
+        assert data_lines.collect() == [("sound.csv", ["a", "b"], 100_000)]
+        reasons = dict(csv_files.unreadable_files(lines).collect())
+        assert reasons == dict.fromkeys(skipped, "damaged")
 
 
 def test_a_folder_lists_markers_and_empty_files(spark, tmp_path, either_storage):
@@ -107,3 +130,14 @@ def test_narrowest_type(spark):
     }
     cells = spark.createDataFrame(zip(types), "cell string")
     assert dict(cells.select("cell", narrowest_type(F.col("cell"))).collect()) == types
+
+
+def test_a_csv_is_read_as_text_with_inferred_types_or_with_a_schema(spark, tmp_path):
+    path = write_files(tmp_path, {"a.csv": 'P-TPT,classe,note\n1.5,3,"a ""b"", c"\n2,,7\n'})
+
+    inferred = read_csv(spark, path, infer_types=True)
+    declared = read_csv(spark, path, "`P-TPT` float, classe double, note string")
+
+    assert inferred.dtypes == [("P-TPT", "double"), ("classe", "int"), ("note", "string")]
+    assert inferred.collect() == declared.collect() == [(1.5, 3, 'a "b", c'), (2.0, None, "7")]
+    assert read_csv(spark, path).first() == ("1.5", "3", 'a "b", c')

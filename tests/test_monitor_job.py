@@ -4,9 +4,11 @@ import os
 
 import pytest
 
-from gaugeflow.jobs.monitor import Monitor, monitor_history
+from gaugeflow.jobs.monitor import Monitor, follow_batches, monitor_history, recent_panels
 from gaugeflow.plans import streams
-from tests.helpers import HISTORY_LINE, at, clock, message, payload, write_files
+from gaugeflow.sources.storage import HadoopStorage
+from gaugeflow.sources.tables import stream_table
+from tests.helpers import HISTORY_LINE, at, clock, message, payload, write_files, write_part
 
 
 @pytest.fixture
@@ -68,11 +70,17 @@ def test_recent_rows_show_only_the_columns_that_some_file_has(spark, history, tm
     assert shown.columns == ["seq_no", "file_path", "line_no", "t_tpt", "predicted"]
 
 
-def test_a_file_that_cannot_be_opened_is_skipped(spark, history, tmp_path):
+@pytest.mark.parametrize("padding", [0, 18 * 2**20], ids=["small", "18 MB"])
+def test_a_damaged_file_is_skipped_and_reported_beside_any_other(spark, history, tmp_path, padding):
     # A made-up checksum file that does not fit its data, as after damage on disk.
     history({"batch_0/.part-0.csv.crc": "crc\0\0\0\2\0abcd"})
-    root = history({f"batch_{no}/part-0.csv": batch((no, 1, 1)) for no in (0, 1)})
-    assert monitor_history(spark, root, f"{tmp_path}/page").first()[:3] == (1, 1, 1)
+    history({"batch_0/part-0.csv": batch((0, 1, 1))})
+    line = f"1,{'x' * (padding // 100)}\n"
+    root = history({"batch_1/part-0.csv": "prediction,note\n" + line * 100})
+
+    assert monitor_history(spark, root, f"{tmp_path}/page").first()[:3] == (1, 1, 100)
+    skipped = spark.read.parquet(f"{tmp_path}/page/refresh_1/skipped_files")
+    assert skipped.collect() == [("batch_0/part-0.csv", "damaged")]
 
 
 def test_a_missing_history_means_no_data(spark, tmp_path):
@@ -111,3 +119,70 @@ def test_a_live_monitor_sees_the_stream_whole_batches_at_a_time(spark, tables):
 
     assert {row.events for row in trace} <= {1, 301}
     assert trace[-1].events == 301
+
+
+def test_a_batch_of_more_files_than_the_window_is_counted_whole(spark, history, tmp_path):
+    history({f"batch_7/part-{no}.csv": batch((no, 1, 1), (no, 1, 0)) for no in range(80)})
+    root = history({"batch_7/_SUCCESS": ""})
+    kpis = Monitor(spark, [root], f"{tmp_path}/page", finished_only=True).refresh()
+    assert kpis.collect() == [(1, 7, 7, 80, 0, 160, 1, 0, 0.5, "50.0%")]
+
+
+def test_a_live_refresh_opens_only_the_newest_folders(spark, history, tmp_path, monkeypatch):
+    def finished(*numbers):
+        texts = {"part-0.csv": batch((1, 0, 0)), "_SUCCESS": ""}
+        return {f"batch_{no}/{name}": text for no in numbers for name, text in texts.items()}
+
+    opened, fetched, entries, names = [], [], HadoopStorage.entries, HadoopStorage.names
+
+    def open_folder(storage, folder):
+        opened.append(os.path.basename(folder))
+        return entries(storage, folder)
+
+    def fetch_names(storage, *arguments):
+        fetched.extend(found := names(storage, *arguments))
+        return found
+
+    monitor = Monitor(spark, [history(finished(*range(3000)))], f"{tmp_path}/page", 3, True)
+    monkeypatch.setattr(HadoopStorage, "entries", open_folder)
+    assert monitor.refresh().first()[:3] == (3, 2997, 2999)
+    assert opened == ["batch_2999", "batch_2998", "batch_2997"]
+
+    history(finished(3000, 10_000) | {"batch_10001/part-0.csv": batch((1, 0, 0))})
+    monkeypatch.setattr(HadoopStorage, "names", fetch_names)
+    assert monitor.refresh().first()[:3] == (3, 2999, 10_000)
+    assert sum(name.startswith("batch_") for name in fetched) == 6
+
+
+def test_a_stream_of_files_counts_finished_batches_and_replaces_rewritten_ones(spark, tmp_path):
+    def after(second, texts):
+        rows = [dict(file_path=p, modified_at=at(second), file_text=t) for p, t in texts.items()]
+        write_part(tmp_path, "history_files", rows)
+        files = stream_table(spark, str(tmp_path), "history_files")
+        job = follow_batches(files, f"{tmp_path}/page", f"{tmp_path}/checkpoint", count=2)
+        return job.catch_up().first()[:6]
+
+    one, two = batch((1, 0, 0)), batch((1, 0, 0), (2, 0, 0))
+    early = {"batch_9/_SUCCESS": "", "batch_10/part-a.csv": two, "batch_10/part-b.csv": "a\n1,2"}
+    assert after(1, early) == (0, None, None, 0, 0, 0)
+    rest = {"batch_9/part-a.csv": one, "batch_10/_SUCCESS": "", "batch_2/part-a.csv": two}
+    assert after(2, rest | {"batch_2/_SUCCESS": ""}) == (2, 9, 10, 2, 1, 3)
+    assert after(3, {"batch_10/part-c.csv": one, "batch_10/_SUCCESS": ""}) == (2, 9, 10, 2, 0, 2)
+
+
+def test_the_four_panels_as_one_table(spark, history, tmp_path):
+    path = "batch_1/part-0.csv"
+    root = history({"batch_9/part-0.csv": batch((9, 9, 9)), path: batch((4, 2, 1), (1, 0, 1))})
+
+    panels = recent_panels(spark, root, f"{tmp_path}/page", file_count=1).collect()
+
+    assert sorted(tuple(value for value in row if value is not None) for row in panels) == [
+        ("classes", 1, 0, 1),
+        ("classes", 2, 2, 1),
+        ("heatmap", 1, 1, 0, 1, 1, True),
+        ("heatmap", 2, 1, 2, 1, 1, True),
+        ("latest", 1, 1, 0, path, 2, at(1), 1, 2, 3, 1, 5),
+        ("latest", 2, 1, 2, path, 1, at(4), 1, 2, 3, 4, 5),
+        ("series", 1, path, 2, at(1), 1),
+        ("series", 2, path, 1, at(4), 4),
+    ]

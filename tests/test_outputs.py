@@ -4,16 +4,20 @@ from math import inf, nan
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql.types import StructType
 
-from gaugeflow.jobs.archive import merge_history
-from gaugeflow.jobs.score import backfill_scores
+from gaugeflow.jobs import compact
+from gaugeflow.jobs.archive import merge_history, restore_history
+from gaugeflow.jobs.compact import compact_history
+from gaugeflow.jobs.monitor import monitor_history
+from gaugeflow.jobs.score import backfill_scores, score_topic
 from gaugeflow.schema import MESSAGE_FIELDS
 from gaugeflow.sources import replacing, storage
 from gaugeflow.sources.batch_folders import read_batches, write_batch, write_batches
 from gaugeflow.sources.tables import table_path
 from gaugeflow.sources.versions import KeyedTable
-from tests.helpers import assert_same_rows, at, message, payload, write_files
+from tests.helpers import assert_same_rows, at, clock, logged, message, payload, write_files
 
 DAY = 86_400
 
@@ -69,26 +73,39 @@ def test_writing_batches_again_replaces_only_their_folders(spark, tmp_path, eith
     assert sorted(set_aside.collect()) == [(2, 2), (2, 3)]
 
 
-@pytest.mark.parametrize("moves_before_loss", range(4))
-def test_a_folder_swap_can_be_retried_from_any_point(tmp_path, monkeypatch, moves_before_loss):
-    old = {"batch_1/_SUCCESS": "", "batch_1/part-0.csv": "old"}
-    write_files(tmp_path, old | {"_stage/id=1/part-0.csv": "new", "_stage/id=1/part-1.csv": "new"})
-    root, staged = f"file:{tmp_path}", storage.Entry("id=1", True, 0, 0)
-
-    def swap():
-        files = storage.ArrowStorage(root)
-        list(replacing._move_into_place(f"{root}/_stage", root, "batch_", "run7", files, staged))
+@pytest.mark.parametrize("moves_before_loss", range(1, 4))
+def test_a_stopped_folder_swap_can_be_finished(spark, tmp_path, monkeypatch, moves_before_loss):
+    def write(text):
+        rows = spark.createDataFrame([(1, text)], "id int, text string").coalesce(1)
+        replacing.replace_folders(rows, str(tmp_path), "id", "batch_", "text")
 
     def contents():
-        return sorted(path.read_text() for path in tmp_path.glob("batch_1/part-*.csv"))
+        return sorted(path.read_text() for path in tmp_path.glob("batch_1/part-*"))
 
+    monkeypatch.setattr(storage.ArrowStorage, "can_open", lambda uri: False)
+    write("old")
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        stop_after_moves(patch, storage.ArrowStorage, moves_before_loss)
-        swap()
-    assert contents() == ["old"] or not (tmp_path / "batch_1/_SUCCESS").exists()
+        stop_after_moves(patch, storage.HadoopStorage, moves_before_loss)
+        write("new")
+    assert contents() == ["old\n"] or not (tmp_path / "batch_1/_SUCCESS").exists()
     for _ in range(2):
-        swap()
-        assert contents() == ["new", "new"] and (tmp_path / "batch_1/_SUCCESS").exists()
+        replacing.finish_replacing_folders(spark, str(tmp_path), "batch_")
+        assert contents() == ["new\n"] and (tmp_path / "batch_1/_SUCCESS").exists()
+
+
+def test_the_files_of_one_folder_are_moved_by_several_tasks(spark, tmp_path, monkeypatch):
+    move, notes = replacing._move, f"file:{tmp_path}"
+
+    def move_and_note_task(files, folder, source, target):
+        if source:
+            files.write_text(f"{notes}/task-{TaskContext.get().partitionId()}", "")
+        return move(files, folder, source, target)
+
+    monkeypatch.setattr(replacing, "_move", move_and_note_task)
+    rows = spark.range(40, numPartitions=20).selectExpr("id", "7 AS batch")
+    assert replacing.replace_folders(rows, f"{tmp_path}/out", "batch", "batch_", "parquet") == 1
+    assert len(list(tmp_path.glob("task-*"))) > 1
+    assert spark.read.parquet(f"{tmp_path}/out/batch_7").count() == 40
 
 
 def test_a_backfill_replaces_the_days_it_covers(spark, odd_dir, tmp_path):
@@ -106,8 +123,9 @@ def test_merging_in_place_again_after_a_stop_changes_nothing(
     spark, odd_dir, tmp_path, monkeypatch, moves_before_stop
 ):
     history, archive = table_path(odd_dir, "history_files"), f"{tmp_path}/archive"
-    merge_history(spark, table_path(odd_dir, "prediction_log"), history, archive)
-    merged_once = spark.read.parquet(archive).collect()
+    merge_history(spark, table_path(odd_dir, "prediction_log"), history, f"{tmp_path}/once")
+    merged_once = spark.read.parquet(f"{tmp_path}/once").collect()
+    spark.read.parquet(f"{tmp_path}/once").drop("batch_range").write.parquet(archive)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         stop_after_moves(patch, storage.HadoopStorage, moves_before_stop)
         merge_history(spark, archive, history, archive)
@@ -119,6 +137,90 @@ def test_merging_in_place_again_after_a_stop_changes_nothing(
     assert all(row.events == row.events_before for row in report)
 
 
+def finished_batch(batch_id, name, *seconds):
+    lines = "".join(f"{clock(second)},3.0\n" for second in seconds)
+    texts = {f"part-{name}.csv": f"timestamp_envio,prediction\n{lines}", "_SUCCESS": ""}
+    return {f"batch_{batch_id}/{file}": text for file, text in texts.items()}
+
+
+@pytest.mark.parametrize("moves_before_stop", [None, 3])
+def test_a_merge_in_place_rewrites_only_what_changed_and_loses_nothing(
+    spark, tables, tmp_path, monkeypatch, moves_before_stop
+):
+    log = [logged(no, batch_id=batch_id) for no, batch_id in enumerate([1, 2, 5000, 5001])]
+    archive = table_path(tables(prediction_log=log), "prediction_log")
+    history = write_files(tmp_path / "history", finished_batch(2, "a", 0, 1))
+    merge_history(spark, archive, history, archive)
+    untouched = names_in(f"{archive}/batch_range=0")
+
+    write_files(tmp_path / "history", finished_batch(5000, "a", 0, 1, 2))
+    if moves_before_stop:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(storage.ArrowStorage, "can_open", lambda uri: False)
+            stop_after_moves(patch, storage.HadoopStorage, moves_before_stop)
+            merge_history(spark, archive, history, archive)
+    merge_history(spark, archive, history, archive)
+
+    assert names_in(f"{archive}/batch_range=0") == untouched
+    restored = restore_history(spark.read.parquet(archive), f"{tmp_path}/restored").collect()
+    assert sorted(row.batch_id for row in restored) == [1, 2, 2, 5000, 5000, 5000, 5001]
+    log_ids = {row.log_id for row in restored}
+    assert len(log_ids) == 7 and {0, 3} <= log_ids
+
+
+@pytest.mark.parametrize("is_stopped", [False, True], ids=["undisturbed", "stopped once"])
+def test_compaction_holds_each_finished_batch_once(spark, tmp_path, monkeypatch, is_stopped):
+    history, table, store = tmp_path / "the history", f"{tmp_path}/table", compact._store
+    locations = str(history), table, f"{tmp_path}/ledger"
+
+    def store_and_stop(*arguments):
+        store(*arguments)
+        raise OSError("stopped")
+
+    def after(texts):
+        write_files(history, texts)
+        if is_stopped:
+            with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+                patch.setattr(compact, "_store", store_and_stop)
+                compact_history(spark, *locations)
+        compact_history(spark, *locations)
+        return sorted(spark.read.parquet(table).selectExpr("file_path", "day(sent_day)").collect())
+
+    first = finished_batch(0, "a", 0) | finished_batch(1, "a", 0, DAY)
+    assert after(first | {"batch_2/part-a.csv": "prediction\n1.0\n"}) == [
+        ("batch_0/part-a.csv", 10),
+        ("batch_1/part-a.csv", 10),
+        ("batch_1/part-a.csv", 11),
+    ]
+    storage.HadoopStorage(spark, str(history)).set_aside(f"{history}/batch_1")
+    assert after(finished_batch(1, "b", 0, 2 * DAY)) == [
+        ("batch_0/part-a.csv", 10),
+        ("batch_1/part-b.csv", 10),
+        ("batch_1/part-b.csv", 12),
+    ]
+    assert compact_history(spark, *locations) == 0
+
+
+def test_no_clock_text_changes_what_readers_of_the_history_count(spark, tables, tmp_path):
+    # Made-up clock texts that would add a line, make a file ragged, or forge a prediction.
+    texts = ["a\nb", "a\n" + "," * 12, "a\r\n2030-01-01 00:00:00,1,2,3,4,5,7.0,7\n", "escaped:%0A"]
+    texts += [clock(0)] * 97
+    sent = [message(no, payload(timestamp_envio=text)) for no, text in enumerate(texts)]
+    data_dir, history = tables(telemetry_messages=sent), f"{tmp_path}/history"
+    topic = table_path(data_dir, "telemetry_messages")
+    archive = table_path(data_dir, "prediction_log")
+
+    scored = score_topic(spark, topic, data_dir, history, f"{tmp_path}/cp", "earliest").catch_up()
+    merge_history(spark, archive, history, f"{tmp_path}/merged")
+    compact_history(spark, history, f"{tmp_path}/compact", f"{tmp_path}/ledger")
+
+    assert monitor_history(spark, history, f"{tmp_path}/page").first().events == 101
+    compacted = spark.read.parquet(f"{tmp_path}/compact")
+    assert dict(compacted.groupBy("sent_at").count().collect()) == {None: 4, at(0): 97}
+    for rows in (scored, spark.read.parquet(f"{tmp_path}/merged")):
+        assert sorted(row.timestamp_envio for row in rows.collect()) == sorted(texts)
+
+
 class TestKeyedTable:
     @pytest.fixture
     def open_table(self, spark, tmp_path):

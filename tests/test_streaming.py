@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gaugeflow.jobs.score import score_topic
 from gaugeflow.model.store import load_model, load_scaling
 from gaugeflow.plans import streams
-from gaugeflow.sources.files import FileFolder
 from gaugeflow.sources.tables import stream_table, table_path
 from gaugeflow.streaming import compaction, figures, hygiene, scoring
 from tests import brute_force
@@ -22,7 +21,6 @@ from tests.helpers import (
     message,
     payload,
     read_rows,
-    write_files,
     write_part,
 )
 
@@ -192,6 +190,17 @@ def test_a_late_row_joins_two_published_bursts(rig):
     assert bursts_after(601) == [(3, at(480), at(662), 7, 4)]
 
 
+def test_a_micro_batch_writes_only_the_bursts_that_it_changes(spark, rig):
+    earlier = [600 * burst + second for burst in range(40) for second in (0, 1, 2)]
+    for seconds in (earlier, [590, 6010, 6011]):
+        rig.deliver("prediction_log", [logged(s, 3.0, 3, clock(s)) for s in seconds])
+        job = figures.fault_bursts(rig.stream("prediction_log"), rig.output, rig.checkpoint)
+        assert job.catch_up().count() == 40
+
+    written = spark.read.parquet(f"{rig.output}/changes_1").select("started_at", "events")
+    assert sorted(written.collect()) == [(at(590), 4), (at(600), 0), (at(6000), 5)]
+
+
 def test_copies_are_recognised_across_batches_and_restarts(rig, odd_dir):
     rows = read_rows(odd_dir, "telemetry_messages")
     rows += [message(no, payload() + b" " * (no == 0), 77 + no % 2) for no in range(200)]
@@ -223,11 +232,10 @@ def test_every_message_lands_in_exactly_one_output_after_a_restart(spark, rig, o
     )
 
 
-def test_compaction_of_a_real_folder_takes_each_file_once(spark, rig):
-    history = rig.folder / "the history"
-
+def test_compaction_of_a_stream_of_files_takes_each_file_once(rig):
     def compact(texts):
-        files = FileFolder(spark, write_files(history, texts)).stream_texts("batch_*/part-*.csv")
+        rig.deliver("history_files", [dict(file_path=p, file_text=t) for p, t in texts.items()])
+        files = rig.stream("history_files")
         table = compaction.compact_files(files, rig.output, rig.checkpoint).catch_up()
         return sorted(table.groupBy("file_path", "sent_day").agg(F.count("*")).collect())
 
