@@ -22,16 +22,21 @@ SQL = {
 def both_answers(request, run_ahead):
     data_dir = request.getfixturevalue(request.param)
 
-    def answer(spark, name):
+    def by_spark(spark, name):
         result = QUERIES[name](spark, data_dir)
-        with duckdb.connect() as database:
+        return result.columns, result.collect()
+
+    # One query at a time and on one thread: DuckDB's parallel recursion is not dependable.
+    def by_duckdb(name):
+        with duckdb.connect(config={"threads": 1}) as database:
             for table in TABLE_FIELDS:
                 path = Path(data_dir, f"{table}.parquet")
-                database.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
+                database.read_parquet(str(path / "*" if path.is_dir() else path)).create(table)
             expected = database.sql(SQL[name])
-            return result.columns, result.collect(), expected.columns, expected.fetchall()
+            return expected.columns, expected.fetchall()
 
-    return run_ahead(answer, SQL)
+    spark_answer = run_ahead(by_spark, SQL)
+    return lambda name: (*spark_answer(name), *by_duckdb(name))
 
 
 @pytest.mark.parametrize("name", SQL)
