@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.core.arrays import mix
+from gaugeflow.operators.joins import lookup_join
 from gaugeflow.session import checkpointed
 
 LINKS_PER_TASK = 1_000_000
@@ -49,7 +50,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         lifted = parents.join(roots.toDF("parent", "root"), "parent", "left")
         roots = checkpointed(lifted.select("node", F.coalesce("root", "parent").alias("root")))
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return roots.join(smallest, "root").select("node", "component")
+    return lookup_join(roots, smallest, ["root"]).select("node", "component")
 
 
 def _local_roots(links: DataFrame, seed: int) -> DataFrame:

@@ -53,7 +53,7 @@ def similar_vector_groups(
         )
     )
     members = checkpointed(
-        rows.select("vec_id", *_DIGEST).join(_link_counts(distinct, found), _DIGEST, "left")
+        lookup_join(rows.select("vec_id", *_DIGEST), _link_counts(distinct, found), _DIGEST, "left")
     )
     copies = members.select("first_id", "vec_id").where(F.col("first_id") != F.col("vec_id"))
     groups = connected_components(copies.union(found.select("root_id", "first_id")))

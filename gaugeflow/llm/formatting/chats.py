@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm.core.expressions import running
 from gaugeflow.llm.core.frames import broadcast_if_few
+from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.ordering import with_position
 from gaugeflow.session import checkpointed
 
@@ -87,7 +88,7 @@ def _placed(turns: DataFrame, part_turns: int) -> DataFrame:
     ends = numbered.groupBy("conv_id").agg(
         F.min("place").alias("first"), F.max("place").alias("last")
     )
-    return numbered.join(ends, "conv_id").selectExpr(
+    return lookup_join(numbered, ends, ["conv_id"]).selectExpr(
         *_TURN_KEY,
         "place - first AS depth",
         f"int((place - first) div {part_turns}) AS part",
