@@ -28,6 +28,7 @@ PARCEL_FIELDS = "bucket long, shard long, body binary"
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 
 Batches = Iterable[pa.RecordBatch]
+MailWork = Callable[[int, pa.RecordBatch, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -68,15 +69,14 @@ class Shards:
 
         return self.frame.mapInArrow(apply, fields)
 
-    def meet(
-        self, mail: DataFrame, work: Callable[[int, pa.RecordBatch, pa.Table], pa.Table], fields: str
-    ) -> DataFrame:
+    def meet(self, mail: DataFrame, work: MailWork, fields: str) -> DataFrame:
         """Run ``work(shard, rows, its mail)`` on every shard; ``mail`` has a ``shard`` column."""
 
         def apply(own: pa.Table, received: pa.Table) -> pa.Table:
             return work(own["shard"][0].as_py(), _decompress(own["rows"][0]), received)
 
-        return self.frame.groupBy("shard").cogroup(mail.groupBy("shard")).applyInArrow(apply, fields)
+        together = self.frame.groupBy("shard").cogroup(mail.groupBy("shard"))
+        return together.applyInArrow(apply, fields)
 
 
 @dataclass(frozen=True)
@@ -119,8 +119,8 @@ class Tally:
         order, runs = _sorted_runs([np.ascontiguousarray(part) for part in names])
         results = np.empty(len(records), self.dtype)
         results[order] = np.repeat(self._reduced(records["value"][order], runs), np.diff(runs))
-        replies = Texts(results.view(np.uint8), bodies.offsets // records.itemsize * results.itemsize)
-        return asked.set_column(2, "body", replies.to_arrow())
+        offsets = bodies.offsets // records.itemsize * results.itemsize
+        return asked.set_column(2, "body", Texts(results.view(np.uint8), offsets).to_arrow())
 
     def settle(self, asked: DataFrame) -> DataFrame:
         """Shuffle parcels to their buckets and answer them."""
@@ -157,16 +157,16 @@ def unpacked(mail: pa.Table, dtype: np.dtype | str) -> np.ndarray:
     return Texts.from_arrow(mail["body"]).data.view(dtype)
 
 
-def memo(shard: int, places: np.ndarray) -> pa.Table:
-    """A parcel in which a shard sends ascending ``places`` to itself, by a bucket of its own."""
-    body = _compress(pa.record_batch({"step": np.diff(places, prepend=0)}))
+def memo(shard: int, *places: np.ndarray) -> pa.Table:
+    """A parcel in which a shard sends itself lists of ascending places, by its own bucket."""
+    body = _compress(pa.record_batch({"steps": [np.diff(some, prepend=0) for some in places]}))
     return pa.table({"bucket": [-1 - shard], "shard": [shard], "body": [body]})
 
 
-def recall(mail: pa.Table) -> np.ndarray:
-    """The places in a shard's memo."""
+def recall(mail: pa.Table) -> list[np.ndarray]:
+    """The lists of places in a shard's memo."""
     (body,) = mail.filter(pc.field("bucket") < 0)["body"]
-    return np.cumsum(_decompress(body)["step"].to_numpy())
+    return [np.cumsum(steps.values.to_numpy()) for steps in _decompress(body)["steps"]]
 
 
 def _sorted_runs(names: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,8 @@
 """Recompression (Jez, 2015): a parse in which equal substrings get the same interior symbols.
 
 Rounds alternate. One replaces every run of a symbol by a new symbol. The next divides symbols into
-left and right ones, and replaces every left symbol followed by a right one. A new symbol is named by
-a hash of what it replaces, and its side is a bit of its name. So all tasks name alike, with no
+left and right ones, and replaces every left symbol followed by a right one. A new symbol is named
+by a hash of what it replaces, and its side is a bit of its name. So all tasks name alike, with no
 dictionary to agree on.
 """
 
@@ -13,6 +13,15 @@ import numpy as np
 from gaugeflow.llm.core.arrays import combine, mix, run_heads
 
 
+def symbol_offsets(words: np.ndarray, rounds: int) -> np.ndarray:
+    """Where the symbols begin after so many rounds. Every two rounds make them a third longer."""
+    symbols, offsets = words, np.arange(len(words) + 1)
+    for level in range(rounds if len(words) else 0):
+        symbols, heads, *_ = _round(symbols, level)
+        offsets = offsets[np.append(heads, True)]
+    return offsets
+
+
 def interior_names(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """For each window of word hashes, a name for its highest symbols that span half of it.
 
@@ -26,8 +35,7 @@ def interior_names(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
     for level in count():
         if len(windows) == 0:
             return names
-        round_ = _merge_pairs if level % 2 else _merge_runs
-        merged, heads, open_left, open_right = round_(symbols, level)
+        merged, heads, open_left, open_right = _round(symbols, level)
         parent, bounds = np.cumsum(heads) - 1, bounds[np.append(heads, True)]
         next_first, next_last = (parent + open_left)[first], (parent - open_right)[last]
         climbs = bounds[next_last + 1] - bounds[next_first] >= max(width // 2, 1)
@@ -39,6 +47,10 @@ def interior_names(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
         windows, first, last = windows[climbs], next_first[climbs], next_last[climbs]
 
 
+def _round(symbols: np.ndarray, level: int) -> tuple:
+    return _merge_pairs(symbols, level) if level % 2 else _merge_runs(symbols, level)
+
+
 def _merge_runs(symbols: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, bool, bool]:
     """New symbols, which old ones begin them, and that any run may go on to either side."""
     heads = run_heads(symbols)

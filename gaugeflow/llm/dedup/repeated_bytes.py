@@ -97,10 +97,11 @@ def remove_repeated_bytes(
         return window_counts.answer(bucket.drop_columns(["anchor", "start"]))
 
     def cut_repeats(_: int, rows: pa.RecordBatch, mail: pa.Table) -> pa.Table:
-        texts, crowded = Texts.from_arrow(rows["text"]), recall(mail)
+        texts, (crowded,) = Texts.from_arrow(rows["text"]), recall(mail)
         crowded = crowded[window_counts.read(_window_names(texts, crowded, min_bytes), mail) > 1]
         found = unpacked(mail.filter(pc.field("bucket") >= buckets), _SPAN)
-        starts, ends = np.append(found["start"], crowded), np.append(found["end"], crowded + min_bytes)
+        starts = np.append(found["start"], crowded)
+        ends = np.append(found["end"], crowded + min_bytes)
         spans = texts.spans(*merge_spans(starts, ends, texts.offsets))
         return pa.table(
             {

@@ -1,8 +1,13 @@
 """Removing passages that an earlier document already has, found by recompression.
 
-Two exchanges run between the shards of the corpus. The first counts high-level symbols: a window
-whose interior symbols occur nowhere else cannot be a repeat. The second takes only the windows that
-are left, names all their words in 128 bits, and finds the smallest id that has each.
+Three exchanges run between the shards of the corpus, each on the windows that are still open:
+
+1. The windows that start within one high-level symbol are named together. If a smaller id has the
+   same, they are all repeats. That settles the interior of every long repeat at little cost.
+2. Each window is named by its highest interior symbols. One that is alone with them is no repeat.
+3. The few windows left, at the edges of repeats, are named whole, and the smallest id is found.
+
+The names that prove a repeat have 128 bits, of which a tally compares at least 96.
 """
 
 import numpy as np
@@ -12,13 +17,17 @@ from pyspark.sql import DataFrame
 from gaugeflow.llm.core.arrays import (
     merge_spans,
     owners,
+    run_offsets,
     segment_sums,
     wide_window_hashes,
     window_starts,
 )
 from gaugeflow.llm.core.shards import PARCEL_FIELDS, SHARD_BYTES, Shards, Tally, memo, recall
 from gaugeflow.llm.core.texts import SPANS_TYPE, Texts
-from gaugeflow.llm.dedup.recompression import interior_names
+from gaugeflow.llm.dedup.recompression import interior_names, symbol_offsets
+
+# After this many rounds a symbol spans about ten words.
+_STRETCH_ROUNDS = 16
 
 _RESULT_FIELDS = f"doc_id long, text string, n_words long, n_removed long, removed {SPANS_TYPE}"
 
@@ -43,25 +52,35 @@ def remove_repeated_passages(
     occurrences = Tally(buckets, np.add, "u1")
     earliest = Tally(buckets, np.minimum, "<i8", wide=True)
 
-    def count_symbols(shard: int, rows: pa.RecordBatch) -> pa.Table:
-        _, names = _Windows(rows, window_words).interiors()
-        return occurrences.ask(shard, names, 1)
+    def name_stretches(shard: int, rows: pa.RecordBatch) -> pa.Table:
+        windows = _Windows(rows, window_words)
+        starts, offsets, names = windows.stretches()
+        return earliest.ask(shard, names, windows.ids(starts[offsets[:-1]]))
 
-    def name_suspects(shard: int, rows: pa.RecordBatch, mail: pa.Table) -> pa.Table:
+    def count_interiors(shard: int, rows: pa.RecordBatch, mail: pa.Table) -> pa.Table:
         windows = _Windows(rows, window_words)
-        starts, names = windows.interiors()
-        suspects = starts[occurrences.read(names, mail) > 1]
+        starts, offsets, names = windows.stretches()
+        is_first = earliest.read(names, mail) == windows.ids(starts[offsets[:-1]])
+        undecided = starts[np.repeat(is_first, np.diff(offsets))]
+        asked = occurrences.ask(shard, windows.interiors(undecided), 1)
+        return pa.concat_tables([asked, memo(shard, undecided)])
+
+    def name_suspects(shard: int, rows: pa.RecordBatch, mail: pa.Table) -> pa.Table:
+        windows, (undecided,) = _Windows(rows, window_words), recall(mail)
+        suspects = undecided[occurrences.read(windows.interiors(undecided), mail) > 1]
+        repeats = np.setdiff1d(windows.starts(), undecided, assume_unique=True)
         asked = earliest.ask(shard, windows.names(suspects), windows.ids(suspects))
-        return pa.concat_tables([asked, memo(shard, suspects)])
+        return pa.concat_tables([asked, memo(shard, repeats, suspects)])
 
     def cut_repeats(_: int, rows: pa.RecordBatch, mail: pa.Table) -> pa.Table:
-        windows, suspects = _Windows(rows, window_words), recall(mail)
+        windows, (repeats, suspects) = _Windows(rows, window_words), recall(mail)
         is_repeat = earliest.read(windows.names(suspects), mail) < windows.ids(suspects)
-        return windows.without(suspects[is_repeat])
+        return windows.without(np.append(repeats, suspects[is_repeat]))
 
-    counts = occurrences.settle(shards.map(count_symbols, PARCEL_FIELDS))
-    first_ids = earliest.settle(shards.meet(counts, name_suspects, PARCEL_FIELDS))
-    return shards.meet(first_ids, cut_repeats, _RESULT_FIELDS)
+    mail = earliest.settle(shards.map(name_stretches, PARCEL_FIELDS))
+    mail = occurrences.settle(shards.meet(mail, count_interiors, PARCEL_FIELDS))
+    mail = earliest.settle(shards.meet(mail, name_suspects, PARCEL_FIELDS))
+    return shards.meet(mail, cut_repeats, _RESULT_FIELDS)
 
 
 class _Windows:
@@ -74,11 +93,19 @@ class _Windows:
         self.hashes = self.texts.hashes(self.words.starts, self.words.ends)
         self.row_of = owners(self.words.offsets)
 
-    def interiors(self) -> tuple[np.ndarray, list[np.ndarray]]:
+    def starts(self) -> np.ndarray:
         starts = window_starts(self.words.offsets, self.width)
         has_id = self.doc_ids.is_valid().to_numpy(zero_copy_only=False)
-        starts = starts[has_id[self.row_of[starts]]]
-        return starts, [interior_names(self.hashes, starts, self.width)]
+        return starts[has_id[self.row_of[starts]]]
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """All windows, the offsets of those that start in one symbol, and names for these sets."""
+        starts, symbol_of = self.starts(), owners(symbol_offsets(self.hashes, _STRETCH_ROUNDS))
+        offsets = run_offsets(symbol_of[starts], self.row_of[starts])
+        return starts, offsets, [segment_sums(part, offsets) for part in self.names(starts)]
+
+    def interiors(self, starts: np.ndarray) -> list[np.ndarray]:
+        return [interior_names(self.hashes, starts, self.width)]
 
     def names(self, starts: np.ndarray) -> list[np.ndarray]:
         return wide_window_hashes(self.hashes, self.width, starts)
