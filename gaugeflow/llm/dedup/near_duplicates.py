@@ -1,54 +1,28 @@
 """Groups of near-duplicate documents: SuperMinHash bands, verification and union-find.
 
 Documents that agree in a band share a bucket. A bucket may hold a third of the corpus, so its pairs
-are never listed. It is resolved in three steps, which give the groups that all its pairs would:
-
-1. Every member is compared with the bucket's smallest id. That unites ordinary groups of copies.
-2. Where a bucket still spans several groups, its members count the shingles that they share with
-   any other group. That bounds their similarity, and rules out those that only share boilerplate.
-3. The members left outside the bucket's largest group are compared with the other groups.
+are never listed. Every member is compared with the bucket's smallest id, which unites ordinary
+groups of copies. ``mixed_buckets`` settles the rest, so the groups are those that all pairs give.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.core.arrays import owners, segment_sums
+from gaugeflow.llm.core.arrays import segment_sums
 from gaugeflow.llm.core.components import connected_components
 from gaugeflow.llm.core.frames import broadcast_if_few, ids_and_texts
-from gaugeflow.llm.core.texts import Texts, sized_batches
-from gaugeflow.llm.dedup.superminhash import band_keys, shingle_sets, signatures
+from gaugeflow.llm.core.texts import sized_batches
+from gaugeflow.llm.dedup.jaccard import Similarity
+from gaugeflow.llm.dedup.mixed_buckets import settle_buckets, with_group
+from gaugeflow.llm.dedup.superminhash import band_keys, signatures
+from gaugeflow.operators.joins import lookup_join
 from gaugeflow.session import checkpointed
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked, and how hard links are searched for.
-
-    A pair with Jaccard index ``j`` shares no bucket with a chance of about
-    ``(1 - j ** band_rows) ** bands``: by default one in a million at 0.75, and less above.
-    """
-
-    threshold: float = 0.75
-    shingle_words: int = 5
-    bands: int = 36
-    band_rows: int = 4
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows) < 1:
-            raise ValueError(f"Need a threshold in (0, 1] and positive sizes, not {self}.")
-
-    def is_reached[T: (np.ndarray, Column)](self, common: T, size: T, other_size: T) -> T:
-        """Whether sets of these sizes with ``common`` shingles are linked, in exact arithmetic."""
-        share = Fraction(self.threshold).limit_denominator(1_000_000)
-        return common * share.denominator >= (size + other_size - common) * share.numerator
-
-
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -61,18 +35,19 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     docs = ids_and_texts(docs)
     sketches = checkpointed(_sketches(docs, similarity))
-    followers = checkpointed(_followers(sketches))
+    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    followers = checkpointed(_followers(linkable))
     pairs = checkpointed(followers.select("leader", "doc_id").distinct())
     involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct()
     texts = checkpointed(docs.join(broadcast_if_few(involved), "doc_id", "left_semi"))
-
     groups = checkpointed(connected_components(_confirmed(pairs, texts, similarity)))
-    undecided = checkpointed(_undecided(followers, sketches, groups))
-    hopeful = checkpointed(_within_reach(undecided, texts, similarity))
-    late_links = _confirmed(_pairs_across_groups(hopeful, similarity), texts, similarity)
-    groups = connected_components(groups.union(late_links))
 
-    return _with_group(sketches, groups).select(
+    # From here on, one document stands for all those with the same set.
+    sets = linkable.groupBy(F.col("buckets")[0], "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+    members = followers.join(sets, "doc_id").select("bucket", "doc_id", "n_shingles")
+    groups = settle_buckets(members, groups, texts, similarity)
+
+    return with_group(sketches, groups).select(
         "doc_id",
         "n_shingles",
         F.col("group").alias("component_id"),
@@ -104,7 +79,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches):
-            shingles, offsets = _sets(batch["text"], similarity)
+            shingles, offsets = similarity.shingle_sets(batch["text"])
             signature = signatures(shingles, offsets, similarity.bands * similarity.band_rows)
             keys = [segment_sums(shingles, offsets), band_keys(signature, similarity.bands)]
             buckets = pa.array(list(np.column_stack(keys).view(np.int64)))
@@ -116,15 +91,14 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _followers(sketches: DataFrame) -> DataFrame:
     """``bucket``, ``doc_id`` and ``leader`` for each member of a bucket but its smallest id."""
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    members = linkable.select(F.explode("buckets").alias("bucket"), "doc_id")
+    members = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
     leaders = (
         members.groupBy("bucket")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
         .drop("members")
     )
-    return members.join(leaders, "bucket").where(F.col("doc_id") != F.col("leader"))
+    return lookup_join(members, leaders, ["bucket"]).where(F.col("doc_id") != F.col("leader"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -132,77 +106,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches):
-            sides = [_sets(batch[name], similarity) for name in ("text_a", "text_b")]
-            sets = zip(*(np.split(shingles, offsets[1:-1]) for shingles, offsets in sides))
-            common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in sets])
-            linked = similarity.is_reached(common, *(np.diff(offsets) for _, offsets in sides))
+            linked = similarity.links_pairs(batch["text_a"], batch["text_b"])
             yield batch.select(["a", "b"]).filter(linked)
 
-    pairs = with_texts = checkpointed(pairs.toDF("a", "b"))
-    for side in pairs.columns:
-        wanted = broadcast_if_few(pairs.select(side).distinct())
-        own_texts = texts.toDF(side, f"text_{side}").join(wanted, side, "left_semi")
-        with_texts = with_texts.join(own_texts.hint("merge"), side)
-    return with_texts.mapInArrow(confirm, "a long, b long")
-
-
-def _undecided(followers: DataFrame, sketches: DataFrame, groups: DataFrame) -> DataFrame:
-    """The followers in buckets where they form several groups, one for each distinct set."""
-    sets = sketches.select("doc_id", "n_shingles", F.col("buckets")[0].alias("set_key")).distinct()
-    members = followers.join(_with_group(sets, groups), "doc_id")
-    mixed = members.groupBy("bucket").agg(_is_mixed()).where("mixed")
-    return (
-        members.join(mixed, "bucket", "left_semi")
-        .groupBy("bucket", "group", "set_key", "n_shingles")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .drop("set_key")
-    )
-
-
-def _within_reach(undecided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that have enough ``shared`` shingles to be linked with another group."""
-
-    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches):
-            shingles, offsets = _sets(batch["text"], similarity)
-            holders = batch.select(["doc_id", "group"]).take(owners(offsets))
-            yield holders.append_column("shingle", pa.array(shingles.view(np.int64)))
-
-    holders = texts.join(broadcast_if_few(undecided.select("doc_id", "group").distinct()), "doc_id")
-    held = holders.mapInArrow(list_shingles, "doc_id long, group long, shingle long")
-    mixed = held.groupBy("shingle").agg(_is_mixed()).where("mixed")
-    shared = held.join(mixed, "shingle", "left_semi").groupBy("doc_id").count()
-    members = undecided.join(shared.toDF("doc_id", "shared"), "doc_id")
-    # At best, the other document consists of just the shared shingles.
-    return members.where(similarity.is_reached(*map(F.col, ("shared", "n_shingles", "shared"))))
-
-
-def _pairs_across_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of one bucket and different groups whose counts still allow a link."""
-    sizes = members.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("main"))
-    strays = members.join(largest, "bucket").where(F.col("group") != F.col("main"))
-    goes_first = (F.col("b.group") == F.col("a.main")) | (F.col("b.group") > F.col("a.group"))
-    most_common = F.least("a.shared", "b.shared")
-    could_link = similarity.is_reached(most_common, F.col("a.n_shingles"), F.col("b.n_shingles"))
-    ids = "a.doc_id", "b.doc_id"
     return (
-        strays.alias("a")
-        .join(members.alias("b"), "bucket")
-        .where(goes_first & could_link)
-        .select(F.least(*ids), F.greatest(*ids))
-        .distinct()
+        pairs.toDF("a", "b")
+        .join(texts.toDF("a", "text_a").hint("merge"), "a")
+        .join(texts.toDF("b", "text_b").hint("merge"), "b")
+        .mapInArrow(confirm, "a long, b long")
     )
-
-
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = rows.join(groups.toDF("doc_id", "group"), "doc_id", "left")
-    return joined.withColumn("group", F.coalesce("group", "doc_id"))
-
-
-def _is_mixed() -> Column:
-    return (F.min("group") != F.max("group")).alias("mixed")
-
-
-def _sets(column: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    return shingle_sets(Texts.from_arrow(column), similarity.shingle_words)

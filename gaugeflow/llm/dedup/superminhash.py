@@ -1,39 +1,14 @@
-"""Shingle sets of a batch of texts, and their SuperMinHash signatures (Ertl, 2017)."""
+"""SuperMinHash signatures (Ertl, 2017) of a batch of sets, and their bands."""
 
 import numpy as np
 
-from gaugeflow.llm.core.arrays import (
-    combine,
-    distinct_within,
-    mix,
-    offsets_of,
-    owners,
-    ranges,
-    window_hashes,
-    window_starts,
-)
-from gaugeflow.llm.core.texts import Texts
+from gaugeflow.llm.core.arrays import combine, mix, owners
 
 # A signature value holds the rank in its top 16 bits and a random fraction below.
 _FRACTION_BITS = 48
 _EMPTY = np.iinfo(np.uint64).max
 
 
-def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted 64-bit hashes of each text's distinct ``width``-word shingles, and their offsets.
-
-    A to Z count as lower case. A text of fewer words has one shingle, and one without words none.
-    """
-    texts = texts.ascii_lower()
-    words = texts.words()
-    counts = np.diff(words.offsets)
-    offsets = offsets_of(np.where(counts > 0, np.maximum(counts, width), 0))
-    padded = np.zeros(offsets[-1], np.uint64)
-    padded[ranges(offsets[:-1], counts)] = texts.hashes(words.starts, words.ends)
-    starts = window_starts(offsets, width)
-    return distinct_within(window_hashes(padded, width)[starts], np.searchsorted(starts, offsets))
-
-
 def signatures(elements: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     """A row of ``size`` values for each set; two sets agree in a slot with their Jaccard index.
 

@@ -5,11 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from gaugeflow.llm.dedup.near_duplicates import (
-    Similarity,
-    drop_near_duplicates,
-    near_duplicate_groups,
-)
+from gaugeflow.llm.dedup.jaccard import Similarity
+from gaugeflow.llm.dedup.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from gaugeflow.llm.dedup.superminhash import signatures
 from tests.llm import brute_force
 from tests.llm.corpora import bag, edited, prose, table
@@ -29,7 +26,8 @@ def corpus():
     texts += [*chain, *(f"{boilerplate} {prose(rng, 30)}" for _ in range(40))]
     texts += [texts[0]] * 60 + [long_text, edited(rng, long_text, 100)]
     texts += [None, None, "", "", " \n\t", "One two", "ONE\ttwo ", "one two three", "É", "é"]
-    texts += ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v", "x " * 50, "x " * 5]
+    texts += ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v"]
+    texts += ["x " * 50, "x " * 5]
     rng.shuffle(texts)
     docs = list(enumerate(texts, -5))
     return [*docs, docs[7], (None, boilerplate), (None, boilerplate), (docs[9][0], chain[3])]
@@ -47,6 +45,17 @@ def test_groups_equal_those_of_all_pairs(spark, many_partitions):
     assert bag(found.collect()) == bag(brute_force.near_duplicate_groups(docs))
 
 
+@pytest.mark.parametrize("block_shingles", [Similarity.block_shingles, 700])
+def test_a_cloud_of_copies_around_the_threshold_loses_no_link(spark, block_shingles):
+    rng = random.Random(21)
+    base = prose(rng, 100)
+    docs = [(doc_id, edited(rng, base, 2)) for doc_id in range(80)]
+    found = near_duplicate_groups(table(spark, docs), Similarity(block_shingles=block_shingles))
+    expected = brute_force.near_duplicate_groups(docs)
+    assert 1 < sum(kept for *_, kept in expected) < 70
+    assert bag(found.collect()) == bag(expected)
+
+
 def test_a_link_is_found_behind_leaders_that_are_linked_with_neither(spark):
     rng = random.Random(3)
     core = prose(rng, 200)
@@ -74,7 +83,8 @@ def test_signatures_are_unbiased_and_vary_less_than_independent_hashes():
     size, trials = 128, 600
     universe = np.random.default_rng(0).integers(0, 2**64, (trials, 40), np.uint64)
     offsets = np.arange(trials + 1) * 30
-    first, second = (signatures(s.ravel(), offsets, size) for s in (universe[:, :30], universe[:, 10:]))
+    overlapping = universe[:, :30], universe[:, 10:]
+    first, second = (signatures(sets.ravel(), offsets, size) for sets in overlapping)
     estimates = (first == second).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.01)
     assert estimates.var() < 0.7 * (0.5 * 0.5 / size)
