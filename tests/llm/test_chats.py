@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from gaugeflow.llm.formatting.chats import ChatTemplate, format_chats
 from tests.llm import brute_force
 from tests.llm.corpora import table
@@ -15,9 +13,8 @@ def chatml(turns):
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
-@pytest.mark.parametrize("part_turns", [4096, 3])
-def test_exactly_the_maximal_conversations_are_rendered(spark, many_partitions, part_turns):
-    rng = random.Random(14)
+def test_exactly_the_maximal_conversations_are_rendered(spark, many_partitions, at_scale):
+    rng, part_turns = random.Random(14), 3 if at_scale else 4096
     lines = [("user", "hi"), ("assistant", "hi"), ("assistant", "né 😀\n")]
     logs = [rng.choices(lines, k=rng.randrange(1, 12)) for _ in range(40)]
     logs += [log[: rng.randrange(len(log)) + 1] for log in logs * 3]

@@ -45,8 +45,8 @@ def test_groups_equal_those_of_all_pairs(spark, many_partitions):
     assert bag(found.collect()) == bag(brute_force.near_duplicate_groups(docs))
 
 
-@pytest.mark.parametrize("block_shingles", [Similarity.block_shingles, 700])
-def test_a_cloud_of_copies_around_the_threshold_loses_no_link(spark, block_shingles):
+def test_a_cloud_of_copies_around_the_threshold_loses_no_link(spark, at_scale):
+    block_shingles = 700 if at_scale else Similarity.block_shingles
     rng = random.Random(21)
     base = prose(rng, 100)
     docs = [(doc_id, edited(rng, base, 2)) for doc_id in range(80)]

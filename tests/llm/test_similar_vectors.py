@@ -28,9 +28,8 @@ def vectors():
     return [*rows, rows[5], (None, *rows[0][1:]), (rows[6][0], *rows[7][1:])]
 
 
-@pytest.mark.parametrize("block_rows", [4096, 40])
-def test_links_and_groups_equal_those_of_all_pairs(spark, block_rows):
-    rows = vectors()
+def test_links_and_groups_equal_those_of_all_pairs(spark, at_scale):
+    rows, block_rows = vectors(), 40 if at_scale else 4096
     found = similar_vector_groups(table(spark, rows, FIELDS), block_rows=block_rows)
     assert found.columns == ["vec_id", "n_links", "component_id", "kept"]
     assert bag(found.collect()) == bag(brute_force.similar_vector_groups(rows))
