@@ -23,6 +23,8 @@ RECENT_ROWS = 50
 SERIES_POINTS = 300
 SERIES_SENSOR = "t_jus_ckp"
 
+_SECOND_FIGURES = ("points", "low", "total", "high", "latest")
+
 
 def coerce_classes(predictions: DataFrame) -> DataFrame:
     """Add the int classes ``predicted`` and ``actual``, so that ``3.0`` or ``"3.0"`` becomes 3."""
@@ -84,27 +86,35 @@ def recent_series(
     return last_rows(points.select(*tiebreak, "sent_at", sensor), ["sent_at", *tiebreak], count)
 
 
-def hourly_series(predictions: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
+def hourly_series(predictions: DataFrame, tiebreak: str) -> DataFrame:
     """Per clock hour and sensor: count, range, mean and latest of its finite values.
 
-    All sensors are aggregated side by side and only the hourly rows are unpivoted.
+    Rows are aggregated per second and then per hour, so that "latest" needs only one number at a
+    time and nothing is sorted. All sensors go side by side and only the hourly rows are unpivoted.
     """
 
-    def figures(sensor: str) -> Column:
+    def per_second(sensor: str) -> list[Column]:
         value = F.when(is_finite(sensor), F.col(sensor))
-        latest = latest_prediction(tiebreak, [sensor], among=is_finite(sensor))
+        latest = F.max_by(value, F.when(is_finite(sensor), F.col(tiebreak)))
+        parts = F.count(value), F.min(value), F.sum(value), F.max(value), latest
+        return [part.alias(f"{sensor}_{name}") for name, part in zip(_SECOND_FIGURES, parts)]
+
+    def per_hour(sensor: str) -> Column:
+        points, low, total, high, latest = (F.col(f"{sensor}_{name}") for name in _SECOND_FIGURES)
         return F.struct(
-            F.count(value).alias("points"),
-            F.min(value).alias("min_value"),
-            F.avg(value).alias("mean_value"),
-            F.max(value).alias("max_value"),
-            latest[sensor].alias("latest_value"),
+            F.sum(points).alias("points"),
+            F.min(low).alias("min_value"),
+            F.try_divide(F.sum(total), F.sum(points)).alias("mean_value"),
+            F.max(high).alias("max_value"),
+            F.max_by(latest, F.when(points > 0, F.col("sent_at"))).alias("latest_value"),
         ).alias(sensor)
 
     return (
         predictions.where(F.col("sent_at").isNotNull())
+        .groupBy("sent_at")
+        .agg(*(part for sensor in SENSORS for part in per_second(sensor)))
         .groupBy(start_of("hour", "sent_at").alias("hour_start"))
-        .agg(*map(figures, SENSORS))
+        .agg(*map(per_hour, SENSORS))
         .select("hour_start", rows_of({"sensor": name, "figures": F.col(name)} for name in SENSORS))
         .select("hour_start", "sensor", "figures.*")
         .where(F.col("points") > 0)

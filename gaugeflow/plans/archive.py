@@ -202,7 +202,7 @@ FROM typed_log GROUP BY batch_id WINDOW recent AS (ORDER BY batch_id ROWS 49 PRE
 
 def hourly_sensor_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's whole history reduced to hourly points, for long-range charts."""
-    return monitor.hourly_series(typed_log(spark, data_dir), _TIEBREAK)
+    return monitor.hourly_series(typed_log(spark, data_dir), "log_id")
 
 
 HOURLY_SENSOR_SERIES_SQL = f"""
