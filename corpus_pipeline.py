@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 ``labels`` and ``benchmark``. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,13 @@ from gaugeflow.llm.core.frames import read_corpus_table, read_documents
 from gaugeflow.llm.dedup.near_duplicates import drop_near_duplicates
 from gaugeflow.llm.filters.contamination import drop_contaminated
 from gaugeflow.llm.filters.quality import keep_quality
-from gaugeflow.llm.formatting.packing import pack_documents
+from gaugeflow.llm.formatting.packing import assemble_sequences, pack_documents
 from gaugeflow.llm.formatting.tokenizing import TokenizerFile
 from gaugeflow.llm.privacy.examples import invented_examples
 from gaugeflow.llm.privacy.redaction import redact
 from gaugeflow.llm.privacy.span_model import fit_span_model
 from gaugeflow.llm.queries import quality_model
-from gaugeflow.session import new_run_folder
+from gaugeflow.session import build_session, new_run_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Turn a folder of corpus tables into a Parquet table with one row for each sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="where to write the sequences")
+    args = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), args.tables)
+    assemble_sequences(pieces).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
