@@ -143,7 +143,7 @@ def finished_batch(batch_id, name, *seconds):
     return {f"batch_{batch_id}/{file}": text for file, text in texts.items()}
 
 
-@pytest.mark.parametrize("moves_before_stop", [None, 3])
+@pytest.mark.parametrize("moves_before_stop", [None, 2], ids=["undisturbed", "stopped mid-swap"])
 def test_a_merge_in_place_rewrites_only_what_changed_and_loses_nothing(
     spark, tables, tmp_path, monkeypatch, moves_before_stop
 ):
