@@ -26,6 +26,7 @@ SHARD_BYTES = 2 * 2**20
 PARCEL_FIELDS = "bucket long, shard long, body binary"
 
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
+_ZSTD_LEVEL = 3
 
 Batches = Iterable[pa.RecordBatch]
 MailWork = Callable[[int, pa.RecordBatch, pa.Table], pa.Table]
@@ -176,7 +177,7 @@ def _sorted_runs(names: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _compress(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _ZSTD_LEVEL), use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_batch(rows)
     return sink.getvalue().to_pybytes()

@@ -23,7 +23,7 @@ def symbol_offsets(words: np.ndarray, rounds: int) -> np.ndarray:
 
 
 def interior_names(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """For each window of word hashes, a name for its highest symbols that span half of it.
+    """For each window of word hashes, a name for its highest symbols that span two thirds of it.
 
     Only the symbols at a window's two ends can merge with something outside. Each round drops those
     that might, and what remains depends on the window's words alone. Equal windows therefore get
@@ -38,7 +38,7 @@ def interior_names(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
         merged, heads, open_left, open_right = _round(symbols, level)
         parent, bounds = np.cumsum(heads) - 1, bounds[np.append(heads, True)]
         next_first, next_last = (parent + open_left)[first], (parent - open_right)[last]
-        climbs = bounds[next_last + 1] - bounds[next_first] >= max(width // 2, 1)
+        climbs = 3 * (bounds[next_last + 1] - bounds[next_first]) >= 2 * width
 
         stops = np.flatnonzero(~climbs)
         first, last, sums = first[stops], last[stops], np.cumsum(symbols)
