@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.core.arrays import run_offsets
 from gaugeflow.llm.core.frames import ids_and_texts
 from gaugeflow.llm.core.texts import Texts, sized_batches
-from gaugeflow.session import checkpointed
+from gaugeflow.session import checkpointed, cluster_width
 
 SHARD_BYTES = 2 * 2**20
 
 # What travels between a shard and a bucket of names, in either direction.
 PARCEL_FIELDS = "bucket long, shard long, body binary"
 
-_TEXT_BYTES_PER_BUCKET = 8 * 2**20
+# The range of text bytes for which one bucket answers.
+_LEAST_BUCKET_BYTES, _MOST_BUCKET_BYTES = 2**17, 2**23
+
 _ZSTD_LEVEL = 3
 
 Batches = Iterable[pa.RecordBatch]
@@ -55,10 +57,10 @@ class Shards:
         return cls(checkpointed(packed.withColumn("shard", F.monotonically_increasing_id())))
 
     def bucket_count(self) -> int:
-        """Into how many buckets to deal what is derived from the corpus, so that each is small."""
-        (size,) = self.frame.agg(F.sum("size")).first()
-        cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        return max(math.ceil((size or 0) / _TEXT_BYTES_PER_BUCKET), cores)
+        """How many buckets keep each small, and every task busy as far as that is worthwhile."""
+        size = self.frame.agg(F.sum("size")).first()[0] or 1
+        worthwhile = min(2 * cluster_width(self.frame.sparkSession), size / _LEAST_BUCKET_BYTES)
+        return math.ceil(max(size / _MOST_BUCKET_BYTES, worthwhile))
 
     def map(self, work: Callable[[int, pa.RecordBatch], pa.Table], fields: str) -> DataFrame:
         """Run ``work(shard, rows)`` on every shard."""
