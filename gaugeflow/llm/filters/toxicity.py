@@ -36,6 +36,7 @@ class ToxicitySettings:
 
     discount: float = 0.75
     min_evidence: float = 20.0
+    min_contrast: float = 4.0
     max_units: int = 50_000
     max_ngrams: int = 1_000_000
 
@@ -95,7 +96,9 @@ def fit_toxicity_model(
             F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"),
         )
     )
-    vocabulary = fit_vocabulary(labelled, settings.max_units, settings.min_evidence)
+    vocabulary = fit_vocabulary(
+        labelled, settings.max_units, settings.min_evidence, settings.min_contrast
+    )
     counts = _ngram_counts(labelled, vocabulary)
     levels = estimate_levels(counts, 2 * (_WHOLE + 1), settings.discount, settings.max_ngrams)
     *halves, whole = (

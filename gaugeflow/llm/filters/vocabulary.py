@@ -45,11 +45,15 @@ class Vocabulary:
         return symbols.to_numpy().astype(np.int64), offsets
 
 
-def fit_vocabulary(labelled: DataFrame, max_units: int, min_evidence: float) -> Vocabulary:
+def fit_vocabulary(
+    labelled: DataFrame, max_units: int, min_evidence: float, min_contrast: float
+) -> Vocabulary:
     """Choose from every word and stem in ``labelled`` (``text`` and a ``label`` of 0 or 1).
 
     A unit is used as often as it has distinct pairs of neighbours, and at most once a document, so
     copied passages add nothing. Its evidence is the G statistic of its uses in the two classes.
+    Enough documents make any difference evident, so a unit must also be ``min_contrast`` times as
+    frequent in one class as in the other.
     """
     fields = "unit long, label int, documents long, contexts long"
     set_bits = F.bit_count(F.bit_or("contexts"))
@@ -68,9 +72,11 @@ def fit_vocabulary(labelled: DataFrame, max_units: int, min_evidence: float) ->
     def surprise(seen: Column, expected_share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / F.col("both") / expected_share)).otherwise(0)
 
-    ones = F.col("ones")
-    evidence = 2 * (surprise(ones, share) + surprise(F.col("both") - ones, 1 - share))
-    chosen = uses.where(evidence >= min_evidence).orderBy(evidence.desc(), "unit").limit(max_units)
+    ones, zeros = F.col("ones"), F.col("both") - F.col("ones")
+    evidence = 2 * (surprise(ones, share) + surprise(zeros, 1 - share))
+    rates = ones / share, zeros / (1 - share)
+    is_telling = (evidence >= min_evidence) & (F.greatest(*rates) >= min_contrast * F.least(*rates))
+    chosen = uses.where(is_telling).orderBy(evidence.desc(), "unit").limit(max_units)
     return Vocabulary(chosen.toArrow()["unit"].to_numpy().view(np.uint64))
 
 
