@@ -4,10 +4,12 @@ The plan speaks of lengths and of how many pieces have each, never of single pie
 its running time depend on the capacity and not on the corpus.
 """
 
-from bisect import bisect_left, insort
-from collections import Counter, deque
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 
@@ -23,40 +25,49 @@ class Layout:
     count: int
     runs: tuple[tuple[int, int], ...] = ()
 
-    @property
+    @cached_property
     def used(self) -> int:
         """The tokens in each of these sequences."""
         return sum(length * pieces for length, pieces in self.runs)
 
 
 def plan_packing(
-    histogram: Mapping[int, int], capacity: int, groups: int = 256, small_share: float = 1 / 16
+    histogram: Mapping[int, int], capacity: int, groups: int = 128, small_share: float = 1 / 16
 ) -> list[Layout]:
     """Lay out ``histogram[length]`` pieces of each length in few sequences of ``capacity``.
 
     1. Pieces longer than ``small_share`` of the capacity are sorted into ``groups`` of equal
        cardinality, and rounded up to the longest of their group.
     2. For those few sizes, a linear programme says how often to use each way of filling a sequence.
-    3. Actual lengths take the places of the rounded ones.
-    4. The small pieces, and what whole numbers left over, go best-fit into the room that remains.
+    3. Actual pieces take the rounded places. What rounding reserved in vain passes to the next.
+    4. The small pieces go best-fit into the room that remains. Sequences with more room than some
+       tolerance are emptied first and join them; the tolerance that needs the fewest is taken.
     """
     full = [Layout(histogram[capacity], ((capacity, 1),))] if histogram.get(capacity) else []
     waiting = Counter({length: count for length, count in histogram.items() if length < capacity})
-    large = {length: n for length, n in waiting.items() if n and length > capacity * small_share}
-    members = _linear_groups(large, groups)
-    sizes = np.array(list(members), np.int64)
-    demands = np.array([sum(count for _, count in group) for group in members.values()], float)
+    small = capacity * small_share
+    large = sorted(length for length in +waiting if length > small)
+    sizes, demands = _rounded_sizes(large, [waiting[length] for length in large], groups)
 
     layouts = []
-    for configuration, count in _configurations(sizes, demands, capacity):
+    for places, count in sorted(_configurations(sizes, demands, capacity), reverse=True):
         filled = [Layout(count)]
-        for size in np.repeat(sizes, configuration).tolist():
-            filled = [part for layout in filled for part in _substituted(layout, members[size])]
-        layouts += [layout for layout in filled if layout.runs]
-    for layout in layouts:
-        for length, pieces in layout.runs:
-            waiting[length] -= layout.count * pieces
-    return full + best_fit(layouts, waiting, capacity)
+        for end in [*accumulate(places[:-1]), capacity]:
+            filled = [part for old in filled for part in _substituted(old, end, large, waiting)]
+        layouts += filled
+
+    def completed(tolerance: int) -> list[Layout]:
+        kept, left = [], Counter(waiting)
+        for layout in layouts:
+            if layout.runs and capacity - layout.used <= tolerance:
+                kept.append(layout)
+            else:
+                for length, pieces in layout.runs:
+                    left[length] += layout.count * pieces
+        return best_fit(kept, left, capacity)
+
+    plans = (completed(2**bits - 1) for bits in reversed(range(capacity.bit_length() + 1)))
+    return full + min(plans, key=lambda plan: sum(layout.count for layout in plan))
 
 
 def best_fit(layouts: list[Layout], waiting: Mapping[int, int], capacity: int) -> list[Layout]:
@@ -79,24 +90,18 @@ def best_fit(layouts: list[Layout], waiting: Mapping[int, int], capacity: int) -
     return layouts
 
 
-def _linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, deque]:
-    """For each rounded size, the actual lengths that it stands for and their counts."""
-    cardinality = -(-sum(histogram.values()) // groups)
-    members, vacancies = {}, 0
-    for length, left in sorted(histogram.items(), reverse=True):
-        while left:
-            if vacancies == 0:
-                group, vacancies = members.setdefault(length, deque()), cardinality
-            taken = min(left, vacancies)
-            group.append((length, taken))
-            left, vacancies = left - taken, vacancies - taken
-    return members
+def _rounded_sizes(lengths: list[int], counts: list[int], groups: int) -> tuple[np.ndarray, ...]:
+    """The distinct lengths that end the groups, and how many pieces are rounded up to each."""
+    ends = np.unique(np.arange(groups + 1) * sum(counts) // groups)
+    sizes = np.unique(np.array(lengths, np.int64)[np.searchsorted(np.cumsum(counts), ends[1:])])
+    # Pieces as long as the end of the group before them stay with that group, unrounded.
+    return sizes, np.bincount(np.searchsorted(sizes, lengths), counts)
 
 
 def _configurations(
     sizes: np.ndarray, demands: np.ndarray, capacity: int
-) -> list[tuple[np.ndarray, int]]:
-    """Ways to fill a sequence, as counts by size, and how often to use each, rounded down.
+) -> list[tuple[list[int], int]]:
+    """Ways to fill a sequence, as descending sizes, and how often to use each, rounded down.
 
     This is the simplex method with column generation (Gilmore and Gomory, 1961). Every basis is a
     valid plan, so stopping early can only cost density.
@@ -121,7 +126,8 @@ def _configurations(
         uses -= step * direction
         basis[leaving], inverse[leaving], uses[leaving] = entering, pivot_row, step
     counts = np.floor(inverse @ demands + 1e-6).astype(np.int64).tolist()
-    return [(configuration, count) for configuration, count in zip(basis, counts) if count > 0]
+    places = (np.repeat(sizes, configuration)[::-1].tolist() for configuration in basis)
+    return [(own, count) for own, count in zip(places, counts) if count > 0]
 
 
 def _dearest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -141,14 +147,14 @@ def _dearest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int)
     return counts
 
 
-def _substituted(layout: Layout, group: deque) -> list[Layout]:
-    """Add a piece from ``group`` to each of the layout's sequences, as long as it has any."""
+def _substituted(layout: Layout, end: int, lengths: list[int], waiting: Counter) -> list[Layout]:
+    """Give each sequence the longest waiting piece, among ``lengths``, that stops by ``end``."""
     parts, left = [], layout.count
-    while left and group:
-        length, available = group.popleft()
-        taken = min(left, available)
-        if taken < available:
-            group.appendleft((length, available - taken))
+    while left and (place := bisect_right(lengths, end - layout.used)):
+        length = lengths[place - 1]
+        taken = min(left, waiting[length])
         parts.append(Layout(taken, (*layout.runs, (length, 1))))
-        left -= taken
+        left, waiting[length] = left - taken, waiting[length] - taken
+        if not waiting[length]:
+            del lengths[place - 1]
     return [*parts, Layout(left, layout.runs)] if left else parts
