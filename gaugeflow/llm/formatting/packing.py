@@ -28,7 +28,7 @@ def pack_documents(
     tokenizer: TokenizerFile,
     capacity: int = 1024,
     end_id: int = 2,
-    groups: int = 256,
+    groups: int = 128,
 ) -> DataFrame:
     """Assign the tokens of all ``docs`` to few sequences of at most ``capacity`` tokens.
 
@@ -44,11 +44,12 @@ def pack_documents(
     """
     if capacity < 1 or groups < 1:
         raise ValueError("capacity and groups must be positive.")
+    # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
+    known = docs.sparkSession.sparkContext.broadcast({})
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = Encoder(tokenizer, known.value)
         for batch in batches:
-            encoder = encoder or Encoder(tokenizer)
             yield _pieces(batch["doc_id"], *encoder.encode(batch["text"]), capacity, end_id)
 
     shards = Shards.of(docs, _SHARD_BYTES, tokenize)
@@ -112,8 +113,8 @@ def _pieces(
 
 
 def _list_pieces(shard: int, pieces: pa.RecordBatch) -> pa.Table:
-    columns = {name: pieces[name] for name in ("doc_id", "piece", "length")}
-    return pa.table({**columns, "shard": np.full(len(pieces), shard), "row": np.arange(len(pieces))})
+    position = {"shard": np.full(len(pieces), shard), "row": np.arange(len(pieces))}
+    return pa.table({name: pieces[name] for name in ("doc_id", "piece", "length")} | position)
 
 
 def _slots(spark: SparkSession, layouts: list[Layout]) -> DataFrame:

@@ -2,21 +2,23 @@
 
 import json
 import os
+from array import array
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gaugeflow.llm.core.arrays import offsets_of, run_heads
 from gaugeflow.llm.core.texts import Texts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 64 * 2**20
+_REMEMBERED_WORDS = 1_000_000
+_LONGEST_REMEMBERED = 40
+
+_CLOSING_MARKS = ".,;:!?)\n"
 
 # The UTF-8 lead bytes of the white space beyond ASCII, from U+0085 to U+3000.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -34,8 +36,8 @@ class TokenizerFile:
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         return cls(Path(path).read_text(encoding="utf-8"))
 
-    def splits_before_words(self) -> bool:
-        """Whether a space followed by anything but white space always begins a new token."""
+    def splits_around_words(self) -> bool:
+        """Whether the space before a word, and a mark after it, always begin a new token."""
         parts = json.loads(self.definition)
         splitter = parts.get("pre_tokenizer") or {}
         return (
@@ -45,7 +47,7 @@ class TokenizerFile:
             and not parts.get("normalizer")
             and not parts["model"].get("dropout")
             and not any(
-                token["lstrip"] or token["rstrip"] or " " in token["content"]
+                token["lstrip"] or token["rstrip"] or set(token["content"]) & {" ", *_CLOSING_MARKS}
                 for token in parts.get("added_tokens", [])
             )
         )
@@ -54,54 +56,48 @@ class TokenizerFile:
 class Encoder:
     """Encodes texts to the same ids as the tokenizer, without special tokens added.
 
-    Where the tokenizer allows it, texts are cut before their words and each distinct word goes
-    through it only once, which is many times faster.
+    Where the tokenizer allows it, texts are cut into words and the ids of up to a million distinct
+    ones are remembered, which is many times faster. Encoders of one file may share ``known``.
     """
 
-    def __init__(self, file: TokenizerFile):
-        self.tokenizer = Tokenizer.from_str(file.definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.by_word = file.splits_before_words()
-        self._forget()
+    def __init__(self, file: TokenizerFile, known: dict[bytes, bytes] | None = None):
+        self._file, self._by_word = file, file.splits_around_words()
+        self._known = {} if known is None else known
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their offsets. A null text has none."""
         texts = Texts.from_arrow(column)
-        if self.by_word:
-            cuts = _word_cuts(texts)
-            ids = self._remembered(Texts(texts.data, cuts).to_arrow())
-            offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
-        else:
-            ids = self._tokenized(texts.to_arrow())
-            offsets = ids.offsets.to_numpy()
-        return ids.flatten().to_numpy(), offsets
-
-    def _remembered(self, words: pa.Array) -> pa.LargeListArray:
-        if self.words.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        # Known words come first, so they keep their numbers and new ones follow.
-        encoded = pc.dictionary_encode(pa.concat_arrays([self.words, words]))
-        known, self.words = len(self.words), encoded.dictionary
-        self.ids = pa.concat_arrays([self.ids, self._tokenized(self.words[known:])])
-        return self.ids.take(encoded.indices[known:])
-
-    def _tokenized(self, texts: pa.Array) -> pa.LargeListArray:
-        encode = self.tokenizer.encode
-        strings = (text.decode(errors="replace") for text in texts.to_pylist())
-        ids = [encode(text, add_special_tokens=False).ids for text in strings]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-        return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), "<u4"))
-
-    def _forget(self) -> None:
-        self.words = pa.array([], pa.binary())
-        self.ids = self._tokenized(self.words)
+        cuts = _word_cuts(texts) if self._by_word else texts.offsets
+        words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        packed = [self._known.get(word) or self._learn(word) for word in distinct]
+        ids = Texts.from_arrow(pa.array(packed, pa.large_binary()).take(words.indices))
+        return ids.data.view(np.uint32), ids.offsets[np.searchsorted(cuts, texts.offsets)] // 4
+
+    def _learn(self, word: bytes) -> bytes:
+        encoding = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
+        packed = array("I", encoding.ids).tobytes()
+        if len(word) <= _LONGEST_REMEMBERED:
+            self._known[word] = packed
+        return packed
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._file.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
-    """The ends of the texts, and the spaces that are certainly not followed by white space."""
+    """The ends of texts, spaces certainly not followed by white space, and marks after a letter."""
     spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
     following = texts.data[spaces + 1]
-    spaces = spaces[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)]
-    cuts = np.sort(np.append(spaces, texts.offsets), kind="stable")
-    return cuts[run_heads(cuts)]
+    is_cut = np.zeros(len(texts.data) + 1, bool)
+    is_mark = np.logical_or.reduce([texts.data[1:] == ord(mark) for mark in _CLOSING_MARKS])
+    is_cut[1:-1] = is_mark & texts.ascii_lower().between("a", "z")[:-1]
+    is_cut[spaces[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)]] = True
+    is_cut[texts.offsets] = True
+    return np.flatnonzero(is_cut)

@@ -19,7 +19,7 @@ from gaugeflow.llm.formatting.tokenizing import Encoder, TokenizerFile
 from tests.llm import brute_force
 from tests.llm.corpora import bag, prose, table
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85  　aZ9é€😀.'", "  ", "'s", " the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85  　aZ9é€😀.,)'", "  ", "'s", " the", "<|endoftext|>"]
 
 
 def ids_of(blob):
@@ -40,8 +40,8 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
 def test_a_tokenizer_that_adds_a_space_is_given_whole_texts(tokenizer_file):
     parts = json.loads(tokenizer_file.definition)
     parts["pre_tokenizer"]["add_prefix_space"] = True
-    assert tokenizer_file.splits_before_words()
-    assert not TokenizerFile(json.dumps(parts)).splits_before_words()
+    assert tokenizer_file.splits_around_words()
+    assert not TokenizerFile(json.dumps(parts)).splits_around_words()
 
 
 def test_every_token_is_packed_once_and_sequences_have_no_gaps(spark, tokenizer_file):
