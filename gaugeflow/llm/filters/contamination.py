@@ -1,9 +1,10 @@
 """Finding benchmark items inside documents, by SimHash windows. Everything runs in Spark SQL.
 
-An item is fingerprinted at every offset, with the widest window size that it fits. Documents are
-fingerprinted with the same sizes at a stride, which is short enough that a copy of an item always
-holds a whole window. A multi-index of 16-bit blocks yields every pair of windows within the Hamming
-radius. The pair's offsets then align the whole item with the document for an exact comparison.
+An item is fingerprinted at every offset, with the widest window size that it fits and, at half the
+radius, with the one that its half fits. Documents are fingerprinted with the same sizes at a
+stride, short enough that a copy always holds a whole window. A multi-index of 16-bit blocks yields
+every pair of windows within the Hamming radius. The pair's offsets then align the whole item with
+the document for an exact comparison.
 
 The index is broadcast in portions of bounded size, so documents are never shuffled.
 """
@@ -24,6 +25,9 @@ from gaugeflow.session import checkpointed
 # Window widths in words, each with its stride. An item fits one if it has width + stride - 1 words.
 STRIDES = {1: 1, 3: 1, 5: 2, 7: 3, 11: 4, 15: 6, 23: 8, 31: 12, 47: 16, 63: 24}
 
+# Narrower windows meet by chance too often to be used where a wider one fits.
+_SHORTEST_HALF = 9
+
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -37,7 +41,7 @@ class Matching:
     """
 
     radius: int = 7
-    threshold: float = 0.6
+    threshold: float = 0.5
     shingle_words: int = 2
     min_item_words: int = 5
     index_rows: int = BROADCAST_ROWS
@@ -52,18 +56,21 @@ def benchmark_matches(
 ) -> DataFrame:
     """The best match of each document with each item of ``benchmark`` (``item_id``, ``text``).
 
-    Returns ``doc_id``, ``text_hash``, ``item_id``, ``similarity`` and ``start_word``, from 0 and the
-    earliest on ties. A copy that differs only in case, spacing or punctuation is always found. One
-    with edited words is found if any of its windows stays within the radius.
+    Returns ``doc_id``, ``text_hash``, ``item_id``, ``similarity`` and ``start_word``, from 0 and
+    the earliest on ties. Case, spacing and punctuation never matter. A passage is always compared
+    if it holds the item, or half of it and at least nine words, unbroken. Otherwise it is compared
+    if any of its windows is within the radius.
 
     Null and empty texts match nothing, on either side. Ids may be null. Repeated rows give one
     match, and ``text_hash`` tells apart different texts under one id. Other columns are ignored.
     """
     items = checkpointed(_items(benchmark, matching))
-    widths = sorted(width for (width,) in items.select("width").distinct().collect()) or [1]
-    windows = with_fingerprints(items.withColumn("stride", F.lit(1)), widths[-1]).select(
+    sized = items.select("*", F.inline("sizes"), F.lit(1).alias("stride"))
+    widths = sorted(width for (width,) in sized.select("width").distinct().collect()) or [1]
+    windows = with_fingerprints(sized, widths[-1]).select(
         "item_key",
         "width",
+        "radius",
         F.size("words").alias("item_words"),
         F.col("place").alias("offset"),
         F.col("fingerprint").alias("item_fingerprint"),
@@ -110,13 +117,21 @@ def drop_contaminated(
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The distinct items that are long enough, each with the window width that it fits."""
+    """The distinct items that are long enough, each with the ``sizes`` of its windows."""
+
+    def widest(room: Column) -> Column:
+        return F.greatest(*(F.when(room >= w + stride - 1, w) for w, stride in STRIDES.items()))
+
     length = F.size("words")
-    fitting = (F.when(length >= width + stride - 1, width) for width, stride in STRIDES.items())
+    half = F.least(length, F.greatest(F.floor((length - 1) / 2), F.lit(_SHORTEST_HALF)))
+    sizes = F.array(
+        F.struct(widest(length).alias("width"), F.lit(matching.radius).alias("radius")),
+        F.struct(widest(half).alias("width"), F.lit(matching.radius // 2).alias("radius")),
+    )
     return (
         _with_words(benchmark.select("item_id", F.col("text").cast("string")).distinct())
         .where(length >= matching.min_item_words)
-        .withColumns({"item_key": F.monotonically_increasing_id(), "width": F.greatest(*fitting)})
+        .withColumns({"item_key": F.monotonically_increasing_id(), "sizes": sizes})
     )
 
 
@@ -128,12 +143,13 @@ def _with_words(texts: DataFrame) -> DataFrame:
 
 
 def _aligned_passages(
-    docs: DataFrame, item_windows: DataFrame, widths: Sequence[int], radius: int
+    docs: DataFrame, item_windows: DataFrame, widths: Sequence[int], max_radius: int
 ) -> DataFrame:
-    """The words that an item would cover, wherever one of its windows is within ``radius``."""
+    """The words that an item would cover, wherever one of its windows is within its radius."""
     index = (
         item_windows.withColumn("key", F.explode(block_keys("item_fingerprint", "width")))
-        .withColumn("error", F.explode(F.lit(block_errors(radius))))
+        .withColumn("error", F.explode(F.lit(block_errors(max_radius))))
+        .where(f"bit_count(error) <= radius div {BLOCKS}")
         .withColumn("key", F.col("key").bitwiseXOR(F.col("error")))
         .drop("width", "error", "number")
     )
@@ -145,7 +161,7 @@ def _aligned_passages(
         with_fingerprints(texts.selectExpr("*", f"inline(array({sizes}))"), max(widths))
         .withColumn("key", F.explode(block_keys("fingerprint", "width")))
         .join(F.broadcast(index), "key")
-        .where(F.expr(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}"))
+        .where("bit_count(fingerprint ^ item_fingerprint) <= radius")
         .select(
             "doc_id",
             "text_hash",
@@ -158,10 +174,9 @@ def _aligned_passages(
 
 def _verified(passages: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     def shingles(words: str) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - matching.shingle_words + 1, F.lit(1)))
-        return F.transform(
-            starts, lambda start: F.array_join(F.slice(words, start, matching.shingle_words), " ")
-        )
+        width = matching.shingle_words
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
 
     def weight(distinct_shingles: Column) -> Column:
         return F.length(F.array_join(distinct_shingles, ""))

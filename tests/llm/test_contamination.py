@@ -41,18 +41,32 @@ def test_every_copy_is_found_at_any_offset_and_no_clean_text_is_flagged(spark):
     assert bag(found.drop("text_hash").collect()) == bag(expected)
 
 
-def test_most_edited_copies_are_found_with_their_exact_similarity_in_any_portions(spark):
+def test_edited_copies_are_found_with_their_exact_similarity_in_any_portions(spark):
     rng = random.Random(9)
-    items = [(item_id, " ".join(words(rng, rng.randrange(30, 60)))) for item_id in range(60)]
+    items = [(item_id, " ".join(words(rng, rng.randrange(20, 60)))) for item_id in range(60)]
     copies = {item_id: edited(rng, item, 1) for item_id, item in items}
     docs = [(key, f"{prose(rng, key)} {copy} {prose(rng, 9)}") for key, copy in copies.items()]
     tables = table(spark, docs), table(spark, items, ITEM_FIELDS)
     found = benchmark_matches(*tables).collect()
-    assert len(found) >= 0.9 * len(items)
+    assert len(found) == len(items)
     for match in found:
         exact = weighted_similarity(items[match.item_id][1], copies[match.doc_id])
         assert exact - 1e-9 <= match.similarity <= exact + 0.05
-    assert bag(benchmark_matches(*tables, Matching(index_rows=40_000)).collect()) == bag(found)
+    assert bag(benchmark_matches(*tables, Matching(index_rows=100_000)).collect()) == bag(found)
+
+
+def test_copies_with_no_unbroken_window_are_found_within_the_radius(spark):
+    rng = random.Random(22)
+    items = [(item_id, " ".join(words(rng, 90))) for item_id in range(20)]
+    docs = []
+    for item_id, item in items:
+        copy = item.split()
+        for place in range(8, 90, 16):
+            copy[place], copy[place + 1] = copy[place + 1], copy[place]
+        copy[45] = "changed"
+        docs.append((item_id, " ".join(copy)))
+    tables = table(spark, docs), table(spark, items, ITEM_FIELDS)
+    assert benchmark_matches(*tables).where("doc_id = item_id").count() == len(items)
 
 
 def test_odd_rows_are_reported_and_dropped_by_their_own_text(spark):
@@ -84,7 +98,8 @@ def test_a_fingerprint_is_the_majority_of_each_bit(spark):
     found = with_fingerprints(texts, 31).select("width", "place", "fingerprint").collect()
 
     def majority(window):
-        return sum((2 * sum(x >> bit & 1 for x in window) > len(window)) << bit for bit in range(64))
+        ones = [sum(value >> bit & 1 for value in window) for bit in range(64)]
+        return sum((2 * count > len(window)) << bit for bit, count in enumerate(ones))
 
     assert bag((width, place, value % 2**64) for width, place, value in found) == bag(
         (width, place, majority(hashes[place : place + width]))
