@@ -9,9 +9,15 @@ from gaugeflow.functions.times import seconds_between
 from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.messages import parse_send_time
 from gaugeflow.operators.ordering import with_preceding
-from gaugeflow.operators.profile import QUANTILE_ACCURACY
+from gaugeflow.operators.sketches import (
+    Summary,
+    count_of,
+    quantile_sketch,
+    sketched_quantiles,
+    summarise,
+)
 from gaugeflow.schema import MESSAGE_KEY, SENSORS
-from gaugeflow.session import for_sketching, report_table
+from gaugeflow.session import report_table
 
 # A HyperLogLog sketch with 2**16 buckets has a standard error of about 0.4%.
 _SKETCH_LOG_BUCKETS = 16
@@ -40,27 +46,27 @@ def delivery_delays(messages: DataFrame, percents: Sequence[int] = (50, 95, 99))
     """Per arrival day: the greatest delay from sending to arrival, and estimated percentiles."""
     delay = seconds_between("sent_at", "appended_at")
     fractions = [percent / 100 for percent in percents]
-    per_day = (
-        parse_send_time(for_sketching(messages))
-        .select(arrival_day(), delay.alias("delay"))
-        .groupBy("arrival_day")
-        .agg(
-            F.count("delay").alias("messages"),
-            F.max("delay").alias("max_seconds"),
-            F.percentile_approx("delay", fractions, QUANTILE_ACCURACY).alias("estimates"),
-        )
+    per_day = summarise(
+        parse_send_time(messages).select(arrival_day(), delay.alias("delay")),
+        ["arrival_day"],
+        messages=count_of("delay"),
+        max_seconds=Summary(F.max("delay"), F.max),
+        sketch=quantile_sketch("delay"),
     )
-    estimates = {f"p{pct}_seconds": F.col("estimates")[place] for place, pct in enumerate(percents)}
-    return per_day.where(F.col("messages") > 0).withColumns(estimates).drop("estimates")
+    quantiles = sketched_quantiles("sketch", fractions)
+    estimates = {f"p{percent}_seconds": quantiles[place] for place, percent in enumerate(percents)}
+    return per_day.where(F.col("messages") > 0).withColumns(estimates).drop("sketch")
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Estimated different sensor combinations per arrival day, and merged for ``all`` days."""
     # Adding zero turns -0.0 into 0.0, so that equal numbers hash alike.
     reading = F.xxhash64(*(F.col(sensor) + 0.0 for sensor in SENSORS))
-    per_day = for_sketching(readings).groupBy(arrival_day()).agg(
-        F.count("*").alias("messages"),
-        F.hll_sketch_agg(reading, _SKETCH_LOG_BUCKETS).alias("sketch"),
+    per_day = summarise(
+        readings.select(arrival_day(), reading.alias("reading")),
+        ["arrival_day"],
+        messages=count_of(),
+        sketch=Summary(F.hll_sketch_agg("reading", _SKETCH_LOG_BUCKETS), F.hll_union_agg),
     )
     # A row of no day counts toward ``all`` only, which so exists even without messages.
     nothing = report_table(readings.sparkSession, [(0,)], "messages bigint")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.session import checkpointed, cluster_width, for_sketching
+from gaugeflow.operators.sketches import frequent_items
+from gaugeflow.session import checkpointed, cluster_width
 
 # Lookup rows are a few numbers wide, so this many make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
@@ -32,8 +33,8 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), on, how)
 
     key = F.xxhash64(*on)
-    keys = for_sketching(rows).select(key.alias("key"))
-    (hot_keys,) = keys.freqItems(["key"], _HOT_SHARE).first()
+    frequent = frequent_items(rows.select(key.alias("key")), [], "key", _HOT_SHARE)
+    hot_keys = [row.key for row in frequent.collect()]
     pieces = F.when(key.isin(hot_keys), cluster_width(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from datetime import timedelta
 from itertools import combinations
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +11,14 @@ from gaugeflow.functions.numbers import finite_or_null, is_finite, is_present
 from gaugeflow.functions.rows import aggregate_to_rows, rows_of, sensor_rows
 from gaugeflow.operators.prepare import cast_label, is_complete
 from gaugeflow.operators.runs import find_runs, repeated_values
+from gaugeflow.operators.sketches import (
+    count_of,
+    frequent_items,
+    quantile_sketch,
+    sketched_quantiles,
+    summarise,
+)
 from gaugeflow.schema import SENSORS
-from gaugeflow.session import for_sketching
-
-# The quantile sketch is off by at most one rank in this many rows.
-QUANTILE_ACCURACY = 2_500
 
 
 def sensor_profile(readings: DataFrame) -> DataFrame:
@@ -86,9 +88,9 @@ def quantiles_by_label(
 ) -> DataFrame:
     """Estimated quantiles of each sensor within each label, from mergeable sketches."""
     fractions = [percent / 100 for percent in percents]
-    per_label = for_sketching(readings).groupBy("label").agg(
-        F.count("*").alias("n"),
-        *(F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias(name) for name in SENSORS),
+    sketches = {name: quantile_sketch(name) for name in SENSORS}
+    per_label = summarise(readings, ["label"], n=count_of(), **sketches).withColumns(
+        {name: sketched_quantiles(name, fractions) for name in SENSORS}
     )
     return per_label.select(
         "label",
@@ -103,23 +105,12 @@ def quantiles_by_label(
 def frequent_values(readings: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Every finite value with ``min_share`` of a sensor's values, and none with under half that.
 
-    Nearly all values are distinct, so counting them exactly would shuffle the table. A frequent-
-    items sketch of m counters is off by at most 3.5 n / m; here that is under a quarter of
-    ``min_share``, and the cut lies midway between the two shares.
+    Nearly all values are distinct, so counting them exactly would shuffle the table.
     """
-    counters, candidates = ceil(20 / min_share), ceil(2 / min_share)
     finite = readings.select(*(finite_or_null(sensor).alias(sensor) for sensor in SENSORS))
     values = finite.select(sensor_rows()).where(F.col("sensor_value").isNotNull())
-    return (
-        for_sketching(values)
-        .groupBy("sensor")
-        .agg(
-            F.count("*").alias("finite_rows"),
-            F.expr(f"approx_top_k(sensor_value, {candidates}, {counters})").alias("top"),
-        )
-        .select("sensor", "finite_rows", F.inline("top").alias("sensor_value", "occurrences"))
-        .where(F.col("occurrences") >= 0.75 * min_share * F.col("finite_rows"))
-        .select("sensor", "sensor_value", "finite_rows", "occurrences")
+    return frequent_items(values, ["sensor"], "sensor_value", min_share).select(
+        "sensor", "sensor_value", F.col("group_rows").alias("finite_rows"), "occurrences"
     )
 
 

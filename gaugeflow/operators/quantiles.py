@@ -8,12 +8,12 @@ from math import inf, nextafter
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.rows import rows_of
 from gaugeflow.operators.ordering import with_position
-from gaugeflow.session import for_sketching
+from gaugeflow.operators.sketches import quantile_sketch, sketched_quantiles, summarise
 
 Bounds = Mapping[str, Sequence[float]]
 
@@ -45,7 +45,7 @@ def exact_cut_points(
     sketch would cost time but never exactness.
     """
     fractions = [k / parts + side for k in range(1, parts) for side in (-margin, margin)]
-    estimates = _sketched_quantiles(values, columns, fractions, size=round(4 / margin))
+    estimates = _estimates(values, columns, fractions, size=round(4 / margin))
     if not estimates:
         return {}
     # The double just below each estimate is a bound too, so that its ties get a slot of their own.
@@ -95,17 +95,13 @@ def slot_values(values: DataFrame, bounds: Bounds, keep: Sequence[str] = ()) ->
     return with_slots(values, bounds).select(*keep, unpivot).where(F.col("value").isNotNull())
 
 
-def _sketched_quantiles(
+def _estimates(
     values: DataFrame, columns: Sequence[str], fractions: Sequence[float], size: int
 ) -> dict[str, list[float]]:
-    ranks = F.lit([min(max(fraction, 0.0), 1.0) for fraction in fractions])
-
-    def quantiles(name: str) -> Column:
-        sketch = F.kll_sketch_agg_double(name, size)
-        return F.when(F.count(name) > 0, F.kll_sketch_get_quantile_double(sketch, ranks))
-
-    estimates = for_sketching(values).agg(*map(quantiles, columns)).first()
-    return {name: around for name, around in zip(columns, estimates) if around}
+    ranks = [min(max(fraction, 0.0), 1.0) for fraction in fractions]
+    sketches = summarise(values, [], **{name: quantile_sketch(name, size) for name in columns})
+    estimates = sketches.select(*(sketched_quantiles(name, ranks) for name in columns)).first()
+    return {name: around for name, around in zip(columns, estimates or ()) if around}
 
 
 def _locate(slots: Sequence[_Slot], parts: int) -> list[_Target]:

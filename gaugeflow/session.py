@@ -97,15 +97,6 @@ def cluster_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def for_sketching(frame: DataFrame) -> DataFrame:
-    """Read ``frame`` in no more tasks than the cluster is wide.
-
-    Every task ships a whole sketch per group to the one task that merges them. With a task per file
-    split, that merge would grow with the table.
-    """
-    return frame.coalesce(cluster_width(frame.sparkSession))
-
-
 def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
     """Run ``work`` on a handful of ``items`` at once; their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:

@@ -4,7 +4,9 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from gaugeflow.operators import sketches
 from gaugeflow.plans import feed, readings
 from gaugeflow.schema import SENSORS
 from tests import brute_force
@@ -81,3 +83,19 @@ def test_distinct_readings(spark, data_dir):
     for day, count, estimate in rows:
         assert count == len(seen[day])
         assert estimate == pytest.approx(len(set(seen[day])), rel=0.02)
+
+
+def test_sketches_of_more_tasks_than_lanes_merge_without_narrowing_the_scan(spark):
+    size, fractions = 300_000, [0.01, 0.5, 0.99]
+    item = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 300 == 1, -2).otherwise(F.col("id"))
+    rows = spark.range(size, numPartitions=50).withColumns({"x": F.col("id") * 1.0, "item": item})
+
+    merged = sketches.summarise(rows, [], n=sketches.count_of(), x=sketches.quantile_sketch("x"))
+    count, estimates = merged.select("n", sketches.sketched_quantiles("x", fractions)).first()
+    frequent = sketches.frequent_items(rows, [], "item", 0.002).select("item", "occurrences")
+
+    assert "Coalesce" not in merged._jdf.queryExecution().simpleString()
+    assert count == size
+    assert estimates == pytest.approx([size * share for share in fractions], abs=0.001 * size)
+    assert dict(frequent.collect()) == pytest.approx({-1: 100_000, -2: 1000}, abs=0.0005 * size)
+    assert sketches.frequent_items(rows.where("id < 0"), [], "item", 0.002).collect() == []
