@@ -21,7 +21,7 @@ from gaugeflow.session import checkpointed
 SHARED, START = 0, 1
 _FIRST_OWN_SYMBOL = 2
 
-_STEM_BYTES = (6, 4)
+_STEM_BYTES = (7, 6, 5, 4)
 _COUNTING_BYTES = 4 * 2**20
 
 # A 64-bit map of hashed contexts tells their number until about this many bits are set.
@@ -81,13 +81,19 @@ def fit_vocabulary(
 
 
 def _word_forms(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashes of each lower-cased word and of its stems, and the texts' offsets."""
+    """Hashes of each lower-cased word and of its stems, and the texts' offsets.
+
+    A stem differs from the word that is spelled like it, which may be common and harmless. A word
+    that is too short to have a stem stands in for it.
+    """
     texts = Texts.from_arrow(pc.utf8_lower(column))
     words = texts.runs(texts.between("a", "z") | texts.between("0", "9") | (texts.data >= 128))
+    whole, lengths = texts.hashes(words.starts, words.ends), words.ends - words.starts
     leading = texts.unaligned("<u8")[words.starts]
-    bits = 8 * (words.ends - words.starts).view(np.uint64)
-    stems = [mix(leading << 64 - np.minimum(bits, 8 * size), size) for size in _STEM_BYTES]
-    return [texts.hashes(words.starts, words.ends), *stems], words.offsets
+    stems = [
+        np.where(lengths > size, mix(leading << 64 - 8 * size, size), whole) for size in _STEM_BYTES
+    ]
+    return [whole, *stems], words.offsets
 
 
 def _count_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,15 +103,17 @@ def _count_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before, after = np.append(np.uint64(0), forms[0]), np.append(forms[0], np.uint64(0))
             before[offsets] = after[offsets] = 0
             context_bits = np.uint64(1) << (combine(before[:-1], after[1:]) >> 58)
-            for form in forms:
-                units, unit_of = np.unique(form, return_inverse=True)
+            for is_stem, form in enumerate(forms):
+                used = np.flatnonzero(form != forms[0]) if is_stem else np.arange(len(form))
+                units, unit_of = np.unique(form[used], return_inverse=True)
+                once_a_text, _ = distinct_within(unit_of, np.searchsorted(used, offsets))
                 contexts = np.zeros(len(units), np.uint64)
-                np.bitwise_or.at(contexts, unit_of, context_bits)
+                np.bitwise_or.at(contexts, unit_of, context_bits[used])
                 yield pa.record_batch(
                     {
                         "unit": units.view(np.int64),
                         "label": pa.repeat(label, len(units)),
-                        "documents": np.bincount(distinct_within(unit_of, offsets)[0]),
+                        "documents": np.bincount(once_a_text),
                         "contexts": contexts.view(np.int64),
                     }
                 )

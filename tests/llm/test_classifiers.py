@@ -13,6 +13,7 @@ from gaugeflow.llm.filters.kneser_ney import estimate_levels, ngrams, with_share
 from gaugeflow.llm.filters.quality import fit_quality_model, keep_quality, with_quality
 from gaugeflow.llm.filters.text_statistics import text_statistics
 from gaugeflow.llm.filters.toxicity import fit_toxicity_model, with_toxicity
+from gaugeflow.llm.filters.vocabulary import SHARED, fit_vocabulary
 from gaugeflow.session import report_table
 from tests.llm.corpora import edited, prose, table, words
 
@@ -93,6 +94,20 @@ def test_toxicity_is_learned_from_insults_and_not_from_copied_documents(spark):
     assert max(scores[-3], scores[-4]) < 0.3 and scores[-5] >= 0.7
 
 
+def test_a_harmless_word_is_not_mistaken_for_the_stem_spelled_like_it(spark):
+    rng = random.Random(18)
+    rows = [
+        (f"{prose(rng, 5)} blarg {prose(rng, 5)} {f'blarg{n}' * (n % 2)} {prose(rng, 5)}", n % 2)
+        for n in range(200)
+    ]
+    labelled = report_table(spark, [*rows, ("a b", 0), (None, 1)], "text string, label int")
+    vocabulary = fit_vocabulary(labelled, max_units=100, min_evidence=20, min_contrast=4)
+
+    (harmless, derived), _ = vocabulary.encode(pa.array(["blarg blargish"]))
+
+    assert harmless == SHARED != derived
+
+
 @pytest.mark.parametrize(
     "fit, apply, column",
     [
