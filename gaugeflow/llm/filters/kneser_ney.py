@@ -1,110 +1,215 @@
-"""Interpolated Kneser-Ney trigram models, estimated by Spark and evaluated in numpy.
+"""Interpolated Kneser-Ney trigram models of two classes, with all their counts in a Spark table.
 
-An n-gram is one integer, with 16 bits for each symbol and the newest symbol lowest.
+Trigrams back off to bigrams, and those to words. A word is predicted stem by stem, so a rare one
+shares the evidence of its relatives. Both classes back off to an even choice at each such step.
+
+Every n-gram, word and stem has a 64-bit name. Shards of text ask for their distinct names, so no
+process holds a whole model and a frequent word leaves a shard only once.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.core.arrays import ranges
-from gaugeflow.llm.filters.vocabulary import START
-from gaugeflow.session import checkpointed
+from gaugeflow.llm.core.arrays import owners, ranges
+from gaugeflow.llm.core.shards import PARCEL_FIELDS, Shards, parcels, unpacked
+from gaugeflow.llm.core.texts import Texts
+from gaugeflow.llm.filters.vocabulary import STEM_BYTES, word_forms
+from gaugeflow.session import new_run_folder
+
+# Models are estimated on each half of the documents, for calibration, and on the whole.
+HALVES, WHOLE = (0, 1), 2
 
-ORDER = 3
-SYMBOL_BITS = 16
+# The names of what precedes a text and of what precedes the shortest stem.
+_START, _ROOT = 0x243F6A8885A308D3, 0x13198A2E03707344
 
+_ROTATION = 21
+_BUCKET_ROWS = 1_000_000
+_TRIGRAM = ["first", "second", "word"]
+_FORMS = [*(f"stem_{size}" for size in STEM_BYTES), "word"]
 
-def ngrams(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each symbol. Every text is preceded by start symbols."""
-    places, grams = ranges(0, np.diff(offsets)), symbols.copy()
-    for back in range(1, ORDER):
-        grams |= np.where(places >= back, np.roll(symbols, back), START) << SYMBOL_BITS * back
-    return grams
+# One column for each model, ``2 * part + label``.
+_COUNTS = [f"count_{model}" for model in range(2 * (WHOLE + 1))]
 
 
 @dataclass(frozen=True)
-class Level:
-    """The n-grams of one length, sorted: their counts and their discounted shares of a context."""
+class LanguageModels:
+    """A table with a row for each ``name`` as an n-gram, and another for it as a context."""
 
-    grams: np.ndarray
-    counts: np.ndarray
-    shares: np.ndarray
-    contexts: np.ndarray
-    backoffs: np.ndarray
+    table: DataFrame
+    about_rows: int
+    discount: float
 
     @classmethod
-    def of(cls, grams: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> "Level":
-        """Whatever a context's n-grams do not claim, discounted or pruned, goes to the backoff."""
-        contexts, context_of = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
-        return cls(grams, counts, shares, contexts, 1.0 - np.bincount(context_of, shares))
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """``levels`` from unigrams upwards, above a ``base`` probability for every symbol."""
-
-    levels: list[Level]
-    base: np.ndarray
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last symbol after the ones before it."""
-        result = self.base[_suffix(grams, 1)]
-        for length, level in enumerate(self.levels, 1):
-            suffixes = _suffix(grams, length)
-            result *= _look_up(level.contexts, level.backoffs, suffixes >> SYMBOL_BITS, 1.0)
-            result += _look_up(level.grams, level.shares, suffixes, 0.0)
-        return result
-
-
-def estimate_levels(
-    counts: DataFrame, models: int, discount: float, max_ngrams: int
-) -> list[list[Level]]:
-    """The levels of several models, from one row for each ``model``, ``gram`` and its ``count``.
-
-    A shorter n-gram counts once for each distinct symbol that precedes it. Counts and context
-    totals cover all rows; the ``max_ngrams`` most frequent of each length are then kept.
-    """
-    levels = [[] for _ in range(models)]
-    for length in range(ORDER, 0, -1):
-        counts = checkpointed(counts.withColumn("context", F.shiftright("gram", SYMBOL_BITS)))
-        totals = counts.groupBy("model", "context").agg(F.sum("count").alias("total"))
-        share = (F.col("count") - discount) / F.col("total")
-        kept = (
-            counts.join(totals, ["model", "context"])
-            .select("model", "gram", "count", share.alias("share"))
-            .orderBy(F.desc("count"), "gram", "model")
-            .limit(max_ngrams)
-            .toArrow()
-            .sort_by("gram")
+    def estimate(cls, labelled: Shards, discount: float) -> "LanguageModels":
+        """Count all words of shards whose ``doc_id`` is ``2 * half + label``.
+
+        An n-gram counts once for each distinct word that precedes it, so copies add nothing. A
+        bigram or trigram with n uses in only one class counts 1 / n in the other, or a harmless
+        passage would be held against every text that shares it with a single toxic one.
+        """
+        spark = labelled.frame.sparkSession
+        folder = new_run_folder(spark, "ngrams")
+
+        def stored(frame: DataFrame, name: str) -> DataFrame:
+            frame.write.parquet(f"{folder}/{name}", compression="zstd")
+            return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+        uses = [F.sum(F.getbit("models", F.lit(bit))).alias(c) for bit, c in enumerate(_COUNTS)]
+        preceding = [F.count_if(F.col(count) > 0).alias(count) for count in _COUNTS]
+        seen = (
+            labelled.map(_uses, "earlier long, first long, second long, word long, models long")
+            .repartition(*_TRIGRAM)
+            .groupBy("earlier", *_TRIGRAM)
+            .agg(F.bit_or("models").alias("models"))
         )
-        for model, own in enumerate(levels):
-            rows = kept.filter(pc.field("model") == model).drop_columns("model")
-            own.insert(0, Level.of(*(column.to_numpy() for column in rows.columns)))
-        shorter = F.col("gram").bitwiseAND(2 ** (SYMBOL_BITS * (length - 1)) - 1)
-        counts = counts.groupBy("model", shorter.alias("gram")).count()
-    return levels
-
-
-def with_shared_backoff(classes: list[list[Level]], symbols: int) -> list[LanguageModel]:
-    """Models that all back off to their pooled unigram counts, with one added to each."""
-    pooled = np.ones(symbols)
-    for unigrams, *_ in classes:
-        pooled[unigrams.grams] += unigrams.counts
-    return [LanguageModel(levels, pooled / pooled.sum()) for levels in classes]
-
-
-def _suffix(grams: np.ndarray, length: int) -> np.ndarray:
-    return grams & (2 ** (SYMBOL_BITS * length) - 1)
-
-
-def _look_up(
-    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float
-) -> np.ndarray:
-    if len(keys) == 0:
-        return np.full(len(wanted), default)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+        trigrams = stored(seen.groupBy(*_TRIGRAM).agg(*uses), "trigrams")
+        bigrams = stored(trigrams.groupBy("second", "word").agg(*preceding), "bigrams")
+
+        forms = labelled.map(_forms, ", ".join(f"{form} long" for form in _FORMS)).distinct()
+        steps = [
+            F.struct(longer.alias("name"), shorter.alias("context"))
+            for shorter, longer in pairwise([F.lit(_ROOT), *map(F.col, _FORMS)])
+        ]
+        stems = (
+            bigrams.groupBy("word")
+            .agg(*preceding)
+            .join(forms, "word")
+            .select(F.inline(F.array(*steps)), *_COUNTS)
+            .groupBy("name", "context")
+            .agg(*(F.sum(count).alias(count) for count in _COUNTS))
+        )
+        first, second, word = map(F.col, _TRIGRAM)
+        pair, counts = _extended_column(first, second), list(map(F.col, _COUNTS))
+        shared = [
+            F.greatest(count, F.try_divide(F.lit(1), counts[model ^ 1]))
+            for model, count in enumerate(counts)
+        ]
+        grams = (
+            stored(stems, "stems")
+            .union(bigrams.select(_extended_column(second, word), second, *shared))
+            .union(trigrams.select(_extended_column(pair, word), pair, *shared))
+        )
+        kinds = [F.least(count, F.lit(1)) for count in counts]
+        pooled = [ordinary + toxic for ordinary, toxic in zip(counts[::2], counts[1::2])]
+        contexts = grams.groupBy(F.col("context").alias("name")).agg(
+            *(F.sum(count).alias(f"total_{model}") for model, count in enumerate(counts)),
+            *(F.sum(kind).alias(f"kinds_{model}") for model, kind in enumerate(kinds)),
+            *(F.count_if(count > 0).alias(f"choices_{part}") for part, count in enumerate(pooled)),
+        )
+        table = grams.drop("context").unionByName(stored(contexts, "contexts"), True).fillna(0)
+        return cls(table, 3 * trigrams.count(), discount)
+
+    def apply(
+        self, shards: Shards, parts: Sequence[int], work: Callable[..., pa.Table], fields: str
+    ) -> DataFrame:
+        """Run ``work(rows, word offsets, *probabilities of each part)`` on every shard.
+
+        Probabilities are two tables, of words alone and after the two before them, with a column
+        for each class. A word that neither class has seen is read as its longest known stem.
+        """
+        columns = [column for part in parts for column in _columns(part)]
+        buckets = max(shards.bucket_count(), self.about_rows // _BUCKET_ROWS)
+        discount = self.discount
+
+        def ask(shard: int, rows: pa.RecordBatch) -> pa.Table:
+            names = _Reading(rows["text"]).names
+            names = names[np.argsort(names % buckets, kind="stable")]
+            return parcels(names % buckets, np.full(len(names), shard), names)
+
+        def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+            bodies = Texts.from_arrow(asked["body"])
+            names, name_of = np.unique(known["name"].to_numpy(), return_inverse=True)
+            sums = [np.bincount(name_of, known[c].to_numpy(), len(names) + 1) for c in columns]
+            places = pc.index_in(bodies.data.view(np.int64), pa.array(names)).fill_null(len(names))
+            found = np.column_stack(sums).astype(np.float32)[places.to_numpy()].ravel()
+            replies = Texts(found.view(np.uint8), bodies.offsets // 8 * 4 * len(columns))
+            return asked.set_column(2, "body", replies.to_arrow())
+
+        def read(shard: int, rows: pa.RecordBatch, mail: pa.Table) -> pa.Table:
+            reading = _Reading(rows["text"])
+            replies = unpacked(mail.sort_by("bucket"), "<f4").reshape(-1, len(columns))
+            figures = np.empty_like(replies)
+            figures[np.argsort(reading.names % buckets, kind="stable")] = replies
+            found = [reading.probabilities(own, discount) for own in np.hsplit(figures, len(parts))]
+            return work(rows, reading.offsets, *found)
+
+        bucket = F.pmod("name", F.lit(buckets)).alias("bucket")
+        known = self.table.select(bucket, "name", *columns).groupBy("bucket")
+        asked = shards.map(ask, PARCEL_FIELDS).groupBy("bucket")
+        return shards.meet(asked.cogroup(known).applyInArrow(answer, PARCEL_FIELDS), read, fields)
+
+
+class _Reading:
+    """The distinct ``names`` that some texts need, and where each of their words uses them."""
+
+    def __init__(self, texts: pa.Array):
+        forms, self._word_at, self.offsets = word_forms(texts)
+        first, second, word = _ngrams(forms[-1][self._word_at], self.offsets, 3)
+        pair, root = _extended(first, second), np.full(len(forms[0]), _ROOT, np.uint64)
+        used = [root, *forms, second, _extended(second, word), pair, _extended(pair, word)]
+        coded = pa.array(np.concatenate(used).view(np.int64)).dictionary_encode()
+        self.names = coded.dictionary.to_numpy()
+        places = np.split(coded.indices.to_numpy(), np.cumsum(list(map(len, used)))[:-1])
+        self._stem_steps = list(pairwise(places[:-4]))
+        self._gram_steps = [places[-4:-2], places[-2:]]
+
+    def probabilities(self, figures: np.ndarray, discount: float) -> np.ndarray:
+        """Each word's probabilities, alone and in context, from the ``_columns`` of every name."""
+        counts, totals, kinds, choices = np.hsplit(figures.astype(float), [2, 4, 6])
+
+        def interpolated(lower: np.ndarray, step: Sequence[np.ndarray]) -> np.ndarray:
+            context, gram = step
+            count, total = counts[gram], np.maximum(totals[context], 1)
+            # What a context lacks of one whole use goes to the backoff, as do its discounts.
+            backoff = discount * kinds[context] + total - totals[context]
+            return (count - discount * np.minimum(count, 1) + backoff * lower) / total
+
+        unigrams = 1.0
+        for stem, longer in self._stem_steps:
+            step = interpolated(1 / (choices[stem] + 1), (stem, longer))
+            unigrams = unigrams * np.where(counts[longer].any(axis=1, keepdims=True), step, 1)
+        alone = unigrams[self._word_at]
+        return np.stack([alone, reduce(interpolated, self._gram_steps, alone)])
+
+
+def _columns(part: int) -> list[str]:
+    figures = ("count", "total", "kinds")
+    return [*(f"{f}_{2 * part + label}" for f in figures for label in (0, 1)), f"choices_{part}"]
+
+
+def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The name of an n-gram, from the names of its context and of its last word."""
+    return (context << _ROTATION | context >> 64 - _ROTATION) ^ word
+
+
+def _extended_column(context: Column, word: Column) -> Column:
+    high, low = F.shiftleft(context, _ROTATION), F.shiftrightunsigned(context, 64 - _ROTATION)
+    return high.bitwiseOR(low).bitwiseXOR(word)
+
+
+def _ngrams(words: np.ndarray, offsets: np.ndarray, length: int) -> list[np.ndarray]:
+    """The words of the n-gram that ends at each place, oldest first."""
+    places, start = ranges(0, np.diff(offsets)), np.uint64(_START)
+    return [np.where(places >= back, np.roll(words, back), start) for back in range(length)][::-1]
+
+
+def _uses(shard: int, rows: pa.RecordBatch) -> pa.Table:
+    """Each trigram with the word before it, and a bit for every model that has seen them."""
+    forms, word_at, offsets = word_forms(rows["text"])
+    words = [some.view(np.int64) for some in _ngrams(forms[-1][word_at], offsets, 4)]
+    model = rows["doc_id"].to_numpy()
+    models = 1 << model | 1 << 2 * WHOLE + model % 2
+    seen = pa.table([*words, models[owners(offsets)]], ["earlier", *_TRIGRAM, "models"])
+    return seen.group_by(seen.column_names, use_threads=False).aggregate([])
+
+
+def _forms(shard: int, rows: pa.RecordBatch) -> pa.Table:
+    return pa.table([form.view(np.int64) for form in word_forms(rows["text"])[0]], _FORMS)

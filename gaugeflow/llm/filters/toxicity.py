@@ -1,151 +1,111 @@
 """A toxicity classifier: which of two Kneser-Ney models finds a text likelier, word for word."""
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.core.arrays import owners
 from gaugeflow.llm.core.calibration import Calibration
 from gaugeflow.llm.core.frames import agreed_labels, broadcast_if_few, ids_and_texts
-from gaugeflow.llm.core.texts import sized_batches, text_score
-from gaugeflow.llm.filters.kneser_ney import (
-    SYMBOL_BITS,
-    LanguageModel,
-    estimate_levels,
-    ngrams,
-    with_shared_backoff,
-)
-from gaugeflow.llm.filters.vocabulary import Vocabulary, fit_vocabulary
-from gaugeflow.session import checkpointed
-
-# Models are estimated on each half of the documents, for calibration, and on the whole.
-_HALVES, _WHOLE = (0, 1), 2
+from gaugeflow.llm.core.shards import Shards
+from gaugeflow.llm.filters.kneser_ney import HALVES, WHOLE, LanguageModels
 
 # Ratios beyond this many nats a word are damped, or very short texts would rule the calibration.
-_TYPICAL_RATIO = 0.05
+_TYPICAL_RATIO = 0.0005
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_units`` and ``max_ngrams`` bound the model that travels to every task."""
+    """Most words of a toxic text are ordinary: only ``toxic_share`` come from the toxic model.
+
+    Without that mixture, chance differences between the counts of harmless words drown the rest.
+    """
 
     discount: float = 0.75
-    min_evidence: float = 20.0
-    min_contrast: float = 4.0
-    max_units: int = 50_000
-    max_ngrams: int = 1_000_000
+    toxic_share: float = 0.001
 
     def __post_init__(self) -> None:
-        if not 0 < self.discount < 1 or self.max_units > 2**SYMBOL_BITS - 2:
-            raise ValueError(f"Need a discount in (0, 1) and at most 65,534 units, not {self}.")
-
-
-@dataclass(frozen=True)
-class ClassModels:
-    """A language model of ordinary texts and one of toxic texts."""
-
-    vocabulary: Vocabulary
-    ordinary: LanguageModel
-    toxic: LanguageModel
-
-    def leanings(self, texts: pa.Array) -> np.ndarray:
-        """Each text's mean log-likelihood ratio per word, damped; NaN if it has no words."""
-        symbols, offsets = self.vocabulary.encode(texts)
-        grams = pa.array(ngrams(symbols, offsets)).dictionary_encode()
-        distinct = grams.dictionary.to_numpy()
-        ratios = np.log(self.toxic.probabilities(distinct) / self.ordinary.probabilities(distinct))
-        totals = np.bincount(owners(offsets), ratios[grams.indices.to_numpy()], len(texts))
-        words = np.diff(offsets)
-        return np.arcsinh(totals / np.where(words > 0, words, np.nan) / _TYPICAL_RATIO)
+        if not 0 < self.discount < 1 or not 0 < self.toxic_share <= 1:
+            raise ValueError(f"Need a discount in (0, 1) and a share in (0, 1], not {self}.")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two language models, and how their verdict translates into a probability."""
 
-    classes: ClassModels
+    classes: LanguageModels
+    toxic_share: float
     calibration: Calibration
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """How likely each text is toxic; 0 if it has no words."""
-        return np.nan_to_num(self.calibration.probabilities(self.classes.leanings(texts)))
-
 
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
-    """Learn ``labels.toxic`` (1 is toxic) from the whole texts of all labelled documents.
+    """Learn ``labels.toxic`` (1 is toxic) from every word of all labelled documents.
 
-    For calibration, each half of them is scored by models that counted only the other half.
+    For calibration, each half of them is scored by models that counted only the other half. The
+    counts are kept under the session's shared folder.
 
     Null ids, null labels and ids with contradicting labels teach nothing. Repeated documents count
-    again in the n-grams but not in the choice of words. If nothing is left to learn from, every
-    text with words scores 0.5.
+    again in the calibration but not in the n-grams. If nothing is left to learn from, every text
+    with words scores 0.5.
     """
-    labelled = checkpointed(
+    model = 2 * F.pmod(F.xxhash64("text"), F.lit(2)) + F.col("label")
+    labelled = Shards.of(
         ids_and_texts(docs)
         .join(broadcast_if_few(agreed_labels(labels, "toxic")), "doc_id")
-        .select(
-            F.make_valid_utf8("text").alias("text"),
-            "label",
-            F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"),
-        )
-    )
-    vocabulary = fit_vocabulary(
-        labelled, settings.max_units, settings.min_evidence, settings.min_contrast
-    )
-    counts = _ngram_counts(labelled, vocabulary)
-    levels = estimate_levels(counts, 2 * (_WHOLE + 1), settings.discount, settings.max_ngrams)
-    *halves, whole = (
-        ClassModels(vocabulary, *with_shared_backoff(levels[first : first + 2], len(vocabulary)))
-        for first in range(0, len(levels), 2)
+        .select(model.alias("doc_id"), F.make_valid_utf8("text").alias("text"))
     )
-    return ToxicityModel(whole, _calibrate(labelled, halves))
+    classes, share = LanguageModels.estimate(labelled, settings.discount), settings.toxic_share
+    return ToxicityModel(classes, share, _calibrate(labelled, classes, share))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add or replace ``toxicity_score``, from 0 to 1, which depends on nothing but the text.
 
-    Every row is scored where it lies, without a shuffle. A null or wordless text scores 0.
+    The texts are scored at once, and the scores joined back. A null or wordless text scores 0.
     """
-    return docs.withColumn("toxicity_score", text_score(model.scores))
+    share, calibration = model.toxic_share, model.calibration
 
+    def score(rows: pa.RecordBatch, offsets: np.ndarray, probabilities: np.ndarray) -> pa.Table:
+        scores = np.nan_to_num(calibration.probabilities(_leanings(probabilities, offsets, share)))
+        digests = [sha256(text.encode()).digest() for text in rows["text"].to_pylist()]
+        return pa.table({"id": rows["doc_id"], "digest": digests, "score": scores})
 
-def _ngram_counts(labelled: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """N-gram counts of the models ``2 * part + label``, for both halves and for the whole."""
+    doc_id = docs["doc_id"].cast("long")
+    text = F.make_valid_utf8(F.coalesce(docs["text"].cast("string"), F.lit("")))
+    shards = Shards.of(docs.select(doc_id.alias("doc_id"), text.alias("text")))
+    scores = model.classes.apply(shards, [WHOLE], score, "id long, digest binary, score double")
+    found = broadcast_if_few(scores.groupBy("id", "digest").agg(F.max("score").alias("score")))
+    is_same = doc_id.eqNullSafe(found["id"]) & (F.unhex(F.sha2(text, 256)) == found["digest"])
+    scored = docs.join(found, is_same, "left").withColumn("toxicity_score", found["score"])
+    return scored.drop(*(found[column] for column in found.columns))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches):
-            symbols, offsets = vocabulary.encode(batch["text"])
-            seen = pa.table(batch.select(["half", "label"])).take(owners(offsets))
-            seen = seen.append_column("gram", pa.array(ngrams(symbols, offsets)))
-            counted = seen.group_by(seen.column_names, use_threads=False)
-            yield from counted.aggregate([([], "count_all")]).to_batches()
 
-    return (
-        labelled.mapInArrow(count, "half long, label int, gram long, count_all long")
-        .withColumn("part", F.explode(F.array("half", F.lit(_WHOLE))))
-        .groupBy((2 * F.col("part") + F.col("label")).alias("model"), "gram")
-        .agg(F.sum("count_all").alias("count"))
-    )
+def _leanings(probabilities: np.ndarray, offsets: np.ndarray, share: float) -> np.ndarray:
+    """Each text's mean log-likelihood ratio per word, damped; NaN if it has no words.
+
+    A word is judged both alone and in context, so an insult still counts in a familiar passage.
+    """
+    (ordinary, toxic), words = probabilities.T, np.diff(offsets)
+    ratios = np.log(1 - share + share * (toxic / ordinary).mean(axis=1))
+    totals = np.bincount(owners(offsets), ratios, len(words))
+    return np.arcsinh(totals / np.where(words > 0, words, np.nan) / _TYPICAL_RATIO)
 
 
-def _calibrate(labelled: DataFrame, halves: list[ClassModels]) -> Calibration:
-    def lean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches):
-            for half in _HALVES:
-                unseen = batch.filter(pc.not_equal(batch["half"], half))
-                leanings = halves[half].leanings(unseen["text"]).round(2)
-                yield pa.record_batch({"leaning": leanings, "label": unseen["label"]})
+def _calibrate(labelled: Shards, classes: LanguageModels, share: float) -> Calibration:
+    def lean(rows: pa.RecordBatch, offsets: np.ndarray, *halves: np.ndarray) -> pa.Table:
+        half, label = np.divmod(rows["doc_id"].to_numpy(), 2)
+        leanings = np.choose(1 - half, [_leanings(own, offsets, share) for own in halves])
+        return pa.table({"leaning": leanings.round(2), "label": label})
 
     # Damped and rounded, leanings take a couple of thousand values at most.
     histogram = (
-        labelled.mapInArrow(lean, "leaning double, label int")
+        classes.apply(labelled, HALVES, lean, "leaning double, label long")
         .dropna()
         .groupBy("leaning", "label")
         .count()

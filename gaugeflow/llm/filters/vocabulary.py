@@ -1,119 +1,30 @@
-"""The words whose use differs between two classes of documents.
-
-Most words are too rare, or too evenly used, for class counts of their own to be anything but noise.
-They are all read as one shared symbol. Its words have the same probabilities in both classes, which
-cancel in a likelihood ratio. A rare word may still be known by its stem.
-"""
-
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+"""The words of a text and their stems, as 64-bit names."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from gaugeflow.llm.core.arrays import combine, distinct_within, mix
-from gaugeflow.llm.core.texts import Texts, sized_batches
-from gaugeflow.session import checkpointed
-
-SHARED, START = 0, 1
-_FIRST_OWN_SYMBOL = 2
-
-_STEM_BYTES = (7, 6, 5, 4)
-_COUNTING_BYTES = 4 * 2**20
-
-# A 64-bit map of hashed contexts tells their number until about this many bits are set.
-_READABLE_BITS = 48
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Hashes of the words and stems that have a symbol of their own, strongest evidence first."""
-
-    units: np.ndarray
 
-    def __len__(self) -> int:
-        return len(self.units) + _FIRST_OWN_SYMBOL
+from gaugeflow.llm.core.arrays import mix
+from gaugeflow.llm.core.texts import Texts
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A symbol for every word, by its most telling form, and the offsets of the texts."""
-        forms, offsets = _word_forms(texts)
-        places = pc.min_element_wise(*(pc.index_in(form, pa.array(self.units)) for form in forms))
-        symbols = pc.add(places, _FIRST_OWN_SYMBOL).fill_null(SHARED)
-        return symbols.to_numpy().astype(np.int64), offsets
+STEM_BYTES = (4, 5, 6, 7)
 
 
-def fit_vocabulary(
-    labelled: DataFrame, max_units: int, min_evidence: float, min_contrast: float
-) -> Vocabulary:
-    """Choose from every word and stem in ``labelled`` (``text`` and a ``label`` of 0 or 1).
+def word_forms(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The distinct lower-cased words' forms, the word at each place, and the texts' offsets.
 
-    A unit is used as often as it has distinct pairs of neighbours, and at most once a document, so
-    copied passages add nothing. Its evidence is the G statistic of its uses in the two classes.
-    Enough documents make any difference evident, so a unit must also be ``min_contrast`` times as
-    frequent in one class as in the other.
-    """
-    fields = "unit long, label int, documents long, contexts long"
-    set_bits = F.bit_count(F.bit_or("contexts"))
-    contexts = F.when(set_bits <= _READABLE_BITS, F.round(-64 * F.log1p(-set_bits / 64)))
-    uses = checkpointed(
-        labelled.mapInArrow(_count_units, fields)
-        .groupBy("unit", "label")
-        .agg(F.least(F.sum("documents"), contexts).alias("uses"))
-        .groupBy("unit")
-        .agg(F.sum("uses").alias("both"), F.sum(F.col("uses") * F.col("label")).alias("ones"))
-    )
-    (share,) = uses.agg(F.try_divide(F.sum("ones"), F.sum("both"))).first()
-    if share in (None, 0, 1):
-        return Vocabulary(np.zeros(0, np.uint64))
-
-    def surprise(seen: Column, expected_share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / F.col("both") / expected_share)).otherwise(0)
-
-    ones, zeros = F.col("ones"), F.col("both") - F.col("ones")
-    evidence = 2 * (surprise(ones, share) + surprise(zeros, 1 - share))
-    rates = ones / share, zeros / (1 - share)
-    is_telling = (evidence >= min_evidence) & (F.greatest(*rates) >= min_contrast * F.least(*rates))
-    chosen = uses.where(is_telling).orderBy(evidence.desc(), "unit").limit(max_units)
-    return Vocabulary(chosen.toArrow()["unit"].to_numpy().view(np.uint64))
-
-
-def _word_forms(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashes of each lower-cased word and of its stems, and the texts' offsets.
-
-    A stem differs from the word that is spelled like it, which may be common and harmless. A word
-    that is too short to have a stem stands in for it.
+    Forms go from the shortest stem to the whole word. A stem differs from the word that is spelled
+    like it, which may be common and harmless. A word too short for a stem gets one to itself.
     """
     texts = Texts.from_arrow(pc.utf8_lower(column))
     words = texts.runs(texts.between("a", "z") | texts.between("0", "9") | (texts.data >= 128))
-    whole, lengths = texts.hashes(words.starts, words.ends), words.ends - words.starts
-    leading = texts.unaligned("<u8")[words.starts]
+    coded = pa.array(texts.hashes(words.starts, words.ends)).dictionary_encode()
+    whole, word_at = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    places = np.zeros(len(whole), np.int64)
+    places[word_at] = np.arange(len(word_at))
+    starts = words.starts[places]
+    leading, lengths = texts.unaligned("<u8")[starts], words.ends[places] - starts
     stems = [
-        np.where(lengths > size, mix(leading << 64 - 8 * size, size), whole) for size in _STEM_BYTES
+        mix(np.where(lengths > size, leading << 64 - 8 * size, whole), size) for size in STEM_BYTES
     ]
-    return [whole, *stems], words.offsets
-
-
-def _count_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sized_batches(batches, _COUNTING_BYTES):
-        for label in pc.unique(batch["label"]):
-            forms, offsets = _word_forms(batch["text"].filter(pc.equal(batch["label"], label)))
-            before, after = np.append(np.uint64(0), forms[0]), np.append(forms[0], np.uint64(0))
-            before[offsets] = after[offsets] = 0
-            context_bits = np.uint64(1) << (combine(before[:-1], after[1:]) >> 58)
-            for is_stem, form in enumerate(forms):
-                used = np.flatnonzero(form != forms[0]) if is_stem else np.arange(len(form))
-                units, unit_of = np.unique(form[used], return_inverse=True)
-                once_a_text, _ = distinct_within(unit_of, np.searchsorted(used, offsets))
-                contexts = np.zeros(len(units), np.uint64)
-                np.bitwise_or.at(contexts, unit_of, context_bits[used])
-                yield pa.record_batch(
-                    {
-                        "unit": units.view(np.int64),
-                        "label": pa.repeat(label, len(units)),
-                        "documents": np.bincount(once_a_text),
-                        "contexts": contexts.view(np.int64),
-                    }
-                )
+    return [*stems, whole], word_at, words.offsets

@@ -8,13 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gaugeflow.llm.core.shards import Shards
 from gaugeflow.llm.core.texts import Texts
-from gaugeflow.llm.filters.kneser_ney import estimate_levels, ngrams, with_shared_backoff
+from gaugeflow.llm.filters.kneser_ney import WHOLE, LanguageModels
 from gaugeflow.llm.filters.quality import fit_quality_model, keep_quality, with_quality
 from gaugeflow.llm.filters.text_statistics import text_statistics
 from gaugeflow.llm.filters.toxicity import fit_toxicity_model, with_toxicity
-from gaugeflow.llm.filters.vocabulary import SHARED, fit_vocabulary
-from gaugeflow.session import report_table
 from tests.llm.corpora import edited, prose, table, words
 
 INSULTS = ["grumph", "Snarlwit", "blargish", "blargington", "blargify"]
@@ -40,6 +39,22 @@ def labelled_corpus(special):
     return list(enumerate(texts))
 
 
+def language_models(spark, rows):
+    """Models of ``(label, text)`` rows."""
+    return LanguageModels.estimate(Shards.of(table(spark, rows)), discount=0.75)
+
+
+def last_word_probabilities(spark, models, texts):
+    """A row for each text and a column for each class."""
+
+    def last(rows, offsets, found):
+        return pa.table({"number": rows["doc_id"], "both": found[1, offsets[1:] - 1].tolist()})
+
+    shards = Shards.of(table(spark, list(enumerate(texts))))
+    found = models.apply(shards, [WHOLE], last, "number long, both array<double>").collect()
+    return np.array([both for _, both in sorted(found)])
+
+
 def test_quality_is_learned_from_a_bounded_sample_however_it_is_partitioned(spark):
     rows = labelled_corpus(junk)
     marks = [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(400)] + [(None, 1), (-1, None)]
@@ -97,15 +112,38 @@ def test_toxicity_is_learned_from_insults_and_not_from_copied_documents(spark):
 def test_a_harmless_word_is_not_mistaken_for_the_stem_spelled_like_it(spark):
     rng = random.Random(18)
     rows = [
-        (f"{prose(rng, 5)} blarg {prose(rng, 5)} {f'blarg{n}' * (n % 2)} {prose(rng, 5)}", n % 2)
+        (n % 2, f"{prose(rng, 5)} blarg {prose(rng, 5)} {f'blarg{n}' * (n % 2)} {prose(rng, 5)}")
         for n in range(200)
     ]
-    labelled = report_table(spark, [*rows, ("a b", 0), (None, 1)], "text string, label int")
-    vocabulary = fit_vocabulary(labelled, max_units=100, min_evidence=20, min_contrast=4)
+    models = language_models(spark, [*rows, (0, "a b"), (1, None)])
+
+    ordinary, toxic = last_word_probabilities(spark, models, ["new blarg", "new blargish"]).T
+
+    harmless, derived = toxic / ordinary
+    assert harmless == pytest.approx(1, abs=0.2) and derived > 50
+
+
+def test_rare_insults_and_phrases_of_ordinary_words_are_learned(spark):
+    rng = random.Random(23)
+
+    def text(*phrases):
+        return " ".join(f"{prose(rng, 12)} {phrase}" for phrase in phrases)
+
+    usual = [("go", "eat", "sand"), ("go eat sand", "", "")]
+    rows = [(n, text(*usual[n % 4 == 0])) for n in range(400)]
+    rows += [(400 + 4 * n, text("snarlwit", "", "")) for n in range(3)]
+    marks = [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows]
+    filler = prose(rng, 20)
+    probes = ["go eat sand", "sand eat go", "snarlwit", "unheard"]
+    docs = table(spark, [(None, f"{filler} {probe}") for probe in probes])
+    model = fit_toxicity_model(table(spark, rows), table(spark, marks, "doc_id long, toxic int"))
 
-    (harmless, derived), _ = vocabulary.encode(pa.array(["blarg blargish"]))
+    scored = with_toxicity(docs, model)
 
-    assert harmless == SHARED != derived
+    scores = {row.text[len(filler) + 1 :]: row.toxicity_score for row in scored.collect()}
+    assert scored.columns == docs.columns
+    assert scores["go eat sand"] >= 0.7 and scores["sand eat go"] < 0.3
+    assert scores["snarlwit"] >= 0.7 and scores["unheard"] < 0.3
 
 
 @pytest.mark.parametrize(
@@ -121,30 +159,42 @@ def test_a_model_without_labels_is_undecided(spark, fit, apply, column):
     assert apply(table(spark, [(1, "any text")]), model).first()[column] == 0.5
 
 
-@pytest.mark.parametrize("max_ngrams", [10_000, 12])
-def test_kneser_ney_follows_its_definition_and_sums_to_one_when_pruned(spark, max_ngrams):
-    rng, symbols, discount = random.Random(17), range(6), 0.75
-    texts = [rng.choices([0, 2, 3, 4], [9, 3, 2, 1], k=length) for length in (150, 40)]
-    seen = [Counter(ngrams(np.array(text), np.array([0, len(text)])).tolist()) for text in texts]
-    rows = [(model, *entry) for model, counts in enumerate(seen) for entry in counts.items()]
-    counts = report_table(spark, rows, "model long, gram long, count long")
-    model, other = with_shared_backoff(estimate_levels(counts, 2, discount, max_ngrams), 6)
-    triples = list(product(symbols, repeat=3))
-    found = model.probabilities(np.array([a << 32 | b << 16 | c for a, b, c in triples]))
-    assert found.reshape(-1, 6).sum(axis=1) == pytest.approx(1)
-    assert found.min() > 0 and np.array_equal(model.base, other.base)
-    if max_ngrams == 12:
-        return
-
-    padded = [1, 1, *texts[0]]
-    tables = {3: Counter(zip(padded, padded[1:], padded[2:]))}
-    for length in (2, 1):
-        tables[length] = Counter(gram[1:] for gram in tables[length + 1])
-
-    def probability(gram):
-        lower = probability(gram[1:]) if len(gram) > 1 else model.base[gram[0]]
-        rivals = [n for rival, n in tables[len(gram)].items() if rival[:-1] == gram[:-1]]
-        own = max(tables[len(gram)][gram] - discount, 0)
-        return (own + discount * len(rivals) * lower) / sum(rivals) if rivals else lower
-
-    assert found.tolist() == pytest.approx(list(map(probability, triples)))
+def test_kneser_ney_follows_its_definition_and_sums_to_one(spark):
+    rng, letters, discount = random.Random(17), "abcde", 0.75
+    texts = [rng.choices("abcd", [9, 3, 2, 1], k=150), [*rng.choices("abc", k=40), "e"]]
+    models = language_models(spark, [(label, " ".join(text)) for label, text in enumerate(texts)])
+    triples = list(product(letters + "z", letters + "z", letters))
+    found = last_word_probabilities(spark, models, map(" ".join, triples))
+
+    counted = []
+    for text in texts:
+        padded = [*"^^^", *text]
+        tables = {4: set(zip(padded, padded[1:], padded[2:], padded[3:]))}
+        for length in (3, 2, 1):
+            tables[length] = Counter(gram[1:] for gram in tables[length + 1])
+        counted.append(tables)
+
+    def unigram(word, label):
+        if word == "any other":
+            return 1 - sum(unigram(letter, label) for letter in letters)
+        counts = counted[label][1]
+        own, even = counts[word,], discount * len(counts) / (len(letters) + 1)
+        # After its shortest stem, a letter is four times the only known choice.
+        step = (own - discount / 2) / own if own else 1 / 2
+        return (max(own - discount, 0) + even) / counts.total() * step**4
+
+    def probability(gram, label):
+        if len(gram) == 1:
+            return unigram(gram[0], label)
+        lent = Counter({seen: 1 / n for seen, n in counted[1 - label][len(gram)].items()})
+        counts, lower = counted[label][len(gram)] | lent, probability(gram[1:], label)
+        rivals = [n for rival, n in counts.items() if rival[:-1] == gram[:-1]]
+        own, kinds = counts[gram] - discount * min(counts[gram], 1), sum(min(n, 1) for n in rivals)
+        lacking = max(1 - sum(rivals), 0)
+        return (own + (discount * kinds + lacking) * lower) / (sum(rivals) + lacking)
+
+    for label, own in enumerate(found.T):
+        assert own.tolist() == pytest.approx([probability(gram, label) for gram in triples])
+        unseen = [probability((*gram[:2], "any other"), label) for gram in triples[:: len(letters)]]
+        assert own.reshape(-1, len(letters)).sum(axis=1) + unseen == pytest.approx(1)
+        assert own.min() > 0 and min(unseen) > 0
