@@ -6,19 +6,21 @@ stride, short enough that a copy always holds a whole window. A multi-index of 1
 every pair of windows within the Hamming radius. The pair's offsets then align the whole item with
 the document for an exact comparison.
 
-The index is broadcast in portions of bounded size, so documents are never shuffled.
+That index is broadcast in portions of bounded size. Scattered edits can move every window out of
+the radius, so the shingle at every word is looked up too, and each passage that shares enough
+weight with an item to reach the threshold is compared as well.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.core.frames import broadcast_if_few, ids_and_texts
 from gaugeflow.llm.filters.simhash import BLOCKS, block_errors, block_keys, with_fingerprints
-from gaugeflow.operators.joins import BROADCAST_ROWS
+from gaugeflow.operators.joins import BROADCAST_ROWS, lookup_join
 from gaugeflow.operators.ordering import with_position
 from gaugeflow.session import checkpointed
 
@@ -28,6 +30,10 @@ STRIDES = {1: 1, 3: 1, 5: 2, 7: 3, 11: 4, 15: 6, 23: 8, 31: 12, 47: 16, 63: 24}
 # Narrower windows meet by chance too often to be used where a wider one fits.
 _SHORTEST_HALF = 9
 
+# An item's lightest shingles are the commonest. Up to this share of the weight that a match needs,
+# they are taken as present and not looked up, which can only add candidates.
+_GRANTED_SHARE = 0.5
+
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -57,9 +63,8 @@ def benchmark_matches(
     """The best match of each document with each item of ``benchmark`` (``item_id``, ``text``).
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, ``similarity`` and ``start_word``, from 0 and
-    the earliest on ties. Case, spacing and punctuation never matter. A passage is always compared
-    if it holds the item, or half of it and at least nine words, unbroken. Otherwise it is compared
-    if any of its windows is within the radius.
+    the earliest on ties. Case, spacing and punctuation never matter. Every passage that reaches a
+    positive threshold is found, however its edits are spread.
 
     Null and empty texts match nothing, on either side. Ids may be null. Repeated rows give one
     match, and ``text_hash`` tells apart different texts under one id. Other columns are ignored.
@@ -79,10 +84,11 @@ def benchmark_matches(
     size = max(matching.index_rows // (BLOCKS * len(block_errors(matching.radius))), 1)
     portion = F.expr(f"(number - 1) div {size}")
     widths_of = dict(windows.groupBy(portion).agg(F.collect_set("width")).collect()) or {0: widths}
-    passages = (
+    passages = [
         _aligned_passages(docs, windows.where(portion == number), own_widths, matching.radius)
         for number, own_widths in widths_of.items()
-    )
+    ]
+    passages.append(_overlapping_passages(docs, items, matching))
     return _verified(reduce(DataFrame.union, passages), items, matching)
 
 
@@ -155,39 +161,94 @@ def _aligned_passages(
     )
     sizes = ", ".join(f"struct({width} AS width, {STRIDES[width]} AS stride)" for width in widths)
     texts = _with_words(ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text")))
-    start = F.col("place") - F.col("offset")
-    first, length = F.greatest(start, F.lit(0)), F.col("item_words") + F.least(start, F.lit(0))
     return (
         with_fingerprints(texts.selectExpr("*", f"inline(array({sizes}))"), max(widths))
         .withColumn("key", F.explode(block_keys("fingerprint", "width")))
         .join(F.broadcast(index), "key")
         .where("bit_count(fingerprint ^ item_fingerprint) <= radius")
-        .select(
-            "doc_id",
-            "text_hash",
-            "item_key",
-            first.alias("start_word"),
-            F.slice("words", first + 1, length).alias("passage"),
-        )
+        .transform(_passages_at, F.col("place") - F.col("offset"))
     )
 
 
-def _verified(passages: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    def shingles(words: str) -> Column:
-        width = matching.shingle_words
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+def _overlapping_passages(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Every passage that may hold the threshold's share of an item's weight, as a match must."""
+    width, pair = matching.shingle_words, ["doc_id", "text_hash", "item_key"]
+    texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    shingle = F.xxhash64(*(F.get("words", F.col("place") + step) for step in range(width)))
+    seen = (
+        _with_words(texts)
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .select("doc_id", "text_hash", "place", shingle.alias("shingle"))
+    )
+    # A shingle adds its weight from the first start whose passage holds it until it is left behind.
+    changes = F.array(
+        F.expr(f"struct(place + {width} - item_words AS start, weight AS change)"),
+        F.expr("struct(place + 1 AS start, -weight AS change)"),
+    )
+    along = Window.partitionBy(*pair).orderBy("start")
+    spans = broadcast_if_few(
+        lookup_join(seen, _shingle_index(items, matching), ["shingle"])
+        .select(*pair, "item_words", "needed", F.inline(changes))
+        .withColumn("is_enough", F.sum("change").over(along) >= F.col("needed"))
+        .withColumn("was_enough", F.lag("is_enough", default=False).over(along))
+        .where("is_enough != was_enough")
+        .withColumn("last", F.lead("start").over(along) - 1)
+        .where("is_enough")
+        .selectExpr("doc_id AS id", "text_hash AS hash", "item_key", "item_words", "start", "last")
+    )
+    return (
+        _with_words(texts.join(spans, F.expr("doc_id <=> id AND text_hash = hash")))
+        .withColumn("start", F.explode(F.sequence("start", "last")))
+        .transform(_passages_at, F.col("start"))
+    )
 
+
+def _shingle_index(items: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's heavier shingles, and how much of their ``weight`` is ``needed`` for a match."""
+    item = Window.partitionBy("item_key")
+    least = F.floor(matching.threshold * F.sum("weight").over(item))
+    is_granted = F.sum("weight").over(item.orderBy("weight", "text")) < _GRANTED_SHARE * least
+    granted = F.sum(F.when(F.col("is_granted"), F.col("weight")).otherwise(0)).over(item)
+    texts = F.explode(F.array_distinct(_shingles("words", matching.shingle_words)))
+    return (
+        items.select("item_key", F.size("words").alias("item_words"), texts.alias("text"))
+        .withColumns({"weight": F.length("text"), "shingle": F.xxhash64(F.split("text", " "))})
+        .withColumn("is_granted", is_granted)
+        .withColumn("needed", F.greatest(least - granted, F.lit(1)))
+        .where(~F.col("is_granted"))
+        .drop("text", "is_granted")
+    )
+
+
+def _passages_at(texts: DataFrame, start: Column) -> DataFrame:
+    """The ``item_words`` words from ``start``, as far as they lie within the text."""
+    first, length = F.greatest(start, F.lit(0)), F.col("item_words") + F.least(start, F.lit(0))
+    return texts.select(
+        "doc_id",
+        "text_hash",
+        "item_key",
+        first.alias("start_word"),
+        F.slice("words", first + 1, length).alias("passage"),
+    )
+
+
+def _shingles(words: str, width: int) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+
+
+def _verified(passages: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     def weight(distinct_shingles: Column) -> Column:
         return F.length(F.array_join(distinct_shingles, ""))
 
-    wanted = items.select("item_key", "item_id", shingles("words").alias("wanted"))
+    width = matching.shingle_words
+    wanted = items.select("item_key", "item_id", _shingles("words", width).alias("wanted"))
     sides = "wanted", "seen"
     similarity = weight(F.array_intersect(*sides)) / weight(F.array_union(*sides))
     best = F.min(F.struct(-similarity, "start_word"))
     return (
         passages.join(wanted, "item_key")
-        .withColumn("seen", shingles("passage"))
+        .withColumn("seen", _shingles("passage", width))
         .groupBy("doc_id", "text_hash", "item_id")
         .agg((-best["col1"]).alias("similarity"), best["start_word"].alias("start_word"))
         .where(F.col("similarity") >= matching.threshold)

@@ -69,6 +69,26 @@ def test_copies_with_no_unbroken_window_are_found_within_the_radius(spark):
     assert benchmark_matches(*tables).where("doc_id = item_id").count() == len(items)
 
 
+def test_copies_with_many_edits_match_as_by_brute_force(spark, at_scale):
+    rng = random.Random(24)
+    items = [(item_id, " ".join(words(rng, rng.randrange(8, 70)))) for item_id in range(40)]
+    docs, expected = [], []
+    for doc_id, (item_id, item) in enumerate(items * 8):
+        size = len(item.split())
+        copy = edited(rng, item, rng.randint(size // 10, size // 5 + 1)).split()
+        copy.insert(rng.randrange(size), "added")
+        del copy[rng.randrange(size)]
+        text = [*words(rng, doc_id % 7 * 5), *copy, *words(rng, doc_id % 3 * 5)]
+        docs.append((doc_id, " ".join(text)))
+        spans = [(max(start, 0), start + size) for start in range(2 - size, len(text) - 1)]
+        best, start = max((weighted_similarity(item, " ".join(text[a:b])), -a) for a, b in spans)
+        if best >= 0.5:
+            expected.append((doc_id, item_id, best, -start))
+    found = benchmark_matches(table(spark, docs), table(spark, items, ITEM_FIELDS))
+    assert 0 < len(expected) < len(docs)
+    assert bag(found.where("similarity >= 0.5").drop("text_hash").collect()) == bag(expected)
+
+
 def test_odd_rows_are_reported_and_dropped_by_their_own_text(spark):
     item = " ".join(words(random.Random(10), 10))
     clean = [(1, "nothing to see"), (None, "nor here"), (2, None), (3, ""), (4, "ba de")]
