@@ -198,3 +198,13 @@ def test_kneser_ney_follows_its_definition_and_sums_to_one(spark):
         unseen = [probability((*gram[:2], "any other"), label) for gram in triples[:: len(letters)]]
         assert own.reshape(-1, len(letters)).sum(axis=1) + unseen == pytest.approx(1)
         assert own.min() > 0 and min(unseen) > 0
+
+
+def test_no_word_or_ngram_is_pruned_from_a_large_model(spark):
+    text = "array_join(transform(sequence(1, 1000), n -> concat('w', id * 1000 + n)), ' ') AS text"
+    models = LanguageModels.estimate(
+        Shards.of(spark.range(1001).selectExpr("1 AS doc_id", text)), discount=0.75
+    )
+    (counted,) = models.table.selectExpr(f"sum(count_{2 * WHOLE + 1})").first()
+    # Each word counts as itself, under four stems, and at the end of a bigram and of a trigram.
+    assert counted == 7 * 1_001_000
