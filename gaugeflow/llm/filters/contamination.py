@@ -44,6 +44,9 @@ class Matching:
     Words are runs of letters and digits, in lower case. Similarity is the Jaccard index of the
     distinct shingles of an item and of a passage of its length, each weighted by its characters, so
     that "of the" counts for little. Items under ``min_item_words`` prove nothing and are ignored.
+
+    A passage matches if it reaches ``threshold``, or if it quotes half of the item, and at least
+    nine words, unbroken. Such a quote is reported with its own, lower similarity.
     """
 
     radius: int = 7
@@ -137,7 +140,7 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return (
         _with_words(benchmark.select("item_id", F.col("text").cast("string")).distinct())
         .where(length >= matching.min_item_words)
-        .withColumns({"item_key": F.monotonically_increasing_id(), "sizes": sizes})
+        .withColumns({"item_key": F.monotonically_increasing_id(), "sizes": sizes, "half": half})
     )
 
 
@@ -228,6 +231,7 @@ def _passages_at(texts: DataFrame, start: Column) -> DataFrame:
         "text_hash",
         "item_key",
         first.alias("start_word"),
+        (first - start).alias("cut_off"),
         F.slice("words", first + 1, length).alias("passage"),
     )
 
@@ -242,14 +246,20 @@ def _verified(passages: DataFrame, items: DataFrame, matching: Matching) -> Data
         return F.length(F.array_join(distinct_shingles, ""))
 
     width = matching.shingle_words
-    wanted = items.select("item_key", "item_id", _shingles("words", width).alias("wanted"))
+    wanted = items.select(
+        "item_key", "item_id", "words", "half", _shingles("words", width).alias("wanted")
+    )
     sides = "wanted", "seen"
     similarity = weight(F.array_intersect(*sides)) / weight(F.array_union(*sides))
-    best = F.min(F.struct(-similarity, "start_word"))
+    aligned = F.slice("words", F.col("cut_off") + 1, F.size("passage"))
+    marks = F.zip_with(aligned, "passage", lambda x, y: F.when(x == y, "=").otherwise(" "))
+    is_quote = F.array_join(marks, "").contains(F.repeat(F.lit("="), F.col("half").cast("int")))
+    is_match = (similarity >= matching.threshold) | is_quote
+    best = F.min(F.when(is_match, F.struct(-similarity, "start_word")))
     return (
         passages.join(wanted, "item_key")
         .withColumn("seen", _shingles("passage", width))
         .groupBy("doc_id", "text_hash", "item_id")
         .agg((-best["col1"]).alias("similarity"), best["start_word"].alias("start_word"))
-        .where(F.col("similarity") >= matching.threshold)
+        .where(F.col("similarity").isNotNull())
     )

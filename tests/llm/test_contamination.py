@@ -89,6 +89,23 @@ def test_copies_with_many_edits_match_as_by_brute_force(spark, at_scale):
     assert bag(found.where("similarity >= 0.5").drop("text_hash").collect()) == bag(expected)
 
 
+def test_an_unbroken_half_of_an_item_matches_and_a_shorter_quote_does_not(spark):
+    rng = random.Random(25)
+    item, docs, expected = words(rng, 59), [], []
+    for size in (20, 28, 29, 35):
+        for first in range(60 - size):
+            before = after = 40
+            if size >= 29:
+                before, after = first % 4 * 9, first
+                expected.append(len(docs))
+            quote = " ".join(item[first : first + size])
+            docs.append((len(docs), f"{'before ' * before}{quote}{' after' * after}"))
+    benchmark = table(spark, [(1, " ".join(item))], ITEM_FIELDS)
+    found = benchmark_matches(table(spark, docs), benchmark).collect()
+    assert sorted(match.doc_id for match in found) == expected
+    assert min(match.similarity for match in found) < 0.5
+
+
 def test_odd_rows_are_reported_and_dropped_by_their_own_text(spark):
     item = " ".join(words(random.Random(10), 10))
     clean = [(1, "nothing to see"), (None, "nor here"), (2, None), (3, ""), (4, "ba de")]
