@@ -3,17 +3,21 @@
 import random
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from gaugeflow.llm.core import waves
 from gaugeflow.llm.core.shards import Shards
 from gaugeflow.llm.core.texts import Texts
+from gaugeflow.llm.filters import kneser_ney
 from gaugeflow.llm.filters.kneser_ney import WHOLE, LanguageModels
 from gaugeflow.llm.filters.quality import fit_quality_model, keep_quality, with_quality
 from gaugeflow.llm.filters.text_statistics import text_statistics
 from gaugeflow.llm.filters.toxicity import fit_toxicity_model, with_toxicity
+from gaugeflow.session import shared_folder
 from tests.llm.corpora import edited, prose, table, words
 
 INSULTS = ["grumph", "Snarlwit", "blargish", "blargington", "blargify"]
@@ -208,3 +212,33 @@ def test_no_word_or_ngram_is_pruned_from_a_large_model(spark):
     (counted,) = models.table.selectExpr(f"sum(count_{2 * WHOLE + 1})").first()
     # Each word counts as itself, under four stems, and at the end of a bigram and of a trigram.
     assert counted == 7 * 1_001_000
+
+
+def test_a_stored_model_takes_a_few_bytes_an_ngram_and_is_not_shuffled(spark):
+    rng = random.Random(24)
+    rows = [(n % 4, " ".join(f"w{rng.randrange(2000)}" for _ in range(500))) for n in range(400)]
+    models = language_models(spark, rows)
+
+    scored = models.apply(Shards.of(table(spark, rows)), [WHOLE], print, "doc_id long")
+    assert "Bucketed: true" in scored._jdf.queryExecution().executedPlan().toString()
+    files = [Path(uri.removeprefix("file:")) for uri in models.table.inputFiles()]
+    assert 0 < sum(file.stat().st_size for file in files) < 10 * 2 * 200_000
+    assert not [found for found in spark.catalog.listTables() if found.name.startswith("ngrams")]
+
+
+def test_toxicity_in_waves_gives_the_same_scores_and_leaves_no_scratch_files(spark, monkeypatch):
+    rows = labelled_corpus(insulting)
+    docs = table(spark, rows + rows[:9] + ODD_ROWS[:-1])
+    labels = table(spark, [(n, int(n % 4 == 0)) for n in range(100)], "doc_id long, toxic int")
+
+    def scores():
+        scored = with_toxicity(docs, fit_toxicity_model(docs, labels)).orderBy("doc_id")
+        return [row.toxicity_score for row in scored.collect()]
+
+    at_once = scores()
+    monkeypatch.setattr(waves, "_WAVE_BYTES", 1)
+    monkeypatch.setattr(kneser_ney, "_BUCKET_BYTES", 5000)
+    monkeypatch.setattr("gaugeflow.llm.filters.toxicity._CALIBRATION_WAVES", 2)
+    monkeypatch.setattr("gaugeflow.llm.filters.toxicity._SCORING_WAVES", 2)
+    assert scores() == pytest.approx(at_once)
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*"))
