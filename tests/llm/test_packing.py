@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate, groupby
 
@@ -37,6 +38,20 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_remembered_words_take_little_memory_and_are_not_encoded_again(tokenizer_file, monkeypatch):
+    texts, encoder = pa.array(["".join(f" w{n}" for n in range(30_000))]), Encoder(tokenizer_file)
+    encoder.encode(pa.array(["warm up"]))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    checksum = int(encoder.encode(texts)[0].sum())
+    in_python, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert in_python + pa.total_allocated_bytes() - in_arrow < 60 * 30_000
+
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    assert encoder.encode(texts)[0].sum() == checksum
+
+
 def test_a_tokenizer_that_adds_a_space_is_given_whole_texts(tokenizer_file):
     parts = json.loads(tokenizer_file.definition)
     parts["pre_tokenizer"]["add_prefix_space"] = True
