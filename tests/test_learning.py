@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.jobs import retrain as retraining
 from gaugeflow.jobs.train import train_model
-from gaugeflow.model import selection
+from gaugeflow.model import selection, training
 from gaugeflow.model.baseline import fit_baseline
 from gaugeflow.model.scoring import with_scores
 from gaugeflow.model.store import as_served, load_model, promote, save_model
@@ -208,6 +208,29 @@ def test_cross_validation_cannot_learn_a_class_that_only_the_tested_wells_have(s
     assert dict(report.select("fold", "accuracy").collect()) == {0: 1.0, 1: 0.0, 2: 1.0}
 
 
+def test_folds_too_large_to_share_memory_are_fitted_in_turn(spark, odd_dir, monkeypatch):
+    steps = []
+
+    def noted(*arguments):
+        steps.append("begin")
+        fit = fit_pipeline(*arguments)
+        steps.append("end")
+        return fit
+
+    monkeypatch.setattr(selection, "fit_pipeline", noted)
+    settings = replace(SMALL, max_train_rows=20)
+    assert selection.cross_validate(usable_training(spark, odd_dir), settings=settings).count() == 3
+    assert steps == ["begin", "end"] * 3
+
+
+def test_a_large_fit_gets_every_row_in_few_partitions(spark, monkeypatch):
+    sensors = [F.hash("id", F.lit(sensor)).cast("double").alias(sensor) for sensor in SENSORS]
+    rows = spark.range(400_000).select(F.expr("id % 3 AS label"), *sensors)
+    monkeypatch.setattr(training, "fit_forest", lambda examples, settings: examples)
+    examples = fit_pipeline(rows).model.stages[-1]
+    assert (examples.count(), examples.rdd.getNumPartitions()) == (400_000, 4)
+
+
 def test_a_single_fold_cannot_be_validated(spark, tables):
     data_dir = tables(training_readings=[reading(1), reading(2, well_id=None)])
     assert learning.cross_validate_by_well(spark, data_dir).count() == 0
