@@ -17,6 +17,7 @@ from gaugeflow.llm.filters.kneser_ney import WHOLE, LanguageModels
 from gaugeflow.llm.filters.quality import fit_quality_model, keep_quality, with_quality
 from gaugeflow.llm.filters.text_statistics import text_statistics
 from gaugeflow.llm.filters.toxicity import fit_toxicity_model, with_toxicity
+from gaugeflow.llm.filters.vocabulary import split_words
 from gaugeflow.session import shared_folder
 from tests.llm.corpora import edited, prose, table, words
 
@@ -242,3 +243,47 @@ def test_toxicity_in_waves_gives_the_same_scores_and_leaves_no_scratch_files(spa
     monkeypatch.setattr("gaugeflow.llm.filters.toxicity._SCORING_WAVES", 2)
     assert scores() == pytest.approx(at_once)
     assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*"))
+
+
+def test_one_scan_of_the_corpus_serves_several_scoring_waves(spark, monkeypatch):
+    rows, read = labelled_corpus(insulting)[:40], spark.sparkContext.accumulator(0)
+    docs = table(spark, rows)
+    labels = table(spark, [(n, int(n % 4 == 0)) for n in range(40)], "doc_id long, toxic int")
+    model = fit_toxicity_model(docs, labels)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(waves, "_WAVE_BYTES", 1)
+    monkeypatch.setattr("gaugeflow.llm.filters.toxicity._SCORING_WAVES", 3)
+    scored = with_toxicity(docs.mapInArrow(counted, docs.schema), model).collect()
+
+    assert len(scored) == len(rows) and all(0 <= row.toxicity_score <= 1 for row in scored)
+    # The corpus is read to measure it, to score it, and to join the scores back.
+    assert read.value == 3 * len(rows)
+
+
+def test_stored_words_and_a_part_chosen_by_shard_give_the_probabilities_of_the_texts(spark):
+    texts = ["Größe über alles", None, "a b a b c", " !", "unbelievably unbelievable", "a B c"]
+    models = language_models(spark, [(n % 4, text) for n, text in enumerate(texts)])
+    docs = table(spark, list(enumerate([*texts, "unbeliever a b größer"])))
+
+    def one_by_one(batches):
+        for rows in batches:
+            for row in (rows.slice(n, 1) for n in range(len(rows))):
+                yield row.set_column(1, "text", split_words(row["text"]))
+
+    def listed(rows, offsets, *parts):
+        found = [
+            parts[doc_id % len(parts)][:, start:end].ravel()
+            for doc_id, start, end in zip(rows["doc_id"].to_pylist(), offsets, offsets[1:])
+        ]
+        return pa.table({"doc_id": rows["doc_id"], "found": found})
+
+    fields = "doc_id long, found array<double>"
+    split = Shards.of(docs, convert=one_by_one)
+    chosen = models.apply(split, lambda rows: [rows["doc_id"][0].as_py() % 2], listed, fields)
+    expected = models.apply(Shards.of(docs), kneser_ney.HALVES, listed, fields).collect()
+    assert len(expected) == 7 and sorted(chosen.collect()) == sorted(expected)
